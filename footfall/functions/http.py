@@ -49,4 +49,5 @@ def search_term(referrer: Column) -> Column:
     """
     encoded = F.regexp_extract(referrer, r"\A[^?#]*\?(?:[^#]*?&)??q=([^&#]*)", 1)
     decoded = F.when(~encoded.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(encoded))
-    return F.regexp_substr(ascii_lower(F.trim(F.regexp_replace(decoded, " +", " "))), F.lit("(?s).+"))
+    tidied = ascii_lower(F.trim(F.regexp_replace(decoded, " +", " ")))
+    return F.regexp_substr(tidied, F.lit("(?s).+"))

@@ -1,4 +1,4 @@
-"""Text matching that ignores the case of ASCII letters only.
+"""Building and matching text, where case is ignored for ASCII letters only.
 
 Spark's ``lower`` and ``ilike`` fold all of Unicode, so that the Kelvin sign would match a ``k``.
 Paths and host names must not be confused in that way.
@@ -6,7 +6,7 @@ Paths and host names must not be confused in that way.
 
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -27,6 +27,14 @@ def one_of(literals: Iterable[str]) -> str:
     return f"(?:{'|'.join(escaped)})" if escaped else "(?!)"
 
 
+def fill_in(template: str, texts: Mapping[str, Column]) -> Column:
+    """A template with its ``{names}`` replaced, by concatenation rather than ``format_string``."""
+    parts = []
+    for literal, name, _, _ in string.Formatter().parse(template):
+        parts += [F.lit(literal), texts[name]] if name else [F.lit(literal)]
+    return F.concat(*parts)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower the letters A to Z and leave all other characters alone."""
     # `translate` is exact but slow, so pure ASCII text takes the shortcut.
@@ -42,7 +50,9 @@ def starts_with_nocase(text: Column, prefixes: Iterable[str]) -> Column:
 
 def ends_with_nocase(text: Column, suffixes: Iterable[str]) -> Column:
     """Whether the text ends with one of the literal suffixes."""
-    return text.rlike(rf"(?i){one_of(suffixes)}\z")
+    suffixes = list(suffixes)
+    tail = F.right(text, F.lit(max(map(len, suffixes), default=0)))
+    return tail.rlike(rf"(?i){one_of(suffixes)}\z")
 
 
 def contains_nocase(text: Column, fragments: Iterable[str]) -> Column:

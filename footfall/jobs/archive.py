@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.parsing import COMBINED, normalize_lines, rejected_lines, upgrade_legacy_lines
+from footfall.operators.parsing import COMBINED, read_fields, rejected_lines, upgrade_legacy_lines
 from footfall.sources.text_logs import LogFolder
 
 logger = logging.getLogger(__name__)
@@ -55,14 +55,24 @@ def archive_raw_logs(
     """
     fetched = LogFolder(spark, raw_dir)
     wanted = [name for name in fetched.names() if earlier_months or not _ROTATION.fullmatch(name)]
-    lines = fetched.read(wanted)
     targets = {name: archive_name(name, today) for name in wanted}
-    names = write_archives(normalize_lines(lines), LogFolder(spark, archive_dir), targets)
-
-    skipped = rejected_lines(lines, COMBINED).drop("position")
-    for file_name, count in sorted(skipped.groupBy("file_name").count().collect()):
+    # Unreadable lines leave the same pass, as one hidden log per fetched file.
+    asides = {name: f"_{name}.skipped" for name in wanted}
+
+    is_good = F.isnull("reason")
+    sorted_out = read_fields(fetched.read(wanted), COMBINED).select(
+        F.when(is_good, _renamed(targets)).otherwise(_renamed(asides)).alias("file_name"),
+        "position",
+        F.when(is_good, F.col("normalized")).otherwise(F.col("line")).alias("line"),
+    )
+    archives = LogFolder(spark, archive_dir)
+    archives.write(sorted_out, [*targets.values(), *asides.values()])
+
+    origins = _renamed({aside: name for name, aside in asides.items()})
+    set_aside = archives.read(list(asides.values())).select(origins.alias("file_name"), "line")
+    for file_name, count in sorted(set_aside.groupBy("file_name").count().collect()):
         logger.warning("skipped %d unreadable lines of %s", count, file_name)
-    return Archived(names, skipped)
+    return Archived(sorted(set(targets.values())), rejected_lines(set_aside, COMBINED))
 
 
 def upgrade_legacy_archives(spark: SparkSession, legacy_dir: str, archive_dir: str) -> list[str]:
@@ -71,13 +81,11 @@ def upgrade_legacy_archives(spark: SparkSession, legacy_dir: str, archive_dir: s
     targets = {name: upgraded_name(name) for name in legacy.names()}
     for name in sorted(set(targets.values()) & set(archives.names())):
         logger.warning("archive %s exists already and is replaced", name)
-    return write_archives(upgrade_legacy_lines(legacy.read()), archives, targets)
+    upgraded = upgrade_legacy_lines(legacy.read()).withColumn("file_name", _renamed(targets))
+    archives.write(upgraded, list(targets.values()))
+    return sorted(set(targets.values()))
 
 
-def write_archives(lines: DataFrame, archives: LogFolder, targets: Mapping[str, str]) -> list[str]:
-    """Write each file's lines to its target archive. Files with one target follow each other."""
-    names = sorted(set(targets.values()))
-    if names:
-        target_of = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
-        archives.write(lines.withColumn("file_name", target_of[F.col("file_name")]), names)
-    return names
+def _renamed(new_names: Mapping[str, str]) -> Column:
+    pairs = (F.lit(name) for pair in new_names.items() for name in pair)
+    return F.create_map(*pairs).cast("map<string, string>")[F.col("file_name")]

@@ -22,22 +22,21 @@ from footfall.operators.classify import Classifier, encode_method
 from footfall.operators.enrich import geolocate, host_index, place_index, resolve_hosts
 from footfall.operators.lookup import Lookup
 from footfall.operators.merge import incremental_merge, is_late
-from footfall.operators.ordering import assign_ids
+from footfall.operators.ordering import assign_ids_by_position
 from footfall.operators.parsing import NORMALIZED, read_fields
 from footfall.site import Site
-from footfall.sources.commits import Change, Version
+from footfall.sources.commits import Change, Version, open_version
 from footfall.sources.store import (
     HITS,
     QUARANTINE,
     append_log,
     extent_of,
     new_store,
-    open_store,
     record_load,
 )
 from footfall.sources.tables import read_table
 from footfall.sources.text_logs import LogFolder
-from footfall.sources.workspace import work_table
+from footfall.sources.workspace import work_folder, work_table
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +93,7 @@ def load_logs(
     archives: LogFolder, names: list[str], store_dir: str, lookups: Lookups, strict: bool = True
 ) -> Loaded:
     """Load the named archives, in that order, into an existing store."""
-    change = Change(open_store(archives.spark, store_dir))
+    change = Change(open_version(archives.spark, store_dir))
     write_load(archives.read(names), change, lookups, strict)
     return Loaded(change.base, change.commit())
 
@@ -121,11 +120,12 @@ def write_load(lines: DataFrame, change: Change, lookups: Lookups, strict: bool)
     is_bad, late = F.isnotnull("reason"), is_late(stored.max_t)
 
     fields = read_fields(lines, NORMALIZED).drop("normalized", "protocol")
-    with work_table(fields.withColumn("line", F.when(is_bad, F.col("line"))), "load") as parsed:
+    with work_folder(lines.sparkSession, "load") as folder:
+        parsed = work_table(fields.withColumn("line", F.when(is_bad, F.col("line"))), folder)
         line_count, bad_count, late_days = parsed.agg(
             F.count("*"),
             F.count_if(is_bad),
-            F.collect_set(F.when(late & ~is_bad, epoch_date(F.col("t")))),
+            F.collect_set(F.when(late & ~is_bad, epoch_date(F.col("t")))).cast("array<string>"),
         ).first()
         if bad_count and strict:
             first = parsed.where(is_bad).orderBy("position").first()
@@ -136,8 +136,9 @@ def write_load(lines: DataFrame, change: Change, lookups: Lookups, strict: bool)
         # Only the stored days on which the batch has late hits are read.
         hits = encode_method(parsed.where(~is_bad)).drop("file_name", "line", "reason", "verb")
         known = change.base.read(HITS, late_days)
-        located = geolocate(incremental_merge(hits, known, stored.max_t, "position"), lookups.places)
-        numbered = assign_ids(located, ["position"], after=stored.max_id)
+        chosen = incremental_merge(hits, known, stored.max_t, order="position")
+        located = geolocate(chosen, lookups.places)
+        numbered = assign_ids_by_position(located, after=stored.max_id)
 
     added = append_log(change, lookups.classifier.flag(resolve_hosts(numbered, lookups.hosts)))
     record_load(change, started, ended=int(time.time()))

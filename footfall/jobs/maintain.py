@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from footfall.operators.classify import Classifier
 from footfall.operators.enrich import geolocate
 from footfall.operators.lookup import Lookup
-from footfall.sources.commits import Change, Version, by_day, days_of
-from footfall.sources.store import HITS, LOADS, QUARANTINE, new_store, open_store
+from footfall.sources.commits import Change, Version, by_day, days_of, open_version
+from footfall.sources.store import HITS, LOADS, QUARANTINE, new_store
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Updated:
 def backfill_geo(spark: SparkSession, store_dir: str, places: Lookup) -> Updated:
     """Recompute every hit's country and city. Hits in no range stay, with nulls."""
     return _update(
-        open_store(spark, store_dir),
+        open_version(spark, store_dir),
         lambda hits: geolocate(hits, places, keep_unlocated=True),
         ["gip_country", "gip_city"],
     )
@@ -41,12 +41,12 @@ def backfill_geo(spark: SparkSession, store_dir: str, places: Lookup) -> Updated
 
 def reclassify_log(spark: SparkSession, store_dir: str, classifier: Classifier) -> Updated:
     """Recompute every hit's crawler name, abuse flag and asset flag by today's rules."""
-    return _update(open_store(spark, store_dir), classifier.flag, ["robot", "rogue", "requisite"])
+    return _update(open_version(spark, store_dir), classifier.flag, ["robot", "rogue", "requisite"])
 
 
 def compact_store(spark: SparkSession, store_dir: str) -> Version:
     """Merge the pieces that many loads leave behind. Days written in one piece stay untouched."""
-    store = open_store(spark, store_dir)
+    store = open_version(spark, store_dir)
     change = Change(store)
     days = [day for day, pieces in Counter(store.partitions(HITS)).items() if pieces > 1]
     if days:
@@ -71,7 +71,7 @@ def snapshot_tables(spark: SparkSession, store_dir: str, backup_dir: str, day: d
         FileNotFoundError: if there is no store to copy.
         FileExistsError: if the day has a snapshot already.
     """
-    store = open_store(spark, store_dir)
+    store = open_version(spark, store_dir)
     change = new_store(spark, f"{backup_dir}/{snapshot_name(day)}")
     for table in (HITS, LOADS, QUARANTINE):
         if store.paths(table):
@@ -84,8 +84,8 @@ def _update(
     store: Version, recompute: Callable[[DataFrame], DataFrame], columns: Sequence[str]
 ) -> Updated:
     """Find the days with outdated hits in a scan of few columns, and rewrite only those days."""
-    outdated = recompute(_with_old_values(store.read(HITS), columns)).where(_differs(columns))
-    days = days_of(outdated)
+    compared = recompute(_with_old_values(store.read(HITS), columns))
+    days = days_of(compared.select(F.when(_differs(columns), F.col("dt")).alias("dt")))
     if not days:
         return Updated(store, store, columns)
     change = Change(store)

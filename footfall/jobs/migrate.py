@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from footfall import schema
 from footfall.functions.aggregates import total
+from footfall.functions.evaluation import once
 from footfall.functions.numbers import value_type, whole_number
 from footfall.functions.text import ends_with_nocase
 from footfall.operators.enrich import geolocate
 from footfall.operators.lookup import Lookup
 from footfall.sources.commits import Change, Table, latest_version
 from footfall.sources.store import HITS, LOADS, InvalidHits, append_log
-from footfall.sources.workspace import work_table
+from footfall.sources.workspace import work_folder, work_table
 
 logger = logging.getLogger(__name__)
 
@@ -106,7 +107,7 @@ def backfill_requisite(not_null: Sequence[str] = ()) -> Migration:
 
 
 def conform_log_types() -> Migration:
-    """Make ``t`` and ``size`` integers. An unusable size becomes null; an unusable time is a loss."""
+    """Make ``t`` and ``size`` integers. An unusable size becomes null, an unusable time a loss."""
 
     def rewrite(log: DataFrame) -> DataFrame:
         typed = log.withColumns({name: whole_number(F.col(name)) for name in ("t", "size")})
@@ -139,14 +140,13 @@ def run_migration(
     Args:
         strict: Whether a row that would be lost fails the job before anything is written.
     """
-    change = _begin(log, table_dir)
-    with work_table(_trace(log, [migration]), "migration") as traced:
-        if strict and (lost := _lost(traced).first()):
-            raise InvalidHits(f"{migration.name} would lose hit {lost.id}: {lost.reason}")
-        survivors = _survivors(traced)
-        table = Table(f"hit_log_{migration.name}", survivors.schema)
-        change.append(table, survivors)
-        return _commit(change, table, traced, [migration])
+    change, traced = _begin(log, table_dir), _trace(log, [migration])
+    if strict and (lost := _lost(traced).first()):
+        raise InvalidHits(f"{migration.name} would lose hit {lost.id}: {lost.reason}")
+    survivors = _survivors(traced)
+    table = Table(f"hit_log_{migration.name}", survivors.schema)
+    change.append(table, survivors)
+    return _commit(change, table, traced, [migration])
 
 
 def migrate_log_table(
@@ -154,14 +154,16 @@ def migrate_log_table(
 ) -> Migrated:
     """Apply all migrations in one pass, fill in the places, and make a store of the result."""
     change, migrations = _begin(log, store_dir), all_migrations(ip_hosts)
-    with work_table(_trace(log, migrations), "migration") as traced:
-        append_log(change, geolocate(_survivors(traced), places, keep_unlocated=True))
-        return _commit(change, HITS, traced, migrations)
+    traced = _trace(log, migrations)
+    located = geolocate(_survivors(traced), places, keep_unlocated=True)
+    with work_folder(log.sparkSession, "migration") as folder:
+        append_log(change, work_table(located, folder))
+    return _commit(change, HITS, traced, migrations)
 
 
 def reconcile_row_counts(log: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
     """The rows that would go into and come out of each migration, without writing anything."""
-    return _row_counts(_trace(log, migrations), migrations)
+    return _row_counts(_trace(log, migrations).select("_loss.step_no"), migrations)
 
 
 def requisite_distribution(log: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def _trace(log: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
         loss = F.struct(F.lit(step_no).alias("step_no"), reason.alias("reason"), "_old")
         first_loss = F.coalesce("_loss", F.when(reason.isNotNull(), loss))
         traced = rewritten.withColumn("_loss", first_loss).drop("loss")
-    return traced.drop("_old")
+    return traced.withColumn("_loss", once(F.col("_loss"))).drop("_old")
 
 
 def _survivors(traced: DataFrame) -> DataFrame:
@@ -216,11 +218,13 @@ def _survivors(traced: DataFrame) -> DataFrame:
 
 
 def _lost(traced: DataFrame) -> DataFrame:
-    return traced.where(F.isnotnull("_loss")).select("_loss._old.*", "_loss.step_no", "_loss.reason")
+    lost = traced.where(F.isnotnull("_loss"))
+    return lost.select("_loss._old.*", "_loss.step_no", "_loss.reason")
 
 
-def _row_counts(traced: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
-    lost_at = F.coalesce("_loss.step_no", F.lit(len(migrations) + 1))
+def _row_counts(rows: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
+    """Count rows that bear the ``step_no`` at which they were lost, or null."""
+    lost_at = F.coalesce("step_no", F.lit(len(migrations) + 1))
     steps = [
         F.struct(
             F.lit(step_no).alias("step_no"),
@@ -230,7 +234,7 @@ def _row_counts(traced: DataFrame, migrations: Sequence[Migration]) -> DataFrame
         )
         for step_no, migration in enumerate(migrations, 1)
     ]
-    return traced.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return rows.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def _begin(log: DataFrame, root: str) -> Change:
@@ -247,7 +251,10 @@ def _commit(
     lost = _lost(traced)
     quarantine = Table("migration_quarantine", lost.schema)
     change.append(quarantine, lost.hint("rebalance"))
-    change.append(ROW_COUNTS, _row_counts(traced, migrations))
+    # The counts are taken from what was really written.
+    draft = change.draft()
+    lost_at = draft.read(quarantine).select("step_no").union(draft.read(table).select(F.lit(None)))
+    change.append(ROW_COUNTS, _row_counts(lost_at, migrations))
     version = change.commit()
     migrated = Migrated(version.read(table), version.read(quarantine), version.read(ROW_COUNTS))
     for _, step, before, after in sorted(migrated.counts.collect()):

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.reports.listings import load_history
-from footfall.sources.commits import Version
-from footfall.sources.store import HITS, LOADS, QUARANTINE, open_store
+from footfall.sources.commits import Version, open_version
+from footfall.sources.store import HITS, LOADS, QUARANTINE
 
 LOAD_HISTORY_VIEW = "load_hist_v"
 
@@ -15,7 +15,7 @@ def register_load_history(loads: DataFrame) -> None:
 
 
 def register_views(store: Version) -> None:
-    """Offer one version of a store as ``log``, ``load_hist``, ``load_hist_v`` and ``quarantine``."""
+    """Offer a store's tables as ``log``, ``load_hist``, ``load_hist_v`` and ``quarantine``."""
     store.read(HITS).createOrReplaceTempView("log")
     store.read(QUARANTINE).createOrReplaceTempView("quarantine")
     loads = store.read(LOADS)
@@ -25,5 +25,5 @@ def register_views(store: Version) -> None:
 
 def run_sql(spark: SparkSession, store_dir: str, sql: str) -> DataFrame:
     """Answer a SQL query from the store's current version. Filters on ``log.dt`` prune days."""
-    register_views(open_store(spark, store_dir))
+    register_views(open_version(spark, store_dir))
     return spark.sql(sql)

@@ -9,8 +9,15 @@ from footfall.operators.classify import encode_method
 from footfall.operators.merge import incremental_merge
 from footfall.operators.scope import time_scope
 from footfall.schema import DATE, HIT_KEY, LONG, TEXT, columns
-from footfall.sources.commits import Change, Table, Version, by_day, days_of, latest_version
-from footfall.sources.store import open_store
+from footfall.sources.commits import (
+    Change,
+    Table,
+    Version,
+    by_day,
+    days_of,
+    latest_version,
+    open_version,
+)
 from footfall.sources.workspace import pin
 
 # `version` is the commit that last added hits to a row, and `added` is how many.
@@ -28,7 +35,8 @@ def build_summary(log: DataFrame, summary_dir: str) -> Version:
     """Summarise the whole hit table, in place of any earlier summary."""
     change = Change(latest_version(log.sparkSession, summary_dir).emptied())
     zero = F.lit(0).cast("long")
-    change.append(DAILY_PATHS, by_day(_summarise(log).withColumns({"added": zero, "version": zero})))
+    rows = _summarise(log).withColumns({"added": zero, "version": zero})
+    change.append(DAILY_PATHS, by_day(rows))
     return change.commit()
 
 
@@ -41,7 +49,7 @@ def merge_into_summary(batch: DataFrame, log: DataFrame, summary_dir: str) -> Ve
     Args:
         log: The hits from which the summary was built.
     """
-    summary = open_store(batch.sparkSession, summary_dir)
+    summary = open_version(batch.sparkSession, summary_dir)
     newest_day = summary.partitions(DAILY_PATHS)[-1:]
     mark = summary.read(DAILY_PATHS, newest_day).agg(F.max("last_t")).first()[0]
     eve = batch.agg(F.min("t") - 1).first()[0]
@@ -75,7 +83,8 @@ def merge_into_summary(batch: DataFrame, log: DataFrame, summary_dir: str) -> Ve
 def summary_changes(summary: Version) -> DataFrame:
     """The summary, with what its latest merge ``added`` to each row and the ``action`` taken."""
     added = F.when(F.col("version") == summary.number, F.col("added")).otherwise(0)
-    action = F.when(added == 0, "kept").when(added == F.col("hits"), "inserted").otherwise("updated")
+    is_new = added == F.col("hits")
+    action = F.when(added == 0, "kept").when(is_new, "inserted").otherwise("updated")
     return summary.read(DAILY_PATHS).withColumns({"added": added, "action": action}).drop("version")
 
 

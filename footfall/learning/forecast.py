@@ -10,10 +10,11 @@ from footfall.sources.workspace import pin
 
 
 def forecast_hourly_traffic(log: DataFrame, site: Site, start: int, hours: int = 168) -> DataFrame:
-    """The ``forecast`` and the ``actual`` count of each hour from ``start``, a full hour, on.
+    """The ``forecast`` and the ``actual`` count of each hour, from that of ``start`` on.
 
-    Only the hours before the start are learned from.
+    Only the hours before it are learned from.
     """
+    start -= start % HOUR
     hour_t = period_start(F.col("t"), HOUR).alias("hour_t")
     counts = pin(human_traffic(log, site).groupBy(hour_t).agg(F.count("*").alias("actual")))
     first_hour = counts.agg(F.least(F.min("hour_t"), F.lit(start))).first()[0]

@@ -1,4 +1,4 @@
-"""Learns which pages readers open next, from the clicks of :func:`footfall.reports.links.clicks`."""
+"""Learns which pages readers open next, from :func:`footfall.reports.links.clicks`."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from footfall.operators.lookup import Lookup
 from footfall.schema import TEXT, columns
-from footfall.sources.commits import Change, Table, latest_version
-from footfall.sources.store import open_store
+from footfall.sources.commits import Change, Table, latest_version, open_version
 from footfall.sources.workspace import pin
 
 NEXT_PAGES = Table("next_pages", columns(source=TEXT, suggestions=ArrayType(TEXT)))
@@ -20,7 +19,7 @@ def train_next_page_model(clicks: DataFrame, model_dir: str, count: int = 3) ->
     overall = links.groupBy("target").agg(F.sum("clicks").alias("clicks")).orderBy(*best_first)
     favourites = [row.target for row in overall.head(count + 1)]
 
-    # Spark applies a limit on `row_number` before the shuffle, so no task gets all of a hub's links.
+    # Spark applies a limit on `row_number` before the shuffle, so no task gets a hub's every link.
     position = F.row_number().over(Window.partitionBy("source").orderBy(*best_first))
     own = F.sort_array(F.collect_list(F.struct("position", "target")))["target"]
     spare = F.lit(favourites).cast("array<string>")
@@ -40,10 +39,10 @@ def train_next_page_model(clicks: DataFrame, model_dir: str, count: int = 3) ->
 
 def suggest_next_pages(clicks: DataFrame, model_dir: str) -> DataFrame:
     """Add ``suggestions`` for each ``source``. An unknown one gets the site's favourites."""
-    model = open_store(clicks.sparkSession, model_dir)
+    model = open_version(clicks.sparkSession, model_dir)
     favourites = F.lit(model.notes["favourites"]).cast("array<string>")
     suggested = Lookup(model.read(NEXT_PAGES), "source").join(clicks)
-    return suggested.select(*clicks.columns, F.coalesce("suggestions", favourites).alias("suggestions"))
+    return suggested.withColumn("suggestions", F.coalesce("suggestions", favourites))
 
 
 def share_foreseen(suggested: DataFrame) -> float | None:

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import most_frequent, share_of
+from footfall.functions.evaluation import once
 from footfall.functions.http import NO_REFERRER, is_error
 from footfall.functions.text import ascii_lower
 from footfall.functions.times import epoch_date
@@ -50,7 +51,7 @@ def _behaviour() -> dict[str, Column]:
 
 
 def address_days(log: DataFrame, min_hits: int = 3) -> DataFrame:
-    """One example per address and day: its behaviour, and whether it mostly bore a crawler's name."""
+    """One example per address and day: its behaviour, and whether it mostly was a named crawler."""
     return (
         log.groupBy("ipnr", epoch_date(F.col("t")).alias("dt"))
         .agg(
@@ -88,17 +89,12 @@ def agent_family(agent: Column) -> Column:
     That is the one it calls itself ``compatible`` with, else the last one of a browser-style agent,
     else its first word.
     """
-    patterns = (
-        rf"compatible; *({_NAME}(?: {_NAME})?)",
-        rf"(?s)\AMozilla/.* ({_NAME})/",
-        f"({_NAME})",
-    )
-    found = (F.nullif(F.regexp_extract(agent, pattern, 1), F.lit("")) for pattern in patterns)
-    return F.lower(F.coalesce(*found))
+    choices = [f".*?compatible; *({_NAME}(?: {_NAME})?)", f"Mozilla/.* ({_NAME})/", f".*?({_NAME})"]
+    return F.lower(F.regexp_replace(agent, rf"(?s)\A(?:{'|'.join(choices)})?.*", "$1$2$3"))
 
 
 def discover_robot_agents(
-    log: DataFrame, rules: tuple[RobotRule, ...], min_hits: int = 10
+    log: DataFrame, rules: tuple[RobotRule, ...], min_hits: int = 20
 ) -> DataFrame:
     """The product families among the hits that no crawler rule names, and how each behaves.
 
@@ -109,14 +105,22 @@ def discover_robot_agents(
     """
     signs = _signs()
     counted = ["direct_share", "asset_share", "robots_txt_share", "error_share"]
-    unnamed = classify_robot(log, rules).where(F.isnull("rule_id"))
+    agent_rules = [rule for rule in rules if rule.field == "agent"]
     clients = pin(
-        unnamed.groupBy("agent", "ipnr")
+        _unnamed(log, [rule for rule in rules if rule not in agent_rules])
+        .groupBy("agent", "ipnr")
         .agg(F.count("*").alias("hits"), *(F.count_if(signs[name]).alias(name) for name in counted))
-        .withColumn("family", agent_family(F.col("agent")))
-    ).dropna(subset=["family"])
-    agents = clients.groupBy("family", "agent").agg(
-        *(F.sum(name).alias(name) for name in ["hits", *counted])
+    )
+    # The text of an agent is looked at once, however many hits bear it.
+    totals = clients.groupBy("agent").agg(*(F.sum(name).alias(name) for name in ["hits", *counted]))
+    family = once(agent_family(F.col("agent")))
+    named = _unnamed(pin(totals), agent_rules).withColumn("family", family)
+    agents = pin(named.where(F.col("family") != ""))
+    addresses = (
+        Lookup(agents.select("agent", "family"), "agent")
+        .join(clients.select("agent", "ipnr"), "inner")
+        .groupBy("family")
+        .agg(F.count_distinct("ipnr").alias("addresses"))
     )
     acts_like_robot = (
         (F.col("hits") >= min_hits)
@@ -131,7 +135,7 @@ def discover_robot_agents(
             F.sum("hits").alias("hits"),
             *((F.sum(name) / F.sum("hits")).alias(name) for name in counted),
         )
-        .join(clients.groupBy("family").agg(F.count_distinct("ipnr").alias("addresses")), "family")
+        .join(addresses, "family")
         .withColumn("acts_like_robot", acts_like_robot)
     )
 
@@ -144,3 +148,7 @@ def discover_robot_agents(
         .select(*families.columns, F.when(is_safe, F.col("family")).alias("proposed_pattern"))
         .orderBy(F.desc("acts_like_robot"), F.desc("hits"), "family")
     )
+
+
+def _unnamed(rows: DataFrame, rules: list[RobotRule]) -> DataFrame:
+    return classify_robot(rows, rules).where(F.isnull("rule_id")).drop("robot", "rule_id")

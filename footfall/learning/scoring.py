@@ -30,7 +30,7 @@ def apply_scorer(examples: DataFrame, model_dir: str) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame, label: str) -> float | None:
-    """How likely a random positive row outscores a random negative one; None if either is absent."""
+    """How likely a random positive row outscores a random negative one; None without both."""
     labelled = scored.select(F.col(label).cast("double").alias("label"), "score")
     if labelled.select("label").distinct().count() < 2:
         return None

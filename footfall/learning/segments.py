@@ -9,8 +9,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from footfall.functions.http import is_error
 from footfall.functions.times import DAY, period_no
 from footfall.schema import INT, LONG, columns
-from footfall.sources.commits import Change, Table, latest_version
-from footfall.sources.store import open_store
+from footfall.sources.commits import Change, Table, latest_version, open_version
 from footfall.sources.workspace import pin
 
 MEASURES = ["hits", "paths", "days", "asset_hits", "error_hits"]
@@ -38,13 +37,7 @@ def train_segments(profiles: DataFrame, model_dir: str, count: int = 5, tries: i
     features = array_to_vector(F.array(*_point()))
     points = pin(profiles.groupBy(*MEASURES).count().withColumn("features", features))
     change = Change(latest_version(profiles.sparkSession, model_dir).emptied())
-    if not points.isEmpty():
-        fits = (
-            KMeans(k=count, weightCol="count", seed=seed, tol=0.01).fit(points)
-            for seed in range(tries)
-        )
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    if centres := sorted(_centres(points, count, tries)):
         sizes = points.groupBy(_nearest(centres).alias("segment")).agg(
             F.sum("count").alias("addresses")
         )
@@ -54,11 +47,25 @@ def train_segments(profiles: DataFrame, model_dir: str, count: int = 5, tries: i
 
 def assign_segments(profiles: DataFrame, model_dir: str) -> DataFrame:
     """Add ``segment``: that of the nearest saved centre."""
-    saved = sorted(open_store(profiles.sparkSession, model_dir).read(SEGMENTS).collect())
+    saved = sorted(open_version(profiles.sparkSession, model_dir).read(SEGMENTS).collect())
     numbers = F.lit([row.segment for row in saved]).cast("array<int>")
     return profiles.withColumn("segment", F.get(numbers, _nearest([row.centre for row in saved])))
 
 
+def _centres(points: DataFrame, count: int, tries: int) -> list[list[float]]:
+    some = points.head(10 * count)
+    if len(some) <= count:
+        return [row.features.toArray().tolist() for row in some]
+    # Among a handful of points, the better way of seeding can come up with too few centres.
+    seeding = "random" if len(some) < 10 * count else "k-means||"
+    fits = (
+        KMeans(k=count, weightCol="count", initMode=seeding, seed=seed, tol=0.01).fit(points)
+        for seed in range(tries)
+    )
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _point() -> list[Column]:
     return [F.log1p(name) for name in MEASURES]
 

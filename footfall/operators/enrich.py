@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import once
 from footfall.functions.hosts import LAST_ADDRESS, ip_number
 from footfall.operators.lookup import Lookup
 
@@ -20,15 +21,14 @@ def host_index(dns_answers: DataFrame) -> Lookup:
 
 def resolve_hosts(hits: DataFrame, hosts: Lookup) -> DataFrame:
     """Add ``fqn`` from a :func:`host_index`. An address without an answer gets ``NXDOMAIN``."""
-    return hosts.join(hits).select(*hits.columns, F.coalesce("fqn", F.lit(UNKNOWN_HOST)).alias("fqn"))
+    return hosts.join(hits).fillna({"fqn": UNKNOWN_HOST})
 
 
 def place_index(geo_ranges: DataFrame) -> Lookup:
-    """Address ranges grouped by the blocks of 1024 addresses that they touch.
+    """The address ranges as stretches that do not overlap and lie in one block of 1024 addresses.
 
-    This turns the range join into an equi-join with one row per block, so that overlapping ranges
-    cannot multiply hits. A block's ranges are sorted latest start first. As starts are unique, it
-    has at most 2048: one that starts at each address, and one from outside that ends at each.
+    The block turns the range join into an equi-join. Where ranges overlap, the one that starts
+    latest wins, so no hit is multiplied. A range that ends before it starts holds nothing.
     """
     place = F.struct("ip_start", "country_code", "country_code3", "city").alias("place")
     pieces = geo_ranges.select(
@@ -47,19 +47,16 @@ def place_index(geo_ranges: DataFrame) -> Lookup:
             .groupBy(low.alias("low"), high.alias("high"))
             .agg(F.max("place").alias("place"))
         )
-    latest_first = F.sort_array(F.collect_list(F.struct("place", "low", "high")), asc=False)
-    by_block = pieces.groupBy(F.shiftright("low", _BLOCK_BITS).alias("_block"))
-    return Lookup(by_block.agg(latest_first.alias("_ranges")), "_block")
+    return Lookup(_disjoint(pieces), "_block")
 
 
 def with_place(hits: DataFrame, places: Lookup) -> DataFrame:
     """Add the struct ``place``: the latest-starting range that holds the address, or null."""
     number = F.col("_number")
-    keyed = hits.withColumn("_number", ip_number(F.col("ipnr")))
-    joined = places.join(keyed.withColumn("_block", F.shiftright(number, _BLOCK_BITS)))
-    holding = F.filter("_ranges", lambda piece: number.between(piece["low"], piece["high"]))
-    # The one-row generator keeps later filters on the place from repeating the search.
-    return joined.select(*hits.columns, F.explode(F.array(F.get(holding, 0)["place"])).alias("place"))
+    keyed = hits.withColumn("_number", once(ip_number(F.col("ipnr"))))
+    keyed = keyed.withColumn("_block", F.shiftright(number, _BLOCK_BITS))
+    holds = number.between(F.col("_low"), F.col("_high"))
+    return places.join(keyed, where=holds).select(*hits.columns, "place")
 
 
 def geolocate(hits: DataFrame, places: Lookup, keep_unlocated: bool = False) -> DataFrame:
@@ -72,3 +69,29 @@ def geolocate(hits: DataFrame, places: Lookup, keep_unlocated: bool = False) ->
         placed = placed.where(F.isnotnull("place"))
     names = {"gip_country": F.col("place.country_code"), "gip_city": F.col("place.city")}
     return placed.withColumns(names).drop("place")
+
+
+def _disjoint(pieces: DataFrame) -> DataFrame:
+    """Cut each block at all borders of its pieces, and give every stretch its latest-starting one.
+
+    As range starts are unique, a block has at most 2048 pieces: one that starts at each address,
+    and one from outside that ends at each.
+    """
+    low = F.col("_low")
+    borders = F.sort_array(F.array_union(F.collect_list("low"), F.collect_list(F.col("high") + 1)))
+    holding = F.filter("pieces", lambda piece: low.between(piece["low"], piece["high"]))
+    return (
+        pieces.groupBy(F.shiftright("low", _BLOCK_BITS).alias("_block"))
+        .agg(
+            F.collect_list(F.struct("place", "low", "high")).alias("pieces"),
+            borders.alias("borders"),
+        )
+        .select("*", F.posexplode("borders").alias("index", "_low"))
+        .select(
+            "_block",
+            low,
+            (F.get("borders", F.col("index") + 1) - 1).alias("_high"),
+            F.array_max(holding)["place"].alias("place"),
+        )
+        .where(F.isnotnull("place"))
+    )

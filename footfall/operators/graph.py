@@ -1,94 +1,100 @@
-"""Graph algorithms on a table of distinct edges with the columns ``source`` and ``target``."""
+"""Graph algorithms on a table of edges with the columns ``source`` and ``target``."""
 
-from functools import reduce
-from itertools import count
+from collections.abc import Sequence
+from itertools import chain, count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
 from footfall.operators.lookup import Lookup
-from footfall.sources.workspace import pin
+from footfall.sources.workspace import pin, work_table
 
 # A node's targets are kept in bundles of about this size, so that a hub's are spread over tasks.
-BUNDLE_SIZE = 10_000
+BUNDLE_SIZE = 20_000
 
-_RANK_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_SWEEP = 8
+_SWEEPS_BLENDED = 5
 _LEVELS_PER_CHECKPOINT = 16
 
 
 class Graph:
-    """A directed graph, prepared for following its edges again and again.
+    """A directed graph without loops or repeated edges, prepared for following them many times.
 
     Attributes:
         nodes: Every ``node`` at either end of an edge, with ``in_links`` and ``out_links``.
     """
 
     def __init__(self, edges: DataFrame, bundle_size: int = BUNDLE_SIZE):
-        edges = pin(edges.select("source", "target"))
-        ends = edges.unpivot([], ["source", "target"], "end", "node")
-        degrees = ends.groupBy("node").agg(
-            F.count_if(F.col("end") == "target").alias("in_links"),
-            F.count_if(F.col("end") == "source").alias("out_links"),
+        edges = pin(edges.select("source", "target").where("source <> target").distinct())
+        self.nodes = pin(
+            edges.unpivot([], edges.columns, "end", "node")
+            .groupBy("node")
+            .agg(
+                F.count_if(F.col("end") == "target").alias("in_links"),
+                F.count_if(F.col("end") == "source").alias("out_links"),
+            )
         )
-        self.nodes = pin(degrees)
-        self._bundle_count = F.ceil(F.col("out_links") / bundle_size)
+        sized = self.nodes.withColumn("bundles", F.ceil(F.col("out_links") / bundle_size))
+        self._hubs = Lookup(sized.where(F.col("bundles") > 1), "node")
 
-        hubs = Lookup(self.nodes.where(self._bundle_count > 1), "node")
-        bundle = F.coalesce(F.pmod(F.xxhash64("target"), self._bundle_count), F.lit(0))
+        moves = edges.union(self.nodes.select("node", "node")).toDF("node", "target")
+        bundle = F.coalesce(F.pmod(F.xxhash64("target"), "bundles"), F.lit(0)).alias("bundle")
         bundles = (
-            hubs.join(edges.withColumnRenamed("source", "node"))
-            .groupBy("node", bundle.alias("bundle"))
-            .agg(F.collect_list("target").alias("targets"))
+            self._hubs.join(moves)
+            .groupBy("node", bundle)
+            .agg(
+                F.coalesce(F.max("out_links"), F.count("*") - 1).alias("out_links"),
+                F.collect_list("target").alias("targets"),
+            )
         )
-        self._hubs = hubs.rows.select("node", self._bundle_count.alias("bundles"))
-        self._bundles = Lookup(bundles, "node", "bundle").rows
+        self._bundles = Lookup(bundles).rows
 
     def step(self, nodes: DataFrame) -> DataFrame:
-        """Repeat each row of distinct nodes once per outgoing edge, with its ``target``."""
-        every_bundle = F.sequence(F.lit(0), F.coalesce("bundles", F.lit(1)) - 1)
-        return (
-            nodes.join(self._hubs, "node", "left")
-            .withColumn("bundle", F.explode(every_bundle))
-            .join(self._bundles, ["node", "bundle"])
-            .select(*nodes.columns, F.explode("targets").alias("target"))
-        )
+        """Repeat each row of distinct nodes for every ``target``: its successors and itself.
+
+        The rows also get their node's ``out_links``.
+        """
+        keyed, keys = nodes, ["node"]
+        if self._hubs.count:
+            bundles = F.explode(F.sequence(F.lit(0), F.coalesce("bundles", F.lit(1)) - 1))
+            keyed = nodes.join(self._hubs.rows.select("node", "bundles"), "node", "left")
+            keyed, keys = keyed.withColumn("bundle", bundles), ["node", "bundle"]
+        targets = F.explode_outer("targets").alias("target")
+        return keyed.join(self._bundles, keys, "left").select(*nodes.columns, "out_links", targets)
 
 
-def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The nodes with their PageRank as ``score``. Nodes without edges share theirs among all.
 
-    Iterates until the scores, which add up to 1, move by less than the tolerance in total.
+    The scores are the solution of ``x = 1 + damping * (what predecessors pass on)``, scaled to add
+    up to 1. That equation is iterated in sweeps of several steps, until a sweep moves the scores by
+    less than the tolerance in total. The results of the last sweeps are blended into a better start
+    for the next (Anderson acceleration), which saves about half of them.
     """
-    score, is_dead_end = F.col("score"), F.col("out_links") == 0
-    size, dead_ends = graph.nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
-    ranks = graph.nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    if not size:
-        return ranks
-
-    passed_on = [F.col("target").alias("node"), (damping * score / F.col("out_links")).alias("score")]
-    sums = [F.sum(name).alias(name) for name in ("in_links", "out_links", "score")]
-    stranded, moved = dead_ends / size, 1.0
-    while moved >= tolerance:
-        # The score that dead ends give back is measured only at checkpoints. Holding it still in
-        # between and rescaling afterwards leaves the fixed point unchanged.
-        base = graph.nodes.withColumn("score", F.lit((1 - damping + damping * stranded) / size))
-        before = ranks.select("node", score.alias("before"))
-        for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-            received = graph.step(ranks).select(*passed_on)
-            ranks = base.unionByName(received, allowMissingColumns=True).groupBy("node").agg(*sums)
-        compared = pin(ranks.join(before, "node"))
-        compared = compared.withColumn("score", score / compared.agg(F.sum(score)).first()[0])
-        stranded, moved = compared.agg(
-            total(F.when(is_dead_end, score)), F.sum(F.abs(score - F.col("before")))
-        ).first()
-        ranks = compared.drop("before")
-    return ranks
+    x, stays = F.col("x"), F.col("target") == F.col("node")
+    received = F.sum(F.when(stays, 1.0).otherwise(damping * x / F.col("out_links"))).alias("x")
+    ranks, kept = graph.nodes.withColumn("x", F.lit(1.0)), []
+    for sweep in count():
+        flow = ranks.select("node", x)
+        for _ in range(_STEPS_PER_SWEEP):
+            flow = graph.step(flow).groupBy("target").agg(received).toDF("node", "x")
+        result, move = f"result_{sweep}", f"move_{sweep}"
+        ranks = work_table(ranks.join(flow.toDF("node", result), "node"))
+        ranks = ranks.withColumn(move, F.col(result) - x)
+
+        kept = [*kept[1 - _SWEEPS_BLENDED :], (result, move)]
+        best, moved, mass = _best_blend(ranks, *zip(*kept))
+        if moved <= tolerance * mass:
+            return ranks.select(*graph.nodes.columns, (best / mass).alias("score"))
+        ranks = ranks.select(*graph.nodes.columns, *chain(*kept), best.alias("x"))
 
 
 def hops_from(graph: Graph, root: str) -> DataFrame:
-    """Each ``node`` with its ``depth`` from the root, and ``via``, its smallest predecessor on a
-    shortest way. Both are null where the root does not lead.
+    """Each ``node`` with its ``depth`` from the root and its smallest predecessor one level up.
+
+    ``depth`` and that predecessor, ``via``, are null where the root does not lead.
     """
     frontier = graph.nodes.where(F.col("node") == root).select(
         "node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")
@@ -96,9 +102,9 @@ def hops_from(graph: Graph, root: str) -> DataFrame:
     reached = frontier
     for depth in count(1):
         frontier = pin(
-            graph.step(frontier.select("node"))
+            graph.step(frontier)
             .groupBy("target")
-            .agg(F.lit(depth).alias("depth"), F.min("node").alias("via"))
+            .agg((F.min("depth") + 1).alias("depth"), F.min("node").alias("via"))
             .withColumnRenamed("target", "node")
             .join(reached, "node", "left_anti")
         )
@@ -116,24 +122,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     see the same lowest-hashed node among themselves and their neighbours. The graph shrinks by a
     constant factor each time, so even a long chain takes only logarithmically many passes.
     """
-    levels = []
-    while True:
-        edges = pin(edges.select("source", "target"))
-        ends = [F.struct(F.xxhash64(F.lit(len(levels)), end), F.col(end).alias("node")) for end in edges.columns]
-        lowest = (
-            edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("low"))
-            .groupBy("node")
-            .agg(F.min("low")["node"].alias("component"))
-        )
-        level = Lookup(lowest, "node")
-        if not level.count:
-            return reduce(_refine, reversed(levels), level.rows)
-        levels.append(level)
-        edges = level.join(edges, node="source", component="a").drop("source")
-        edges = level.join(edges, node="target", component="b").where(F.col("a") != F.col("b"))
-        edges = edges.select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target")).distinct()
-
-
-def _refine(coarse: DataFrame, fine: Lookup) -> DataFrame:
-    merged = Lookup(coarse, "node").join(fine.rows.toDF("member", "node"))
-    return merged.select("member", F.coalesce("component", "node")).toDF("node", "component")
+    labels = None
+    for seed in count():
+        edges = work_table(edges.select("source", "target").distinct())
+        merges = _lowest_neighbours(edges, seed)
+        if labels is None:
+            labels = merges.rows
+        else:
+            labels = merges.join(labels, node="component", component="merged")
+            labels = labels.select("node", F.coalesce("merged", "component").alias("component"))
+            labels = labels if merges.is_small else pin(labels)
+        if not merges.count:
+            return labels
+        edges = merges.join(edges, node="source", component="a")
+        edges = merges.join(edges, node="target", component="b").where(F.col("a") != F.col("b"))
+        edges = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("source", "target")
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> Lookup:
+    ends = [F.col("source"), F.col("target")]
+    hashed = (F.struct(F.xxhash64(F.lit(seed), end), end.alias("node")) for end in ends)
+    seen = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*hashed).alias("seen"))
+    return Lookup(seen.groupBy("node").agg(F.min("seen")["node"].alias("component")), "node")
+
+
+def _best_blend(
+    ranks: DataFrame, results: Sequence[str], moves: Sequence[str]
+) -> tuple[Column, float, float]:
+    """The blend of the sweeps' results that is left to move least, its total move and its sum."""
+    pairs = [(F.col(one), F.col(other)) for one in moves for other in moves]
+    products = np.reshape(ranks.agg(*(total(a * b) for a, b in pairs)).first(), (len(moves), -1))
+    ridge = np.diag(1e-12 * products.diagonal() + 1e-100)
+    weights = np.linalg.solve(products + ridge, np.ones(len(moves)))
+    weights = (weights / weights.sum()).tolist()
+
+    def blend(names: Sequence[str]) -> Column:
+        return sum(F.col(name) * weight for name, weight in zip(names, weights))
+
+    blended, latest = ranks.agg(
+        F.struct(total(F.abs(blend(moves))), total(blend(results))),
+        F.struct(total(F.abs(moves[-1])), total(results[-1])),
+    ).first()
+    # Falling back on the latest result keeps the sure convergence of the plain iteration.
+    return (blend(results), *blended) if blended < latest else (F.col(results[-1]), *latest)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
@@ -18,31 +18,42 @@ MAX_SPLIT_KEYS = 10_000
 
 
 class Lookup:
-    """A table with at most one row per key, computed and measured once for any number of joins.
+    """A table with one or a few rows per key, computed and measured once for any number of joins.
 
     It is broadcast if it was measured to be small, and joined by :func:`salted_join` otherwise.
+
+    Attributes:
+        rows: The table, marked for broadcast if ``is_small``.
+        count: Its number of rows.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        self.keys = list(keys)
         pinned = pin(rows)
         row_bytes = F.octet_length(F.to_json(F.struct("*")))
         self.count, size = pinned.agg(F.count("*"), total(row_bytes)).first()
         self.is_small = size <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES))
         self.rows = F.broadcast(pinned) if self.is_small else pinned
+        self.keys = keys
+
+    def join(
+        self, facts: DataFrame, how: str = "left", where: Column | None = None, **renames: str
+    ) -> DataFrame:
+        """Join facts to the lookup on its keys and, if given, a further condition.
 
-    def join(self, facts: DataFrame, how: str = "left", **renames: str) -> DataFrame:
-        """Join facts to the lookup, whose columns first take the new names given as keywords."""
-        rows = self.rows.withColumnsRenamed(renames)
+        Keywords give columns of the lookup, keys included, another name for this join.
+        """
+        rows = self.rows.toDF(*(renames.get(name, name) for name in self.rows.columns))
         keys = [renames.get(key, key) for key in self.keys]
-        return facts.join(rows, keys, how) if self.is_small else salted_join(facts, rows, keys, how)
+        return (_join if self.is_small else salted_join)(facts, rows, keys, how, where)
 
 
-def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, where: Column | None = None
+) -> DataFrame:
     """A shuffle join (inner, left, semi or anti) in which no task gets all facts of a hot key.
 
-    The facts of a hot key are dealt into slices by a hash of their content, which a repeated task
-    reproduces, and the matching rows of the other side are copied to every slice.
+    The facts of a hot key are dealt into slices by a hash, which a repeated task reproduces: that
+    of their ``id``, or lacking one of all columns. The other side's rows go to every slice.
     """
     rows_per_key = int(facts.sparkSession.conf.get(*ROWS_PER_KEY))
     key_hash = F.xxhash64(*keys).alias("_key")
@@ -59,8 +70,19 @@ def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: st
         return marked.fillna({"_slices": 1})
 
     slices = F.col("_slices")
-    salt = F.when(slices > 1, F.pmod(F.xxhash64(*facts.columns), slices)).otherwise(0)
+    row_hash = F.xxhash64("id") if "id" in facts.columns else F.xxhash64(*facts.columns)
+    salt = F.when(slices > 1, F.pmod(row_hash, slices)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     dealt = with_slices(facts).select(*facts.columns, salt.alias("_salt"))
     copied = with_slices(other).select(*other.columns, every_salt.alias("_salt"))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _join(dealt, copied, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def _join(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    theirs = {key: f"_other_{key}" for key in keys}
+    conditions = [F.col(key) == F.col(name) for key, name in theirs.items()]
+    if where is not None:
+        conditions.append(where)
+    return facts.join(other.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())

@@ -21,7 +21,7 @@ def missing_late_hits(hits: DataFrame, stored: DataFrame, mark: int | None) -> D
     """The late hits whose key is not stored, repeats included."""
     late = hits.where(is_late(mark))
     known = _stored_keys(stored).join(late.select(*HIT_KEY).distinct(), HIT_KEY, "left_semi")
-    return Lookup(known, *HIT_KEY).join(late, "left_anti").select(*hits.columns)
+    return Lookup(known, *HIT_KEY).join(late, "left_anti")
 
 
 def incremental_merge(

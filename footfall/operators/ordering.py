@@ -26,15 +26,18 @@ def assign_ids(rows: DataFrame, order: Sequence[str], after: int | None = None)
     return numbered.select((F.col("_row") + F.col("_shift")).alias("id"), *rows.columns)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, to all the lines of a log folder.
+def assign_ids_by_position(rows: DataFrame, after: int | None = None) -> DataFrame:
+    """:func:`assign_ids` for rows that stem from lines of text logs, in the order of the lines.
 
-    They are scanned in order, block by block, and so need no sort.
+    The blocks in which the logs were read serve as stretches, which spares the sampling pass.
     """
-    blocks = pin(lines).select("*", "position.block", F.col("position.row").alias("_row"))
-    shifts = Lookup(_shifts(blocks, ["file_name"], "block", first=1).drop("file_name"), "block")
-    line_no = (F.col("_row") + F.col("_shift")).alias("line_no")
-    return shifts.join(blocks).select(*lines.columns, line_no)
+    in_block = Window.partitionBy("position.block").orderBy("position.row")
+    return _count_through_blocks(rows, F.row_number().over(in_block), "id", [], (after or 0) + 1)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to all the lines of text logs. Needs no shuffle."""
+    return _count_through_blocks(lines, F.col("position.row"), "line_no", ["file_name"], 1)
 
 
 def follow(rows: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -115,6 +118,14 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return pin(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(labels))
 
 
+def _count_through_blocks(
+    rows: DataFrame, in_block: Column, name: str, within: Sequence[str], first: int
+) -> DataFrame:
+    blocks = pin(rows.withColumn("_row", in_block)).withColumn("_block", F.col("position.block"))
+    shifts = Lookup(_shifts(blocks, within, "_block", first).drop(*within), "_block")
+    return shifts.join(blocks).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+
+
 def _shifts(rows: DataFrame, within: Sequence[str], stretch: str, first: int) -> DataFrame:
     """Per stretch, what to add to ``_row`` so that a group's stretches count on from ``first``."""
     sizes = rows.groupBy(*within, stretch).agg(F.count("*").alias("n"), F.min("_row").alias("low"))

@@ -11,12 +11,15 @@ after the agent is ignored. Nothing is trimmed or decoded.
 All functions take rows with a ``line`` column and pass the other columns on.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import once
+from footfall.functions.text import any_of, fill_in
 from footfall.functions.times import date_first, to_epoch
 
 HIT_FIELDS = ["t", "ipnr", "verb", "path", "protocol", "status", "size", "referrer", "agent"]
@@ -25,12 +28,18 @@ HIT_FIELDS = ["t", "ipnr", "verb", "path", "protocol", "status", "size", "referr
 _ADDRESS = r"(?<ipnr>\d+\.\d+\.\d+\.\d+)"
 _SERVER_TIME = r"\[(?<time>\d{1,2}/[A-Za-z]{3}/\d{4}:\d\d:\d\d:\d\d) \+\d{4}\]"
 _ARCHIVE_TIME = r"(?<time>\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"
-_REQUEST = r'"(?<verb>\w+) (?<path>.*) (?<protocol>HTTP/\d\.\d)"'
+_REQUEST = r'"(?<verb>\w+) (?<path>[^" ]*+(?<plain>)|.*) (?<protocol>HTTP/\d\.\d)"'
 _RESPONSE = r"(?<status>\d+) (?<size>\d+)"
-_HEADERS = r'"(?<referrer>[^"]*)" "(?<agent>[^"]*)"'
+_HEADERS = r'"(?<referrer>[^"]*+)" "(?<agent>[^"]*+)"'
+
+# Finding the longest path means backing up from the end of the line, which takes most of the time.
+# So a `plain` path is tried first. It is the longest for sure if no quote follows the agent.
+_REST = r'(?:[^"]*+\z|(?!\k<plain>).*)'
+_EXCHANGE = f"{_REQUEST} {_RESPONSE} {_HEADERS}{_REST}"
 
 _CAPTURES = ["time", *HIT_FIELDS[1:]]
-_ARCHIVE_LINE = '%s %s "%s %s %s" %s %s "%s" "%s"'
+_NUMBERS = ["t", "status", "size"]
+_ARCHIVE_LINE = '{time} {ipnr} "{verb} {path} {protocol}" {status} {size} "{referrer}" "{agent}"'
 
 
 @dataclass(frozen=True)
@@ -40,9 +49,19 @@ class LineFormat:
     pattern: str
     time_text: Callable[[Column], Column] = lambda time: time
 
+    def captures(self, line: Column) -> Column:
+        """The texts of all fields as an array; for a line of another layout, an array of one.
+
+        ``regexp_extract`` would match the line once per field. Here one match joins the fields
+        with line feeds, which no line holds, and they are then split apart.
+        """
+        groups = re.findall(r"\(\?<(\w+)>", self.pattern)
+        fields = "\n".join(f"${groups.index(name) + 1}" for name in _CAPTURES)
+        return F.split(F.regexp_replace(line, rf"(?s)\A{self.pattern}", fields), "\n")
+
 
-COMBINED = LineFormat(f"{_ADDRESS} - - {_SERVER_TIME} {_REQUEST} {_RESPONSE} {_HEADERS}", date_first)
-NORMALIZED = LineFormat(f"{_ARCHIVE_TIME} {_ADDRESS} {_REQUEST} {_RESPONSE} {_HEADERS}")
+COMBINED = LineFormat(f"{_ADDRESS} - - {_SERVER_TIME} {_EXCHANGE}", date_first)
+NORMALIZED = LineFormat(f"{_ARCHIVE_TIME} {_ADDRESS} {_EXCHANGE}")
 
 
 def read_fields(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -51,14 +70,6 @@ def read_fields(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     The reason is null for a good line. For a bad one it is ``empty``, ``layout``, or ``value``
     (a time that does not exist or a number that is too large), and the fields mean nothing.
     """
-    # `regexp_extract` would match the line once per field. Instead one match joins all captures
-    # with line feeds, which no line holds. Passing each step through a one-row generator keeps
-    # Catalyst from copying it into every filter and column that uses its result.
-    joined = F.regexp_replace(
-        "line", rf"(?s)\A{line_format.pattern}.*", "\n".join(f"${{{name}}}" for name in _CAPTURES)
-    )
-    captured = lines.withColumn("_captures", F.explode(F.array(F.split(joined, "\n"))))
-
     text = {name: F.get("_captures", index) for index, name in enumerate(_CAPTURES)}
     text["time"] = line_format.time_text(text["time"])
     numbers = F.struct(
@@ -66,17 +77,17 @@ def read_fields(lines: DataFrame, line_format: LineFormat) -> DataFrame:
         text["status"].try_cast("int").alias("status"),
         text["size"].try_cast("long").alias("size"),
     )
-    typed = captured.select("*", F.inline(F.array(numbers)))
-
+    value = text | {name: F.col("_numbers")[name] for name in _NUMBERS}
     reason = (
         F.when(F.col("line") == "", "empty")
         .when(F.size("_captures") != len(_CAPTURES), "layout")
-        .when(F.isnull("t") | F.isnull("status") | F.isnull("size"), "value")
+        .when(any_of(value[name].isNull() for name in _NUMBERS), "value")
     )
-    return typed.select(
+    captured = lines.withColumn("_captures", once(line_format.captures(F.col("line"))))
+    return captured.withColumn("_numbers", once(numbers)).select(
         *lines.columns,
-        *(name if name in typed.columns else text[name].alias(name) for name in HIT_FIELDS),
-        F.format_string(_ARCHIVE_LINE, *text.values()).alias("normalized"),
+        *(value[name].alias(name) for name in HIT_FIELDS),
+        fill_in(_ARCHIVE_LINE, text).alias("normalized"),
         reason.alias("reason"),
     )
 

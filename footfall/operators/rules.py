@@ -28,8 +28,15 @@ ROGUE_FIELDS = ("path", "referrer", "ipnr")
 # In order of precedence.
 ROBOT_FIELDS = ("fqn", "referrer", "agent")
 
-# Where in a value each kind of literal pattern has to occur.
-_PLACEMENTS = {"prefix": r"\A{}", "suffix": r"{}\z", "contains": "{}"}
+# For each kind of literal pattern: the test for one pattern, and the regex for a list of them.
+_LITERAL_KINDS = {
+    "prefix": (F.startswith, r"\A{}"),
+    "suffix": (F.endswith, r"{}\z"),
+    "contains": (F.contains, "{}"),
+}
+
+# Single tests are faster than a regex, but many would make the generated code too long to compile.
+_MAX_SINGLE_TESTS = 32
 
 _REGEX_TOKEN = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$", re.DOTALL)
 
@@ -110,7 +117,7 @@ def tested_value(field: str) -> Column:
 
 
 def matches_any(rules: Iterable[RogueRule]) -> Column:
-    """Whether a hit matches one of the rules. Rules of a kind share one set or one regex."""
+    """Whether a hit matches one of the rules."""
     patterns = defaultdict(list)
     for rule in rules:
         patterns[rule.only_path, rule.field, rule.kind].append(rule.pattern)
@@ -127,8 +134,18 @@ def _test(value: Column, kind: str, patterns: list[str]) -> Column:
     if kind == "longer":
         return F.octet_length(value) > min(map(float, patterns))
     if kind == "regex":
-        return any_of(value.rlike(_java_regex(pattern)) for pattern in dict.fromkeys(patterns))
-    return value.rlike(_PLACEMENTS[kind].format(one_of(patterns)))
+        return any_of(value.rlike(_java_regex(pattern)) for pattern in _merge_anchored(patterns))
+    test, regex = _LITERAL_KINDS[kind]
+    if len(patterns) > _MAX_SINGLE_TESTS:
+        return value.rlike(regex.format(one_of(patterns)))
+    return any_of(test(value, F.lit(pattern)) for pattern in patterns)
+
+
+def _merge_anchored(patterns: list[str]) -> list[str]:
+    """Make one regex of those that start with ``^`` and have no groups or alternatives."""
+    simple = [pattern for pattern in patterns if re.fullmatch(r"\^(?![?*+{])[^(|]*", pattern)]
+    merged = [f"^(?:{'|'.join(pattern[1:] for pattern in simple)})"] if simple else []
+    return merged + [pattern for pattern in patterns if pattern not in simple]
 
 
 def _java_regex(pattern: str) -> str:
@@ -152,7 +169,7 @@ def _is_usable(rule: RogueRule, spark: SparkSession) -> bool:
         except (IllegalArgumentException, Py4JJavaError):
             return False
         return True
-    return rule.kind == "equals" or rule.kind in _PLACEMENTS
+    return rule.kind == "equals" or rule.kind in _LITERAL_KINDS
 
 
 def _fetch(rules: DataFrame, limit: int) -> list[Row]:

@@ -14,7 +14,7 @@ from footfall.operators.lookup import Lookup, salted_join
 from footfall.sources.workspace import pin
 
 # Joins that multiply rows are cut into tiles of about this many rows a side.
-_TILE_ROWS = 500
+TILE_ROWS = 500
 
 # Items of like frequency are ordered by their hash into this many tiers.
 _HASH_TIERS = 1024
@@ -39,10 +39,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         .agg(fingerprint.alias("set"), F.count("*").alias("size"))
         .where(F.col("size") >= min_size)
     )
-    sets = Lookup(
-        owners.groupBy("set").agg(F.min("owner").alias("sample"), F.count("*").alias("copies")), "set"
-    )
-    owners = sets.join(owners).select("owner", F.col("sample").alias("set"), "size", "copies")
+    sets = owners.groupBy("set").agg(F.min("owner").alias("sample"), F.count("*").alias("copies"))
+    # From here on, a set goes by the name of its first owner.
+    owners = Lookup(sets, "set").join(owners).drop("set").withColumnRenamed("sample", "set")
     samples = Lookup(owners.where(F.col("owner") == F.col("set")), "owner")
 
     items = _shared_items(samples.join(members, "inner").drop("owner"))
@@ -64,7 +63,7 @@ def _enough(shared: Column, size_a: Column, size_b: Column, threshold: Fraction)
 
 
 def _tiles(rows: Column) -> Column:
-    return F.ceil(rows / _TILE_ROWS)
+    return F.ceil(rows / TILE_ROWS)
 
 
 def _every_tile(rows: Column) -> Column:
@@ -77,7 +76,7 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _shared_items(items: DataFrame) -> DataFrame:
-    """The items that occur in several sets, each with its ``frequency`` and ``tier`` (rare first)."""
+    """The items that occur in several sets, with their ``frequency`` and ``tier`` (rare first)."""
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
     rarity = F.ceil(4 * F.log2("frequency"))
     tier = rarity * _HASH_TIERS + F.pmod(F.xxhash64("item"), F.lit(_HASH_TIERS))
@@ -128,7 +127,8 @@ def _owner_pairs(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         tiled = pairs.select("*", f"{side}.set", _every_tile(F.col(f"{side}.copies")).alias("tile"))
         named = owners.select("set", tile, F.col("owner").alias(f"owner_{side}"))
-        pairs = _spread(tiled, "set", "tile").join(named, ["set", "tile"], "left").drop("set", "tile")
+        pairs = _spread(tiled, "set", "tile").join(named, ["set", "tile"], "left")
+        pairs = pairs.drop("set", "tile")
     either = F.col("a.size") + F.col("b.size") - F.col("shared")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("owner_a") < F.col("owner_b"))).select(
         F.least("owner_a", "owner_b").alias("owner_a"),

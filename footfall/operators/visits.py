@@ -29,7 +29,8 @@ def chain_spans(spans: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     in_order = Window.partitionBy(*VISITOR).orderBy("start_t")
     reach = F.max("end_t").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (F.col("start_t") - reach > gap), F.col("start_t"))
-    return spans.withColumn("visit_t", opening).withColumn("visit_t", F.max("visit_t").over(in_order))
+    marked = spans.withColumn("visit_t", opening)
+    return marked.withColumn("visit_t", F.max("visit_t").over(in_order))
 
 
 def with_visit(hits: DataFrame, gap: int = VISIT_GAP) -> DataFrame:

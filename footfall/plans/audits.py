@@ -17,8 +17,9 @@ def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would become of every line in a load that includes last month."""
+    lines = read_table(spark, data_dir, "archive_lines")
     return audits.load_stats(
-        read_table(spark, data_dir, "archive_lines").where(F.col("file_name").isin(WITH_LAST_MONTH)),
+        lines.where(F.col("file_name").isin(WITH_LAST_MONTH)),
         read_table(spark, data_dir, "hit_log"),
         place_index(read_table(spark, data_dir, "geo_ranges")),
     )

@@ -104,7 +104,8 @@ BLOCKLIST_CANDIDATES = """
         first(path ORDER BY alike DESC, path) FILTER (rogue = 1) AS top_path
     FROM (SELECT *, count(*) OVER (PARTITION BY ipnr, path, rogue) AS alike FROM hit_log)
     WHERE ipnr NOT IN (
-        SELECT pattern FROM rogue_rules WHERE field = 'ipnr' AND kind = 'equals' AND only_path IS NULL)
+        SELECT pattern FROM rogue_rules
+        WHERE field = 'ipnr' AND kind = 'equals' AND only_path IS NULL)
     GROUP BY ipnr HAVING rogue_hits >= 10 AND 2 * rogue_hits >= hits
 """
 
@@ -130,7 +131,8 @@ SIMILAR_SCANNERS = """
 SCANNER_CAMPAIGNS = """
     WITH RECURSIVE probes AS (SELECT ipnr, path FROM hit_log WHERE rogue = 1 AND status >= 400),
     rare AS (
-        SELECT * FROM (SELECT DISTINCT * FROM probes) QUALIFY count(*) OVER (PARTITION BY path) <= 10),
+        SELECT * FROM (SELECT DISTINCT * FROM probes)
+        QUALIFY count(*) OVER (PARTITION BY path) <= 10),
     links AS (SELECT DISTINCT a.ipnr, b.ipnr AS other FROM rare a JOIN rare b USING (path)),
     reached(origin, ipnr) AS (
         SELECT ipnr, ipnr FROM probes

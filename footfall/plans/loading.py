@@ -12,8 +12,8 @@ from footfall.operators.ordering import number_lines
 from footfall.operators.scope import is_robot
 from footfall.plans.example import FETCH_DAY, SITE
 from footfall.plans.staging import as_log_folder, as_store, new_folder
-from footfall.sources.commits import Change, Table, Version
-from footfall.sources.store import HITS, LOADS, open_store
+from footfall.sources.commits import Change, Table, Version, open_version
+from footfall.sources.store import HITS, LOADS
 from footfall.sources.text_logs import LogFolder
 
 logger = logging.getLogger(__name__)
@@ -36,7 +36,8 @@ class InterruptedChange(Change):
 
 def archive_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all server logs, and read the archives back."""
-    raw_dir, archive_dir = as_log_folder(spark, data_dir, "raw_lines").path, new_folder(spark, "archive")
+    raw_dir = as_log_folder(spark, data_dir, "raw_lines").path
+    archive_dir = new_folder(spark, "archive")
     archive.archive_raw_logs(spark, raw_dir, archive_dir, FETCH_DAY, earlier_months=True)
     return _archived_lines(spark, archive_dir)
 
@@ -52,12 +53,13 @@ def upgrade_legacy_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that a strict load of today's and this month's archives appends; none if refused."""
     archives, store_dir, lookups = _load_inputs(spark, data_dir)
-    before = open_store(spark, store_dir)
+    before = open_version(spark, store_dir)
+    names = load.current_archives(SITE.log_name, FETCH_DAY)
     try:
-        load.load_logs(archives, load.current_archives(SITE.log_name, FETCH_DAY), store_dir, lookups)
+        load.load_logs(archives, names, store_dir, lookups)
     except load.DamagedArchive as damage:
         logger.error("load refused: %s", damage)
-    return load.Loaded(before, open_store(spark, store_dir)).hits()
+    return load.Loaded(before, open_version(spark, store_dir)).hits()
 
 
 def load_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,17 +89,17 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: what readers see after a stopped load, its restart and a needless repeat."""
+    """A recovery drill: what readers see after a stopped load, its restart and a repeat."""
     archives, store_dir, lookups = _load_inputs(spark, data_dir)
     seen = []
     try:
-        doomed = InterruptedChange(open_store(spark, store_dir))
+        doomed = InterruptedChange(open_version(spark, store_dir))
         load.write_load(archives.read(WITH_LAST_MONTH), doomed, lookups, strict=False)
     except Interruption:
-        seen.append(open_store(spark, store_dir))
+        seen.append(open_version(spark, store_dir))
     for _ in range(2):
         load.load_logs(archives, WITH_LAST_MONTH, store_dir, lookups, strict=False)
-        seen.append(open_store(spark, store_dir))
+        seen.append(open_version(spark, store_dir))
     return reduce(DataFrame.union, (_measure(store, no) for no, store in enumerate(seen, 1)))
 
 

@@ -65,6 +65,7 @@ STORE_AFTER_EACH_RUN = f"""
 PAGES_READ_AFTER_REFRESH = f"""
     SELECT count(*) AS cnt, path
     FROM {sql.appended(sql.RAW_FIELDS, [*_CURRENT, "access_ssl_log.processed.1.gz"])}
-    WHERE {sql.IS_HUMAN} AND {sql.AFTER_LAST_LOAD} AND t > (SELECT coalesce(max(t), -1) FROM hit_log)
+    WHERE {sql.IS_HUMAN} AND {sql.AFTER_LAST_LOAD}
+        AND t > (SELECT coalesce(max(t), -1) FROM hit_log)
     GROUP BY ALL ORDER BY ALL
 """

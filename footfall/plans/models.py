@@ -1,67 +1,48 @@
 """Plans that learn from the earlier part of the hit table and are judged on the later part."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.times import WEEK, midnight
-from footfall.learning import forecast, next_page, probes, robots, segments
-from footfall.learning.scoring import ranking_quality
+from footfall.functions.times import WEEK
+from footfall.jobs import train
+from footfall.learning import forecast, robots
 from footfall.operators.rules import read_robot_rules
 from footfall.plans.example import NOW, SITE
 from footfall.plans.staging import new_folder
-from footfall.reports.links import clicks
 from footfall.sources.tables import read_table
-from footfall.sources.workspace import pin
-
-logger = logging.getLogger(__name__)
 
 # Models learn from what happened before this day.
-CUT_DAY = date(2024, 3, 4)
-CUT = midnight(CUT_DAY)
+CUT = date(2024, 3, 4)
 
 
 def learn_robot_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much like a crawler each address behaved on each of the later days."""
-    days = pin(robots.address_days(read_table(spark, data_dir, "hit_log")))
-    model_dir = _model_dir(spark)
-    robots.train_robot_model(days.where(F.col("dt") < CUT_DAY), model_dir)
-    scored = robots.score_robots(days.where(F.col("dt") >= CUT_DAY), model_dir)
-    logger.info("area under the ROC curve on later days: %s", ranking_quality(scored, "is_robot"))
-    return scored
+    log = read_table(spark, data_dir, "hit_log")
+    return train.learn_robot_behaviour(log, CUT, _model_dir(spark)).rows
 
 
 def learn_probe_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much like a probe each path looks that is new on the later days."""
-    log, model_dir = read_table(spark, data_dir, "hit_log"), _model_dir(spark)
-    probes.train_probe_model(log.where(F.col("t") < CUT), model_dir)
-    scored = pin(probes.score_paths(probes.new_paths(log, CUT), model_dir))
-    logger.info("area under the ROC curve on new paths: %s", ranking_quality(scored, "is_probe"))
-    return scored
+    log = read_table(spark, data_dir, "hit_log")
+    return train.learn_probe_paths(log, CUT, _model_dir(spark)).rows
 
 
 def predict_next_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three suggestions for each later click, next to the page that was really opened."""
-    all_clicks, model_dir = clicks(read_table(spark, data_dir, "hit_log"), SITE), _model_dir(spark)
-    next_page.train_next_page_model(all_clicks.where(F.col("t") < CUT), model_dir)
-    suggested = next_page.suggest_next_pages(all_clicks.where(F.col("t") >= CUT).drop("t"), model_dir)
-    logger.info("share of later clicks foreseen: %s", next_page.share_foreseen(suggested))
-    return suggested
+    log = read_table(spark, data_dir, "hit_log")
+    return train.predict_next_page(log, SITE, CUT, _model_dir(spark)).rows
 
 
 def forecast_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's human requests per hour, as forecast before it and as they came."""
-    return forecast.forecast_hourly_traffic(read_table(spark, data_dir, "hit_log"), SITE, NOW - WEEK)
+    log = read_table(spark, data_dir, "hit_log")
+    return forecast.forecast_hourly_traffic(log, SITE, start=NOW - WEEK)
 
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address with its measures and one of five segments."""
-    profiles = pin(segments.address_profiles(read_table(spark, data_dir, "hit_log")))
-    model_dir = _model_dir(spark)
-    segments.train_segments(profiles, model_dir)
-    return segments.assign_segments(profiles, model_dir)
+    return train.visitor_segments(read_table(spark, data_dir, "hit_log"), _model_dir(spark))
 
 
 def discover_robot_agents(spark: SparkSession, data_dir: str) -> DataFrame:

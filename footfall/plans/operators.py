@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.hosts import host_domain, host_or_ip
 from footfall.jobs.load import current_archives
 from footfall.operators import classify, enrich, merge, parsing, scope
-from footfall.operators.ordering import assign_ids, number_lines
+from footfall.operators.ordering import assign_ids, assign_ids_by_position, number_lines
 from footfall.operators.rules import RogueRules, read_robot_rules
 from footfall.plans.example import FETCH_DAY, SITE
 from footfall.plans.staging import as_log_folder
@@ -24,7 +24,7 @@ def union_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of today's, this month's and last month's archives, numbered in loading order."""
     names = current_archives(SITE.log_name, FETCH_DAY, last_month=True)
     lines = as_log_folder(spark, data_dir, "archive_lines").read(names)
-    return assign_ids(lines, ["position"]).select(F.col("id").alias("input_no"), "file_name", "line")
+    return assign_ids_by_position(lines).select(F.col("id").alias("input_no"), "file_name", "line")
 
 
 def parse_combined_log(spark: SparkSession, data_dir: str) -> DataFrame:

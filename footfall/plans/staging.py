@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.sources.store import create_store
 from footfall.sources.tables import read_table
-from footfall.sources.text_logs import LogFolder
+from footfall.sources.text_logs import LogFolder, in_order
 from footfall.sources.workspace import work_folder
 
 
@@ -26,7 +26,7 @@ def as_log_folder(spark: SparkSession, data_dir: str, table: str) -> LogFolder:
     """A table of lines as the text logs that it describes."""
     lines = read_table(spark, data_dir, table)
     folder = LogFolder(spark, new_folder(spark, table))
-    folder.write(lines, file_names(lines), order="line_id")
+    folder.write(in_order(lines, "line_id"), file_names(lines))
     return folder
 
 

@@ -77,7 +77,8 @@ def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors over 1, 7 and 28 days, estimated from stored daily sketches."""
     log = read_table(spark, data_dir, "hit_log")
-    return estimates.approx_visitors(store_visitor_sketches(log, SITE, new_folder(spark, "sketches")))
+    sketches = store_visitor_sketches(log, SITE, new_folder(spark, "sketches"))
+    return estimates.approx_visitors(sketches)
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

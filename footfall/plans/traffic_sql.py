@@ -49,8 +49,8 @@ DAILY_TRAFFIC_MIX = f"""
 
 CRAWLER_ACTIVITY = f"""
     WITH read_pages AS (SELECT DISTINCT path FROM {sql.HUMAN_HITS} WHERE status = 200)
-    SELECT robot, count(*) AS hits, count(DISTINCT ipnr) AS addresses, count(DISTINCT path) AS paths,
-        coalesce(sum(size), 0)::BIGINT AS bytes,
+    SELECT robot, count(*) AS hits, count(DISTINCT ipnr) AS addresses,
+        count(DISTINCT path) AS paths, coalesce(sum(size), 0)::BIGINT AS bytes,
         count(DISTINCT path) FILTER (is_read) / (SELECT nullif(count(*), 0) FROM read_pages)
             AS coverage,
         median(nullif(pause, 0))::DOUBLE AS median_revisit_seconds
@@ -81,15 +81,18 @@ TRAFFIC_SPIKES = f"""
     WITH days AS (
         SELECT path, dt, count(*) AS cnt,
             first(referrer ORDER BY alike DESC, referrer) FILTER (referrer <> '-') AS top_referrer
-        FROM (SELECT *, {sql.day_of()} AS dt, count(*) OVER (PARTITION BY path, dt, referrer) AS alike
+        FROM (SELECT *, {sql.day_of()} AS dt,
+                  count(*) OVER (PARTITION BY path, dt, referrer) AS alike
               FROM {sql.HUMAN_HITS})
         GROUP BY path, dt)
     SELECT * FROM (
         SELECT path, dt, cnt,
             (SELECT coalesce(sum(e.cnt), 0) / 14 FROM days e
-             WHERE e.path = d.path AND e.dt BETWEEN d.dt - 14 AND d.dt - 1) AS baseline, top_referrer
+             WHERE e.path = d.path AND e.dt BETWEEN d.dt - 14 AND d.dt - 1) AS baseline,
+            top_referrer
         FROM days d)
-    WHERE cnt >= 5 AND cnt >= 3 * baseline AND dt >= (SELECT {sql.day_of("min(t)")} + 14 FROM hit_log)
+    WHERE cnt >= 5 AND cnt >= 3 * baseline
+        AND dt >= (SELECT {sql.day_of("min(t)")} + 14 FROM hit_log)
 """
 
 DIRECTORY_ROLLUP = f"""

@@ -11,7 +11,8 @@ from footfall.operators.classify import Classifier
 from footfall.operators.enrich import place_index
 from footfall.plans.example import SITE, TODAY
 from footfall.plans.staging import as_store, new_folder
-from footfall.sources.store import HITS, LOADS, open_store
+from footfall.sources.commits import open_version
+from footfall.sources.store import HITS, LOADS
 from footfall.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -43,7 +44,8 @@ def denormalize_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_requisite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset flag of every old hit."""
-    return _migrated(spark, data_dir, migrate.backfill_requisite()).select("id", "path", "requisite")
+    flagged = _migrated(spark, data_dir, migrate.backfill_requisite())
+    return flagged.select("id", "path", "requisite")
 
 
 def conform_log_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +83,8 @@ def backfill_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reclassify_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hits whose flags an update by today's rules changes, before and after."""
-    classifier = Classifier.read(spark, data_dir, SITE)
-    updated = maintain.reclassify_log(spark, as_store(spark, data_dir, with_history=False), classifier)
+    store_dir = as_store(spark, data_dir, with_history=False)
+    updated = maintain.reclassify_log(spark, store_dir, Classifier.read(spark, data_dir, SITE))
     pairs = (name for column in updated.columns for name in (f"old_{column}", column))
     return updated.comparison().where("changed").select("id", *pairs)
 
@@ -99,7 +101,7 @@ def snapshot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError("a snapshot was replaced")
 
     name = maintain.snapshot_name(TODAY)
-    snapshot = open_store(spark, f"{backup_dir}/{name}")
+    snapshot = open_version(spark, f"{backup_dir}/{name}")
     hits = snapshot.read(HITS).select(F.lit(HITS.name).alias("table_name"), "t")
     loads = snapshot.read(LOADS).select(F.lit(LOADS.name), "t_load_start")
     return (

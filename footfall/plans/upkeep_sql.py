@@ -39,7 +39,8 @@ MIGRATED_HITS = f"""
 
 ROWS_PER_MIGRATION = f"""
     SELECT step_no, step,
-        lag(n_after, 1, (SELECT count(*) FROM hit_log_v0)) OVER (ORDER BY step_no) AS n_before, n_after
+        lag(n_after, 1, (SELECT count(*) FROM hit_log_v0)) OVER (ORDER BY step_no) AS n_before,
+        n_after
     FROM (
         SELECT 1 AS step_no, 'add_fqn' AS step, count(*) AS n_after FROM ({OLD_HITS_WITH_HOSTS})
         UNION ALL
@@ -109,8 +110,8 @@ REQUESTS_BY_DAY_METHOD_AND_STATUS = f"""
 MERGED_DAILY_SUMMARY = f"""
     SELECT *, CASE added WHEN 0 THEN 'kept' WHEN hits THEN 'inserted' ELSE 'updated' END AS action
     FROM (
-        SELECT {sql.day_of()} AS dt, path, count(*) AS hits, coalesce(sum(size), 0)::BIGINT AS bytes,
-            max(t) AS last_t, count(hit_no) AS added
+        SELECT {sql.day_of()} AS dt, path, count(*) AS hits,
+            coalesce(sum(size), 0)::BIGINT AS bytes, max(t) AS last_t, count(hit_no) AS added
         FROM (SELECT t, path, size, hit_no FROM {sql.chosen("parsed_hits", "hit_log", "hit_no")}
               UNION ALL SELECT t, path, size, NULL FROM hit_log)
         GROUP BY ALL)

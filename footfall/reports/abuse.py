@@ -26,7 +26,7 @@ def default_probe_paths(log: DataFrame) -> DataFrame:
 
 
 def rogue_rule_usage(log: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """What each abuse rule catches. One without ``hits`` is dead, without ``sole_hits`` redundant."""
+    """What each abuse rule catches: without ``hits`` it is dead, without ``sole_hits`` needless."""
     rules = RogueRules.from_table(rule_table)
 
     # All rules together are a cheap test. Only what passes it is tested against each single rule.
@@ -45,7 +45,8 @@ def rogue_rule_usage(log: DataFrame, rule_table: DataFrame) -> DataFrame:
         F.count_distinct("ipnr").alias("addresses"),
         F.max("last_t").alias("last_t"),
     ]
-    usage = caught.withColumn("rule_id", F.explode_outer("rule_ids")).groupBy("rule_id").agg(*figures)
+    per_rule = caught.withColumn("rule_id", F.explode_outer("rule_ids"))
+    usage = per_rule.groupBy("rule_id").agg(*figures)
     for field in rules.block_lists:
         per_value = caught.groupBy(tested_value(field).alias("pattern")).agg(*figures)
         listed = rules.listed.where(F.col("field") == field).join(per_value, "pattern")
@@ -57,7 +58,8 @@ def rogue_rule_usage(log: DataFrame, rule_table: DataFrame) -> DataFrame:
 def blocklist_candidates(log: DataFrame, rule_table: DataFrame, min_hits: int = 10) -> DataFrame:
     """Addresses with many abusive hits, at least half of all theirs, that no rule blocks yet."""
     rogue_path = F.col("rogue_path")
-    per_path = log.groupBy("ipnr", F.when(F.col("rogue") == 1, F.col("path")).alias("rogue_path")).agg(
+    marked = log.withColumn("rogue_path", F.when(F.col("rogue") == 1, F.col("path")))
+    per_path = marked.groupBy("ipnr", rogue_path).agg(
         F.count("*").alias("hits"), F.min("t").alias("first_t"), F.max("t").alias("last_t")
     )
     is_rogue = rogue_path.isNotNull()

@@ -124,7 +124,8 @@ def repeated_stored_hits(log: DataFrame) -> DataFrame:
     details = ["status", "size", "referrer", "agent"]
     # Counting 8-byte hashes first spares the great majority of rows the two wide shuffles.
     hashed = log.select("id", *HIT_KEY, *details, F.xxhash64(*HIT_KEY).alias("hash"))
-    suspects = Lookup(hashed.groupBy("hash").count().where(F.col("count") > 1).drop("count"), "hash")
+    shared_hashes = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    suspects = Lookup(shared_hashes.select("hash"), "hash")
     return (
         suspects.join(hashed, "left_semi")
         .groupBy(*HIT_KEY)
@@ -140,25 +141,20 @@ def repeated_stored_hits(log: DataFrame) -> DataFrame:
 
 def hits_per_load(log: DataFrame, loads: DataFrame, site: Site) -> DataFrame:
     """The traffic after each load's mark, up to and including the next mark."""
-    marks = loads.groupBy(F.col("max_t_at_load_start").alias("mark")).agg(F.count("*").alias("loads"))
+    marks = loads.groupBy("max_t_at_load_start").count().toDF("mark", "loads")
     # The window sees one row per load.
     periods = marks.withColumn("next_mark", F.lead("mark").over(Window.orderBy("mark")))
 
-    # An as-of join by day: every day of the log lists the marks whose periods touch it.
+    # A range join by day: each period is listed under the days of the log that it touches.
     first_t, last_t = (F.lit(t or 0) for t in log.agg(F.min("t"), F.max("t")).first())
     start, end = F.greatest("mark", first_t), F.least("next_mark", last_t)
-    days = (
-        periods.where(start <= end)
-        .withColumn("day", F.explode(F.sequence(period_no(start, DAY), period_no(end, DAY))))
-        .groupBy("day")
-        .agg(F.collect_list("mark").alias("marks"))
-    )
-    t = F.col("t")
-    hits = log.select("id", t, "ipnr", is_human(site).alias("human"), period_no(t, DAY).alias("day"))
+    days = F.explode(F.sequence(period_no(start, DAY), period_no(end, DAY)))
+    by_day = Lookup(periods.where(start <= end).withColumn("day", days), "day")
+    t, human = F.col("t"), is_human(site).alias("human")
+    hits = log.select("id", t, "ipnr", human, period_no(t, DAY).alias("day"))
     traffic = (
-        Lookup(days, "day")
-        .join(hits, "inner")
-        .groupBy(F.array_max(F.filter("marks", lambda mark: mark < t)).alias("mark"))
+        by_day.join(hits, "inner", where=(t > F.col("mark")) & (t <= end))
+        .groupBy("mark")
         .agg(
             F.count("*").alias("hits"),
             F.count_if("human").alias("human_hits"),
@@ -187,7 +183,9 @@ def validate_geo_ranges(geo_ranges: DataFrame) -> DataFrame:
     start, end, reach = F.col("ip_start"), F.col("ip_end"), F.col("reach")
     ranges = geo_ranges.select(start, end, F.when(start <= end, end).alias("sound_end"))
     problem = (
-        F.when(end < start, "reversed").when(start <= reach, "overlap").when(start - 1 > reach, "gap")
+        F.when(end < start, "reversed")
+        .when(start <= reach, "overlap")
+        .when(start - 1 > reach, "gap")
     )
     addresses = F.coalesce(
         F.when(problem == "overlap", F.least(reach, end) - start + 1),

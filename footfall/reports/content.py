@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import most_frequent, total
+from footfall.functions.evaluation import once
 from footfall.functions.http import NO_REFERRER, directories_of, is_ok, page_of, search_term
 from footfall.functions.text import starts_with_nocase
 from footfall.functions.times import WEEK, epoch_date
@@ -94,7 +95,9 @@ def directory_rollup(log: DataFrame, site: Site) -> DataFrame:
         .agg(F.count("*").alias("hits"), total("size").alias("bytes"))
         .withColumn("directory", directory)
         .groupBy("directory")
-        .agg(F.sum("hits").alias("hits"), F.count("*").alias("pages"), F.sum("bytes").alias("bytes"))
+        .agg(
+            F.sum("hits").alias("hits"), F.count("*").alias("pages"), F.sum("bytes").alias("bytes")
+        )
     )
     audience = (
         hits.select(F.regexp_extract("page", r"(?s)\A.*/", 0).alias("page"), "ipnr")
@@ -115,7 +118,7 @@ def search_terms(log: DataFrame, site: Site) -> DataFrame:
     searches = pin(
         human_traffic(log, site)
         .where(starts_with_nocase(referrer, site.search_referrers))
-        .select(F.explode(F.array(search_term(referrer))).alias("term"), "path", "ipnr")
+        .select(once(search_term(referrer)).alias("term"), "path", "ipnr")
         .dropna(subset=["term"])
     )
     volume = (
@@ -145,7 +148,8 @@ def broken_links(log: DataFrame, site: Site) -> DataFrame:
         .agg(F.count("*").alias("cnt"), F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     )
     targets = Lookup(links.select("path").distinct(), "path")
-    successes = targets.join(log.where(is_ok(F.col("status"))).select("id", "path", "t"), "left_semi")
+    served = log.where(is_ok(F.col("status"))).select("id", "path", "t")
+    successes = targets.join(served, "left_semi")
 
     # An as-of join: successes and first failures form one timeline per path, a row per second.
     timeline = pin(

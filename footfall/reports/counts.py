@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import once
 from footfall.functions.hosts import host_domain
 from footfall.functions.http import is_ok
 from footfall.functions.text import any_of
@@ -95,8 +96,7 @@ def raw_get_counts(lines: DataFrame) -> DataFrame:
 
     Works on damaged lines and on any log format. The home page and automatic fetches are left out.
     """
-    # The generator lets the line be searched once rather than once per condition below.
-    found = F.explode(F.array(F.regexp_extract("line", r"GET (\S+)", 1)))
+    found = once(F.regexp_extract("line", r"GET (\S+)", 1))
     path = F.col("path")
     skipped = path.isin("", "/") | any_of(map(path.startswith, AUTOMATIC_FETCHES))
     return _count_by(lines.select(found.alias("path")).where(~skipped), "path")

@@ -21,16 +21,11 @@ def clicks(log: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def link_graph(log: DataFrame, site: Site) -> graph.Graph:
-    """The graph of the distinct links that were clicked."""
-    return graph.Graph(clicks(log, site).select("source", "target").distinct())
-
-
 def page_rank(log: DataFrame, site: Site) -> DataFrame:
     """Each page's links and its importance among the pages, as a ``score``."""
-    return graph.page_rank(link_graph(log, site)).withColumnRenamed("node", "page")
+    return graph.page_rank(graph.Graph(clicks(log, site))).withColumnRenamed("node", "page")
 
 
 def click_depth(log: DataFrame, site: Site, home: str = "/") -> DataFrame:
     """How many clicks each page lies from the home page; null if it cannot be reached."""
-    return graph.hops_from(link_graph(log, site), home).withColumnRenamed("node", "page")
+    return graph.hops_from(graph.Graph(clicks(log, site)), home).withColumnRenamed("node", "page")

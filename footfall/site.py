@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 
 @dataclass(frozen=True)
@@ -32,4 +32,6 @@ class Site:
     def from_toml(cls, text: str) -> Site:
         """Settings from a TOML document whose keys are the attribute names."""
         settings = tomllib.loads(text)
+        if unknown := set(settings) - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"unknown site settings: {', '.join(sorted(unknown))}")
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()})

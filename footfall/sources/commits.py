@@ -31,11 +31,17 @@ from footfall.sources.files import Location
 
 @dataclass(frozen=True)
 class Table:
-    """Name and layout of a table. The schema includes the partition column."""
+    """Name and layout of a table. The schema includes the partition columns.
+
+    Attributes:
+        partition_by: The column by whose values parts of the table can be read and replaced.
+        divide_by: A further partition column, which only divides the folders of the first.
+    """
 
     name: str
     schema: StructType
     partition_by: str | None = None
+    divide_by: str | None = None
     format: str = "parquet"
 
 
@@ -65,13 +71,15 @@ class Version:
         """The partition value of each of a table's folders, as text."""
         return sorted(_partition_of(folder) for folder in self.folders.get(table.name, []))
 
-    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, partitions: Iterable[object] | None = None, **options: str
+    ) -> DataFrame:
         """A table with its declared schema. Naming partitions saves listing the others."""
         spark, paths = self.root.spark, self.paths(table, partitions)
         if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in table.schema)
+            nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in table.schema)
             return spark.range(1).select(*nulls).limit(0)
-        reader = spark.read.schema(table.schema).format(table.format)
+        reader = spark.read.schema(table.schema).format(table.format).options(**options)
         rows = reader.load(paths, basePath=_table_path(self.root, table.name))
         return rows.select(*table.schema.names)
 
@@ -115,9 +123,9 @@ class Change:
         """Write rows and add them to a table. The options go to Spark's writer."""
         write = f"write=w{uuid.uuid4().hex}"
         target = Location(rows.sparkSession, f"{_table_path(self.base.root, table.name)}/{write}")
-        rows.select(*table.schema.names).write.save(
-            target.path, format=table.format, partitionBy=table.partition_by, **options
-        )
+        levels = [column for column in (table.partition_by, table.divide_by) if column]
+        writer = rows.select(*table.schema.names).write.partitionBy(*levels)
+        writer.save(target.path, format=table.format, **options)
         new = [f"{write}/{name}" for name in target.children()] if table.partition_by else [write]
         self._folders[table.name] = self._folders.get(table.name, []) + new
 
@@ -135,12 +143,16 @@ class Change:
         self.clear(table, partitions)
         self.append(table, rows)
 
+    def draft(self) -> Version:
+        """The version that a commit would publish now, for the writer's own eyes."""
+        return Version(self.base.root, self.base.number + 1, dict(self._folders), dict(self.notes))
+
     def commit(self) -> Version:
         """Publish all writes in one step."""
-        root, number = self.base.root, self.base.number + 1
-        record = {"folders": dict(self._folders), "notes": dict(self.notes)}
-        _commit_file(root, number).create_text(json.dumps(record))
-        return Version(root, number, **record)
+        version = self.draft()
+        record = {"folders": version.folders, "notes": version.notes}
+        _commit_file(version.root, version.number).create_text(json.dumps(record))
+        return version
 
 
 def latest_version(spark: SparkSession, root: str) -> Version:
@@ -155,13 +167,15 @@ def latest_version(spark: SparkSession, root: str) -> Version:
     while not is_missing(beyond):
         beyond *= 2
     number = bisect_left(range(1, beyond), True, key=is_missing)
-    return read_version(spark, root, number) if number else Version(location)
+    return _load(location, number) if number else Version(location)
 
 
-def read_version(spark: SparkSession, root: str, number: int) -> Version:
-    """The version with the given number."""
-    location = Location(spark, root)
-    return Version(location, number, **json.loads(_commit_file(location, number).read_text()))
+def open_version(spark: SparkSession, root: str, number: int | None = None) -> Version:
+    """The newest version of tables that must exist, or the one with the given number."""
+    version = _load(Location(spark, root), number) if number else latest_version(spark, root)
+    if not version.number:
+        raise FileNotFoundError(f"nothing is stored at {root}")
+    return version
 
 
 def by_day(rows: DataFrame, *order: str) -> DataFrame:
@@ -175,7 +189,12 @@ def by_day(rows: DataFrame, *order: str) -> DataFrame:
 
 def days_of(rows: DataFrame) -> list[str]:
     """The values of ``dt`` among the rows: the partitions that they touch."""
-    return sorted(rows.agg(F.collect_set("dt").cast("array<string>")).first()[0])
+    days = rows.select("dt").distinct().select(F.col("dt").cast("string"))
+    return sorted(row.dt for row in days.collect() if row.dt)
+
+
+def _load(root: Location, number: int) -> Version:
+    return Version(root, number, **json.loads(_commit_file(root, number).read_text()))
 
 
 def _commit_file(root: Location, number: int) -> Location:

@@ -32,6 +32,8 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
+        if not self.exists():
+            raise FileNotFoundError(f"no file {self.path}")
         stream = self._fs.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -48,14 +48,6 @@ def extent_of(store: Version | Change) -> Extent:
     return Extent(**store.notes.get("extent", {}))
 
 
-def open_store(spark: SparkSession, root: str) -> Version:
-    """The current version of an existing store."""
-    store = latest_version(spark, root)
-    if not store.number:
-        raise FileNotFoundError(f"no store at {root}")
-    return store
-
-
 def new_store(spark: SparkSession, root: str, force: bool = False) -> Change:
     """Begin a store from nothing. An existing one is superseded only if forced."""
     current = latest_version(spark, root)

@@ -1,7 +1,12 @@
 """Folders of text logs, read and written in line order.
 
-A log is a plain or gzipped file, or a folder of numbered part files. Logs are always written as
-parts, so that a large one is neither written nor read by a single task.
+Other tools leave a log as a plain or gzipped file, or as a folder of numbered part files. The
+library writes a log as a run of pieces, one for each block of its input. A large log is thus
+neither written nor read by a single task, and rewriting logs needs no shuffle.
+
+Lines are rows of ``file_name``, ``position`` and ``line``. Sorting by ``position`` restores their
+order. It is a struct of a ``block``, whose lines one task has read, and a ``row`` that rises by one
+from line to line in the block.
 """
 
 import re
@@ -11,13 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.schema import TEXT, columns
-from footfall.sources.commits import Change, Table, latest_version
+from footfall.sources.commits import Change, Table, Version, latest_version
 from footfall.sources.files import Location
 
 # Only a line feed ends a line: paths and headers may hold carriage returns.
-READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+LINE_END = "\n"
 
-_LOGS = Table("logs", columns(line=TEXT, file_name=TEXT), partition_by="file_name", format="text")
+_LOGS = Table(
+    "logs",
+    columns(line=TEXT, file_name=TEXT, piece=TEXT),
+    partition_by="file_name",
+    divide_by="piece",
+    format="text",
+)
 
 
 class LogFolder:
@@ -31,77 +42,90 @@ class LogFolder:
         self.path = str(path)
 
     def names(self) -> list[str]:
-        """The names of all logs, sorted."""
-        written = latest_version(self.spark, self.path).notes.get("names", [])
-        return sorted({*written, *Location(self.spark, self.path).children()})
+        """The sorted names of all logs but the hidden ones, which start with an underscore."""
+        version = latest_version(self.spark, self.path)
+        names = {*version.notes.get("names", []), *version.root.children()}
+        return sorted(name for name in names if not name.startswith("_"))
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The lines of the named logs, or of all, as ``file_name``, ``position`` and ``line``.
-
-        ``position`` sorts the logs in the order given and each log's lines in their own.
+        """The lines of the named logs, positioned in that order, or of all logs by name.
 
         Raises:
             FileNotFoundError: if the folder or one of the logs is missing.
         """
-        present = self.names()
-        names = present if names is None else list(names)
-        missing = sorted(set(names) - set(present))
-        if missing or not Location(self.spark, self.path).exists():
-            raise FileNotFoundError(f"{self.path} lacks {', '.join(missing) or 'any log'}")
-
+        if not Location(self.spark, self.path).exists():
+            raise FileNotFoundError(f"no folder {self.path}")
+        names = self.names() if names is None else list(names)
         version = latest_version(self.spark, self.path)
         foreign = sorted(set(names) - set(version.notes.get("names", [])))
-        paths = version.paths(_LOGS, names) + [f"{self.path}/{name}" for name in foreign]
-        text = self.spark.read.options(**READ_OPTIONS).text([_no_globs(path) for path in paths])
+        if missing := set(foreign) - set(version.root.children()):
+            raise FileNotFoundError(f"{self.path} lacks {', '.join(sorted(missing))}")
+
+        lines = _written_lines(version, names)
+        if foreign:
+            paths = [_without_globs(f"{self.path}/{name}") for name in foreign]
+            text = self.spark.read.text(paths, lineSep=LINE_END, recursiveFileLookup=True)
+            lines = lines.unionByName(with_origin(text))
         rank = F.array_position(F.lit(names).cast("array<string>"), F.col("file_name"))
-        return with_position(with_origin(text), rank)
+        return with_position(lines, _padded(rank, 6))
 
-    def write(self, lines: DataFrame, names: Sequence[str], order: str = "position") -> None:
-        """Replace the named logs by their rows in ``lines``, all at once; other logs stay.
+    def write(self, lines: DataFrame, names: Sequence[str]) -> None:
+        """Replace the named logs all at once. The lines of a block must still be in one task.
 
-        A name without rows becomes an empty log. Names that end in ``.gz`` are compressed.
+        Other logs stay. A name without lines becomes an empty log, and one that ends in ``.gz`` is
+        compressed.
         """
         change = Change(latest_version(self.spark, self.path))
         change.clear(_LOGS, names)
-        for compression in ("none", "gzip"):
-            alike = [name for name in names if name.endswith(".gz") == (compression == "gzip")]
-            if alike:
-                ordered = lines.where(F.col("file_name").isin(alike)).orderBy("file_name", order)
-                change.append(_LOGS, ordered, compression=compression, maxRecordsPerFile="0")
+        pieces = lines.withColumn("piece", F.concat_ws("-", "position.block.*"))
+        codecs = {name.endswith(".gz") for name in names}
+        for zipped in codecs:
+            alike = F.col("file_name").endswith(".gz") == zipped if len(codecs) > 1 else F.lit(True)
+            ordered = pieces.where(alike).sortWithinPartitions("file_name", "piece", "position.row")
+            codec = "gzip" if zipped else "none"
+            change.append(_LOGS, ordered, compression=codec, maxRecordsPerFile="0")
         change.notes["names"] = sorted({*change.notes.get("names", []), *names})
         change.commit()
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Give each row of a text scan or text stream its log's name, part and block."""
+    """Give each row of a text scan or stream its log's name, its piece and its block's start."""
     leaf = F.col("_metadata.file_name")
-    part = F.regexp_extract(leaf, r"\Apart-(\d+)", 1)
+    is_part = leaf.startswith("part-")
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    name = _unescape(F.when(part == "", leaf).otherwise(parent))
-    # Spark escapes a name once more when it makes a partition folder of it.
-    prefix = f"{_LOGS.partition_by}="
-    partition_value = _unescape(F.substring_index(name, "=", -1))
+    escaped_name = F.replace(F.when(is_part, parent).otherwise(leaf), F.lit("+"), F.lit("%2B"))
+    part_no = F.when(is_part, F.regexp_extract(leaf, r"\d+", 0)).otherwise("0")
     return text.select(
-        F.when(name.startswith(prefix), partition_value).otherwise(name).alias("file_name"),
-        F.when(part == "", 0).otherwise(part.try_cast("long")).alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.url_decode(escaped_name).alias("file_name"),
+        _padded(part_no, 7).alias("piece"),
+        F.col("_metadata.file_block_start").alias("start"),
         F.col("value").alias("line"),
     )
 
 
-def with_position(lines: DataFrame, file_rank: Column) -> DataFrame:
-    """Turn the origin of freshly scanned lines into one sortable ``position``.
-
-    Inside a block, ``position.row`` rises by one from line to line.
-    """
-    block = F.struct(file_rank.alias("file"), "part", F.col("block").alias("start"))
+def with_position(lines: DataFrame, file_order: Column) -> DataFrame:
+    """Turn the origin of freshly scanned lines into their ``position``, given a text to sort by."""
+    block = F.struct(file_order.alias("file"), "piece", _padded(F.col("start"), 15).alias("start"))
     position = F.struct(block.alias("block"), F.monotonically_increasing_id().alias("row"))
     return lines.select("file_name", position.alias("position"), "line")
 
 
-def _unescape(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def in_order(lines: DataFrame, order: str) -> DataFrame:
+    """Position lines that come from a table, by a column that orders each file's."""
+    origin = {"piece": _padded(F.spark_partition_id(), 7), "start": F.lit(0)}
+    ranges = lines.repartitionByRange("file_name", order).sortWithinPartitions("file_name", order)
+    return with_position(ranges.withColumns(origin), F.lit("0"))
+
+
+def _written_lines(version: Version, names: Sequence[str]) -> DataFrame:
+    lines = version.read(_LOGS, names, lineSep=LINE_END)
+    start = F.col("_metadata.file_block_start") if version.paths(_LOGS, names) else F.lit(0)
+    return lines.withColumn("start", start)
+
+
+def _padded(number: Column, digits: int) -> Column:
+    return F.lpad(number.cast("string"), digits, "0")
 
 
-def _no_globs(path: str) -> str:
+def _without_globs(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -4,8 +4,7 @@ It lies in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,14 +35,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def work_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """The rows as a Parquet table that lasts for the ``with`` block.
+def work_table(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
+    """Like :func:`pin`, but as a Parquet table in the given work folder or a new one.
 
-    Better than :func:`pin` for wide data that is read several times, a few columns at a time.
+    That is better for wide rows that are read a few columns at a time. It is also needed in loops
+    that join a result to itself: a checkpoint inherits the size estimate of its plan, and the
+    planner would soon be busy multiplying numbers with millions of digits.
     """
     spark = rows.sparkSession
-    with work_folder(spark, purpose) as folder:
-        path = f"{folder.path}/rows"
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+    path = f"{(folder or work_folder(spark, 'table')).path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

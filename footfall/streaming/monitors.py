@@ -69,7 +69,7 @@ def stream_raw_hourly_status(lines: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def stream_country_traffic(hits: DataFrame, places: Lookup, sink: Sink) -> StreamingQuery:
-    """Keep ``COUNTRY_TRAFFIC`` current, counting each request once however often it is delivered."""
+    """Keep ``COUNTRY_TRAFFIC`` current, counting a request once however often it is delivered."""
 
     def write_batch(batch: DataFrame, change: Change) -> None:
         key = SEEN_REQUESTS.schema.names
@@ -82,7 +82,8 @@ def stream_country_traffic(hits: DataFrame, places: Lookup, sink: Sink) -> Strea
             .agg(F.every("is_new").alias("is_new"))
         )
         gains = requests.groupBy("dt", "ipnr").agg(
-            F.count_if("is_new").alias("requests"), F.every("is_new").cast("long").alias("addresses")
+            F.count_if("is_new").alias("requests"),
+            F.every("is_new").cast("long").alias("addresses"),
         )
         located = geolocate(gains.where(F.col("requests") > 0), places, keep_unlocated=True)
         country = F.coalesce("gip_country", F.lit(UNKNOWN_COUNTRY)).alias("country")
@@ -106,11 +107,9 @@ def stream_rogue_alerts(
     an ``alert``. Quieter periods are kept too, as late hits may yet turn them into one.
     """
     latest_start = period_start(F.col("t"), step)
-    in_periods = (
-        flag_rogue(hits, rules)
-        .where(F.col("rogue") == 1)
-        .select("ipnr", "t", F.explode(F.array(latest_start - step, latest_start)).alias("period_t"))
-    )
+    both_periods = F.explode(F.array(latest_start - step, latest_start)).alias("period_t")
+    abusive = flag_rogue(hits, rules).where(F.col("rogue") == 1)
+    in_periods = abusive.select("ipnr", "t", both_periods)
 
     def write_batch(batch: DataFrame, change: Change) -> None:
         fresh = pin(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources.commits import Change, latest_version
 from footfall.sources.files import Location
-from footfall.sources.text_logs import READ_OPTIONS, with_origin
+from footfall.sources.text_logs import LINE_END, with_origin
 
 WriteBatch = Callable[[DataFrame, Change], None]
 
@@ -62,7 +62,7 @@ def arriving_lines(
 
     A log must appear complete and under a new name; lines appended to it later are not seen.
     """
-    reader = spark.readStream.options(**READ_OPTIONS)
+    reader = spark.readStream.option("lineSep", LINE_END)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_origin(reader.text(inbox_dir))
+    return with_origin(reader.text(inbox_dir, recursiveFileLookup=True))
