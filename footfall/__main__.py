@@ -1,4 +1,4 @@
-"""Runs the command line: ``python -m footfall``, or this file given to ``spark-submit``."""
+"""Runs the command line as ``python -m footfall``."""
 
 import sys
 

@@ -13,12 +13,12 @@ from footfall.jobs import archive, load, maintain, migrate, query, refresh, summ
 from footfall.operators.classify import Classifier
 from footfall.operators.enrich import place_index
 from footfall.operators.lookup import Lookup
-from footfall.reports import audits, catalog
+from footfall.reports import audits, catalog, counts
 from footfall.session import get_session
 from footfall.site import Site
-from footfall.sources.commits import open_version
+from footfall.sources.commits import latest_version, open_version
 from footfall.sources.files import Location
-from footfall.sources.store import HITS, create_store
+from footfall.sources.store import HITS, LOADS, create_store, extent_of
 from footfall.sources.tables import has_table, read_table
 from footfall.sources.text_logs import LogFolder
 from footfall.streaming import loader, monitors
@@ -28,6 +28,13 @@ logger = logging.getLogger(__name__)
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 
+LIVE_TABLES = {
+    "status": lambda tables: tables.read(monitors.HOURLY_STATUS),
+    "countries": lambda tables: tables.read(monitors.COUNTRY_TRAFFIC),
+    "alerts": monitors.rogue_alerts,
+    "visits": lambda tables: tables.read(monitors.VISITS),
+}
+
 OPTIONS = {
     "--raw": {"required": True, "help": "folder of fetched server logs"},
     "--legacy": {"required": True, "help": "folder of archives in the legacy format"},
@@ -36,6 +43,7 @@ OPTIONS = {
     "--lookups": {"required": True, "help": "data folder with the lookup and rule tables"},
     "--data": {"required": True, "help": "data folder with the tables to read"},
     "--target": {"required": True, "help": "folder to write to"},
+    "--batch": {"help": "Parquet table of parsed hits that are not loaded yet"},
     "--inbox": {"required": True, "help": "folder in which the stream's files arrive"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
@@ -45,6 +53,7 @@ OPTIONS = {
     "--last-month": {"action": "store_true", "help": "take earlier logs as well"},
     "--lenient": {"action": "store_true", "help": "quarantine bad lines instead of refusing all"},
     "--force": {"action": "store_true", "help": "supersede an existing store"},
+    "--max-pieces": {"type": int, "default": 1, "help": "leave days of so few writes as they are"},
     "--now": {"type": int, "help": "end of rolling periods, in epoch seconds"},
     "--last-days": {"type": int, "help": "report on these days, not the time since the last load"},
     "--include-owner": {"action": "store_true", "help": "count the owner's requests too"},
@@ -61,7 +70,7 @@ OPTIONS = {
     "--skip-hosts": {"nargs": "+", "help": "provider domains to leave out"},
     "--lookup-dir": {"help": "data folder with the lookup and rule tables"},
     "report": {"choices": list(catalog.REPORTS), "metavar": "REPORT", "help": "%(choices)s"},
-    "monitor": {"choices": ["status", "countries", "alerts", "visits"]},
+    "monitor": {"choices": list(LIVE_TABLES)},
     "model": {"choices": ["robots", "probes", "next-page"]},
     "sql": {"help": "a query on the views log, load_hist, load_hist_v and quarantine"},
 }
@@ -103,6 +112,12 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return audits.validate_archives(LogFolder(spark, args.archives).read())
 
 
+@command("count-raw", "--raw")
+def _count_raw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the requested paths in server logs without loading them."""
+    return counts.raw_get_counts(LogFolder(spark, args.raw).read())
+
+
 @command("first-load", "--archives --store --lookups --site --force")
 def _first_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build a store from all archives, and show the quarantined lines."""
@@ -122,7 +137,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load_stats(spark: SparkSession, args: Namespace) -> DataFrame:
     """Account for every line that a load would read, without loading."""
     lines = LogFolder(spark, args.archives).read(_current(args))
-    return audits.load_stats(lines, _log(spark, args), _places(spark, args.lookups))
+    store, places = open_version(spark, args.store), _places(spark, args.lookups)
+    return audits.load_stats(lines, store.read(HITS), extent_of(store).max_t, places)
 
 
 @command("reconcile", "--archives --store")
@@ -145,7 +161,8 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the reports on the store."""
     names = (option[2:].replace("-", "_") for option in REPORT_OPTIONS.split())
     options = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
-    return catalog.run_report(args.report, open_version(spark, args.store), **options)
+    store = open_version(spark, args.store)
+    return catalog.run_report(args.report, store.read(HITS), store.read(LOADS), **options)
 
 
 @command("sql", "sql --store")
@@ -187,10 +204,10 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     maintain.snapshot_tables(spark, args.store, args.target, args.today)
 
 
-@command("compact", "--store")
+@command("compact", "--store --max-pieces")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that many loads have left."""
-    maintain.compact_store(spark, args.store)
+    maintain.compact_store(spark, args.store, args.max_pieces)
 
 
 @command("unused", "--store")
@@ -200,10 +217,14 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
-@command("summarise", "--store --target")
+@command("summarise", "--store --target --batch")
 def _summarise(spark: SparkSession, args: Namespace) -> None:
-    """Write the summary of hits per day and path."""
-    summary.build_summary(_log(spark, args), args.target)
+    """Build the summary of hits per day and path, or merge a batch into it."""
+    if args.batch:
+        batch = spark.read.schema(schema.PARSED_HITS).parquet(args.batch)
+        summary.merge_into_summary(batch, _log(spark, args), args.target)
+    else:
+        summary.build_summary(_log(spark, args), args.target)
 
 
 @command("stream", "--inbox --store --checkpoint --lookups --site --every")
@@ -213,8 +234,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     loader.stream_logs(lines, _lookups(spark, args), sink).awaitTermination()
 
 
-@command("monitor", "monitor --inbox --target --checkpoint --lookups --site --every")
-def _monitor(spark: SparkSession, args: Namespace) -> None:
+@command("monitor", "monitor --inbox --target --checkpoint --lookup-dir --site --every")
+def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a live table from raw logs (status), stored hits (visits) or else parsed hits."""
     sink = Sink(args.target, args.checkpoint, args.every)
     if args.monitor == "status":
@@ -222,14 +243,17 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     elif args.monitor == "visits":
         log = spark.readStream.schema(schema.HIT_LOG).parquet(args.inbox)
         stream = monitors.stream_visit_sessions(log, args.site, sink)
+    elif not args.lookup_dir:
+        raise ValueError("this monitor needs the option --lookup-dir")
     else:
         hits = spark.readStream.schema(schema.PARSED_HITS).parquet(args.inbox)
         if args.monitor == "countries":
-            stream = monitors.stream_country_traffic(hits, _places(spark, args.lookups), sink)
+            stream = monitors.stream_country_traffic(hits, _places(spark, args.lookup_dir), sink)
         else:
-            rules = Classifier.read(spark, args.lookups, args.site).rogue_rules
+            rules = Classifier.read(spark, args.lookup_dir, args.site).rogue_rules
             stream = monitors.stream_rogue_alerts(hits, rules, sink)
     stream.awaitTermination()
+    return LIVE_TABLES[args.monitor](latest_version(spark, args.target))
 
 
 @command("learn", "model --store --target --cut --site")
@@ -275,12 +299,21 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("%s", problem)
         return 1
     if result is not None and args.output:
-        result.write.save(args.output, format=args.format, header=True)
+        _save(result, args.output, args.format)
     elif result is not None:
         result.show(args.rows, truncate=120)
     return 0
 
 
+def _save(result: DataFrame, folder: str, file_format: str) -> None:
+    if file_format == "csv":
+        texts = result.select(*(result[name].cast("string") for name in result.columns))
+        verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        texts.write.csv(folder, header=True, escape='"', **verbatim)
+    else:
+        result.write.save(folder, format=file_format)
+
+
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_version(spark, args.store).read(HITS)
 

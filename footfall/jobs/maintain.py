@@ -44,15 +44,15 @@ def reclassify_log(spark: SparkSession, store_dir: str, classifier: Classifier)
     return _update(open_version(spark, store_dir), classifier.flag, ["robot", "rogue", "requisite"])
 
 
-def compact_store(spark: SparkSession, store_dir: str) -> Version:
-    """Merge the pieces that many loads leave behind. Days written in one piece stay untouched."""
+def compact_store(spark: SparkSession, store_dir: str, max_pieces: int = 1) -> Version:
+    """Merge the small files of days that more than ``max_pieces`` loads have written to."""
     store = open_version(spark, store_dir)
     change = Change(store)
-    days = [day for day, pieces in Counter(store.partitions(HITS)).items() if pieces > 1]
+    days = [day for day, pieces in Counter(store.partitions(HITS)).items() if pieces > max_pieces]
     if days:
         change.replace(HITS, by_day(store.read(HITS, days), "t"), days)
     for table in (LOADS, QUARANTINE):
-        if len(store.paths(table)) > 1:
+        if len(store.paths(table)) > max_pieces:
             change.replace(table, store.read(table).hint("rebalance"))
     return change.commit()
 

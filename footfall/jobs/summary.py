@@ -7,7 +7,6 @@ from footfall.functions.aggregates import total
 from footfall.functions.times import epoch_date
 from footfall.operators.classify import encode_method
 from footfall.operators.merge import incremental_merge
-from footfall.operators.scope import time_scope
 from footfall.schema import DATE, HIT_KEY, LONG, TEXT, columns
 from footfall.sources.commits import (
     Change,
@@ -52,8 +51,7 @@ def merge_into_summary(batch: DataFrame, log: DataFrame, summary_dir: str) -> Ve
     summary = open_version(batch.sparkSession, summary_dir)
     newest_day = summary.partitions(DAILY_PATHS)[-1:]
     mark = summary.read(DAILY_PATHS, newest_day).agg(F.max("last_t")).first()[0]
-    eve = batch.agg(F.min("t") - 1).first()[0]
-    known = time_scope(log, eve).select(*HIT_KEY).union(time_scope(summary.read(MERGED_KEYS), eve))
+    known = log.select(*HIT_KEY).unionByName(summary.read(MERGED_KEYS))
 
     hits = encode_method(batch).select("hit_no", *HIT_KEY, "size")
     chosen = pin(incremental_merge(hits, known, mark, "hit_no"))

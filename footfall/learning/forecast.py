@@ -24,8 +24,8 @@ def forecast_hourly_traffic(log: DataFrame, site: Site, start: int, hours: int =
 
     return (
         series(start, start + hours * HOUR)
-        .join(weekly_profile(series(first_hour, start)), "slot", "left")
-        .select("hour_t", "actual", F.coalesce("forecast", F.lit(0.0)).alias("forecast"))
+        .join(weekly_profile(series(first_hour, start)), "slot")
+        .select("hour_t", "actual", F.round("forecast", 6).alias("forecast"))
         .orderBy("hour_t")
     )
 
@@ -34,7 +34,8 @@ def weekly_profile(history: DataFrame) -> DataFrame:
     """The expected count, as ``forecast``, of each hour of the week (``slot``) in a gapless series.
 
     Outages and rushes are first clipped to a band around their slot's median. The slot's mean is
-    then averaged with a smoother estimate: its weekday's level times its hour of the day's share.
+    then averaged with a smoother estimate, the overall level times a factor for the weekday and
+    one for the hour of the day. That estimate also fills the slots that a short series lacks.
     """
     actual, slot = F.col("actual"), F.col("slot")
     median = F.percentile(actual, 0.5).over(Window.partitionBy(slot))
@@ -44,14 +45,18 @@ def weekly_profile(history: DataFrame) -> DataFrame:
         history.withColumn("clipped", F.least(F.greatest(actual, median - band), median + band))
         .groupBy(slot)
         .agg(F.avg("clipped").alias("mean"))
+        .join(_hours(history.sparkSession, 0, WEEK), "slot", "right")
     )
 
     def mean_by(*groups: Column) -> Column:
         # These windows see 168 rows at most.
         return F.avg("mean").over(Window.partitionBy(*groups))
 
-    smooth = F.try_divide(mean_by(period_no(slot, DAY)) * mean_by(slot % DAY), mean_by())
-    return slots.select(slot, ((F.col("mean") + smooth) / 2).alias("forecast"))
+    def factor(group: Column) -> Column:
+        return F.coalesce(F.try_divide(mean_by(group), mean_by()), F.lit(1))
+
+    smooth = F.coalesce(mean_by(), F.lit(0)) * factor(period_no(slot, DAY)) * factor(slot % DAY)
+    return slots.select(slot, ((F.coalesce("mean", smooth) + smooth) / 2).alias("forecast"))
 
 
 def _hours(spark: SparkSession, begin: int, end: int) -> DataFrame:

@@ -26,7 +26,9 @@ def train_scorer(
 def apply_scorer(examples: DataFrame, model_dir: str) -> DataFrame:
     """Add ``score``: the probability of label 1 according to a saved model."""
     scored = PipelineModel.load(model_dir).transform(examples)
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("score"))
+    # The last digits depend on the order in which the fit's tasks were summed up.
+    score = F.round(vector_to_array("probability")[1], 6)
+    return scored.select(*examples.columns, score.alias("score"))
 
 
 def ranking_quality(scored: DataFrame, label: str) -> float | None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import once
 from footfall.functions.http import method_code
 from footfall.functions.text import any_of, ascii_lower
 from footfall.operators.default_rules import default_robot_rules, default_rogue_rules
@@ -23,6 +25,8 @@ from footfall.operators.rules import (
 from footfall.site import Site
 from footfall.sources.tables import has_table, read_table
 
+logger = logging.getLogger(__name__)
+
 # File extensions that the loader takes for static assets.
 ASSET_EXTENSIONS = ("png", "css", "jpg", "woff", "js", "gif", "php", "pdf", "ttf")
 
@@ -41,11 +45,12 @@ class Classifier:
     def read(cls, spark: SparkSession, data_dir: str, site: Site) -> Classifier:
         """From the rule tables of a data folder. The built-in rules stand in for a missing one."""
         readers = {"robot_rules": read_robot_rules, "rogue_rules": RogueRules.from_table}
-        rules = {
-            name: read_rules(read_table(spark, data_dir, name))
-            for name, read_rules in readers.items()
-            if has_table(spark, data_dir, name)
-        }
+        rules = {}
+        for name, read_rules in readers.items():
+            if has_table(spark, data_dir, name):
+                rules[name] = read_rules(read_table(spark, data_dir, name))
+            else:
+                logger.warning("%s has no %s; using the built-in ones", data_dir, name)
         return cls(**rules, asset_paths=site.asset_paths)
 
     def flag(self, hits: DataFrame) -> DataFrame:
@@ -82,21 +87,24 @@ def classify_robot(hits: DataFrame, rules: Iterable[RobotRule]) -> DataFrame:
         key=lambda rule: (ROBOT_FIELDS.index(rule.field), rule.rule_id),
     )
 
-    def matches(rule: RobotRule) -> Column:
-        if rule.field == "agent":
-            return F.col("_agent").contains(rule.pattern.encode().lower().decode())
-        return F.col(rule.field) == rule.pattern
-
-    winner = F.coalesce(
-        *(F.when(matches(rule), rank) for rank, rule in enumerate(ranked)), F.lit(len(ranked))
-    )
-    names = F.lit([rule.robot for rule in ranked]).cast("array<string>")
-    ids = F.lit([rule.rule_id for rule in ranked]).cast("array<long>")
+    def verdicts(field: str) -> Column:
+        patterns = [rule.pattern for rule in ranked if rule.field == field]
+        if field == "agent":
+            lowered = [pattern.encode().lower().decode() for pattern in patterns]
+            return F.transform(F.lit(lowered), lambda pattern: F.contains("_agent", pattern))
+        return F.transform(F.lit(patterns), lambda pattern: F.col(field) == pattern)
+
+    # Looping over arrays keeps the plan small. A condition per rule would soon make the generated
+    # code too long for the JIT compiler.
+    fields = dict.fromkeys(rule.field for rule in ranked)
+    winner = F.array_position(F.concat(*map(verdicts, fields), F.lit([True])), True).cast("int")
+    names = F.lit([*(rule.robot for rule in ranked), ""])
+    ids = F.lit([*(rule.rule_id for rule in ranked), None]).cast("array<long>")
     return (
-        hits.withColumn("_agent", ascii_lower(F.col("agent")))
+        hits.withColumn("_agent", once(ascii_lower(F.col("agent"))))
         .withColumn("_winner", winner)
-        .withColumn("robot", F.coalesce(F.get(names, "_winner"), F.lit("")))
-        .withColumn("rule_id", F.get(ids, "_winner"))
+        .withColumn("robot", F.element_at(names, F.col("_winner")))
+        .withColumn("rule_id", F.element_at(ids, F.col("_winner")))
         .drop("_agent", "_winner")
     )
 

@@ -4,17 +4,37 @@ from footfall.operators.rules import RobotRule, RogueRule, RogueRules
 
 # Paths that vulnerability scanners try: the folders and scripts of content management systems,
 # file names of database dumps, editor plug-ins and configuration files.
-_PROBED_FOLDERS = "wordpress scripts plugins assets assetmanager editor kcfinder".split()
-_PROBED_PREFIXES = "/joomla /index.php /admin /xmlrpc.php /tiki".split()
-_PROBED_FILE_STEMS = (
-    "license www.sql web.sql users upload temp sql site home mysql dbase dump data dbdump dbadmin"
-    " backup db"
-).split()
 PROBE_PATTERNS = {
     "prefix": [
-        *(f"/{folder}/" for folder in _PROBED_FOLDERS),
-        *_PROBED_PREFIXES,
-        *(f"/{stem}." for stem in _PROBED_FILE_STEMS),
+        "/wordpress/",
+        "/scripts/",
+        "/plugins/",
+        "/assets/",
+        "/assetmanager/",
+        "/editor/",
+        "/kcfinder/",
+        "/joomla",
+        "/index.php",
+        "/admin",
+        "/xmlrpc.php",
+        "/tiki",
+        "/license.",
+        "/www.sql.",
+        "/web.sql.",
+        "/users.",
+        "/upload.",
+        "/temp.",
+        "/sql.",
+        "/site.",
+        "/home.",
+        "/mysql.",
+        "/dbase.",
+        "/dump.",
+        "/data.",
+        "/dbdump.",
+        "/dbadmin.",
+        "/backup.",
+        "/db.",
     ],
     "contains": ["/typo3/", "/wp-", "/Cms_Wysiwyg/", "/ckeditor", "/fckeditor", "/Fckeditor"],
     "suffix": ["/xmlrpc", "/magmi.ini", "/local.xml", "/downloader/", "/sftp-config.json"],

@@ -9,7 +9,7 @@ from footfall.functions.aggregates import total
 from footfall.sources.workspace import pin
 
 # Session settings and their defaults.
-BROADCAST_BYTES = ("spark.footfall.lookup.broadcastBytes", str(128 * 2**20))
+BROADCAST_BYTES = ("spark.footfall.lookup.broadcastBytes", str(64 * 2**20))
 ROWS_PER_KEY = ("spark.footfall.lookup.rowsPerKey", "250000")
 
 # Only so many of the hottest keys are split. Any other key has under 1/10,000 of the rows and is

@@ -8,9 +8,13 @@ only one per key is kept, and only if the store lacks that key. No hit is too la
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.lookup import Lookup
+from footfall.operators.lookup import salted_join
+from footfall.operators.scope import time_scope
 from footfall.schema import HIT_KEY
 
+# So many 8-byte hashes make a broadcast of a few dozen megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def is_late(mark: int | None) -> Column:
     """Whether a hit is no newer than the mark. With an empty store (no mark) none is."""
@@ -20,8 +24,7 @@ def is_late(mark: int | None) -> Column:
 def missing_late_hits(hits: DataFrame, stored: DataFrame, mark: int | None) -> DataFrame:
     """The late hits whose key is not stored, repeats included."""
     late = hits.where(is_late(mark))
-    known = _stored_keys(stored).join(late.select(*HIT_KEY).distinct(), HIT_KEY, "left_semi")
-    return Lookup(known, *HIT_KEY).join(late, "left_anti")
+    return salted_join(late, stored_keys(stored, late), HIT_KEY, "left_anti")
 
 
 def incremental_merge(
@@ -33,16 +36,28 @@ def incremental_merge(
     costs no more than any other key.
     """
     others = [name for name in hits.columns if name not in (order, *HIT_KEY)]
+    late = hits.where(is_late(mark))
     recovered = (
-        hits.where(is_late(mark))
-        .groupBy(*HIT_KEY)
+        late.groupBy(*HIT_KEY)
         .agg(F.min(F.struct(order, *others)).alias("_first"))
-        .join(_stored_keys(stored), HIT_KEY, "left_anti")
+        .join(stored_keys(stored, late), HIT_KEY, "left_anti")
         .select(*HIT_KEY, "_first.*")
     )
     return hits.where(~is_late(mark)).unionByName(recovered)
 
 
-def _stored_keys(stored: DataFrame) -> DataFrame:
-    # Catalyst removes a plain DISTINCT below an anti join, but not a filtered aggregate.
-    return stored.groupBy(*HIT_KEY).count().where(F.col("count") > 0).drop("count")
+def stored_keys(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """Distinct stored keys with their number of ``copies``: at least those that late hits have.
+
+    The store is far larger than a batch, so it is thinned out before it is shuffled: by time, and,
+    if the late hits are few enough to broadcast, by the hashes of their keys.
+    """
+    count, eve = late.agg(F.count("*"), F.min("t") - 1).first()
+    stored = time_scope(stored, eve).where(F.lit(count > 0))
+    if count <= MAX_BROADCAST_KEYS:
+        key_hash = F.xxhash64(*HIT_KEY)
+        hashes = F.broadcast(late.select(key_hash.alias("_hash")))
+        stored = stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
+    # Catalyst may drop a plain DISTINCT below an anti join, but not a filtered aggregate.
+    counted = stored.groupBy(*HIT_KEY).agg(F.count("*").alias("copies"))
+    return counted.where(F.col("copies") > 0)

@@ -2,7 +2,8 @@
 
 A plain window sends a whole group, or with no group the whole table, through one task. Here the
 order is cut into stretches. Each stretch is handled on its own, and one summary row per stretch
-carries the result on to the next.
+carries the result on to the next. Stretches that are range partitions (*slices*) or blocks of a
+scan can come out differently each time, so they are pinned before anything is counted.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import Lookup
+from footfall.session import shuffle_partitions
 from footfall.sources.workspace import pin
 
 # A running aggregate works on stretches of 2^16 neighbouring values of its integer order.
@@ -19,9 +21,10 @@ _STRETCH_BITS = 16
 
 def assign_ids(rows: DataFrame, order: Sequence[str], after: int | None = None) -> DataFrame:
     """Add an ``id`` that counts on from ``after`` (or starts at 1), without gaps, in order."""
-    sliced = _sorted_slices(rows, order)
+    labels = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = pin(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(labels))
     shifts = _shifts(sliced, [], "_slice", first=(after or 0) + 1)
-    # One row per shuffle partition.
+    # One row per slice.
     numbered = sliced.join(F.broadcast(shifts), "_slice")
     return numbered.select((F.col("_row") + F.col("_shift")).alias("id"), *rows.columns)
 
@@ -41,16 +44,20 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def follow(rows: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Place every row in the sequence of rows with its key, under an order that has no ties.
+    """Place every row in the sequence of rows with its (non-null) key, in an order without ties.
 
     Adds ``step_no`` from 1, and the structs ``first`` and ``previous`` with the ``order`` and
     ``carry`` columns of the sequence's first row and of the row before (null at step 1).
     """
-    sliced = _sorted_slices(rows, [key, *order])
+    # With several slices per core, those of a hot key spread evenly in the window's shuffle.
+    spark = rows.sparkSession
+    slices = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    ranges = rows.repartitionByRange(slices, key, *order)
+    sliced = pin(ranges.withColumn("_slice", F.spark_partition_id()))
     step = F.struct(*order, *carry)
 
     # Only the first and the last key of a slice can reach into another slice. Both of these
-    # tables therefore have at most two rows per shuffle partition.
+    # tables therefore have at most two rows per slice.
     outer_keys = sliced.groupBy("_slice").agg(F.array(F.min(key), F.max(key)).alias("_outer"))
     earlier_slices = _earlier([key], "_slice")
     carried = (
@@ -109,15 +116,6 @@ def _earlier(groups: Sequence[str], order: str) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into slices of even size and number each slice's rows consecutively as ``_row``.
-
-    Spark draws the slice borders from a sample, so they must be pinned before anything is counted.
-    """
-    labels = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return pin(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(labels))
-
-
 def _count_through_blocks(
     rows: DataFrame, in_block: Column, name: str, within: Sequence[str], first: int
 ) -> DataFrame:

@@ -35,8 +35,8 @@ _LITERAL_KINDS = {
     "contains": (F.contains, "{}"),
 }
 
-# Single tests are faster than a regex, but many would make the generated code too long to compile.
-_MAX_SINGLE_TESTS = 32
+# Single tests are faster than a regex, but many make the generated code too long for the JIT.
+_MAX_SINGLE_TESTS = 8
 
 _REGEX_TOKEN = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$", re.DOTALL)
 

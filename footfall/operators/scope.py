@@ -70,7 +70,8 @@ def time_scope(log: DataFrame, after: int | None, until: int | None = None) -> D
 
 def last_load_mark(loads: DataFrame) -> int | None:
     """The newest time that was stored when any load began; None before the first load."""
-    return loads.agg(F.max("max_t_at_load_start")).first()[0]
+    latest = loads.orderBy(F.desc("max_t_at_load_start")).first()
+    return latest.max_t_at_load_start if latest else None
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import Lookup, salted_join
+from footfall.session import shuffle_partitions
 from footfall.sources.workspace import pin
 
 # Joins that multiply rows are cut into tiles of about this many rows a side.
@@ -72,7 +73,7 @@ def _every_tile(rows: Column) -> Column:
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all tasks for rows that are few now but about to multiply."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _shared_items(items: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would become of every line in a load that includes last month."""
-    lines = read_table(spark, data_dir, "archive_lines")
+    lines, log = (read_table(spark, data_dir, name) for name in ("archive_lines", "hit_log"))
     return audits.load_stats(
         lines.where(F.col("file_name").isin(WITH_LAST_MONTH)),
-        read_table(spark, data_dir, "hit_log"),
+        log,
+        log.agg(F.max("t")).first()[0],
         place_index(read_table(spark, data_dir, "geo_ranges")),
     )
 

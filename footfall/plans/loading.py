@@ -11,7 +11,7 @@ from footfall.jobs import archive, load, refresh
 from footfall.operators.ordering import number_lines
 from footfall.operators.scope import is_robot
 from footfall.plans.example import FETCH_DAY, SITE
-from footfall.plans.staging import as_log_folder, as_store, new_folder
+from footfall.plans.staging import as_log_folder, as_store, new_folder, side_by_side
 from footfall.sources.commits import Change, Table, Version, open_version
 from footfall.sources.store import HITS, LOADS
 from footfall.sources.text_logs import LogFolder
@@ -105,23 +105,19 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and load the server logs, and count the pages that people have read since."""
-    return refresh.refresh_and_report(
-        spark,
-        raw_dir=as_log_folder(spark, data_dir, "raw_lines").path,
-        archive_dir=new_folder(spark, "archive"),
-        store_dir=as_store(spark, data_dir),
-        lookups=load.Lookups.read(spark, data_dir, SITE),
-        site=SITE,
-        today=FETCH_DAY,
-        last_month=True,
-    )
+    fetched, store_dir, lookups = _load_inputs(spark, data_dir, "raw_lines")
+    folders = (fetched.path, new_folder(spark, "archive"), store_dir)
+    return refresh.refresh_and_report(spark, *folders, lookups, SITE, FETCH_DAY, last_month=True)
 
 
-def _load_inputs(spark: SparkSession, data_dir: str) -> tuple[LogFolder, str, load.Lookups]:
-    return (
-        as_log_folder(spark, data_dir, "archive_lines"),
-        as_store(spark, data_dir),
-        load.Lookups.read(spark, data_dir, SITE),
+def _load_inputs(
+    spark: SparkSession, data_dir: str, lines: str = "archive_lines"
+) -> tuple[LogFolder, str, load.Lookups]:
+    return side_by_side(
+        spark,
+        lambda: as_log_folder(spark, data_dir, lines),
+        lambda: as_store(spark, data_dir),
+        lambda: load.Lookups.read(spark, data_dir, SITE),
     )
 
 

@@ -8,7 +8,7 @@ from footfall.jobs.query import LOAD_HISTORY_VIEW, register_load_history
 from footfall.operators.enrich import place_index
 from footfall.operators.scope import Scope
 from footfall.plans.example import NOW, SITE
-from footfall.reports import counts, listings
+from footfall.reports import catalog, counts, listings
 from footfall.sources.tables import read_table
 
 
@@ -42,8 +42,9 @@ def robot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_accessed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that people have read since the last load."""
-    return counts.most_accessed(*since_last_load(spark, data_dir))
+    """The pages that people have read since the last load, asked for by the report's name."""
+    log, loads = (read_table(spark, data_dir, name) for name in ("hit_log", "load_hist"))
+    return catalog.run_report("most_accessed", log, loads, site=SITE)
 
 
 def ip_summary(spark: SparkSession, data_dir: str) -> DataFrame:

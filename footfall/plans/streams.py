@@ -27,9 +27,12 @@ def stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits appended to the store when the archives arrive one by one, oldest first."""
     lookups = Lookups.read(spark, data_dir, SITE)
     before = latest_version(spark, as_store(spark, data_dir))
+    archived = read_table(spark, data_dir, "archive_lines")
+    present = file_names(archived)
+    arriving = (name for name in ARCHIVES_OLDEST_FIRST if name in present)
     after = _replay_logs(
-        read_table(spark, data_dir, "archive_lines"),
-        ARCHIVES_OLDEST_FIRST,
+        spark,
+        {name: archived.where(F.col("file_name") == name) for name in arriving},
         before.root.path,
         lambda lines, sink: loader.stream_logs(lines, lookups, sink),
     )
@@ -37,10 +40,13 @@ def stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_raw_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, errors and bytes per hour when the server logs have arrived one by one."""
-    lines = read_table(spark, data_dir, "raw_lines")
+    """Requests, errors and bytes per hour when the lines of the server logs have been streamed."""
+    deliveries = in_deliveries(read_table(spark, data_dir, "raw_lines"), "line_id")
     tables = _replay_logs(
-        lines, file_names(lines), new_folder(spark, "tables"), monitors.stream_raw_hourly_status
+        spark,
+        {f"{SITE.log_name}.{no}": lines for no, lines in enumerate(deliveries, 1)},
+        new_folder(spark, "tables"),
+        monitors.stream_raw_hourly_status,
     )
     return tables.read(monitors.HOURLY_STATUS)
 
@@ -77,15 +83,14 @@ def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read(monitors.VISITS).drop("dt")
 
 
-def _replay_logs(lines: DataFrame, names: list[str], table_dir: str, start: StartStream) -> Version:
+def _replay_logs(
+    spark: SparkSession, logs: dict[str, DataFrame], table_dir: str, start: StartStream
+) -> Version:
     """Deliver whole text logs in turn. The stream catches up, stops and resumes for each."""
-    spark = lines.sparkSession
     inbox, sink = new_folder(spark, "inbox"), Sink(table_dir, new_folder(spark, "progress"))
-    for name in names:
-        log = lines.where(F.col("file_name") == name)
-        if not log.isEmpty():
-            log.orderBy("line_id").select("line").write.text(f"{inbox}/{name}")
-            start(arriving_lines(spark, inbox), sink).awaitTermination()
+    for name, lines in logs.items():
+        lines.orderBy("line_id").select("line").write.text(f"{inbox}/{name}")
+        start(arriving_lines(spark, inbox), sink).awaitTermination()
     return latest_version(spark, table_dir)
 
 

@@ -8,10 +8,10 @@ from footfall.functions.times import DAY, epoch_date, period_no
 from footfall.operators.classify import encode_method
 from footfall.operators.enrich import with_place
 from footfall.operators.lookup import Lookup
-from footfall.operators.merge import is_late
+from footfall.operators.merge import is_late, stored_keys
 from footfall.operators.ordering import max_before
 from footfall.operators.parsing import NORMALIZED, parse_normalized_log, read_fields
-from footfall.operators.scope import is_human, time_scope
+from footfall.operators.scope import is_human
 from footfall.schema import HIT_KEY
 from footfall.site import Site
 from footfall.sources.store import EMPTY_STORE_MARK
@@ -58,19 +58,20 @@ def validate_archives(lines: DataFrame, order: str = "position") -> DataFrame:
     )
 
 
-def load_stats(lines: DataFrame, log: DataFrame, places: Lookup) -> DataFrame:
+def load_stats(lines: DataFrame, log: DataFrame, mark: int | None, places: Lookup) -> DataFrame:
     """One row that accounts for every line of a load, without loading anything.
 
     A hit *passes* unless it is skipped as stored already or as a repeated late hit. Passing hits
     need a host lookup, and are loaded if their verb is known and their address has a place.
+
+    Args:
+        mark: The newest time in the log; None if it is empty.
     """
-    mark = log.agg(F.max("t")).first()[0]
     fields = encode_method(read_fields(lines, NORMALIZED), keep_unknown=True)
     # All bad lines fall under one key of nulls.
     key = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in HIT_KEY)
     incoming = pin(fields.groupBy(*key).agg(F.count("*").alias("copies")))
-    eve = incoming.agg(F.min("t") - 1).first()[0]
-    stored = time_scope(log, eve).groupBy(*HIT_KEY).agg(F.count("*").alias("stored"))
+    stored = stored_keys(log, incoming.where(is_late(mark))).withColumnRenamed("copies", "stored")
 
     is_bad, is_known, is_located = F.isnull("t"), F.isnotnull("method"), F.isnotnull("place")
     copies, passing = F.col("copies"), F.col("passing")

@@ -1,4 +1,4 @@
-"""The one entry point to all reports on a store: choose a report by name and give it options."""
+"""The one entry point to all reports: choose a report by name and give it options."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -15,18 +16,17 @@ from footfall.operators.rules import read_robot_rules
 from footfall.operators.scope import Scope
 from footfall.reports import abuse, audience, audits, content, counts, estimates, links, listings
 from footfall.site import Site
-from footfall.sources.commits import Version
-from footfall.sources.store import HITS, LOADS
 from footfall.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Request:
-    """A store and the options of a report. Each report uses those that concern it.
+    """The hit table, its load history and the options. A report uses those that concern it.
 
     Attributes:
         now: The end of rolling periods, in epoch seconds.
         last_days: Report on so many days before now, instead of the time since the last load.
+            The trail of a single address always starts at the last load.
         include_owner: Count the owner's requests as human traffic.
         harmless_only: Leave crawlers and abuse out of an address's trail.
         host: A fragment of a host name, in which ``_`` and ``%`` are wildcards.
@@ -34,7 +34,8 @@ class Request:
         lookup_dir: The data folder with the address ranges and the rules.
     """
 
-    store: Version
+    log: DataFrame
+    loads: DataFrame
     site: Site = Site()
     now: int = field(default_factory=lambda: int(time.time()))
     last_days: int | None = None
@@ -52,16 +53,6 @@ class Request:
     skip_hosts: tuple[str, ...] = ()
     lookup_dir: str | None = None
 
-    @property
-    def log(self) -> DataFrame:
-        """The stored hits."""
-        return self.store.read(HITS)
-
-    @property
-    def loads(self) -> DataFrame:
-        """The load history."""
-        return self.store.read(LOADS)
-
     @property
     def scope(self) -> Scope:
         """The period asked for."""
@@ -69,7 +60,7 @@ class Request:
             return Scope.since_last_load(self.site, self.loads, self.include_owner)
         return Scope.last_days(self.site, self.now, self.last_days, self.include_owner)
 
-    def required(self, option: str):
+    def required(self, option: str) -> Any:
         """The value of an option without which the report cannot run."""
         if getattr(self, option) is None:
             raise ValueError(f"this report needs the option {option}")
@@ -77,7 +68,7 @@ class Request:
 
     def lookup(self, table: str) -> DataFrame:
         """A table of the lookup folder."""
-        return read_table(self.store.root.spark, self.required("lookup_dir"), table)
+        return read_table(self.log.sparkSession, self.required("lookup_dir"), table)
 
 
 REPORTS: dict[str, Callable[[Request], DataFrame]] = {
@@ -98,7 +89,9 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "hits_by_host": lambda r: listings.hits_by_host(r.log, r.scope, r.required("host")),
     "hit_by_id": lambda r: listings.hit_by_id(r.log, r.required("hit_id")),
     "path_history": lambda r: listings.path_history(r.log, r.scope, r.required("path")),
-    "ip_trail": lambda r: listings.ip_trail(r.log, r.scope, r.required("ipnr"), r.harmless_only),
+    "ip_trail": lambda r: listings.ip_trail(
+        r.log, Scope.since_last_load(r.site, r.loads), r.required("ipnr"), r.harmless_only
+    ),
     "all_visitor_trails": lambda r: listings.all_visitor_trails(r.log, r.scope),
     "recent_country_visitors": lambda r: listings.recent_country_visitors(
         r.log,
@@ -143,8 +136,8 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
 }
 
 
-def run_report(name: str, store: Version, **options) -> DataFrame:
-    """Run the named report on a store. The options are the attributes of :class:`Request`."""
+def run_report(name: str, log: DataFrame, loads: DataFrame, **options: Any) -> DataFrame:
+    """Run the named report. The options are the other attributes of :class:`Request`."""
     if name not in REPORTS:
         raise ValueError(f"unknown report {name}; choose from {', '.join(REPORTS)}")
-    return REPORTS[name](Request(store, **options))
+    return REPORTS[name](Request(log, loads, **options))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_date
@@ -13,8 +13,8 @@ from footfall.site import Site
 # 2^15 HyperLogLog registers: at most 32 KiB per sketch, with a standard error of 0.6%.
 _REGISTER_BITS = 15
 
-# Quantiles are off by at most 1/2000 of a group's rows.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a quantile by about 1/1500 of a group's rows.
+_QUANTILE_SKETCH_SIZE = 4096
 
 # A frequent-items sketch of this capacity miscounts by less than 1/2000 of all rows.
 _TRACKED_ITEMS = 6000
@@ -39,7 +39,7 @@ def approx_visitors(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) ->
     """Distinct visitors in the given numbers of days up to each day, from daily sketches alone."""
     age = F.col("age")
 
-    def visitors_within(days: int):
+    def visitors_within(days: int) -> Column:
         union = F.hll_union_agg(F.when(age < days, F.col("visitors")), True)
         return F.hll_sketch_estimate(union).alias(f"visitors_{days}d")
 
@@ -53,15 +53,20 @@ def approx_visitors(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) ->
 
 def approx_size_quantiles(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Typical and extreme response sizes per status, for pages and for assets."""
-    quantiles = F.percentile_approx("size", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in percents
+    )
     return (
-        log.where(F.isnotnull("size"))
-        .groupBy("status", "requisite")
+        _in_merge_groups(log.where(F.isnotnull("size")), "status", "requisite")
         .agg(
             F.count("*").alias("n"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+            F.kll_sketch_agg_bigint("size", _QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.max("size").alias("max_size"),
         )
+        .groupBy("status", "requisite")
+        .agg(F.sum("n").alias("n"), *quantiles, F.max("max_size").alias("max_size"))
     )
 
 
@@ -79,8 +84,7 @@ def approx_heavy_hitters(
     values = log.unpivot([], list(fields), "field", "value").where(F.isnotnull("value"))
     merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        values.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("field", "group")
+        _in_merge_groups(values, "field")
         .agg(
             F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
@@ -93,3 +97,7 @@ def approx_heavy_hitters(
         .select("field", F.inline("top").alias("value", "estimate"), "total")
         .where(F.col("estimate") >= cutoff * F.col("total"))
     )
+
+
+def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*keys, "group")

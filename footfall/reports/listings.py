@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from footfall.functions.text import contains_nocase, like_nocase
 from footfall.functions.times import DAY, HOUR, format_epoch, midnight, period_start, time_of_day
 from footfall.operators.enrich import with_place
 from footfall.operators.lookup import Lookup
-from footfall.operators.ordering import follow, sum_before
+from footfall.operators.ordering import follow
 from footfall.operators.scope import Scope, exclude_rogue_and_robots, is_robot, time_scope
 
 
@@ -130,9 +131,10 @@ def _newest(hits: DataFrame, count: int) -> DataFrame:
 
     A bare top-k would send that many rows of every file split to a single task.
     """
-    hours = hits.groupBy((-period_start(F.col("t"), HOUR)).alias("age")).count()
-    needed = sum_before(hours, "count", "age", "newer").where(F.col("newer") < count)
-    eve = needed.agg(-F.max("age") - 1).first()[0]
+    hourly = hits.groupBy(period_start(F.col("t"), HOUR).alias("start")).count()
+    hours = hourly.orderBy(F.desc("start")).head(count)
+    so_far = accumulate(hour["count"] for hour in hours)
+    eve = next((hour.start - 1 for hour, found in zip(hours, so_far) if found >= count), None)
     return time_scope(hits, eve).orderBy(F.desc("t"), F.desc("id")).limit(count)
 
 

@@ -15,7 +15,14 @@ SETTINGS = {
 }
 
 
-def get_session(app_name: str = "footfall", settings: Mapping[str, str] | None = None):
+def get_session(
+    app_name: str = "footfall", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Master, memory and parallelism are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

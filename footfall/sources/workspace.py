@@ -20,7 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="footfall-"))
+        folder = folder or WorkFolder(Location(spark, tempfile.gettempdir()), "footfall").path
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

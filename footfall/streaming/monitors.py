@@ -1,6 +1,6 @@
 """Live tables: errors per hour, requests per country, abuse alerts and visits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,7 +63,8 @@ def stream_raw_hourly_status(lines: DataFrame, sink: Sink) -> StreamingQuery:
         )
         hours = change.base.read(HOURLY_STATUS).unionByName(hits).groupBy("hour_t")
         change.replace(HOURLY_STATUS, hours.agg(*_sums(*hits.columns[1:])))
-        change.append(QUARANTINE, parsed.where(is_bad).hint("rebalance"))
+        if not parsed.where(is_bad).isEmpty():
+            change.append(QUARANTINE, parsed.where(is_bad).hint("rebalance"))
 
     return sink.start(lines, write_batch)
 
@@ -74,7 +75,8 @@ def stream_country_traffic(hits: DataFrame, places: Lookup, sink: Sink) -> Strea
     def write_batch(batch: DataFrame, change: Change) -> None:
         key = SEEN_REQUESTS.schema.names
         delivered = batch.withColumn("dt", epoch_date(F.col("t"))).select(*key)
-        seen = change.base.read(SEEN_REQUESTS, days_of(delivered))
+        senders = Lookup(delivered.select("dt", "ipnr").distinct(), "dt", "ipnr")
+        seen = senders.join(change.base.read(SEEN_REQUESTS, days_of(senders.rows)), "left_semi")
         requests = pin(
             delivered.withColumn("is_new", F.lit(True))
             .unionByName(seen.withColumn("is_new", F.lit(False)))
@@ -172,5 +174,5 @@ def stream_visit_sessions(log: DataFrame, site: Site, sink: Sink) -> StreamingQu
     return sink.start(human_traffic(log, site).select(*VISITOR, "t"), write_batch)
 
 
-def _sums(*names: str) -> list:
+def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

@@ -11,8 +11,10 @@ from footfall.plans.example import NOW, SITE
 from footfall.reports import catalog
 from footfall.site import Site
 from footfall.sources.commits import open_version
+from footfall.sources.store import HITS, LOADS
+from footfall.sources.tables import read_table
 from tests.awkward import GATEWAY, write_awkward_tables
-from tests.support import MONDAY, raw_line, write_logs, write_tables
+from tests.support import MONDAY, archive_line, raw_line, write_logs, write_tables
 
 
 @pytest.fixture
@@ -76,14 +78,19 @@ def test_site_settings_are_read_from_toml():
 
 
 @pytest.fixture(scope="module")
-def store(spark, tmp_path_factory):
-    data_dir = write_awkward_tables(tmp_path_factory.mktemp("data"))
+def data_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("data"))
+
+
+@pytest.fixture(scope="module")
+def tables(spark, data_dir):
     assert cli.main(["import", "--data", data_dir, "--store", f"{data_dir}/store"]) == 0
-    return open_version(spark, f"{data_dir}/store")
+    store = open_version(spark, f"{data_dir}/store")
+    return store.read(HITS), store.read(LOADS)
 
 
 @pytest.mark.parametrize("name", catalog.REPORTS)
-def test_every_report_runs_on_a_store(store, name):
+def test_every_report_runs_on_a_store(tables, data_dir, name):
     options = {
         "site": SITE,
         "now": NOW,
@@ -95,11 +102,44 @@ def test_every_report_runs_on_a_store(store, name):
         "ipnr": GATEWAY,
         "harmless_only": True,
         "country": "CHE",
-        "lookup_dir": store.root.path.removesuffix("/store"),
+        "lookup_dir": data_dir,
     }
-    assert not catalog.run_report(name, store, **options).isEmpty()
-
-
-def test_a_report_says_which_option_it_lacks(store):
+    assert not catalog.run_report(name, *tables, **options).isEmpty()
+
+
+OTHER_COMMANDS = [
+    "migrate --data DATA --store @store",
+    "backfill-geo --store @store --lookups DATA",
+    "reclassify --store @store --lookups DATA",
+    "upgrade-legacy --legacy @logs --archives @archives",
+    "load --archives @archives --store @store --lookups DATA --lenient",
+    "stream --inbox @logs --store @store --checkpoint @progress --lookups DATA",
+    "compact --store @store",
+    "unused --store @store",
+    "reconcile --archives @archives --store @store",
+    "count-raw --raw @logs",
+    "summarise --store @store --target @summary",
+    "summarise --store @store --target @summary --batch DATA/parsed_hits.parquet",
+    "monitor status --inbox @logs --target @status --checkpoint @c1",
+    "monitor visits --inbox @hit_log --target @visits --checkpoint @c2",
+    "monitor alerts --inbox @parsed_hits --target @alerts --checkpoint @c3 --lookup-dir DATA",
+    "monitor countries --inbox @parsed_hits --target @lands --checkpoint @c4 --lookup-dir DATA",
+    "learn next-page --store @store --target @pages --cut 2024-03-04",
+    "learn probes --store @store --target @probes --cut 2024-03-04",
+    "segment --store @store --target @segments",
+]
+
+
+def test_the_other_commands_run_one_after_another(spark, run, tmp_path, data_dir):
+    legacy = [archive_line(ipnr=GATEWAY).replace(' "', ' [host] "', 1)]
+    write_logs(tmp_path / "logs", {SITE.log_name: legacy, f"{SITE.log_name}.processed": []})
+    for name in ("hit_log", "parsed_hits"):
+        read_table(spark, data_dir, name).write.parquet(f"{tmp_path}/{name}")
+    for command in OTHER_COMMANDS:
+        run(command.replace("DATA", data_dir))
+    assert run("sql --store @store", f"SELECT ipnr FROM log WHERE t = {MONDAY}") == [[GATEWAY]]
+
+
+def test_a_report_says_which_option_it_lacks(tables):
     with pytest.raises(ValueError, match="needs the option ipnr"):
-        catalog.run_report("ip_trail", store)
+        catalog.run_report("ip_trail", *tables)

@@ -4,13 +4,14 @@ import pytest
 
 from footfall.functions.times import DAY
 from footfall.jobs import load, maintain
-from footfall.plans.loading import InterruptedChange, Interruption
+from footfall.plans import loading
 from footfall.site import Site
 from footfall.sources.commits import open_version
 from footfall.sources.store import HITS, LOADS, QUARANTINE, create_store
 from footfall.sources.text_logs import LogFolder
 from footfall.streaming.loader import stream_logs
 from footfall.streaming.runner import Sink, arriving_lines
+from tests.awkward import write_awkward_tables
 from tests.support import MONDAY, archive_line, hit_log, tuples, values, write_logs, write_tables
 
 NEW = archive_line(t=MONDAY + 5, path="/new")
@@ -66,8 +67,8 @@ def test_a_strict_load_names_the_bad_line_and_writes_nothing(spark, tmp_path, st
 
 def test_a_stopped_load_leaves_files_that_nobody_reads(spark, tmp_path, store_dir, lookups):
     archives = logs(spark, tmp_path, a=[NEW])
-    with pytest.raises(Interruption):
-        doomed = InterruptedChange(open_version(spark, store_dir))
+    with pytest.raises(loading.Interruption):
+        doomed = loading.InterruptedChange(open_version(spark, store_dir))
         load.write_load(archives.read(), doomed, lookups, strict=True)
     (leftover,) = open_version(spark, store_dir).unused_paths()
     assert values(spark.read.parquet(leftover), "path") == ["/new"]
@@ -100,3 +101,9 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path, store_dir, lookups):
     hits = [(7, "/"), (8, "/new"), (9, "/new"), (10, "/late")]
     assert stored(spark, store_dir) == (hits, [MONDAY, MONDAY + 5])
     assert tuples(open_version(spark, store_dir).read(QUARANTINE)) == [("a", "junk", "layout")]
+
+
+def test_the_strict_plan_gives_no_rows_when_it_is_refused(spark, tmp_path):
+    lines = [(1, "access_ssl_log", NEW), (2, "access_ssl_log.processed", "junk")]
+    data_dir = write_tables(write_awkward_tables(tmp_path), archive_lines=lines)
+    assert loading.load_logs(spark, data_dir).isEmpty()
