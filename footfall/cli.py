@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall import schema
 from footfall.jobs import archive, load, maintain, migrate, query, refresh, summary, train
 from footfall.operators.classify import Classifier
-from footfall.operators.enrich import place_index
-from footfall.operators.lookup import Lookup
+from footfall.operators.enrich import PlaceIndex, place_index
 from footfall.reports import audits, catalog, counts
 from footfall.session import get_session
 from footfall.site import Site
@@ -322,7 +321,7 @@ def _lookups(spark: SparkSession, args: Namespace) -> load.Lookups:
     return load.Lookups.read(spark, args.lookups, args.site)
 
 
-def _places(spark: SparkSession, data_dir: str) -> Lookup:
+def _places(spark: SparkSession, data_dir: str) -> PlaceIndex:
     return place_index(read_table(spark, data_dir, "geo_ranges"))
 
 

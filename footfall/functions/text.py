@@ -35,6 +35,11 @@ def fill_in(template: str, texts: Mapping[str, Column]) -> Column:
     return F.concat(*parts)
 
 
+def runs_of(text: Column, length: int) -> Column:
+    """All overlapping runs of so many characters in a text, found in one pass over it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower the letters A to Z and leave all other characters alone."""
     # `translate` is exact but slow, so pure ASCII text takes the shortcut.

@@ -19,7 +19,7 @@ from footfall import schema
 from footfall.functions.times import epoch_date
 from footfall.jobs.archive import monthly_name
 from footfall.operators.classify import Classifier, encode_method
-from footfall.operators.enrich import geolocate, host_index, place_index, resolve_hosts
+from footfall.operators.enrich import PlaceIndex, geolocate, host_index, place_index, resolve_hosts
 from footfall.operators.lookup import Lookup
 from footfall.operators.merge import incremental_merge, is_late
 from footfall.operators.ordering import assign_ids_by_position
@@ -50,7 +50,7 @@ class Lookups:
     """Everything that a load needs besides the lines and the store."""
 
     hosts: Lookup
-    places: Lookup
+    places: PlaceIndex
     classifier: Classifier
 
     @classmethod

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.classify import Classifier
-from footfall.operators.enrich import geolocate
-from footfall.operators.lookup import Lookup
+from footfall.operators.enrich import PlaceIndex, geolocate
 from footfall.sources.commits import Change, Version, by_day, days_of, open_version
 from footfall.sources.store import HITS, LOADS, QUARANTINE, new_store
 
@@ -30,7 +29,7 @@ class Updated:
         return self.after.read(HITS).join(old, "id").withColumn("changed", _differs(self.columns))
 
 
-def backfill_geo(spark: SparkSession, store_dir: str, places: Lookup) -> Updated:
+def backfill_geo(spark: SparkSession, store_dir: str, places: PlaceIndex) -> Updated:
     """Recompute every hit's country and city. Hits in no range stay, with nulls."""
     return _update(
         open_version(spark, store_dir),

@@ -16,7 +16,7 @@ from footfall.functions.aggregates import total
 from footfall.functions.evaluation import once
 from footfall.functions.numbers import value_type, whole_number
 from footfall.functions.text import ends_with_nocase
-from footfall.operators.enrich import geolocate
+from footfall.operators.enrich import PlaceIndex, geolocate
 from footfall.operators.lookup import Lookup
 from footfall.sources.commits import Change, Table, latest_version
 from footfall.sources.store import HITS, LOADS, InvalidHits, append_log
@@ -150,7 +150,7 @@ def run_migration(
 
 
 def migrate_log_table(
-    log: DataFrame, ip_hosts: DataFrame, places: Lookup, store_dir: str
+    log: DataFrame, ip_hosts: DataFrame, places: PlaceIndex, store_dir: str
 ) -> Migrated:
     """Apply all migrations in one pass, fill in the places, and make a store of the result."""
     change, migrations = _begin(log, store_dir), all_migrations(ip_hosts)

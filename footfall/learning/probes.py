@@ -4,17 +4,15 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.text import runs_of
 from footfall.learning.scoring import apply_scorer, train_scorer
 from footfall.sources.workspace import pin
 
-_FRAGMENT_LENGTHS = (3, 5)
-
 
 def path_fragments(path: Column) -> Column:
     """All runs of three and of five characters in a path, with its ends marked and digits alike."""
     marked = F.concat(F.lit("^"), F.regexp_replace(path, r"\d", "0"), F.lit("$"))
-    runs = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _FRAGMENT_LENGTHS)
-    return F.concat(*runs)
+    return F.concat(runs_of(marked, 3), runs_of(marked, 5))
 
 
 def train_probe_model(log: DataFrame, model_dir: str) -> None:

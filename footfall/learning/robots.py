@@ -1,26 +1,17 @@
-"""Finds crawlers that the rules miss: by their behaviour, and by the products in their agents."""
+"""Learns how declared crawlers behave, to expose those that pose as browsers."""
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import most_frequent, share_of
-from footfall.functions.evaluation import once
+from footfall.functions.aggregates import share_of
 from footfall.functions.http import NO_REFERRER, is_error
-from footfall.functions.text import ascii_lower
 from footfall.functions.times import epoch_date
 from footfall.learning.scoring import apply_scorer, train_scorer
-from footfall.operators.classify import classify_robot
-from footfall.operators.lookup import Lookup
-from footfall.operators.rules import RobotRule
 from footfall.operators.scope import is_robot
-from footfall.sources.workspace import pin
 
-# A product's name in a user agent, such as `Firefox` in `Firefox/120.0`.
-_NAME = r"[A-Za-z][\w.-]*+"
 
-
-def _signs() -> dict[str, Column]:
+def robot_signs() -> dict[str, Column]:
     """Traits of a single hit that tell programs from people, whatever the client claims to be."""
     path, status = F.col("path"), F.col("status")
     return {
@@ -38,7 +29,7 @@ def _signs() -> dict[str, Column]:
 def _behaviour() -> dict[str, Column]:
     """Aggregates that describe how an address behaved on one day."""
     hits, seconds = F.count("*"), F.max("t") - F.min("t")
-    signs = _signs()
+    signs = robot_signs()
     return {
         **{name: share_of(sign) for name, sign in signs.items()},
         "read_robots_txt": F.max(signs["robots_txt_share"]).cast("double"),
@@ -81,74 +72,3 @@ def train_robot_model(examples: DataFrame, model_dir: str) -> None:
 def score_robots(examples: DataFrame, model_dir: str) -> DataFrame:
     """Score :func:`address_days` from 0 to 1. A high score without ``is_robot`` is a disguise."""
     return apply_scorer(examples, model_dir).select("ipnr", "dt", "hits", "is_robot", "score")
-
-
-def agent_family(agent: Column) -> Column:
-    """The product that an agent stands for, in lower case and without its version.
-
-    That is the one it calls itself ``compatible`` with, else the last one of a browser-style agent,
-    else its first word.
-    """
-    choices = [f".*?compatible; *({_NAME}(?: {_NAME})?)", f"Mozilla/.* ({_NAME})/", f".*?({_NAME})"]
-    return F.lower(F.regexp_replace(agent, rf"(?s)\A(?:{'|'.join(choices)})?.*", "$1$2$3"))
-
-
-def discover_robot_agents(
-    log: DataFrame, rules: tuple[RobotRule, ...], min_hits: int = 20
-) -> DataFrame:
-    """The product families among the hits that no crawler rule names, and how each behaves.
-
-    Browsers follow links and fetch assets. A family ``acts_like_robot`` if it hardly ever sends a
-    referrer, and either fetches hardly any assets or reads ``/robots.txt``. For those,
-    ``proposed_pattern`` is a new ``agent`` rule, unless the name also occurs in the agents of a
-    family that acts like people.
-    """
-    signs = _signs()
-    counted = ["direct_share", "asset_share", "robots_txt_share", "error_share"]
-    agent_rules = [rule for rule in rules if rule.field == "agent"]
-    clients = pin(
-        _unnamed(log, [rule for rule in rules if rule not in agent_rules])
-        .groupBy("agent", "ipnr")
-        .agg(F.count("*").alias("hits"), *(F.count_if(signs[name]).alias(name) for name in counted))
-    )
-    # The text of an agent is looked at once, however many hits bear it.
-    totals = clients.groupBy("agent").agg(*(F.sum(name).alias(name) for name in ["hits", *counted]))
-    family = once(agent_family(F.col("agent")))
-    named = _unnamed(pin(totals), agent_rules).withColumn("family", family)
-    agents = pin(named.where(F.col("family") != ""))
-    addresses = (
-        Lookup(agents.select("agent", "family"), "agent")
-        .join(clients.select("agent", "ipnr"), "inner")
-        .groupBy("family")
-        .agg(F.count_distinct("ipnr").alias("addresses"))
-    )
-    acts_like_robot = (
-        (F.col("hits") >= min_hits)
-        & (F.col("direct_share") >= 0.8)
-        & ((F.col("asset_share") <= 0.05) | (F.col("robots_txt_share") >= 0.01))
-    )
-    families = pin(
-        agents.groupBy("family")
-        .agg(
-            most_frequent(F.col("agent"), F.col("hits")).alias("top_agent"),
-            F.count("*").alias("agents"),
-            F.sum("hits").alias("hits"),
-            *((F.sum(name) / F.sum("hits")).alias(name) for name in counted),
-        )
-        .join(addresses, "family")
-        .withColumn("acts_like_robot", acts_like_robot)
-    )
-
-    browsers = Lookup(families.where(~F.col("acts_like_robot")).select("family"), "family")
-    words = F.explode(F.regexp_extract_all(ascii_lower(F.col("agent")), F.lit(_NAME), 0))
-    taken = browsers.join(agents, "left_semi").select(words.alias("family")).distinct()
-    is_safe = F.col("acts_like_robot") & F.isnull("is_taken")
-    return (
-        families.join(taken.withColumn("is_taken", F.lit(True)), "family", "left")
-        .select(*families.columns, F.when(is_safe, F.col("family")).alias("proposed_pattern"))
-        .orderBy(F.desc("acts_like_robot"), F.desc("hits"), "family")
-    )
-
-
-def _unnamed(rows: DataFrame, rules: list[RobotRule]) -> DataFrame:
-    return classify_robot(rows, rules).where(F.isnull("rule_id")).drop("robot", "rule_id")

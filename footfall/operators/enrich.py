@@ -1,16 +1,30 @@
 """Adds host names and places to hits by joining lookup tables."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import total
 from footfall.functions.evaluation import once
 from footfall.functions.hosts import LAST_ADDRESS, ip_number
 from footfall.operators.lookup import Lookup
 
 UNKNOWN_HOST = "NXDOMAIN"
 
-# Address ranges are cut at the borders of blocks of 2^21 addresses, and then of 2^10.
-_COARSE_BITS, _BLOCK_BITS = 21, 10
+# A block of addresses is about as wide as the average range, within these powers of two.
+_MIN_BLOCK_BITS, _MAX_BLOCK_BITS = 6, 12
+
+
+@dataclass(frozen=True)
+class PlaceIndex:
+    """Address ranges as stretches that do not overlap, each inside one block of addresses.
+
+    The block is the join key, which turns the range join into an equi-join.
+    """
+
+    stretches: Lookup
+    block_bits: int
 
 
 def host_index(dns_answers: DataFrame) -> Lookup:
@@ -24,43 +38,40 @@ def resolve_hosts(hits: DataFrame, hosts: Lookup) -> DataFrame:
     return hosts.join(hits).fillna({"fqn": UNKNOWN_HOST})
 
 
-def place_index(geo_ranges: DataFrame) -> Lookup:
-    """The address ranges as stretches that do not overlap and lie in one block of 1024 addresses.
+def place_index(geo_ranges: DataFrame) -> PlaceIndex:
+    """Prepare address ranges for joining.
 
-    The block turns the range join into an equi-join. Where ranges overlap, the one that starts
-    latest wins, so no hit is multiplied. A range that ends before it starts holds nothing.
+    Where ranges overlap, the one that starts latest wins, so no hit is multiplied. A range that
+    ends before it starts holds nothing.
     """
-    place = F.struct("ip_start", "country_code", "country_code3", "city").alias("place")
     pieces = geo_ranges.select(
         F.greatest("ip_start", F.lit(0)).alias("low"),
         F.least("ip_end", F.lit(LAST_ADDRESS)).alias("high"),
-        place,
+        F.struct("ip_start", "country_code", "country_code3", "city").alias("place"),
     ).where(F.col("low") <= F.col("high"))
+    count, covered = pieces.agg(F.count("*"), total(F.col("high") - F.col("low"))).first()
+    average_bits = (min(covered, LAST_ADDRESS) // max(count, 1)).bit_length()
+    block_bits = min(max(average_bits, _MIN_BLOCK_BITS), _MAX_BLOCK_BITS)
 
-    # Cutting in two steps drops the hidden parts of wide, nested ranges before they multiply.
-    for bits in (_COARSE_BITS, _BLOCK_BITS):
-        blocks = F.explode(F.sequence(F.shiftright("low", bits), F.shiftright("high", bits)))
-        low = F.greatest("low", F.shiftleft("block", bits))
-        high = F.least("high", F.shiftleft(F.col("block") + 1, bits) - 1)
-        pieces = (
-            pieces.withColumn("block", blocks)
-            .groupBy(low.alias("low"), high.alias("high"))
-            .agg(F.max("place").alias("place"))
-        )
-    return Lookup(_disjoint(pieces), "_block")
+    # Wide ranges that overlap heavily are cut step by step, which drops their hidden parts before
+    # these multiply.
+    coarser_bits = range(28, block_bits, -3) if covered > LAST_ADDRESS else []
+    for bits in (*coarser_bits, block_bits):
+        pieces = _cut(pieces, bits)
+    return PlaceIndex(Lookup(_disjoint(pieces, block_bits), "_block"), block_bits)
 
 
-def with_place(hits: DataFrame, places: Lookup) -> DataFrame:
-    """Add the struct ``place``: the latest-starting range that holds the address, or null."""
+def with_place(hits: DataFrame, places: PlaceIndex) -> DataFrame:
+    """Add the struct ``place`` of ``country_code``, ``country_code3`` and ``city``, or null."""
     number = F.col("_number")
     keyed = hits.withColumn("_number", once(ip_number(F.col("ipnr"))))
-    keyed = keyed.withColumn("_block", F.shiftright(number, _BLOCK_BITS))
+    keyed = keyed.withColumn("_block", F.shiftright(number, places.block_bits))
     holds = number.between(F.col("_low"), F.col("_high"))
-    return places.join(keyed, where=holds).select(*hits.columns, "place")
+    return places.stretches.join(keyed, where=holds).select(*hits.columns, "place")
 
 
-def geolocate(hits: DataFrame, places: Lookup, keep_unlocated: bool = False) -> DataFrame:
-    """Set ``gip_country`` and ``gip_city`` from a :func:`place_index`.
+def geolocate(hits: DataFrame, places: PlaceIndex, keep_unlocated: bool = False) -> DataFrame:
+    """Set ``gip_country`` and ``gip_city``.
 
     Hits in no range, or with a malformed address, are dropped or else get nulls.
     """
@@ -71,17 +82,29 @@ def geolocate(hits: DataFrame, places: Lookup, keep_unlocated: bool = False) ->
     return placed.withColumns(names).drop("place")
 
 
-def _disjoint(pieces: DataFrame) -> DataFrame:
+def _cut(pieces: DataFrame, bits: int) -> DataFrame:
+    """Cut pieces at the borders of blocks. Of equal ones, the latest-starting range's stays."""
+    blocks = F.explode(F.sequence(F.shiftright("low", bits), F.shiftright("high", bits)))
+    low = F.greatest("low", F.shiftleft("block", bits))
+    high = F.least("high", F.shiftleft(F.col("block") + 1, bits) - 1)
+    return (
+        pieces.withColumn("block", blocks)
+        .groupBy(low.alias("low"), high.alias("high"))
+        .agg(F.max("place").alias("place"))
+    )
+
+
+def _disjoint(pieces: DataFrame, bits: int) -> DataFrame:
     """Cut each block at all borders of its pieces, and give every stretch its latest-starting one.
 
-    As range starts are unique, a block has at most 2048 pieces: one that starts at each address,
-    and one from outside that ends at each.
+    As range starts are unique, a block has at most two pieces per address: one that starts there,
+    and one from outside that ends there.
     """
     low = F.col("_low")
     borders = F.sort_array(F.array_union(F.collect_list("low"), F.collect_list(F.col("high") + 1)))
     holding = F.filter("pieces", lambda piece: low.between(piece["low"], piece["high"]))
     return (
-        pieces.groupBy(F.shiftright("low", _BLOCK_BITS).alias("_block"))
+        pieces.groupBy(F.shiftright("low", bits).alias("_block"))
         .agg(
             F.collect_list(F.struct("place", "low", "high")).alias("pieces"),
             borders.alias("borders"),
@@ -91,7 +114,8 @@ def _disjoint(pieces: DataFrame) -> DataFrame:
             "_block",
             low,
             (F.get("borders", F.col("index") + 1) - 1).alias("_high"),
-            F.array_max(holding)["place"].alias("place"),
+            once(F.array_max(holding)["place"]).alias("place"),
         )
         .where(F.isnotnull("place"))
+        .withColumn("place", F.col("place").dropFields("ip_start"))
     )

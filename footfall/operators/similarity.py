@@ -1,8 +1,9 @@
 """Finds all pairs of similar sets, exactly, without comparing every set with every other.
 
 Identical sets are handled as one. The others are compared only if they share one of their rarest
-items: the prefix and position filters of Xiao, Wang, Lin and Yu (2008). A set is never gathered
-in one row or task, so it may be of any size.
+items, and if their sizes and small bitmaps leave room for enough shared ones: the prefix and
+position filters of Xiao, Wang, Lin and Yu (2008), and the bitmap filter of Sandes, Teodoro and Melo
+(2020). A set is never gathered in one row or task, so it may be of any size.
 """
 
 from fractions import Fraction
@@ -20,6 +21,9 @@ TILE_ROWS = 500
 # Items of like frequency are ordered by their hash into this many tiers.
 _HASH_TIERS = 1024
 
+# A set's bitmap, in which each of its items flips one bit, consists of these 64-bit words.
+_WORDS = ["word0", "word1"]
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """The pairs of owners whose sets have a Jaccard similarity of at least the threshold.
@@ -37,7 +41,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     fingerprint = F.concat_ws(":", *map(F.sum, hashes))
     owners = pin(
         members.groupBy("owner")
-        .agg(fingerprint.alias("set"), F.count("*").alias("size"))
+        .agg(fingerprint.alias("set"), F.count("*").alias("size"), *_bitmap())
         .where(F.col("size") >= min_size)
     )
     sets = owners.groupBy("set").agg(F.min("owner").alias("sample"), F.count("*").alias("copies"))
@@ -53,6 +57,15 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     return _owner_pairs(different.unionByName(identical), owners)
 
 
+def _bitmap() -> list[Column]:
+    bit = F.pmod(F.hash("item"), F.lit(64 * len(_WORDS)))
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    return [
+        F.bit_xor(F.when(F.floor(bit / 64) == no, flip).otherwise(0)).alias(word)
+        for no, word in enumerate(_WORDS)
+    ]
+
+
 def _described() -> Column:
     """A set as one value, by which smaller sets sort first."""
     return F.struct("size", "set", "copies")
@@ -96,21 +109,27 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_enough(rest, size, rest, threshold))
     )
     prefixes = pin(items.join(early_tiers, ["set", "size", "tier"]))
-    smaller = prefixes.where(_enough(rest, size, size, threshold)).select(
-        "item",
-        _every_tile(F.col("frequency")).alias("tile"),
-        _described().alias("a"),
-        rest.alias("rest_a"),
-    )
-    larger = prefixes.select(
-        "item",
-        F.pmod(F.xxhash64("set"), _tiles(F.col("frequency"))).alias("tile"),
-        _described().alias("b"),
-        rest.alias("rest_b"),
+
+    def side(name: str, rows: DataFrame, tile: Column) -> DataFrame:
+        bounds = (F.col(column).alias(f"{column}_{name}") for column in ["size", "rest", *_WORDS])
+        tiled = rows.select("item", tile.alias("tile"), _described().alias(name), *bounds)
+        return _spread(tiled, "item", "tile")
+
+    frequency = F.col("frequency")
+    leading = prefixes.where(_enough(rest, size, size, threshold))
+    smaller = side("a", leading, _every_tile(frequency))
+    larger = side("b", prefixes, F.pmod(F.xxhash64("set"), _tiles(frequency)))
+
+    # Every bit in which two bitmaps differ stands for an item that only one of the sets has.
+    sizes = F.col("size_a"), F.col("size_b")
+    unshared = sum(F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in _WORDS)
+    at_most = F.least("rest_a", "rest_b", F.shiftright(sum(sizes) - unshared, 1))
+    return (
+        smaller.join(larger, ["item", "tile"])
+        .where(_enough(at_most, *sizes, threshold) & (F.col("a") < F.col("b")))
+        .select("a", "b")
+        .distinct()
     )
-    within_reach = _enough(F.least("rest_a", "rest_b"), F.col("a.size"), F.col("b.size"), threshold)
-    pairs = _spread(smaller, "item", "tile").join(_spread(larger, "item", "tile"), ["item", "tile"])
-    return pairs.where((F.col("a") < F.col("b")) & within_reach).select("a", "b").distinct()
 
 
 def _verify(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:

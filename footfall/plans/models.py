@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.times import WEEK
 from footfall.jobs import train
-from footfall.learning import forecast, robots
+from footfall.learning import agents, forecast
 from footfall.operators.rules import read_robot_rules
 from footfall.plans.example import NOW, SITE
 from footfall.plans.staging import new_folder
@@ -48,7 +48,7 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_robot_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of agents that no rule names, with a proposed rule for the robot-like ones."""
     rules = read_robot_rules(read_table(spark, data_dir, "robot_rules"))
-    return robots.discover_robot_agents(read_table(spark, data_dir, "hit_log"), rules)
+    return agents.discover_robot_agents(read_table(spark, data_dir, "hit_log"), rules)
 
 
 def _model_dir(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import total
 from footfall.functions.times import DAY, epoch_date, period_no
 from footfall.operators.classify import encode_method
-from footfall.operators.enrich import with_place
+from footfall.operators.enrich import PlaceIndex, with_place
 from footfall.operators.lookup import Lookup
 from footfall.operators.merge import is_late, stored_keys
 from footfall.operators.ordering import max_before
@@ -58,7 +58,7 @@ def validate_archives(lines: DataFrame, order: str = "position") -> DataFrame:
     )
 
 
-def load_stats(lines: DataFrame, log: DataFrame, mark: int | None, places: Lookup) -> DataFrame:
+def load_stats(lines: DataFrame, log: DataFrame, mark: int | None, places: PlaceIndex) -> DataFrame:
     """One row that accounts for every line of a load, without loading anything.
 
     A hit *passes* unless it is skipped as stored already or as a repeated late hit. Passing hits

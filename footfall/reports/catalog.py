@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from footfall.learning import forecast, robots
+from footfall.learning import agents, forecast
 from footfall.operators.enrich import place_index
 from footfall.operators.rules import read_robot_rules
 from footfall.operators.scope import Scope
@@ -130,7 +130,7 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "approx_size_quantiles": lambda r: estimates.approx_size_quantiles(r.log),
     "approx_heavy_hitters": lambda r: estimates.approx_heavy_hitters(r.log),
     "forecast_hourly_traffic": lambda r: forecast.forecast_hourly_traffic(r.log, r.site, r.now),
-    "discover_robot_agents": lambda r: robots.discover_robot_agents(
+    "discover_robot_agents": lambda r: agents.discover_robot_agents(
         r.log, read_robot_rules(r.lookup("robot_rules"))
     ),
 }

@@ -11,8 +11,7 @@ from footfall import schema
 from footfall.functions.hosts import host_domain, host_or_ip
 from footfall.functions.text import contains_nocase, like_nocase
 from footfall.functions.times import DAY, HOUR, format_epoch, midnight, period_start, time_of_day
-from footfall.operators.enrich import with_place
-from footfall.operators.lookup import Lookup
+from footfall.operators.enrich import PlaceIndex, with_place
 from footfall.operators.ordering import follow
 from footfall.operators.scope import Scope, exclude_rogue_and_robots, is_robot, time_scope
 
@@ -95,7 +94,7 @@ def all_visitor_trails(log: DataFrame, scope: Scope) -> DataFrame:
 
 def recent_country_visitors(
     log: DataFrame,
-    places: Lookup,
+    places: PlaceIndex,
     country: str,
     skip_paths: Sequence[str] = (),
     skip_hosts: Sequence[str] = (),

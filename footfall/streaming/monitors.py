@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import HOUR, epoch_date, period_start
 from footfall.operators.classify import flag_rogue
-from footfall.operators.enrich import geolocate
+from footfall.operators.enrich import PlaceIndex, geolocate
 from footfall.operators.lookup import Lookup
 from footfall.operators.parsing import COMBINED, read_fields
 from footfall.operators.rules import RogueRules
@@ -69,7 +69,7 @@ def stream_raw_hourly_status(lines: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start(lines, write_batch)
 
 
-def stream_country_traffic(hits: DataFrame, places: Lookup, sink: Sink) -> StreamingQuery:
+def stream_country_traffic(hits: DataFrame, places: PlaceIndex, sink: Sink) -> StreamingQuery:
     """Keep ``COUNTRY_TRAFFIC`` current, counting a request once however often it is delivered."""
 
     def write_batch(batch: DataFrame, change: Change) -> None:

@@ -61,6 +61,13 @@ def test_the_latest_starting_range_wins(spark, any_scale):
     assert geolocate(hits, places).count() == sum(place is not None for _, place in expected)
 
 
+def test_thousands_of_wide_nested_ranges(spark):
+    ranges = [(1000 * no, 2**23 - no, str(no), None, None) for no in range(3000)]
+    hits = hit_log(spark, [{"ipnr": ipnr} for ipnr in ("0.0.7.207", "0.64.0.0", "0.127.255.250")])
+    located = geolocate(hits, place_index(frame(spark, ranges, schema.GEO_RANGES)))
+    assert values(located.orderBy("id"), "gip_country") == ["1", "2999", "6"]
+
+
 def test_the_last_answer_names_a_host(spark):
     answers = [("a", 2, "m."), ("a", 1, "z."), ("a", 2, "n."), ("a", 2, "n."), ("b", 1, "SERVFAIL")]
     hits = parsed_hits(spark, [{"ipnr": ipnr} for ipnr in "aabc"])

@@ -6,10 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import share_of
 from footfall.functions.times import DAY, HOUR, WEEK, midnight
 from footfall.jobs import train
-from footfall.learning import forecast, probes, robots, segments
+from footfall.learning import agents, forecast, probes, robots, segments
+from footfall.operators.classify import classify_robot
 from footfall.operators.rules import RobotRule
+from footfall.operators.scope import is_robot
 from footfall.plans import models, shared_sql
 from footfall.plans.example import NOW, SITE
 from footfall.plans.traffic_sql import CLICKS
@@ -128,25 +131,36 @@ def test_fewer_distinct_addresses_than_segments(spark, tmp_path):
 
 
 def test_rules_are_proposed_for_robotic_families_unless_they_would_hit_people(spark):
-    def crawl(agent, **other):
-        return [{"agent": agent, "path": f"/page{no}", **other} for no in range(30)]
+    def crawl(agent, count, **other):
+        return [{"agent": agent, "ipnr": f"192.0.2.{no}", **other} for no in range(count)]
 
     hits = [
-        *crawl("Mozilla/5.0 (compatible; NewBot/1.0; +http://new.example/)"),
-        *crawl("NEWBOT/2.1"),
-        *crawl("Mozilla/5.0 (X11) Kit/5.1 Fox/120.0", referrer=f"{SITE.origin}/"),
-        *crawl("Kit/1.0"),
-        *crawl("KnownBot/1.0"),
-        *crawl("Hosted/1.0", fqn="spider.example."),
-        *crawl(None),
-        *crawl(""),
-        {"agent": "Rare/1.0"},
+        *crawl("Mozilla/5.0 (compatible; NewBot/1.0; +http://new.example/)", 30),
+        *crawl("NEWBOT/2.1", 30),
+        *crawl("poke-http/1", 25, status=404),
+        *crawl("Mozilla/5.0 (X11) WebKit/5.1 Fox/120.0", 40, referrer=f"{SITE.origin}/"),
+        *crawl("Kit/1.0", 35, path="/rss.xml"),
+        *crawl("Lone/1.0", 30, ipnr="192.0.2.1"),
+        *crawl("KnownBot/1.0", 30),
+        *crawl("Hosted/1.0", 30, fqn="spider.example."),
+        *crawl(None, 30),
+        *crawl("", 30),
     ]
     rules = (RobotRule(1, "agent", "knownbot", "K"), RobotRule(2, "fqn", "spider.example.", "S"))
-    families = robots.discover_robot_agents(hit_log(spark, hits), rules)
-    assert tuples(families, "family", "agents", "hits", "acts_like_robot", "proposed_pattern") == [
-        ("newbot", 2, 60, True, "newbot"),
-        ("kit", 1, 30, True, None),
-        ("fox", 1, 30, False, None),
-        ("rare", 1, 1, False, None),
+    families = agents.discover_robot_agents(hit_log(spark, hits), rules)
+    assert tuples(families, "family", "agents", "hits", "acts_like", "proposed_pattern") == [
+        ("newbot", 2, 60, "crawler", "newbot"),
+        ("poke-http", 1, 25, "scanner", "poke-http"),
+        ("fox", 1, 40, "browser", None),
+        ("kit", 1, 35, "feed reader", None),
+        ("lone", 1, 30, "too rare", None),
     ]
+
+
+def test_withheld_crawler_rules_are_rediscovered(log):
+    patterns = filter(None, values(agents.discover_robot_agents(log, []), "proposed_pattern"))
+    proposed = [RobotRule(no, "agent", pattern, pattern) for no, pattern in enumerate(patterns)]
+    named = classify_robot(log.withColumn("was_robot", is_robot()), proposed)
+    caught = share_of(F.isnotnull("rule_id"))
+    assert named.where("was_robot").agg(caught).first()[0] > 0.85
+    assert named.where("NOT was_robot AND requisite = 1").agg(caught).first()[0] < 0.02
