@@ -17,7 +17,7 @@ from footfall.session import get_session
 from footfall.site import Site
 from footfall.sources.commits import latest_version, open_version
 from footfall.sources.files import Location
-from footfall.sources.store import HITS, LOADS, create_store, extent_of
+from footfall.sources.store import HITS, LOADS, create_store, extent_of, read_log
 from footfall.sources.tables import has_table, read_table
 from footfall.sources.text_logs import LogFolder
 from footfall.streaming import loader, monitors
@@ -314,7 +314,7 @@ def _save(result: DataFrame, folder: str, file_format: str) -> None:
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_version(spark, args.store).read(HITS)
+    return read_log(spark, args.store)
 
 
 def _lookups(spark: SparkSession, args: Namespace) -> load.Lookups:

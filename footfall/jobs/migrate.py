@@ -238,10 +238,10 @@ def _row_counts(rows: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
 
 
 def _begin(log: DataFrame, root: str) -> Change:
-    """A migration may be repeated in the same place, but not over hits loaded since."""
+    """A migration may supersede an earlier one's outcome, but no other data."""
     current = latest_version(log.sparkSession, root)
-    if current.paths(LOADS):
-        raise FileExistsError(f"the store at {root} has been loaded into; migrate to a new folder")
+    if current.number and (current.paths(LOADS) or not current.paths(ROW_COUNTS)):
+        raise FileExistsError(f"{root} holds other data; migrate to a new folder")
     return Change(current.emptied())
 
 

@@ -32,10 +32,11 @@ MERGED_KEYS = Table("merged_keys", columns(t=LONG, ipnr=TEXT, path=TEXT, method=
 
 def build_summary(log: DataFrame, summary_dir: str) -> Version:
     """Summarise the whole hit table, in place of any earlier summary."""
-    change = Change(latest_version(log.sparkSession, summary_dir).emptied())
+    change = Change(latest_version(log.sparkSession, summary_dir))
+    change.clear(MERGED_KEYS)
     zero = F.lit(0).cast("long")
     rows = _summarise(log).withColumns({"added": zero, "version": zero})
-    change.append(DAILY_PATHS, by_day(rows))
+    change.replace(DAILY_PATHS, by_day(rows))
     return change.commit()
 
 

@@ -31,8 +31,8 @@ def train_next_page_model(clicks: DataFrame, model_dir: str, count: int = 3) ->
         .groupBy("source")
         .agg(F.slice(ranked, 1, count).alias("suggestions"))
     )
-    change = Change(latest_version(clicks.sparkSession, model_dir).emptied())
-    change.append(NEXT_PAGES, model)
+    change = Change(latest_version(clicks.sparkSession, model_dir))
+    change.replace(NEXT_PAGES, model)
     change.notes["favourites"] = favourites[:count]
     change.commit()
 

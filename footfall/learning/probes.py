@@ -1,11 +1,13 @@
 """Learns what abusive paths look like, to find leads for new rules among paths not seen before."""
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import runs_of
-from footfall.learning.scoring import apply_scorer, train_scorer
+from footfall.learning.scoring import apply_scorer
 from footfall.sources.workspace import pin
 
 
@@ -16,7 +18,7 @@ def path_fragments(path: Column) -> Column:
 
 
 def train_probe_model(log: DataFrame, model_dir: str) -> None:
-    """Learn the abuse flag from the text of paths, and save the model.
+    """Learn the abuse flag from the text of paths, and save the model to a new folder.
 
     Every distinct path weighs the same, and its weight is divided between the two labels as its
     hits are. So a popular page with some referrer spam remains one harmless example.
@@ -31,11 +33,12 @@ def train_probe_model(log: DataFrame, model_dir: str) -> None:
         .where(F.col("weight") > 0)
         .withColumn("fragments", path_fragments(F.col("path")))
     )
-    features = [
+    stages = [
         HashingTF(inputCol="fragments", outputCol="present", numFeatures=2**16, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=25),
     ]
-    train_scorer(examples, features, model_dir, regParam=1e-4, standardization=False, maxIter=25)
+    Pipeline(stages=stages).fit(examples).save(model_dir)
 
 
 def new_paths(log: DataFrame, since: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Learns how declared crawlers behave, to expose those that pose as browsers."""
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import share_of
 from footfall.functions.http import NO_REFERRER, is_error
 from footfall.functions.times import epoch_date
-from footfall.learning.scoring import apply_scorer, train_scorer
+from footfall.learning.scoring import apply_scorer
 from footfall.operators.scope import is_robot
+from footfall.session import shuffle_partitions
 
 
 def robot_signs() -> dict[str, Column]:
@@ -55,18 +58,23 @@ def address_days(log: DataFrame, min_hits: int = 3) -> DataFrame:
 
 
 def train_robot_model(examples: DataFrame, model_dir: str) -> None:
-    """Learn from :func:`address_days` how declared crawlers behave, and save the model."""
-    names = list(_behaviour())
-    labelled = examples.select(*names, F.col("is_robot").cast("double").alias("label"))
-    # A prior of one featureless example per label keeps the fit defined when a label is absent.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(*[F.lit(0.0)] * len(names), "id")
-    train_scorer(
-        labelled.union(prior).withColumn("weight", F.lit(1.0)),
-        [VectorAssembler(inputCols=names, outputCol="features")],
-        model_dir,
-        regParam=0.01,
-        maxIter=25,
+    """Learn from :func:`address_days` how declared crawlers behave; save it to a new folder."""
+    spark, names = examples.sparkSession, list(_behaviour())
+    # A fixed arrangement of the rows makes the forest's random draws repeatable.
+    labelled = (
+        examples.repartition(shuffle_partitions(spark), "ipnr", "dt")
+        .sortWithinPartitions("ipnr", "dt")
+        .select(*names, F.col("is_robot").cast("double").alias("label"))
     )
+    # A prior of one featureless example per label keeps the fit defined when a label is absent.
+    prior = spark.range(2, numPartitions=1).select(*[F.lit(0.0)] * len(names), "id")
+    stages = [
+        VectorAssembler(inputCols=names, outputCol="features"),
+        RandomForestClassifier(
+            numTrees=50, maxDepth=7, minInstancesPerNode=3, bootstrap=False, seed=1
+        ),
+    ]
+    Pipeline(stages=stages).fit(labelled.union(prior)).save(model_dir)
 
 
 def score_robots(examples: DataFrame, model_dir: str) -> DataFrame:

@@ -1,28 +1,12 @@
-"""Training, saving and judging the two-class models."""
+"""Applying and judging the saved two-class models."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def train_scorer(
-    examples: DataFrame, features: Sequence[Transformer], model_dir: str, **settings: object
-) -> None:
-    """Fit a logistic regression on ``label`` and ``weight``, and save it to a new folder.
-
-    Args:
-        features: The stages that turn an example into the column ``features``.
-        settings: Parameters of Spark's ``LogisticRegression``.
-    """
-    regression = LogisticRegression(weightCol="weight", family="binomial", **settings)
-    Pipeline(stages=[*features, regression]).fit(examples).save(model_dir)
-
-
 def apply_scorer(examples: DataFrame, model_dir: str) -> DataFrame:
     """Add ``score``: the probability of label 1 according to a saved model."""
     scored = PipelineModel.load(model_dir).transform(examples)

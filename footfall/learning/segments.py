@@ -36,7 +36,8 @@ def train_segments(profiles: DataFrame, model_dir: str, count: int = 5, tries: i
     # Most addresses share their measures with others, so distinct points are weighed instead.
     features = array_to_vector(F.array(*_point()))
     points = pin(profiles.groupBy(*MEASURES).count().withColumn("features", features))
-    change = Change(latest_version(profiles.sparkSession, model_dir).emptied())
+    change = Change(latest_version(profiles.sparkSession, model_dir))
+    change.clear(SEGMENTS)
     if centres := sorted(_centres(points, count, tries)):
         sizes = points.groupBy(_nearest(centres).alias("segment")).agg(
             F.sum("count").alias("addresses")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from footfall import schema
 from footfall.functions.times import epoch_date
-from footfall.sources.commits import Change, Table, Version, by_day, latest_version
+from footfall.sources.commits import Change, Table, Version, by_day, latest_version, open_version
 
 HITS = Table("hit_log", StructType([*schema.HIT_LOG]).add("dt", schema.DATE), partition_by="dt")
 LOADS = Table("load_hist", schema.LOAD_HIST)
@@ -48,6 +48,11 @@ def extent_of(store: Version | Change) -> Extent:
     return Extent(**store.notes.get("extent", {}))
 
 
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The hits in the current version of a store, with their date as ``dt``."""
+    return open_version(spark, root).read(HITS)
+
+
 def new_store(spark: SparkSession, root: str, force: bool = False) -> Change:
     """Begin a store from nothing. An existing one is superseded only if forced."""
     current = latest_version(spark, root)

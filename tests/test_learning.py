@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import share_of
 from footfall.functions.times import DAY, HOUR, WEEK, midnight
 from footfall.jobs import train
-from footfall.learning import agents, forecast, probes, robots, segments
+from footfall.learning import agents, forecast, probes, segments
 from footfall.operators.classify import classify_robot
 from footfall.operators.rules import RobotRule
 from footfall.operators.scope import is_robot
@@ -43,10 +43,11 @@ def test_robots_are_told_by_behaviour_alone(log, sample_dir, tmp_path):
     assert quality >= 0.9
     assert judged.quality == pytest.approx(quality, abs=0.005)
 
-    disguised = log.where(F.col("t") >= CUT).withColumns(
-        {name: F.lit("") for name in ("agent", "fqn", "robot")}
+    earlier = F.col("t") < CUT
+    disguised = log.repartition(5).withColumns(
+        {name: F.when(earlier, F.col(name)).otherwise("") for name in ("agent", "fqn", "robot")}
     )
-    rescored = robots.score_robots(robots.address_days(disguised), f"{tmp_path}/model")
+    rescored = train.learn_robot_behaviour(disguised, models.CUT, f"{tmp_path}/again").rows
     assert_same_rows(tuples(rescored.drop("is_robot")), tuples(judged.rows.drop("is_robot")))
 
 
