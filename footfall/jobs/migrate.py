@@ -8,43 +8,19 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schema
-from footfall.functions.aggregates import total
 from footfall.functions.evaluation import once
-from footfall.functions.numbers import value_type, whole_number
-from footfall.functions.text import ends_with_nocase
+from footfall.operators import upgrades
 from footfall.operators.enrich import PlaceIndex, geolocate
-from footfall.operators.lookup import Lookup
 from footfall.sources.commits import Change, Table, latest_version
 from footfall.sources.store import HITS, LOADS, InvalidHits, append_log
 from footfall.sources.workspace import work_folder, work_table
 
 logger = logging.getLogger(__name__)
 
-# The asset backfill's rules in the order of their introduction: an exact path, an ending in any
-# ASCII case, or (None) the step that sets all flags still unset to 0.
-REQUISITE_STEPS = (
-    "/favicon.ico",
-    ".css",
-    ".png",
-    ".jpg",
-    ".woff",
-    ".js",
-    ".gif",
-    "/robots.txt",
-    ".php",
-    ".svg",
-    ".pdf",
-    None,
-    ".ttf",
-)
-
-# What the place columns hold until they are filled.
-GEO_PLACEHOLDERS = {"gip_country": "??", "gip_city": "?" * 18}
-
 ROW_COUNTS = Table(
     "migration_counts",
     schema.columns(step_no=schema.INT, step=schema.TEXT, n_before=schema.LONG, n_after=schema.LONG),
@@ -75,61 +51,28 @@ class Migrated:
     counts: DataFrame
 
 
-def denormalize_hosts(ip_hosts: DataFrame) -> Migration:
-    """Copy ``fqn`` from the host table into the hits. Hits of unknown addresses are lost."""
-    hosts = Lookup(ip_hosts.select("ipnr", "fqn", F.lit(True).alias("_known")), "ipnr")
-
-    def rewrite(log: DataFrame) -> DataFrame:
-        names = list(log.columns)
-        names.insert(names.index("ipnr") + 1, "fqn")
-        loss = F.when(F.isnull("_known"), "address not in host table")
-        return hosts.join(log).select(*names, loss.alias("loss"))
+CHANGE_TYPES = Migration("change_types", upgrades.conform_log_types)
+ADD_GEO = Migration("add_geo", upgrades.add_geo_placeholders)
 
-    return Migration("add_fqn", rewrite)
 
+def add_fqn(ip_hosts: DataFrame) -> Migration:
+    """The migration that folds the host table into the hits."""
+    return Migration("add_fqn", lambda log: upgrades.denormalize_hosts(log, ip_hosts))
 
-def backfill_requisite(not_null: Sequence[str] = ()) -> Migration:
-    """Add the asset flag, and from here on refuse nulls in the given columns.
 
-    Unlike the loader's rule, this one ignores the case of endings and knows ``.svg``, but takes
-    only the top-level ``/favicon.ico``.
-    """
-    paths = [rule for rule in REQUISITE_STEPS if rule and rule.startswith("/")]
-    endings = [rule for rule in REQUISITE_STEPS if rule and rule.startswith(".")]
+def add_requisite(not_null: Sequence[str] = ()) -> Migration:
+    """The migration that adds the asset flag, and from then on forbids nulls in some columns."""
 
     def rewrite(log: DataFrame) -> DataFrame:
-        is_asset = F.col("path").isin(paths) | ends_with_nocase(F.col("path"), endings)
-        nulls = [F.when(F.isnull(name), f"{name} is null") for name in not_null]
-        loss = F.coalesce(*nulls, F.lit(None).cast("string"))
-        return log.withColumns({"requisite": F.when(is_asset, 1).otherwise(0), "loss": loss})
+        return upgrades.require_values(upgrades.backfill_requisite(log), ["id", *not_null])
 
     return Migration("add_requisite", rewrite, flag="requisite")
 
 
-def conform_log_types() -> Migration:
-    """Make ``t`` and ``size`` integers. An unusable size becomes null, an unusable time a loss."""
-
-    def rewrite(log: DataFrame) -> DataFrame:
-        typed = log.withColumns({name: whole_number(F.col(name)) for name in ("t", "size")})
-        return typed.withColumn("loss", F.when(F.isnull("t"), "t is no whole number"))
-
-    return Migration("change_types", rewrite)
-
-
-def add_geo_placeholders() -> Migration:
-    """Add the two place columns, filled with question marks."""
-    placeholders = {name: F.lit(text) for name, text in GEO_PLACEHOLDERS.items()}
-    return Migration("add_geo", lambda log: log.withColumns(placeholders))
-
-
 def all_migrations(ip_hosts: DataFrame) -> list[Migration]:
     """The migrations that lead from the first schema to the current one, in order."""
-    return [
-        denormalize_hosts(ip_hosts),
-        backfill_requisite(not_null=["method", "path", "status", "rogue", "fqn"]),
-        conform_log_types(),
-        add_geo_placeholders(),
-    ]
+    not_null = ["method", "path", "status", "rogue", "fqn"]
+    return [add_fqn(ip_hosts), add_requisite(not_null), CHANGE_TYPES, ADD_GEO]
 
 
 def run_migration(
@@ -166,60 +109,24 @@ def reconcile_row_counts(log: DataFrame, migrations: Sequence[Migration]) -> Dat
     return _row_counts(_trace(log, migrations).select("_loss.step_no"), migrations)
 
 
-def requisite_distribution(log: DataFrame) -> DataFrame:
-    """How many hits are flagged, cleared and unset after each step of the asset backfill."""
-    path, numbered = F.col("path"), list(enumerate(REQUISITE_STEPS, 1))
-    clearing_step = REQUISITE_STEPS.index(None) + 1
-
-    def matches(rule: str) -> Column:
-        return path == rule if rule.startswith("/") else ends_with_nocase(path, [rule])
-
-    flagged_at = F.coalesce(*(F.when(matches(rule), no) for no, rule in numbered if rule))
-    step_no, count = F.col("step_no"), F.col("count")
-    flag = F.when(F.col("flagged_at") <= step_no, 1).when(step_no >= clearing_step, 0)
-    # The row without hits keeps all steps in the result when the table is empty.
-    no_hits = log.sparkSession.range(1).select(F.lit(0).alias("count"))
-    return (
-        log.groupBy(flagged_at.alias("flagged_at"))
-        .count()
-        .unionByName(no_hits, allowMissingColumns=True)
-        .withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(len(numbered)))))
-        .groupBy("step_no")
-        .agg(
-            total(F.when(flag == 1, count)).alias("n_one"),
-            total(F.when(flag == 0, count)).alias("n_zero"),
-            total(F.when(flag.isNull(), count)).alias("n_null"),
-        )
-        .orderBy("step_no")
-    )
-
-
-def type_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How many values of each text column are null, integers, reals or other text."""
-    values = rows.unpivot([], list(columns), "column_name", "value")
-    kinds = values.groupBy("column_name", value_type(F.col("value")).alias("value_type"))
-    return kinds.agg(F.count("*").alias("cnt"))
-
-
 def _trace(log: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
-    """Rewrite all rows. ``_loss`` holds a lost row's first failed step, reason and old values."""
+    """Rewrite all rows. They keep their ``_old`` values, and ``_loss`` tells the first failure."""
     traced = log.withColumns({"_old": F.struct(*log.columns), "_loss": F.lit(None)})
     for step_no, migration in enumerate(migrations, 1):
         rewritten = migration.rewrite(traced)
         reason = F.col("loss") if "loss" in rewritten.columns else F.lit(None).cast("string")
-        loss = F.struct(F.lit(step_no).alias("step_no"), reason.alias("reason"), "_old")
+        loss = F.struct(F.lit(step_no).alias("step_no"), reason.alias("reason"))
         first_loss = F.coalesce("_loss", F.when(reason.isNotNull(), loss))
         traced = rewritten.withColumn("_loss", first_loss).drop("loss")
-    return traced.withColumn("_loss", once(F.col("_loss"))).drop("_old")
+    return traced.withColumn("_loss", once(F.col("_loss")))
 
 
 def _survivors(traced: DataFrame) -> DataFrame:
-    return traced.where(F.isnull("_loss")).drop("_loss")
+    return traced.where(F.isnull("_loss")).drop("_old", "_loss")
 
 
 def _lost(traced: DataFrame) -> DataFrame:
-    lost = traced.where(F.isnotnull("_loss"))
-    return lost.select("_loss._old.*", "_loss.step_no", "_loss.reason")
+    return traced.where(F.isnotnull("_loss")).select("_old.*", "_loss.*")
 
 
 def _row_counts(rows: DataFrame, migrations: Sequence[Migration]) -> DataFrame:

@@ -11,6 +11,7 @@ from footfall.operators.classify import Classifier
 from footfall.operators.enrich import place_index
 from footfall.plans.example import SITE, TODAY
 from footfall.plans.staging import as_store, new_folder
+from footfall.reports import old_table
 from footfall.sources.commits import open_version
 from footfall.sources.store import HITS, LOADS
 from footfall.sources.tables import read_table
@@ -38,24 +39,24 @@ def migrate_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denormalize_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old hits with their host names."""
-    migration = migrate.denormalize_hosts(read_table(spark, data_dir, "ip_hosts"))
+    migration = migrate.add_fqn(read_table(spark, data_dir, "ip_hosts"))
     return _migrated(spark, data_dir, migration)
 
 
 def backfill_requisite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset flag of every old hit."""
-    flagged = _migrated(spark, data_dir, migrate.backfill_requisite())
+    flagged = _migrated(spark, data_dir, migrate.add_requisite())
     return flagged.select("id", "path", "requisite")
 
 
 def conform_log_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and size, as integers, of the old hits that have a usable time."""
-    return _migrated(spark, data_dir, migrate.conform_log_types()).select("id", "t", "size")
+    return _migrated(spark, data_dir, migrate.CHANGE_TYPES).select("id", "t", "size")
 
 
 def add_geo_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old hits with place columns that wait to be filled."""
-    return _migrated(spark, data_dir, migrate.add_geo_placeholders())
+    return _migrated(spark, data_dir, migrate.ADD_GEO)
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +67,12 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requisite_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old hits per asset flag after each step of the backfill."""
-    return migrate.requisite_distribution(read_table(spark, data_dir, "hit_log_v0"))
+    return old_table.requisite_distribution(read_table(spark, data_dir, "hit_log_v0"))
 
 
 def type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of value in the old table's untyped time and size."""
-    return migrate.type_profile(read_table(spark, data_dir, "hit_log_v0"), ["t", "size"])
+    return old_table.type_profile(read_table(spark, data_dir, "hit_log_v0"), ["t", "size"])
 
 
 def backfill_geo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_a_migration_accounts_for_every_row_and_can_be_repeated(spark, tmp_path,
 
 def test_a_strict_migration_fails_before_any_write(tmp_path, old_log):
     with pytest.raises(InvalidHits, match="t is no whole number"):
-        migrate.run_migration(old_log, migrate.conform_log_types(), tmp_path, strict=True)
+        migrate.run_migration(old_log, migrate.CHANGE_TYPES, tmp_path, strict=True)
     assert list(tmp_path.iterdir()) == []
 
 
