@@ -46,6 +46,7 @@ OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which the stream's files arrive"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "take at most so many waiting files at a time"},
     "--site": {"help": "TOML file with the site's settings"},
     "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
     "--cut": {"type": date.fromisoformat, "required": True, "help": "learn from before this day"},
@@ -226,10 +227,11 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
         summary.build_summary(_log(spark, args), args.target)
 
 
-@command("stream", "--inbox --store --checkpoint --lookups --site --every")
+@command("stream", "--inbox --store --checkpoint --lookups --site --every --files-per-batch")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Load archives into the store as they arrive."""
-    lines, sink = arriving_lines(spark, args.inbox), Sink(args.store, args.checkpoint, args.every)
+    lines = arriving_lines(spark, args.inbox, args.files_per_batch)
+    sink = Sink(args.store, args.checkpoint, args.every)
     loader.stream_logs(lines, _lookups(spark, args), sink).awaitTermination()
 
 

@@ -1,4 +1,4 @@
-"""Trains models on the days before a cut, saves them, and judges them on the days from then on."""
+"""Trains models on the days before a cut, saves them, and evaluates them on the later days."""
 
 import logging
 from dataclasses import dataclass
@@ -19,35 +19,35 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Judged:
+class Evaluated:
     """What a saved model makes of the later days, and its quality there if that can be told."""
 
     rows: DataFrame
     quality: float | None
 
 
-def learn_robot_behaviour(log: DataFrame, cut: date, model_dir: str) -> Judged:
+def learn_robot_behaviour(log: DataFrame, cut: date, model_dir: str) -> Evaluated:
     """Score how much like a crawler each address behaved on each later day."""
     days = pin(robots.address_days(log))
     robots.train_robot_model(days.where(F.col("dt") < cut), model_dir)
     scored = robots.score_robots(days.where(F.col("dt") >= cut), model_dir)
-    return _judged(scored, "area under the ROC curve", ranking_quality(scored, "is_robot"))
+    return _evaluated(scored, "area under the ROC curve", ranking_quality(scored, "is_robot"))
 
 
-def learn_probe_paths(log: DataFrame, cut: date, model_dir: str) -> Judged:
+def learn_probe_paths(log: DataFrame, cut: date, model_dir: str) -> Evaluated:
     """Score how much like a probe each path looks that first turns up on a later day."""
     probes.train_probe_model(time_scope(log, None, until=midnight(cut) - 1), model_dir)
     scored = pin(probes.score_paths(probes.new_paths(log, midnight(cut)), model_dir))
-    return _judged(scored, "area under the ROC curve", ranking_quality(scored, "is_probe"))
+    return _evaluated(scored, "area under the ROC curve", ranking_quality(scored, "is_probe"))
 
 
-def predict_next_page(log: DataFrame, site: Site, cut: date, model_dir: str) -> Judged:
+def predict_next_page(log: DataFrame, site: Site, cut: date, model_dir: str) -> Evaluated:
     """Suggest three pages for each later click, next to the one that was really opened."""
     eve = midnight(cut) - 1
     next_page.train_next_page_model(clicks(time_scope(log, None, until=eve), site), model_dir)
     later_clicks = clicks(time_scope(log, after=eve), site).drop("t")
     suggested = next_page.suggest_next_pages(later_clicks, model_dir)
-    return _judged(suggested, "share of clicks foreseen", next_page.share_foreseen(suggested))
+    return _evaluated(suggested, "share of clicks foreseen", next_page.share_foreseen(suggested))
 
 
 def visitor_segments(log: DataFrame, model_dir: str) -> DataFrame:
@@ -57,6 +57,6 @@ def visitor_segments(log: DataFrame, model_dir: str) -> DataFrame:
     return segments.assign_segments(profiles, model_dir)
 
 
-def _judged(rows: DataFrame, measure: str, quality: float | None) -> Judged:
+def _evaluated(rows: DataFrame, measure: str, quality: float | None) -> Evaluated:
     logger.info("%s on the later days: %s", measure, quality)
-    return Judged(rows, quality)
+    return Evaluated(rows, quality)

@@ -1,4 +1,4 @@
-"""Applying and judging the saved two-class models."""
+"""Applying and evaluating the saved two-class models."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator

@@ -84,9 +84,10 @@ def _every_tile(rows: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), _tiles(rows) - 1))
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all tasks for rows that are few now but about to multiply."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+def _join_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join on a key and ``tile`` in all tasks. The rows may be few, but are about to multiply."""
+    keys, tasks = [key, "tile"], shuffle_partitions(left.sparkSession)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
 
 
 def _shared_items(items: DataFrame) -> DataFrame:
@@ -112,9 +113,9 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
 
     def side(name: str, rows: DataFrame, tile: Column) -> DataFrame:
         bounds = (F.col(column).alias(f"{column}_{name}") for column in ["size", "rest", *_WORDS])
-        tiled = rows.select("item", tile.alias("tile"), _described().alias(name), *bounds)
-        return _spread(tiled, "item", "tile")
+        return rows.select("item", tile.alias("tile"), _described().alias(name), *bounds)
 
+    # The smaller set of a pair must share more of its items, so fewer of them can come first.
     frequency = F.col("frequency")
     leading = prefixes.where(_enough(rest, size, size, threshold))
     smaller = side("a", leading, _every_tile(frequency))
@@ -125,7 +126,7 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     unshared = sum(F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in _WORDS)
     at_most = F.least("rest_a", "rest_b", F.shiftright(sum(sizes) - unshared, 1))
     return (
-        smaller.join(larger, ["item", "tile"])
+        _join_tiles(smaller, larger, "item")
         .where(_enough(at_most, *sizes, threshold) & (F.col("a") < F.col("b")))
         .select("a", "b")
         .distinct()
@@ -147,8 +148,7 @@ def _owner_pairs(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         tiled = pairs.select("*", f"{side}.set", _every_tile(F.col(f"{side}.copies")).alias("tile"))
         named = owners.select("set", tile, F.col("owner").alias(f"owner_{side}"))
-        pairs = _spread(tiled, "set", "tile").join(named, ["set", "tile"], "left")
-        pairs = pairs.drop("set", "tile")
+        pairs = _join_tiles(tiled, named, "set").drop("set", "tile")
     either = F.col("a.size") + F.col("b.size") - F.col("shared")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("owner_a") < F.col("owner_b"))).select(
         F.least("owner_a", "owner_b").alias("owner_a"),

@@ -1,4 +1,4 @@
-"""Plans that learn from the earlier part of the hit table and are judged on the later part."""
+"""Plans that learn from the earlier part of the hit table and are evaluated on the later part."""
 
 from datetime import date
 

@@ -57,7 +57,7 @@ def traffic_spikes(
 ) -> DataFrame:
     """Days on which a path was read several times as often as on the days before, and from where.
 
-    Days without hits count as 0 in the baseline. The log's first days lack one and are not judged.
+    Days without hits count as 0 in the baseline. The log's first days lack one and are left out.
     """
     source = F.when(F.col("referrer") != "-", F.col("referrer")).alias("source")
     days = (
@@ -71,12 +71,12 @@ def traffic_spikes(
         )
     )
     before = Window.partitionBy("path").orderBy(F.unix_date("dt")).rangeBetween(-baseline_days, -1)
-    first_judged = log.agg(F.date_add(epoch_date(F.min("t")), baseline_days)).scalar()
+    first_eligible = log.agg(F.date_add(epoch_date(F.min("t")), baseline_days)).scalar()
     cnt, earlier = F.col("cnt"), F.col("earlier")
     return (
         days.withColumn("earlier", F.coalesce(F.sum(cnt).over(before), F.lit(0)))
         .where((cnt >= min_hits) & (cnt * baseline_days >= factor * earlier))
-        .where(F.col("dt") >= first_judged)
+        .where(F.col("dt") >= first_eligible)
         .select("path", "dt", "cnt", (earlier / baseline_days).alias("baseline"), "top_referrer")
     )
 
@@ -164,7 +164,8 @@ def broken_links(log: DataFrame, site: Site) -> DataFrame:
         .select("path", "first_t", "last_ok_t")
     )
     latest = timeline.groupBy("path").agg(F.max("ok_t").alias("latest_ok_t"))
-    return Lookup(latest, "path").join(Lookup(history, "path", "first_t").join(links)).select(
+    dated = Lookup(latest, "path").join(Lookup(history, "path", "first_t").join(links))
+    return dated.select(
         *links.columns,
         F.col("referrer").startswith(f"{site.origin}/").alias("internal"),
         "last_ok_t",

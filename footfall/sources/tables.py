@@ -1,4 +1,8 @@
-"""A data folder: a site's logs, lookups and rules as Parquet tables named ``<table>.parquet``."""
+"""A data folder: a site's logs, lookups and rules as tables.
+
+A table is ``<name>.parquet``, or ``<name>.csv`` with a header: handy for rules that are edited by
+hand and for exports from a database.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,16 +24,34 @@ SCHEMAS = {
     "robot_rules": schema.ROBOT_RULES,
 }
 
+# An empty field is null and a quoted empty field is the empty text, as SQL shells export them.
+_CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": "\0",
+}
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder holds the named table."""
-    return Location(spark, _table_path(data_dir, name)).exists()
+    return _format_of(spark, data_dir, name) is not None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
-
-
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    file_format = _format_of(spark, data_dir, name)
+    if file_format is None:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    reader = spark.read.schema(SCHEMAS[name]).format(file_format)
+    options = _CSV_OPTIONS if file_format == "csv" else {}
+    return reader.load(f"{data_dir}/{name}.{file_format}", **options)
+
+
+def _format_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    for file_format in ("parquet", "csv"):
+        if Location(spark, f"{data_dir}/{name}.{file_format}").exists():
+            return file_format
+    return None

@@ -7,7 +7,7 @@ import random
 
 from footfall.functions.times import DAY, HOUR, WEEK
 from footfall.plans.example import NOW, SITE
-from tests.support import archive_line, raw_line, write_tables
+from tests.support import HIT, archive_line, raw_line, write_tables
 
 MARK = NOW - 20 * DAY - 5000
 GATEWAY = "198.18.4.20"
@@ -22,6 +22,7 @@ PROBES += ["/db.zip"]
 REFERRERS = ["-", "-", "", "(null)", None, "http://spam.example/", "https://bare.example/"]
 REFERRERS += ["HTTPS://SEARCH.example/?q=a+b", "https://blog.example/1", SITE.origin + ".evil/"]
 REFERRERS += [SITE.origin + page for page in PAGES]
+SEARCHES = ["?q=%C3%9C++A%2b", "?faq=1&q=%FF#x", "?q=50%+off", "#?q=hidden", "?q=+", "?q=a+B&q=c"]
 AGENTS = ["Demo/1.0"] * 8 + ["Other/2", "", None, SITE.owner_agent]
 AGENTS += ["a KITBOT/1", "\N{KELVIN SIGN}itbot"]
 HOSTS = ["h.dsl.isp.example.", "h.DSL-ISP.test.", "h.uni.ac.uk.", "short.uk.", "two.example.", ""]
@@ -157,7 +158,8 @@ def write_awkward_tables(folder, seed=1):
     """Write all tables to a folder, and return it as text."""
     make = Maker(seed)
     rare_probes = [make.hit(path=f"/rare{n // 2}", rogue=1, status=404) for n in range(24)]
-    stored = make.with_copies([make.hit() for _ in range(1200)] + rare_probes)
+    searches = [{**HIT, "t": make.time(), "referrer": f"https://search.x/{q}"} for q in SEARCHES]
+    stored = make.with_copies([make.hit() for _ in range(1200)] + rare_probes + searches)
     current = [SITE.log_name, f"{SITE.log_name}.processed"]
     rotations = [f"{SITE.log_name}.processed.{n}.gz" for n in (1, 14)]
     months = [f"{SITE.log_name}.2024_02", "odd [name] 100%+*=?"]

@@ -35,40 +35,62 @@ def chance_of_outscoring(labelled_scores):
 
 
 def test_robots_are_told_by_behaviour_alone(log, sample_dir, tmp_path):
-    judged = train.learn_robot_behaviour(log, models.CUT, f"{tmp_path}/model")
+    outcome = train.learn_robot_behaviour(log, models.CUT, f"{tmp_path}/model")
     query = f"""SELECT ipnr, {shared_sql.day_of()}, count(*) AS n, 2 * count(nullif(robot, '')) > n
                 FROM hit_log WHERE t >= {CUT} GROUP BY 1, 2 HAVING n >= 3"""
-    assert_same_rows(tuples(judged.rows.drop("score")), ask_duckdb(sample_dir, query)[1])
-    quality = chance_of_outscoring(tuples(judged.rows, "is_robot", "score"))
+    assert_same_rows(tuples(outcome.rows.drop("score")), ask_duckdb(sample_dir, query)[1])
+    quality = chance_of_outscoring(tuples(outcome.rows, "is_robot", "score"))
     assert quality >= 0.9
-    assert judged.quality == pytest.approx(quality, abs=0.005)
+    assert outcome.quality == pytest.approx(quality, abs=0.005)
 
     earlier = F.col("t") < CUT
     disguised = log.repartition(5).withColumns(
         {name: F.when(earlier, F.col(name)).otherwise("") for name in ("agent", "fqn", "robot")}
     )
     rescored = train.learn_robot_behaviour(disguised, models.CUT, f"{tmp_path}/again").rows
-    assert_same_rows(tuples(rescored.drop("is_robot")), tuples(judged.rows.drop("is_robot")))
+    assert_same_rows(tuples(rescored.drop("is_robot")), tuples(outcome.rows.drop("is_robot")))
 
 
 def test_probes_are_told_by_their_text_alone(spark, log, sample_dir, tmp_path):
-    judged = train.learn_probe_paths(log, models.CUT, f"{tmp_path}/model")
+    outcome = train.learn_probe_paths(log, models.CUT, f"{tmp_path}/model")
     query = f"SELECT path, count(*), min(rogue) = 1 FROM hit_log GROUP BY 1 HAVING min(t) >= {CUT}"
-    assert_same_rows(tuples(judged.rows.drop("score")), ask_duckdb(sample_dir, query)[1])
-    assert chance_of_outscoring(tuples(judged.rows, "is_probe", "score")) >= 0.95
+    assert_same_rows(tuples(outcome.rows.drop("score")), ask_duckdb(sample_dir, query)[1])
+    assert chance_of_outscoring(tuples(outcome.rows, "is_probe", "score")) >= 0.95
 
-    probe = judged.rows.orderBy(F.desc("score")).first().path
+    probe = outcome.rows.orderBy(F.desc("score")).first().path
     odd = frame(spark, [("",), ("/" * 50_000,), ("/" * 50_000 + probe,)], "path string")
     empty, padding, padded_probe = values(probes.score_paths(odd, f"{tmp_path}/model"), "score")
     assert 0 <= empty <= 1
     assert padded_probe > padding
 
 
+def test_a_disguised_crawler_and_a_new_probe_stand_out(spark, tmp_path):
+    def day(no, t, crawler_name):
+        crawl = {"ipnr": f"192.0.2.{no}", "robot": crawler_name, "size": None}
+        read = {"ipnr": f"198.51.100.{no}", "referrer": f"{SITE.origin}/", "agent": None}
+        crawled = ["/robots.txt", "", "/"]
+        return [
+            *({**crawl, "t": t + 600 * n, "path": path} for n, path in enumerate(crawled)),
+            *({**read, "t": t, "path": f"/notes/é {no}", "requisite": n % 2} for n in range(4)),
+            {"t": t, "ipnr": "999.1.1.1", "path": f"/panel{no}/login", "rogue": 1, "robot": None},
+        ]
+
+    history = [hit for no in range(1, 20) for hit in day(no, CUT - no * DAY, "Kit")]
+    log = hit_log(spark, history + day(77, CUT, ""))
+
+    days = train.learn_robot_behaviour(log, models.CUT, f"{tmp_path}/robots").rows
+    scores = dict(tuples(days, "ipnr", "score"))
+    assert scores["192.0.2.77"] > 0.8 and scores["198.51.100.77"] < 0.2
+    paths = train.learn_probe_paths(log, models.CUT, f"{tmp_path}/probes").rows
+    scores = dict(tuples(paths, "path", "score"))
+    assert scores["/panel77/login"] > 0.8 and scores["/notes/é 77"] < 0.2
+
+
 @pytest.mark.parametrize("job", [train.learn_robot_behaviour, train.learn_probe_paths])
 def test_scorers_need_no_history(spark, tmp_path, job):
     hits = hit_log(spark, [{"t": CUT, "size": None, "referrer": None, "robot": None}] * 3)
-    judged = job(hits, models.CUT, f"{tmp_path}/model")
-    assert (values(judged.rows, "score"), judged.quality) == ([pytest.approx(0.5)], None)
+    outcome = job(hits, models.CUT, f"{tmp_path}/model")
+    assert (values(outcome.rows, "score"), outcome.quality) == ([pytest.approx(0.5)], None)
 
 
 def test_suggestions_start_with_the_most_clicked_targets(spark, sample_dir):
@@ -88,6 +110,21 @@ def test_suggestions_start_with_the_most_clicked_targets(spark, sample_dir):
         assert len(set(suggestions) & known) == len(suggestions) == 3
 
 
+def test_a_tiny_site_gets_all_the_suggestions_there_are(spark, tmp_path):
+    def click(source, target, t=CUT - 1):
+        return {"referrer": SITE.origin + source, "path": target, "t": t}
+
+    def suggestions(hits):
+        suggested = train.predict_next_page(hit_log(spark, hits), SITE, models.CUT, tmp_path)
+        return dict(tuples(suggested.rows, "source", "suggestions")), suggested.quality
+
+    later = [click("/?x", "/a", CUT), click("/a", "/new", CUT), click("/unseen", "", CUT)]
+    assert suggestions(later) == ({"/": [], "/a": [], "/unseen": []}, 0)
+    earlier = [click("/", "/a?x"), click("/", "/a"), click("/a", "")]
+    expected = {"/": ["/a", ""], "/a": ["", "/a"], "/unseen": ["/a", ""]}
+    assert suggestions(earlier + later) == (expected, pytest.approx(2 / 3))
+
+
 def test_the_forecast_rivals_the_weekly_mean(spark, sample_dir):
     query = f"SELECT t - t % 3600, count(*) FROM {shared_sql.HUMAN_HITS} GROUP BY 1"
     counts = Counter(dict(ask_duckdb(sample_dir, query)[1]))

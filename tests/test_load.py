@@ -103,6 +103,13 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path, store_dir, lookups):
     assert tuples(open_version(spark, store_dir).read(QUARANTINE)) == [("a", "junk", "layout")]
 
 
+def test_waiting_files_can_be_loaded_one_by_one(spark, tmp_path, store_dir, lookups):
+    inbox = write_logs(tmp_path / "inbox", {"a": [NEW], "b": [NEW]})
+    lines = arriving_lines(spark, inbox, files_per_batch=1)
+    stream_logs(lines, lookups, Sink(store_dir, str(tmp_path / "progress"))).awaitTermination()
+    assert stored(spark, store_dir) == ([(7, "/"), (8, "/new")], [MONDAY, MONDAY + 5])
+
+
 def test_the_strict_plan_gives_no_rows_when_it_is_refused(spark, tmp_path):
     lines = [(1, "access_ssl_log", NEW), (2, "access_ssl_log.processed", "junk")]
     data_dir = write_tables(write_awkward_tables(tmp_path), archive_lines=lines)

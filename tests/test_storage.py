@@ -13,6 +13,7 @@ from footfall.functions.times import DAY
 from footfall.operators.ordering import number_lines
 from footfall.sources import store, workspace
 from footfall.sources.commits import Change, Table, latest_version, open_version
+from footfall.sources.tables import read_table
 from footfall.sources.text_logs import LogFolder, in_order
 from tests.support import MONDAY, assert_same_rows, frame, hit_log, tuples, values, write_logs
 
@@ -98,6 +99,20 @@ def test_files_of_other_tools_are_read_in_the_order_asked_for(spark, any_scale,
         folder.read(["c", "d"])
 
 
+def test_a_csv_table_tells_null_from_empty_and_checks_its_header(spark, tmp_path):
+    rules = ["rule_id,field,kind,pattern,only_path"]
+    rules += ['1,referrer,equals,"",', '2,path,regex," ""\\.,\r",/']
+    write_logs(tmp_path, {"rogue_rules.csv": rules, "ip_hosts.csv": ["fqn,ipnr", "h.,192.0.2.1"]})
+    assert tuples(read_table(spark, tmp_path, "rogue_rules")) == [
+        (1, "referrer", "equals", "", None),
+        (2, "path", "regex", ' "\\.,\r', "/"),
+    ]
+    with pytest.raises(Exception, match="header does not conform"):
+        read_table(spark, tmp_path, "ip_hosts").collect()
+    with pytest.raises(FileNotFoundError, match="no table hit_log"):
+        read_table(spark, tmp_path, "hit_log")
+
+
 def test_work_folders_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with workspace.work_folder(spark, "test") as folder:
         local = Path(folder.path.removeprefix("file:"))
