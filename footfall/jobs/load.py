@@ -12,7 +12,7 @@ import time
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schema
@@ -36,7 +36,7 @@ from footfall.sources.store import (
 )
 from footfall.sources.tables import read_table
 from footfall.sources.text_logs import LogFolder
-from footfall.sources.workspace import work_folder, work_table
+from footfall.sources.workspace import pin, work_folder, work_table
 
 logger = logging.getLogger(__name__)
 
@@ -116,32 +116,46 @@ def write_load(lines: DataFrame, change: Change, lookups: Lookups, strict: bool)
             written to the store. Otherwise such lines go to the store's quarantine.
     """
     started = int(time.time())
-    stored = extent_of(change.base)
-    is_bad, late = F.isnotnull("reason"), is_late(stored.max_t)
-
     fields = read_fields(lines, NORMALIZED).drop("normalized", "protocol")
+    bad_line = F.when(F.isnotnull("reason"), F.col("line"))
     with work_folder(lines.sparkSession, "load") as folder:
-        parsed = work_table(fields.withColumn("line", F.when(is_bad, F.col("line"))), folder)
-        line_count, bad_count, late_days = parsed.agg(
-            F.count("*"),
-            F.count_if(is_bad),
-            F.collect_set(F.when(late & ~is_bad, epoch_date(F.col("t")))).cast("array<string>"),
-        ).first()
-        if bad_count and strict:
-            first = parsed.where(is_bad).orderBy("position").first()
-            raise DamagedArchive(f"cannot parse this line of {first.file_name}: {first.line!r}")
-        if bad_count:
-            change.append(QUARANTINE, parsed.where(is_bad).hint("rebalance"))
-
-        # Only the stored days on which the batch has late hits are read.
-        hits = encode_method(parsed.where(~is_bad)).drop("file_name", "line", "reason", "verb")
-        known = change.base.read(HITS, late_days)
-        chosen = incremental_merge(hits, known, stored.max_t, order="position")
-        located = geolocate(chosen, lookups.places)
-        numbered = assign_ids_by_position(located, after=stored.max_id)
-
-    added = append_log(change, lookups.classifier.flag(resolve_hosts(numbered, lookups.hosts)))
+        parsed = work_table(fields.withColumn("line", bad_line), folder)
+        contents = _look_over(parsed, extent_of(change.base).max_t)
+        if contents.bad_lines:
+            _set_aside(parsed.where(F.isnotnull("reason")), change, strict)
+        hits = _choose(parsed.where(F.isnull("reason")), change.base, contents.late_days, lookups)
+
+    flagged = lookups.classifier.flag(resolve_hosts(hits, lookups.hosts))
+    added = append_log(change, flagged, costly=True)
     record_load(change, started, ended=int(time.time()))
-    logger.info("%d lines: %d quarantined, %d hits written", line_count, bad_count, added.hits)
-    if recovered := numbered.where(late).count():
+
+    logger.info("%d lines, %d bad, %d hits written", contents.lines, contents.bad_lines, added.hits)
+    if recovered := hits.where(is_late(extent_of(change.base).max_t)).count():
         logger.warning("%d late hits were missing from the store", recovered)
+
+
+def _look_over(parsed: DataFrame, mark: int | None) -> Row:
+    late_day = F.when(is_late(mark), epoch_date(F.col("t")))
+    return parsed.agg(
+        F.count("*").alias("lines"),
+        F.count("reason").alias("bad_lines"),
+        F.collect_set(late_day).cast("array<string>").alias("late_days"),
+    ).first()
+
+
+def _set_aside(bad_lines: DataFrame, change: Change, strict: bool) -> None:
+    if strict:
+        first = bad_lines.orderBy("position").first()
+        raise DamagedArchive(f"cannot parse this line of {first.file_name}: {first.line!r}")
+    change.append(QUARANTINE, bad_lines.hint("rebalance"))
+
+
+def _choose(parsed: DataFrame, store: Version, late_days: list[str], lookups: Lookups) -> DataFrame:
+    """The hits to store, located and numbered. Only stored days with late hits are read."""
+    extent = extent_of(store)
+    hits = encode_method(parsed).drop("file_name", "line", "reason", "verb")
+    chosen = incremental_merge(hits, store.read(HITS, late_days), extent.max_t, order="position")
+    if not lookups.places.stretches.is_small:
+        # A salted join reads its facts twice.
+        chosen = pin(chosen)
+    return assign_ids_by_position(geolocate(chosen, lookups.places), after=extent.max_id)

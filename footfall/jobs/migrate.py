@@ -17,7 +17,6 @@ from footfall.operators import upgrades
 from footfall.operators.enrich import PlaceIndex, geolocate
 from footfall.sources.commits import Change, Table, latest_version
 from footfall.sources.store import HITS, LOADS, InvalidHits, append_log
-from footfall.sources.workspace import work_folder, work_table
 
 logger = logging.getLogger(__name__)
 
@@ -98,9 +97,7 @@ def migrate_log_table(
     """Apply all migrations in one pass, fill in the places, and make a store of the result."""
     change, migrations = _begin(log, store_dir), all_migrations(ip_hosts)
     traced = _trace(log, migrations)
-    located = geolocate(_survivors(traced), places, keep_unlocated=True)
-    with work_folder(log.sparkSession, "migration") as folder:
-        append_log(change, work_table(located, folder))
+    append_log(change, geolocate(_survivors(traced), places, keep_unlocated=True), costly=True)
     return _commit(change, HITS, traced, migrations)
 
 

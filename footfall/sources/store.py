@@ -70,28 +70,22 @@ def create_store(root: str, hits: DataFrame, loads: DataFrame | None = None) ->
     return change.commit()
 
 
-def check_hits(hits: DataFrame) -> Extent:
-    """Refuse rows with missing columns, wrong types or forbidden nulls; else give their extent."""
-    types = {column.name: column.dataType for column in hits.schema}
-    unfit = [column.name for column in schema.HIT_LOG if types.get(column.name) != column.dataType]
-    if unfit:
-        raise InvalidHits(f"columns missing or of the wrong type: {', '.join(unfit)}")
-    found = hits.agg(
-        F.struct(F.count("*"), F.max("id"), F.max("t")).alias("extent"),
-        *(F.count_if(F.isnull(name)).alias(name) for name in schema.HIT_LOG_NOT_NULL),
-    ).first()
-    nulls = [f"{name} ({found[name]} rows)" for name in schema.HIT_LOG_NOT_NULL if found[name]]
-    if nulls:
-        raise InvalidHits(f"nulls in {', '.join(nulls)}")
-    return Extent(*found["extent"])
+def append_log(change: Change, hits: DataFrame, costly: bool = False) -> Extent:
+    """Check hits and add them to the hit table. Returns the extent of what was added.
 
+    Args:
+        costly: Whether the hits are too expensive to compute twice. They are then checked for
+            nulls after they were written rather than before, but still ahead of the commit.
 
-def append_log(change: Change, hits: DataFrame) -> Extent:
-    """Check hits and add them to the hit table. Returns the extent of what was added."""
-    added = check_hits(hits)
-    if added.hits:
-        change.append(HITS, by_day(hits.withColumn("dt", epoch_date(F.col("t"))), "t"))
-        change.notes["extent"] = asdict(extent_of(change) + added)
+    Raises:
+        InvalidHits: for missing columns, wrong types or forbidden nulls.
+    """
+    _check_types(hits)
+    added = None if costly else _checked_extent(hits)
+    before = change.draft()
+    change.append(HITS, by_day(hits.withColumn("dt", epoch_date(F.col("t"))), "t"))
+    added = added or _checked_extent(change.draft().added_since(before).read(HITS))
+    change.notes["extent"] = asdict(extent_of(change) + added)
     return added
 
 
@@ -103,3 +97,21 @@ def record_load(change: Change, started: int, ended: int) -> None:
         *(F.lit(value).cast("long").alias(name) for name, value in zip(LOADS.schema.names, values))
     )
     change.append(LOADS, row)
+
+
+def _check_types(hits: DataFrame) -> None:
+    types = {column.name: column.dataType for column in hits.schema}
+    unfit = [column.name for column in schema.HIT_LOG if types.get(column.name) != column.dataType]
+    if unfit:
+        raise InvalidHits(f"columns missing or of the wrong type: {', '.join(unfit)}")
+
+
+def _checked_extent(hits: DataFrame) -> Extent:
+    found = hits.agg(
+        F.struct(F.count("*"), F.max("id"), F.max("t")).alias("extent"),
+        *(F.count_if(F.isnull(name)).alias(name) for name in schema.HIT_LOG_NOT_NULL),
+    ).first()
+    nulls = [f"{name} ({found[name]} rows)" for name in schema.HIT_LOG_NOT_NULL if found[name]]
+    if nulls:
+        raise InvalidHits(f"nulls in {', '.join(nulls)}")
+    return Extent(*found["extent"])

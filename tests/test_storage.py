@@ -72,6 +72,12 @@ def test_unfit_hits_are_refused_before_any_write(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_costly_hits_are_refused_before_the_commit(spark, tmp_path):
+    change = store.new_store(spark, tmp_path)
+    with pytest.raises(store.InvalidHits, match="nulls in t"):
+        store.append_log(change, hit_log(spark, [{}, {"t": None}]), costly=True)
+
+
 def test_logs_keep_their_lines_and_order_through_two_rewrites(spark, any_scale, tmp_path):
     draw = random.Random(6)
     texts = ["", "\r", "a\rb", "  ", "é" * 300, "same", "same"]
