@@ -154,6 +154,17 @@ class Maker:
         return rows
 
 
+def _borderline_abusers():
+    """One address that is just abusive enough for the block list, and two that just are not."""
+    mixes = {"203.0.113.1": (10, 10), "203.0.113.2": (10, 11), "203.0.113.3": (9, 0)}
+    hits = [
+        {**HIT, "t": MARK - no, "ipnr": ipnr, "path": PROBES[no % 2], "rogue": int(no < abusive)}
+        for ipnr, (abusive, harmless) in mixes.items()
+        for no in range(abusive + harmless)
+    ]
+    return [{**hit, "id": -no} for no, hit in enumerate(hits)]
+
+
 def write_awkward_tables(folder, seed=1):
     """Write all tables to a folder, and return it as text."""
     make = Maker(seed)
@@ -167,7 +178,7 @@ def write_awkward_tables(folder, seed=1):
     marks = [-1, MARK - DAY, MARK - DAY, MARK, MARK - 1, NOW - 60 * DAY]
     return write_tables(
         folder,
-        hit_log=make.numbered(stored, "id"),
+        hit_log=make.numbered(stored, "id") + _borderline_abusers(),
         parsed_hits=make.numbered(make.incoming(stored), "hit_no"),
         hit_log_v0=make.numbered([make.old_hit() for _ in range(400)], "id"),
         raw_lines=make.lines(stored, raw_line, current + rotations),
