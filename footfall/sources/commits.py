@@ -151,7 +151,7 @@ class Change:
         """Publish all writes in one step."""
         version = self.draft()
         record = {"folders": version.folders, "notes": version.notes}
-        _commit_file(version.root, version.number).create_text(json.dumps(record))
+        _commit_file(version.root, version.number).create(json.dumps(record).encode())
         return version
 
 

@@ -40,12 +40,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create a small file that appears complete or not at all, and replaces nothing."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._hadoop_path
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._hadoop_path):
