@@ -36,7 +36,7 @@ class Grams(NamedTuple):
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The size of the training text in tokens and different words, and the exponent of Heaps' law."""
+    """The tokens and different words of the training text, and the exponent of Heaps' law."""
 
     tokens: int
     vocabulary: int

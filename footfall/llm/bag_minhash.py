@@ -1,8 +1,8 @@
 """BagMinHash signatures, which estimate the weighted Jaccard similarity of bags (Ertl, 2018).
 
 A shingle's weight is its count, so the weight levels are the whole numbers and nothing is lost by
-discretising. Every level of every shingle has a Poisson process of rate 1, whose points each fall on
-a random slot of the signature. A slot keeps the earliest point from the levels that the bag
+discretising. Every level of every shingle has a Poisson process of rate 1, whose points each fall
+on a random slot of the signature. A slot keeps the earliest point from the levels that the bag
 reaches. Two bags agree in a slot with a probability equal to their similarity.
 
 The processes are not generated one by one. A single process stands for a whole range of levels and

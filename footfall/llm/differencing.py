@@ -9,11 +9,16 @@ import numpy as np
 # lightest first. Empty parts are left out.
 Part = tuple[int, list[int]]
 
+# An overflowing window is tried against so many light ones, before so many heavy ones get another.
+_PARTNERS = 256
+_RELIEVED = 32
+
 
 def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """For each length from 1 to ``capacity``, the number of its window.
 
-    Starts with as few windows as could hold the total, and adds more while the fullest overflows.
+    Starts with as few windows as could hold the total. While the fullest overflows, its items are
+    differenced again with those of a light window. If none of those helps, a window is added.
     """
     full = lengths == capacity
     windows = np.cumsum(full) - 1
@@ -21,8 +26,11 @@ def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     if len(rest):
         sizes = lengths[rest].tolist()
         count = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-        while max(parts := partition(sizes, count))[0] > capacity:
-            count += 1
+        parts = sorted(partition(sizes, count))
+        while parts[-1][0] > capacity:
+            if not _even_out(parts, sizes, capacity):
+                parts[-_RELIEVED:] = _divide_again(parts[-_RELIEVED:], sizes, added=1)
+            parts.sort()
         for window, (_, items) in enumerate(parts, int(full.sum())):
             windows[rest[items]] = window
     return windows
@@ -52,3 +60,20 @@ def partition(sizes: Sequence[int], count: int) -> list[Part]:
         spread = heaviest - (parts[0][0] if len(parts) == count else 0)
         heapq.heappush(partials, (-spread, name, heaviest, parts))
     return partials[0][-1]
+
+
+def _even_out(parts: list[Part], sizes: Sequence[int], capacity: int) -> bool:
+    """Lessen the overflow of the last of some sorted parts with the help of a light one."""
+    for index, light in enumerate(parts[:-1][:_PARTNERS]):
+        if light[0] < capacity:
+            one, other = _divide_again([light, parts[-1]], sizes)
+            if max(one[0], other[0]) < parts[-1][0]:
+                parts[index], parts[-1] = one, other
+                return True
+    return False
+
+
+def _divide_again(parts: list[Part], sizes: Sequence[int], added: int = 0) -> list[Part]:
+    items = [item for _, own in parts for item in own]
+    divided = partition([sizes[item] for item in items], len(parts) + added)
+    return [(total, [items[index] for index in own]) for total, own in divided]

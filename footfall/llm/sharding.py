@@ -2,7 +2,7 @@
 
 Within its source, each row is ranked in a seeded random order. The rank as a fraction of the source
 spreads every source evenly over the interval from 0 to 1, so that sorting all rows by it
-interleaves the sources in proportion. Any stretch of that order has the mixture, and so has a shard.
+interleaves the sources in proportion. Any stretch of that order, like a shard, has the mixture.
 
 Only built-in Spark functions are used. Both rankings are made in slices, so that no source and no
 shard passes through one task.

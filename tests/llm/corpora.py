@@ -15,9 +15,10 @@ SYLLABLES = {
 
 # Names that the operators give to results or use along the way.
 CLASHING = """
-    block bucket sender step others has_text learn training_size row piece group slice rank peers draw
-    fraction start length offset ids size digest node component leads first_id shard slot Score kept
-    failures n_words n_tokens n_bytes removed remainder class_id lang_pred fingerprint a.b c`d
+    block bucket sender step others has_text learn training_size row piece group slice rank peers
+    draw fraction start length offset ids size digest node component leads first_id shard slot Score
+    kept failures n_words n_tokens n_bytes removed remainder class_id lang_pred fingerprint
+    a.b c`d
 """.split()
 
 

@@ -35,7 +35,8 @@ class PlainModel:
 @pytest.mark.parametrize(("order", "block_bytes"), [(2, 2**23), (3, 20_000), (5, 2**23)])
 def test_scores_match_the_formula(docs, rows, order, block_bytes):
     model = PlainModel([row.text for row in rows if row.doc_id and row.doc_id % 4 != 3], order)
-    result = in_order(score_documents(docs, F.pmod("doc_id", F.lit(4)) != 3, order, 0.9, block_bytes))
+    learn_from = F.pmod("doc_id", F.lit(4)) != 3
+    result = in_order(score_documents(docs, learn_from, order, 0.9, block_bytes))
     for row, doc in zip(result, rows, strict=True):
         grams = model.grams(doc.text)
         known = sum(model.counts[gram[-1:]] > 0 for gram in grams)

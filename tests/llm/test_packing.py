@@ -77,5 +77,6 @@ def test_the_sample_needs_little_padding(spark, sample_dir):
 
 
 def test_the_layout_does_not_depend_on_partitions_and_may_be_empty(docs, no_docs):
-    assert Counter(packing.pack(docs).collect()) == Counter(packing.pack(docs.repartition(3)).collect())
+    one, other = (Counter(packing.pack(rows).collect()) for rows in (docs, docs.repartition(3)))
+    assert one == other
     assert packing.build_sequences(packing.pack(no_docs)).collect() == []

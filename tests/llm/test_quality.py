@@ -67,7 +67,8 @@ def test_ablation_equals_rerunning_the_policy_without_the_rule(spark, sample_dir
     assert sum(row.documents_regained > 0 for row in effects) >= 2
     for row in effects:
         fatal, minor = set(policy.fatal) - {row.rule}, set(policy.minor) - {row.rule}
-        assert row.documents_regained == kept(replace(policy, fatal=fatal, minor=minor)) - kept(policy)
+        without = replace(policy, fatal=fatal, minor=minor)
+        assert row.documents_regained == kept(without) - kept(policy)
     changes = quality.compare_policies(ledger, quality.BASE_POLICY, policy)
     lost = changes.where("kept_before AND NOT kept_after").first()
     assert lost.documents == kept(quality.BASE_POLICY) - kept(policy)

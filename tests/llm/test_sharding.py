@@ -10,7 +10,8 @@ from tests.llm.corpora import plan_of
 
 
 def shards_of(result, count):
-    shards = [sorted((r for r in result if r.shard == n), key=lambda r: r.slot) for n in range(count)]
+    by_slot = sorted(result, key=lambda row: row.slot)
+    shards = [[row for row in by_slot if row.shard == shard] for shard in range(count)]
     assert sum(map(len, shards)) == len(result)
     assert max(map(len, shards)) - min(map(len, shards)) <= 1
     assert all([row.slot for row in shard] == list(range(len(shard))) for shard in shards)
