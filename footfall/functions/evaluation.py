@@ -1,6 +1,8 @@
 """Control over how often an expression is evaluated."""
 
-from pyspark.sql import Column
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,3 +13,14 @@ def once(costly: Column) -> Column:
     look through a generator. There can be one such column in a ``select`` or ``withColumn``.
     """
     return F.explode(F.array(costly))
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A list or dict as one literal. ``lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_rows(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A small table that, unlike ``createDataFrame``, needs no Python worker."""
+    table = constant(rows, f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
 from footfall.operators.lookup import Lookup
-from footfall.sources.workspace import pin, work_table
+from footfall.sources.workspace import counted_work_table, pin, work_table
 
 # A node's targets are kept in bundles of about this size, so that a hub's are spread over tasks.
 BUNDLE_SIZE = 20_000
@@ -122,21 +122,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     see the same lowest-hashed node among themselves and their neighbours. The graph shrinks by a
     constant factor each time, so even a long chain takes only logarithmically many passes.
     """
-    labels = None
+    edges, left = counted_work_table(edges.select("source", "target").distinct())
+    labels = edges.toDF("node", "component")
     for seed in count():
-        edges = work_table(edges.select("source", "target").distinct())
+        if not left:
+            return labels
         merges = _lowest_neighbours(edges, seed)
-        if labels is None:
-            labels = merges.rows
-        else:
+        if seed:
             labels = merges.join(labels, node="component", component="merged")
             labels = labels.select("node", F.coalesce("merged", "component").alias("component"))
             labels = labels if merges.is_small else pin(labels)
-        if not merges.count:
-            return labels
+        else:
+            labels = merges.rows
         edges = merges.join(edges, node="source", component="a")
         edges = merges.join(edges, node="target", component="b").where(F.col("a") != F.col("b"))
         edges = edges.select(F.least("a", "b"), F.greatest("a", "b")).toDF("source", "target")
+        edges, left = counted_work_table(edges.distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> Lookup:

@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, types
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
+from footfall.session import shuffle_partitions
 from footfall.sources.workspace import pin
 
 # Session settings and their defaults.
 BROADCAST_BYTES = ("spark.footfall.lookup.broadcastBytes", str(64 * 2**20))
 ROWS_PER_KEY = ("spark.footfall.lookup.rowsPerKey", "250000")
 
-# Only so many of the hottest keys are split. Any other key has under 1/10,000 of the rows and is
-# joined whole.
-MAX_SPLIT_KEYS = 10_000
+# A key is not worth splitting while it has less than this part of one task's rows.
+_SLICES_PER_TASK = 16
+
+# What a broadcast needs for a row or a field, apart from the bytes of texts.
+_ROW_BYTES, _FIELD_BYTES = 32, 8
 
 
 class Lookup:
@@ -28,9 +31,11 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        pinned = pin(rows)
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        self.count, size = pinned.agg(F.count("*"), total(row_bytes)).first()
+        measured = Observation()
+        sizes = (_bytes_of(rows[column.name], column.dataType) for column in rows.schema)
+        size = total(sum(sizes, F.lit(_ROW_BYTES))).alias("size")
+        pinned = pin(rows.observe(measured, F.count("*").alias("count"), size))
+        self.count, size = measured.get["count"], measured.get["size"]
         self.is_small = size <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES))
         self.rows = F.broadcast(pinned) if self.is_small else pinned
         self.keys = keys
@@ -54,16 +59,16 @@ def salted_join(
 
     The facts of a hot key are dealt into slices by a hash, which a repeated task reproduces: that
     of their ``id``, or lacking one of all columns. The other side's rows go to every slice.
+
+    A slice grows with the facts, so that there are never more hot keys than a few for each task.
     """
-    rows_per_key = int(facts.sparkSession.conf.get(*ROWS_PER_KEY))
-    key_hash = F.xxhash64(*keys).alias("_key")
-    hot_keys = pin(
-        facts.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_key).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(MAX_SPLIT_KEYS)
-    )
+    spark, everything = facts.sparkSession, Observation()
+    rows_per_key, key_hash = int(spark.conf.get(*ROWS_PER_KEY)), F.xxhash64(*keys).alias("_key")
+    counts = facts.groupBy(key_hash).count().observe(everything, total("count").alias("rows"))
+    busy_keys = pin(counts.where(F.col("count") > rows_per_key))
+    task_rows = everything.get["rows"] / shuffle_partitions(spark)
+    needed = F.ceil(F.col("count") / max(rows_per_key, task_rows / _SLICES_PER_TASK))
+    hot_keys = busy_keys.select("_key", needed.alias("_slices")).where(F.col("_slices") > 1)
 
     def with_slices(rows: DataFrame) -> DataFrame:
         marked = rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key", "left")
@@ -86,3 +91,14 @@ def _join(
     if where is not None:
         conditions.append(where)
     return facts.join(other.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+
+
+def _bytes_of(value: Column, data_type: types.DataType) -> Column:
+    if isinstance(data_type, types.StructType):
+        fields = (_bytes_of(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, F.lit(_FIELD_BYTES))
+    if isinstance(data_type, types.ArrayType | types.MapType):
+        return _bytes_of(F.to_json(value), types.StringType())
+    if isinstance(data_type, types.StringType | types.BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)

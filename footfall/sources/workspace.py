@@ -6,7 +6,8 @@ It lies in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.sources.files import Location, WorkFolder
 
@@ -47,3 +48,9 @@ def work_table(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
     path = f"{(folder or work_folder(spark, 'table')).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def counted_work_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`work_table` and its number of rows, which takes no job of its own."""
+    written = Observation()
+    return work_table(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
