@@ -7,8 +7,6 @@ Paths and host names must not be confused in that way.
 import re
 import string
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +15,15 @@ _WILDCARDS = {"%": ".*", "_": "."}
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True where one of the conditions holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    """True where one of the conditions holds; false if there are none.
+
+    The result is a balanced tree, as Spark's planner runs out of stack on a long chain.
+    """
+    conditions = list(conditions)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
 
 
 def one_of(literals: Iterable[str]) -> str:

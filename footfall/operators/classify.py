@@ -6,13 +6,14 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.evaluation import once
+from footfall.functions.evaluation import constant, constant_rows, once
 from footfall.functions.http import method_code
 from footfall.functions.text import any_of, ascii_lower
 from footfall.operators.default_rules import default_robot_rules, default_rogue_rules
+from footfall.operators.lookup import Lookup
 from footfall.operators.rules import (
     ROBOT_FIELDS,
     ROGUE_FIELDS,
@@ -32,6 +33,9 @@ ASSET_EXTENSIONS = ("png", "css", "jpg", "woff", "js", "gif", "php", "pdf", "ttf
 
 ROGUE_FLAGS = ["by_path", "by_referrer", "by_pair", "by_address"]
 
+# More crawler rules on an exact host or referrer are joined, instead of being tried in turn.
+MAX_TRIED_VALUES = 64
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -86,27 +90,17 @@ def classify_robot(hits: DataFrame, rules: Iterable[RobotRule]) -> DataFrame:
         (rule for rule in rules if rule.field in ROBOT_FIELDS),
         key=lambda rule: (ROBOT_FIELDS.index(rule.field), rule.rule_id),
     )
-
-    def verdicts(field: str) -> Column:
-        patterns = [rule.pattern for rule in ranked if rule.field == field]
-        if field == "agent":
-            lowered = [pattern.encode().lower().decode() for pattern in patterns]
-            return F.transform(F.lit(lowered), lambda pattern: F.contains("_agent", pattern))
-        return F.transform(F.lit(patterns), lambda pattern: F.col(field) == pattern)
-
-    # Looping over arrays keeps the plan small. A condition per rule would soon make the generated
-    # code too long for the JIT compiler.
-    fields = dict.fromkeys(rule.field for rule in ranked)
-    winner = F.array_position(F.concat(*map(verdicts, fields), F.lit([True])), True).cast("int")
-    names = F.lit([*(rule.robot for rule in ranked), ""])
-    ids = F.lit([*(rule.rule_id for rule in ranked), None]).cast("array<long>")
-    return (
-        hits.withColumn("_agent", once(ascii_lower(F.col("agent"))))
-        .withColumn("_winner", winner)
-        .withColumn("robot", F.element_at(names, F.col("_winner")))
-        .withColumn("rule_id", F.element_at(ids, F.col("_winner")))
-        .drop("_agent", "_winner")
-    )
+    # The winner is the index of the first matching rule, or one more than the last index.
+    marked = hits.withColumn("_winner", F.lit(len(ranked)))
+    for field in ROBOT_FIELDS:
+        patterns = {rank: rule.pattern for rank, rule in enumerate(ranked) if rule.field == field}
+        if patterns:
+            matched = _with_first_match(marked, field, patterns)
+            marked = matched.withColumn("_winner", F.least("_winner", "_rank")).drop("_rank")
+    names = constant([*(rule.robot for rule in ranked), ""], "array<string>")
+    ids = constant([rule.rule_id for rule in ranked], "array<long>")
+    named = {"robot": F.get(names, "_winner"), "rule_id": F.get(ids, "_winner")}
+    return marked.withColumns(named).drop("_winner")
 
 
 def rogue_path(hits: DataFrame, rules: RogueRules) -> DataFrame:
@@ -122,7 +116,8 @@ def rogue_referrer(hits: DataFrame, rules: RogueRules) -> DataFrame:
 def rogue_path_referrer(hits: DataFrame, rules: RogueRules) -> DataFrame:
     """Add ``by_pair``: 1 if a rule matches that holds on one path only."""
     paired = (rule for rule in rules.inline if rule.only_path is not None)
-    return hits.withColumn("by_pair", matches_any(paired).cast("int"))
+    is_paired = matches_any(paired) | (F.size("by_pair") > 0)
+    return rules.match_by_path(hits, "by_pair").withColumn("by_pair", is_paired.cast("int"))
 
 
 def rogue_ip(hits: DataFrame, rules: RogueRules) -> DataFrame:
@@ -151,6 +146,30 @@ def count_listings(
     return counted
 
 
+def _with_first_match(hits: DataFrame, field: str, patterns: dict[int, str]) -> DataFrame:
+    """Add ``_rank``: the lowest of the consecutive numbers whose pattern matches, or null."""
+    if field != "agent" and len(patterns) > MAX_TRIED_VALUES:
+        firsts = {pattern: rank for rank, pattern in reversed(patterns.items())}
+        rows = [{field: pattern, "_rank": rank} for pattern, rank in firsts.items()]
+        ranks = constant_rows(hits.sparkSession, rows, f"{field} string, _rank int")
+        return Lookup(ranks, field).join(hits)
+
+    # Looping over an array keeps the plan small. A condition per rule would soon make the generated
+    # code too long for the JIT compiler.
+    if field == "agent":
+        hits = hits.withColumn("_agent", once(ascii_lower(F.col("agent"))))
+        lowered = [pattern.encode().lower().decode() for pattern in patterns.values()]
+        parts = constant(lowered, "array<string>")
+        verdicts = F.transform(parts, lambda part: F.contains("_agent", part))
+    else:
+        values = constant(list(patterns.values()), "array<string>")
+        verdicts = F.transform(values, lambda value: F.col(field) == value)
+    # Without a match the position is 0, and the index before the first gives null.
+    index = F.array_position(verdicts, True).cast("int") - 1
+    rank = F.get(constant(list(patterns), "array<int>"), index)
+    return hits.withColumn("_rank", rank).drop("_agent")
+
+
 def _flag_field(hits: DataFrame, rules: RogueRules, field: str, flag: str) -> DataFrame:
     inline = (rule for rule in rules.inline if rule.field == field and rule.only_path is None)
     counted = count_listings(hits, rules, flag, [field])

@@ -1,28 +1,35 @@
 """A site's rules for abusive hits and for crawlers, turned from table rows into conditions.
 
 Rules are configuration. They are read once and become part of the scan, so that classifying hits
-needs no join or shuffle. Only block lists too long for that stay in a table.
+needs no join or shuffle. There is no limit to their number: patterns are merged into a few regexes,
+and rules that name one exact value are joined on it when there are many.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schema
+from footfall.functions.evaluation import constant, constant_rows
 from footfall.functions.text import any_of, one_of
 from footfall.operators.lookup import Lookup
 
+# In a longer rule table, the block lists are joined instead of being compiled.
 MAX_INLINE_RULES = 2000
 
+# Rules for one path are compiled for the paths that have most of them, and joined for the others.
+MAX_INLINE_PATHS = 16
+
 ROGUE_FIELDS = ("path", "referrer", "ipnr")
 
 # In order of precedence.
@@ -38,6 +45,15 @@ _LITERAL_KINDS = {
 # Single tests are faster than a regex, but many make the generated code too long for the JIT.
 _MAX_SINGLE_TESTS = 8
 
+_PATTERNS_PER_REGEX = 250
+_RULES_PER_PRETEST = 50
+
+# Regexes that would change their meaning, or that of their neighbours, as one alternative of many.
+_UNMERGEABLE = re.compile(r"\\[1-9kQ]|\(\?[^:=!]")
+
+# A rule as a value, for tests that are not compiled.
+_RULE_LIST = f"array<{schema.ROGUE_RULES.simpleString()}>"
+
 _REGEX_TOKEN = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$", re.DOTALL)
 
 
@@ -76,10 +92,12 @@ class RogueRules:
     Attributes:
         inline: Rules that are compiled into conditions.
         listed: Unconditional ``equals`` rules of a set too large to inline; they are joined.
+        by_path: The ``path_rules`` of each ``path`` that is not among the inlined ones.
     """
 
     inline: tuple[RogueRule, ...]
     listed: DataFrame | None = None
+    by_path: Lookup | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame, max_inline: int = MAX_INLINE_RULES) -> RogueRules:
@@ -88,9 +106,27 @@ class RogueRules:
         rows, listed = table.head(max_inline + 1), None
         if len(rows) > max_inline:
             is_listed = (F.col("kind") == "equals") & F.isnull("only_path")
-            rows, listed = _fetch(table.where(~is_listed), max_inline), table.where(is_listed)
-        rules = (RogueRule(*row) for row in rows)
-        return cls(tuple(rule for rule in rules if _is_usable(rule, table.sparkSession)), listed)
+            rows, listed = table.where(~is_listed).collect(), table.where(is_listed)
+        compile_regex = table.sparkSession._jvm.java.util.regex.Pattern.compile
+        rules = [rule for row in rows if _is_usable(rule := RogueRule(*row), compile_regex)]
+
+        paths = Counter(rule.only_path for rule in rules if rule.only_path is not None)
+        joined = {path: [] for path, _ in paths.most_common()[MAX_INLINE_PATHS:]}
+        inline = []
+        for rule in rules:
+            joined.get(rule.only_path, inline).append(rule)
+        if not joined:
+            return cls(tuple(inline), listed)
+        lists = [{"path": path, "path_rules": _as_values(own)} for path, own in joined.items()]
+        by_path = constant_rows(table.sparkSession, lists, f"path string, path_rules {_RULE_LIST}")
+        return cls(tuple(inline), listed, Lookup(by_path, "path"))
+
+    def match_by_path(self, hits: DataFrame, name: str) -> DataFrame:
+        """Add the ids of the rules in ``by_path`` that each hit matches."""
+        if self.by_path is None:
+            return hits.withColumn(name, _no_ids())
+        ids = F.coalesce(_ids_of_matching(F.col("path_rules")), _no_ids())
+        return self.by_path.join(hits).withColumn(name, ids).drop("path_rules")
 
     @cached_property
     def block_lists(self) -> dict[str, Lookup]:
@@ -107,8 +143,7 @@ class RogueRules:
 
 def read_robot_rules(table: DataFrame) -> tuple[RobotRule, ...]:
     """The crawler rules in a table."""
-    rows = _fetch(table.select(*schema.ROBOT_RULES.names), MAX_INLINE_RULES)
-    return tuple(RobotRule(*row) for row in rows)
+    return tuple(RobotRule(*row) for row in table.select(*schema.ROBOT_RULES.names).collect())
 
 
 def tested_value(field: str) -> Column:
@@ -128,24 +163,68 @@ def matches_any(rules: Iterable[RogueRule]) -> Column:
     return F.coalesce(any_of(conditions), F.lit(False))
 
 
+def matching_ids(rules: Iterable[RogueRule]) -> Column:
+    """The ids of the rules that a hit matches. Each is tried only if its batch matches together."""
+    alike = sorted(rules, key=lambda rule: (rule.only_path or "", rule.field, rule.kind))
+    found = (
+        F.when(matches_any(batch), _ids_of_matching(constant(_as_values(batch), _RULE_LIST)))
+        for batch in batched(alike, _RULES_PER_PRETEST)
+    )
+    return F.flatten(F.array_compact(F.array(_no_ids(), *found)))
+
+
+def _as_values(rules: Iterable[RogueRule]) -> list[dict]:
+    return [
+        vars(rule) | ({"pattern": _java_regex(rule.pattern)} if rule.kind == "regex" else {})
+        for rule in rules
+    ]
+
+
+def _ids_of_matching(rules: Column) -> Column:
+    def matches(rule: Column) -> Column:
+        kind, pattern = rule["kind"], rule["pattern"]
+        value = F.coalesce(*(F.when(rule["field"] == f, tested_value(f)) for f in ROGUE_FIELDS))
+        test = F.when(kind == "longer", F.octet_length(value) > pattern.try_cast("double"))
+        for name, (literal_test, _) in _LITERAL_KINDS.items():
+            test = test.when(kind == name, literal_test(value, pattern))
+        test = test.when(kind == "regex", F.rlike(value, pattern)).otherwise(value == pattern)
+        return F.coalesce(rule["only_path"] == F.col("path"), F.lit(True)) & test
+
+    return F.filter(rules, matches)["rule_id"]
+
+
+def _no_ids() -> Column:
+    return F.array().cast("array<long>")
+
+
 def _test(value: Column, kind: str, patterns: list[str]) -> Column:
     if kind == "equals":
         return value.isin(patterns)
     if kind == "longer":
         return F.octet_length(value) > min(map(float, patterns))
     if kind == "regex":
-        return any_of(value.rlike(_java_regex(pattern)) for pattern in _merge_anchored(patterns))
+        return any_of(value.rlike(_java_regex(pattern)) for pattern in _merge_regexes(patterns))
     test, regex = _LITERAL_KINDS[kind]
     if len(patterns) > _MAX_SINGLE_TESTS:
         return value.rlike(regex.format(one_of(patterns)))
     return any_of(test(value, F.lit(pattern)) for pattern in patterns)
 
 
-def _merge_anchored(patterns: list[str]) -> list[str]:
-    """Make one regex of those that start with ``^`` and have no groups or alternatives."""
-    simple = [pattern for pattern in patterns if re.fullmatch(r"\^(?![?*+{])[^(|]*", pattern)]
-    merged = [f"^(?:{'|'.join(pattern[1:] for pattern in simple)})"] if simple else []
-    return merged + [pattern for pattern in patterns if pattern not in simple]
+def _merge_regexes(patterns: list[str]) -> list[str]:
+    """Make a few regexes of many. Those that plainly start with ``^`` share that anchor."""
+    anchored, floating, alone = [], [], []
+    for pattern in dict.fromkeys(patterns):
+        if _UNMERGEABLE.search(pattern):
+            alone.append(pattern)
+        elif re.fullmatch(r"\^(?![?*+{])[^(|]*", pattern):
+            anchored.append(pattern[1:])
+        else:
+            floating.append(pattern)
+    return [
+        *(f"^(?:{'|'.join(some)})" for some in batched(anchored, _PATTERNS_PER_REGEX)),
+        *("|".join(some) for some in batched(floating, _PATTERNS_PER_REGEX)),
+        *alone,
+    ]
 
 
 def _java_regex(pattern: str) -> str:
@@ -160,20 +239,13 @@ def _java_regex(pattern: str) -> str:
     return "(?d)" + _REGEX_TOKEN.sub(rewrite, pattern)
 
 
-def _is_usable(rule: RogueRule, spark: SparkSession) -> bool:
+def _is_usable(rule: RogueRule, compile_regex: Callable[[str], object]) -> bool:
     if rule.kind == "longer":
         return re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]*)? *", rule.pattern) is not None
     if rule.kind == "regex":
         try:
-            spark._jvm.java.util.regex.Pattern.compile(_java_regex(rule.pattern))
+            compile_regex(_java_regex(rule.pattern))
         except (IllegalArgumentException, Py4JJavaError):
             return False
         return True
     return rule.kind == "equals" or rule.kind in _LITERAL_KINDS
-
-
-def _fetch(rules: DataFrame, limit: int) -> list[Row]:
-    rows = rules.head(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} pattern rules; merge them into fewer patterns")
-    return rows

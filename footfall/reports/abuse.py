@@ -12,7 +12,13 @@ from footfall.operators.classify import count_listings
 from footfall.operators.default_rules import default_rogue_rules
 from footfall.operators.graph import connected_components
 from footfall.operators.lookup import Lookup
-from footfall.operators.rules import ROGUE_FIELDS, RogueRules, matches_any, tested_value
+from footfall.operators.rules import (
+    ROGUE_FIELDS,
+    RogueRules,
+    matches_any,
+    matching_ids,
+    tested_value,
+)
 from footfall.operators.similarity import similar_sets
 from footfall.sources.workspace import pin
 
@@ -30,13 +36,14 @@ def rogue_rule_usage(log: DataFrame, rule_table: DataFrame) -> DataFrame:
     rules = RogueRules.from_table(rule_table)
 
     # All rules together are a cheap test. Only what passes it is tested against each single rule.
-    single_tests = (F.when(matches_any([rule]), rule.rule_id) for rule in rules.inline)
+    listed = count_listings(log.select("id", "t", *ROGUE_FIELDS), rules, "listings")
     caught = pin(
-        count_listings(log.select("id", "t", *ROGUE_FIELDS), rules, "listings")
-        .where(matches_any(rules.inline) | (F.col("listings") > 0))
-        .groupBy(*ROGUE_FIELDS, "listings")
+        rules.match_by_path(listed, "rule_ids")
+        .where(matches_any(rules.inline) | (F.col("listings") + F.size("rule_ids") > 0))
+        .groupBy(*ROGUE_FIELDS, "listings", "rule_ids")
         .agg(F.count("*").alias("hits"), F.max("t").alias("last_t"))
-    ).withColumn("rule_ids", F.array_compact(F.array(*single_tests).cast("array<long>")))
+        .withColumn("rule_ids", F.concat("rule_ids", matching_ids(rules.inline)))
+    )
 
     is_sole = F.size("rule_ids") + F.col("listings") == 1
     figures = [

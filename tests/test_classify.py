@@ -1,5 +1,8 @@
 """Asset, crawler and abuse rules."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from footfall import schema
@@ -105,6 +108,36 @@ def test_a_long_block_list_is_joined(spark, any_scale):
     assert sorted(tuples(usage, "rule_id", "hits", "sole_hits")) == expected
 
 
-def test_too_many_pattern_rules_are_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="more than 2 pattern rules"):
-        RogueRules.from_table(rule_table(spark, [("path", "prefix", "/x")] * 3), max_inline=2)
+def test_thousands_of_regex_and_pair_rules(spark):
+    rules = [("path", "regex", rf"x{no}[a-c]+\.bak", None) for no in range(5000)]
+    rules += [("referrer", "equals", f"spam{no % 7}", f"/{no}") for no in range(5000)]
+    rules += [("referrer", "regex", "m[35]$", f"/{no}") for no in range(0, 5000, 50)]
+    rules += [("path", "regex", r"(q)\1", None), ("path", "regex", "(?i)caps", None)]
+    paths = [form.format(no) for no in range(0, 5200, 65) for form in ("/{}", "/x{}ab.bak")]
+    hits = [(path, f"spam{no}") for path in [*paths, "/qq", "/CAPS", "/X1a.bak"] for no in (2, 3)]
+
+    def matching(path, referrer):
+        hit = {"path": path, "referrer": referrer}
+        return [no for no, field, test, only in tests if only in (None, path) and test(hit[field])]
+
+    tests = [
+        (no, field, re.compile(pattern).search if kind == "regex" else pattern.__eq__, only)
+        for no, (field, kind, pattern, only) in enumerate(rules, 1)
+    ]
+    expected, table = [matching(*hit) for hit in hits], rule_table(spark, rules)
+    log = hit_log(spark, [{"path": path, "referrer": referrer} for path, referrer in hits])
+    flagged = classify.flag_rogue(log, RogueRules.from_table(table)).orderBy("id")
+    assert values(flagged, "rogue") == [int(bool(ids)) for ids in expected]
+    usage = rogue_rule_usage(log, table).where("hits > 0")
+    assert dict(tuples(usage, "rule_id", "hits")) == Counter(no for ids in expected for no in ids)
+
+
+def test_thousands_of_robot_rules(spark):
+    fields = ["fqn", "referrer", "agent"]
+    rules = [RobotRule(no, fields[no % 3], f"<{no % 4500}>", f"bot {no}") for no in range(5000)]
+    steps = dict(zip(fields, (83, 50, 41)))
+    hits = [{name: f"<{no * step}>" for name, step in steps.items()} for no in range(140)]
+    ranked = sorted(rules, key=lambda rule: fields.index(rule.field))
+    expected = [next((r.robot for r in ranked if hit[r.field] == r.pattern), "") for hit in hits]
+    named = classify.classify_robot(hit_log(spark, hits), rules)
+    assert values(named.orderBy("id"), "robot") == expected
