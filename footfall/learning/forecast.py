@@ -34,17 +34,21 @@ def weekly_profile(history: DataFrame) -> DataFrame:
     """The expected count, as ``forecast``, of each hour of the week (``slot``) in a gapless series.
 
     Outages and rushes are first clipped to a band around their slot's median. The slot's mean is
-    then averaged with a smoother estimate, the overall level times a factor for the weekday and
-    one for the hour of the day. That estimate also fills the slots that a short series lacks.
+    then drawn towards a smoother estimate: the overall level times a factor for the weekday and one
+    for the hour of the day. That also fills the slots that a short series lacks.
+
+    The smoother estimate gets only as much weight as chance can explain of its distance from the
+    means, and at most half. Where weekends have a daily shape of their own, it gets next to none.
     """
     actual, slot = F.col("actual"), F.col("slot")
     median = F.percentile(actual, 0.5).over(Window.partitionBy(slot))
     # Three standard deviations of a Poisson count, plus room for ordinary ups and downs.
     band = 3 * F.sqrt(median + 1) + median / 4
+    variance = F.coalesce(F.var_samp("clipped"), F.avg("clipped"))
     slots = (
         history.withColumn("clipped", F.least(F.greatest(actual, median - band), median + band))
         .groupBy(slot)
-        .agg(F.avg("clipped").alias("mean"))
+        .agg(F.avg("clipped").alias("mean"), (variance / F.count("*")).alias("noise"))
         .join(_hours(history.sparkSession, 0, WEEK), "slot", "right")
     )
 
@@ -56,7 +60,11 @@ def weekly_profile(history: DataFrame) -> DataFrame:
         return F.coalesce(F.try_divide(mean_by(group), mean_by()), F.lit(1))
 
     smooth = F.coalesce(mean_by(), F.lit(0)) * factor(period_no(slot, DAY)) * factor(slot % DAY)
-    return slots.select(slot, ((F.coalesce("mean", smooth) + smooth) / 2).alias("forecast"))
+    slots, everything = slots.withColumn("smooth", smooth), Window.partitionBy()
+    distance = F.col("smooth") - F.coalesce("mean", "smooth")
+    by_chance = F.try_divide(F.sum("noise").over(everything), F.sum(distance**2).over(everything))
+    forecast = F.coalesce("mean", "smooth") + F.least(by_chance, F.lit(0.5)) * distance
+    return slots.select(slot, forecast.alias("forecast"))
 
 
 def _hours(spark: SparkSession, begin: int, end: int) -> DataFrame:

@@ -1,13 +1,12 @@
 """Learns what abusive paths look like, to find leads for new rules among paths not seen before."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import runs_of
-from footfall.learning.scoring import apply_scorer
+from footfall.learning.scoring import apply_scorer, fit_scorer
 from footfall.sources.workspace import pin
 
 
@@ -24,11 +23,9 @@ def train_probe_model(log: DataFrame, model_dir: str) -> None:
     hits are. So a popular page with some referrer spam remains one harmless example.
     """
     shares = log.groupBy("path").agg(F.avg((F.col("rogue") == 1).cast("int")).alias("share"))
-    # A prior of one undecided, empty path keeps the fit defined when a label is absent.
-    prior = log.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0.5))
     both_labels = F.posexplode(F.array(1 - F.col("share"), "share")).alias("label", "weight")
     examples = (
-        pin(shares.union(prior))
+        pin(shares)
         .select("path", both_labels)
         .where(F.col("weight") > 0)
         .withColumn("fragments", path_fragments(F.col("path")))
@@ -38,7 +35,7 @@ def train_probe_model(log: DataFrame, model_dir: str) -> None:
         Normalizer(inputCol="present", outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=25),
     ]
-    Pipeline(stages=stages).fit(examples).save(model_dir)
+    fit_scorer(stages, examples, model_dir)
 
 
 def new_paths(log: DataFrame, since: int) -> DataFrame:

@@ -1,6 +1,5 @@
 """Learns how declared crawlers behave, to expose those that pose as browsers."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import share_of
 from footfall.functions.http import NO_REFERRER, is_error
 from footfall.functions.times import epoch_date
-from footfall.learning.scoring import apply_scorer
+from footfall.learning.scoring import apply_scorer, fit_scorer
 from footfall.operators.scope import is_robot
 from footfall.session import shuffle_partitions
 
@@ -66,15 +65,13 @@ def train_robot_model(examples: DataFrame, model_dir: str) -> None:
         .sortWithinPartitions("ipnr", "dt")
         .select(*names, F.col("is_robot").cast("double").alias("label"))
     )
-    # A prior of one featureless example per label keeps the fit defined when a label is absent.
-    prior = spark.range(2, numPartitions=1).select(*[F.lit(0.0)] * len(names), "id")
     stages = [
         VectorAssembler(inputCols=names, outputCol="features"),
         RandomForestClassifier(
             numTrees=50, maxDepth=7, minInstancesPerNode=3, bootstrap=False, seed=1
         ),
     ]
-    Pipeline(stages=stages).fit(labelled.union(prior)).save(model_dir)
+    fit_scorer(stages, labelled, model_dir)
 
 
 def score_robots(examples: DataFrame, model_dir: str) -> DataFrame:

@@ -1,15 +1,31 @@
-"""Applying and evaluating the saved two-class models."""
+"""Fitting, applying and evaluating the saved two-class models."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def fit_scorer(stages: list, examples: DataFrame, model_dir: str) -> None:
+    """Fit a pipeline to examples with a ``label`` of 0 or 1, and save it to a new folder.
+
+    Without both labels there is nothing to tell apart. The saved model then gives every row the
+    only label there was as its score, or 0.5.
+    """
+    low, high = examples.agg(F.min("label"), F.max("label")).first()
+    if low == high:
+        score = 0.5 if low is None else float(low)
+        stages = [SQLTransformer(statement=f"SELECT *, double({score}) AS score FROM __THIS__")]
+    Pipeline(stages=stages).fit(examples).save(model_dir)
+
+
 def apply_scorer(examples: DataFrame, model_dir: str) -> DataFrame:
     """Add ``score``: the probability of label 1 according to a saved model."""
     scored = PipelineModel.load(model_dir).transform(examples)
+    if "probability" not in scored.columns:
+        return scored
     # The last digits depend on the order in which the fit's tasks were summed up.
     score = F.round(vector_to_array("probability")[1], 6)
     return scored.select(*examples.columns, score.alias("score"))

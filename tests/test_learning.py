@@ -135,6 +135,17 @@ def test_the_forecast_rivals_the_weekly_mean(spark, sample_dir):
     assert np.abs(np.subtract(expected, actual)).sum() <= np.abs(np.subtract(means, actual)).sum()
 
 
+@pytest.mark.parametrize("volume", [1, 100])
+def test_the_forecast_follows_weekends_with_a_shape_of_their_own(spark, volume):
+    day, hour = np.divmod(np.arange(168), 24)
+    is_busy = np.where(day < 5, (hour >= 8) & (hour < 18), hour >= 18)
+    *weeks, last = np.random.default_rng(1).poisson(volume * np.where(is_busy, 60, 5), (12, 168))
+    history = [(slot * HOUR, int(count)) for week in weeks for slot, count in enumerate(week)]
+    profile = forecast.weekly_profile(frame(spark, history, "slot long, actual long"))
+    error = np.abs(values(profile.orderBy("slot"), "forecast") - last).sum()
+    assert error <= 1.05 * np.abs(np.mean(weeks, axis=0) - last).sum()
+
+
 def test_the_forecast_ignores_the_future_and_plays_down_a_rush(spark):
     start = MONDAY + 5 * WEEK
     history = [{"t": t} for t in range(MONDAY, start, DAY)] + [{"t": MONDAY + WEEK}] * 500
