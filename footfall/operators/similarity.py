@@ -1,9 +1,10 @@
 """Finds all pairs of similar sets, exactly, without comparing every set with every other.
 
-Identical sets are handled as one. The others are compared only if they share one of their rarest
-items, and if their sizes and small bitmaps leave room for enough shared ones: the prefix and
-position filters of Xiao, Wang, Lin and Yu (2008), and the bitmap filter of Sandes, Teodoro and Melo
-(2020). A set is never gathered in one row or task, so it may be of any size.
+Identical sets are handled as one. The others are compared only if they share two of their rarest
+items, or large sets one, and if their sizes and small bitmaps leave room for enough shared ones:
+the prefix and position filters of Xiao, Wang, Lin and Yu (2008), the longer prefixes of Wang, Li
+and Feng (2012), and the bitmap filter of Sandes, Teodoro and Melo (2020). A large set is never
+gathered in one row or task, so it may be of any size.
 """
 
 from fractions import Fraction
@@ -18,6 +19,9 @@ from footfall.sources.workspace import pin
 # Joins that multiply rows are cut into tiles of about this many rows a side.
 TILE_ROWS = 500
 
+# Up to this size, sets meet on pairs of items. Larger ones would have too many pairs.
+PAIRED_SIZE = 48
+
 # Items of like frequency are ordered by their hash into this many tiers.
 _HASH_TIERS = 1024
 
@@ -103,36 +107,60 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs that meet in a tier early enough for the items from there on to make them similar."""
     from_here_on = Window.partitionBy("set").orderBy(F.desc("tier"))
     rest, size = F.col("rest"), F.col("size")
+    # The second shared item may come one place later than the first.
     early_tiers = (
         items.groupBy("set", "size", "tier")
         .count()
         .select("set", "size", "tier", F.sum("count").over(from_here_on).alias("rest"))
-        .where(_enough(rest, size, rest, threshold))
+        .where(_enough(rest + 1, size, rest + 1, threshold))
     )
-    prefixes = pin(items.join(early_tiers, ["set", "size", "tier"]))
+    points = _meeting_points(pin(items.join(early_tiers, ["set", "size", "tier"])), threshold)
+    crowds = points.groupBy("point").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    points = pin(Lookup(crowds, "point").join(points, "inner"))
 
     def side(name: str, rows: DataFrame, tile: Column) -> DataFrame:
         bounds = (F.col(column).alias(f"{column}_{name}") for column in ["size", "rest", *_WORDS])
-        return rows.select("item", tile.alias("tile"), _described().alias(name), *bounds)
+        return rows.select("point", tile.alias("tile"), _described().alias(name), *bounds)
 
     # The smaller set of a pair must share more of its items, so fewer of them can come first.
-    frequency = F.col("frequency")
-    leading = prefixes.where(_enough(rest, size, size, threshold))
-    smaller = side("a", leading, _every_tile(frequency))
-    larger = side("b", prefixes, F.pmod(F.xxhash64("set"), _tiles(frequency)))
+    crowd = F.col("crowd")
+    smaller = side("a", points.where(_enough(rest, size, size, threshold)), _every_tile(crowd))
+    larger = side("b", points.where("as_larger"), F.pmod(F.xxhash64("set"), _tiles(crowd)))
 
     # Every bit in which two bitmaps differ stands for an item that only one of the sets has.
     sizes = F.col("size_a"), F.col("size_b")
     unshared = sum(F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in _WORDS)
     at_most = F.least("rest_a", "rest_b", F.shiftright(sum(sizes) - unshared, 1))
     return (
-        _join_tiles(smaller, larger, "item")
+        _join_tiles(smaller, larger, "point")
         .where(_enough(at_most, *sizes, threshold) & (F.col("a") < F.col("b")))
         .select("a", "b")
         .distinct()
     )
 
 
+def _meeting_points(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Where each set looks for partners, with the ``rest`` of its items from there on.
+
+    The larger set of a pair decides how they meet: on their first two shared items if it is small
+    and must share at least two, and otherwise on the first. Far fewer sets share a pair.
+    """
+    rest, size, described = F.col("rest"), F.col("size"), ["set", "size", "copies", *_WORDS]
+    is_paired = (size <= PAIRED_SIZE) & ~_enough(F.lit(1), size, F.lit(1), threshold)
+    may_meet_unpaired = ~is_paired | _enough(size, size, F.lit(PAIRED_SIZE + 1), threshold)
+    singles = prefixes.where(may_meet_unpaired & _enough(rest, size, rest, threshold)).select(
+        *described, F.xxhash64("item").alias("point"), "rest", (~is_paired).alias("as_larger")
+    )
+
+    others = F.collect_list(F.struct("item", "rest")).over(Window.partitionBy("set"))
+    pairs = prefixes.where(is_paired).withColumn("others", others)
+    pairs = pairs.withColumn("other", F.explode("others")).where("item < other.item")
+    rest_of_pair = F.least(rest, "other.rest") + 1
+    return singles.union(
+        pairs.select(*described, F.xxhash64("item", "other.item"), rest_of_pair, F.lit(True))
+    )
+
+
 def _verify(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
     """Count each candidate pair's shared items, and keep the similar ones."""
     items = items.select("set", "item")

@@ -73,8 +73,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3)])
-def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
+@pytest.mark.parametrize(("threshold", "paired_size"), [(Fraction(3, 5), 48), (Fraction(1, 3), 7)])
+def test_no_similar_pair_is_missed(spark, monkeypatch, threshold, paired_size):
+    monkeypatch.setattr(similarity, "PAIRED_SIZE", paired_size)
     monkeypatch.setattr(similarity, "TILE_ROWS", 7)
     draw = random.Random(4)
     popularity = [1 / rank for rank in range(1, 41)]
