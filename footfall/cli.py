@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -9,7 +10,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schema
-from footfall.jobs import archive, load, maintain, migrate, query, refresh, summary, train
+from footfall.jobs import (
+    archive,
+    backup,
+    consolidate,
+    load,
+    maintain,
+    migrate,
+    query,
+    refresh,
+    retention,
+    summary,
+    train,
+)
 from footfall.operators.classify import Classifier
 from footfall.operators.enrich import PlaceIndex, place_index
 from footfall.reports import audits, catalog, counts
@@ -17,7 +30,7 @@ from footfall.session import get_session
 from footfall.site import Site
 from footfall.sources.commits import latest_version, open_version
 from footfall.sources.files import Location
-from footfall.sources.store import HITS, LOADS, create_store, extent_of, read_log
+from footfall.sources.store import HITS, ORIGIN_COUNTS, create_store, extent_of, read_log
 from footfall.sources.tables import has_table, read_table
 from footfall.sources.text_logs import LogFolder
 from footfall.streaming import loader, monitors
@@ -46,14 +59,29 @@ OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which the stream's files arrive"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
-    "--files-per-batch": {"type": int, "help": "take at most so many waiting files at a time"},
+    "--files-per-batch": {"type": int, "help": "look at so many waiting files at a time"},
     "--site": {"help": "TOML file with the site's settings"},
     "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
     "--cut": {"type": date.fromisoformat, "required": True, "help": "learn from before this day"},
     "--last-month": {"action": "store_true", "help": "take earlier logs as well"},
     "--lenient": {"action": "store_true", "help": "quarantine bad lines instead of refusing all"},
     "--force": {"action": "store_true", "help": "supersede an existing store"},
-    "--max-pieces": {"type": int, "default": 1, "help": "leave days of so few writes as they are"},
+    "--name": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("FILE", "ARCHIVE"),
+        "help": "the archive name for one legacy file",
+    },
+    "--run": {"type": int, "help": "the number of a past load; by default the last"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min, "help": "YYYY-MM-DD"},
+    "--last-day": {"type": date.fromisoformat, "default": date.max, "help": "YYYY-MM-DD"},
+    "--file-mib": {"type": int, "default": 128, "help": "the file size to aim for"},
+    "--backups": {"required": True, "help": "folder of snapshots"},
+    "--taken": {"type": date.fromisoformat, "required": True, "help": "the day of the snapshot"},
+    "--dry-run": {"action": "store_true", "help": "only list the hits that would change"},
+    "--mask-days": {"type": int, "default": 30, "help": "mask hits that are older"},
+    "--delete-days": {"type": int, "default": 60, "help": "delete hits that are older"},
     "--now": {"type": int, "help": "end of rolling periods, in epoch seconds"},
     "--last-days": {"type": int, "help": "report on these days, not the time since the last load"},
     "--include-owner": {"action": "store_true", "help": "count the owner's requests too"},
@@ -80,6 +108,9 @@ REPORT_OPTIONS = (
     " --host --hit-id --path --ipnr --country --skip-paths --skip-hosts --lookup-dir"
 )
 
+# Paths and headers come from strangers, and must not break a printed row or steer the terminal.
+_ESCAPES = {code: ascii(chr(code))[1:-1] for code in [*range(32), ord("\\"), *range(127, 160)]}
+
 COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
 
 
@@ -100,10 +131,10 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return archived.skipped
 
 
-@command("upgrade-legacy", "--legacy --archives")
+@command("upgrade-legacy", "--legacy --archives --name")
 def _upgrade_legacy(spark: SparkSession, args: Namespace) -> None:
     """Rewrite legacy archives so that they can be loaded."""
-    archive.upgrade_legacy_archives(spark, args.legacy, args.archives)
+    archive.upgrade_legacy_archives(spark, args.legacy, args.archives, dict(args.name))
 
 
 @command("validate", "--archives")
@@ -133,6 +164,13 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return loaded.late_hits()
 
 
+@command("journal", "--store --run")
+def _journal(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the lines that a past load dropped, and the late hits that it found."""
+    journal = load.load_journal(open_version(spark, args.store), args.run)
+    return journal.orderBy("file_name", "line_no", "event")
+
+
 @command("load-stats", "--archives --store --lookups --site --today --last-month")
 def _load_stats(spark: SparkSession, args: Namespace) -> DataFrame:
     """Account for every line that a load would read, without loading."""
@@ -161,8 +199,7 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the reports on the store."""
     names = (option[2:].replace("-", "_") for option in REPORT_OPTIONS.split())
     options = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
-    store = open_version(spark, args.store)
-    return catalog.run_report(args.report, store.read(HITS), store.read(LOADS), **options)
+    return catalog.run_report(args.report, open_version(spark, args.store), **options)
 
 
 @command("sql", "sql --store")
@@ -186,6 +223,15 @@ def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     return migrate.migrate_log_table(log, hosts, _places(spark, args.data), args.store).counts
 
 
+@command("consolidate", "--data --legacy --archives --store --lookups --site")
+def _consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add hit_log_v0 and the legacy archives to the store, and account for their rows."""
+    log, hosts = (read_table(spark, args.data, name) for name in ("hit_log_v0", "ip_hosts"))
+    folders = args.legacy, args.archives, args.store
+    loaded = consolidate.consolidate_history(log, hosts, *folders, _lookups(spark, args))
+    return loaded.after.added_since(loaded.before).read(ORIGIN_COUNTS).orderBy("origin")
+
+
 @command("backfill-geo", "--store --lookups")
 def _backfill_geo(spark: SparkSession, args: Namespace) -> None:
     """Recompute the places of all stored hits."""
@@ -201,19 +247,38 @@ def _reclassify(spark: SparkSession, args: Namespace) -> None:
 @command("snapshot", "--store --target --today")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy the store to a dated backup."""
-    maintain.snapshot_tables(spark, args.store, args.target, args.today)
+    backup.snapshot_tables(spark, args.store, args.target, args.today)
 
 
-@command("compact", "--store --max-pieces")
+@command("restore", "--store --backups --taken --dry-run")
+def _restore(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Put the store back to a snapshot."""
+    snapshot = backup.open_snapshot(spark, args.backups, args.taken)
+    if args.dry_run:
+        return backup.restore_differences(latest_version(spark, args.store), snapshot).orderBy("id")
+    backup.restore_snapshot(snapshot, args.store)
+    return None
+
+
+@command("compact", "--store --first-day --last-day --file-mib")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that many loads have left."""
-    maintain.compact_store(spark, args.store, args.max_pieces)
+    maintain.compact_store(spark, args.store, args.first_day, args.last_day, args.file_mib * 2**20)
+
+
+@command("retain", "--store --now --mask-days --delete-days")
+def _retain(spark: SparkSession, args: Namespace) -> None:
+    """Delete old hits and mask ageing ones, and list the folders that still hold old values."""
+    now = int(time.time()) if args.now is None else args.now
+    retention.apply_retention(spark, args.store, now, args.mask_days, args.delete_days)
+    _unused(spark, args)
 
 
 @command("unused", "--store")
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that the current version of a store or archive folder does not use."""
-    for path in open_version(spark, args.store).unused_paths():
+    """List the folders that a store or an archive folder no longer uses."""
+    unused = latest_version(spark, args.store).unused_paths()
+    for path in unused + LogFolder(spark, args.store).replaced():
         print(path)
 
 
@@ -230,9 +295,9 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
 @command("stream", "--inbox --store --checkpoint --lookups --site --every --files-per-batch")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Load archives into the store as they arrive."""
-    lines = arriving_lines(spark, args.inbox, args.files_per_batch)
-    sink = Sink(args.store, args.checkpoint, args.every)
-    loader.stream_logs(lines, _lookups(spark, args), sink).awaitTermination()
+    inbox, sink = LogFolder(spark, args.inbox), Sink(args.store, args.checkpoint, args.every)
+    lookups = load.CurrentLookups(spark, args.lookups, args.site)
+    loader.stream_logs(inbox, lookups, sink, args.files_per_batch).awaitTermination()
 
 
 @command("monitor", "monitor --inbox --target --checkpoint --lookup-dir --site --every")
@@ -281,7 +346,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler, site=None)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
-        subparser.add_argument("--rows", type=int, default=1000, help="rows of a result to print")
+        subparser.add_argument("--rows", type=int, help="print only the first rows of a result")
         subparser.add_argument("--output", help="write the whole result to this new folder instead")
         subparser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     return parser
@@ -302,10 +367,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     if result is not None and args.output:
         _save(result, args.output, args.format)
     elif result is not None:
-        result.show(args.rows, truncate=120)
+        _print(result if args.rows is None else result.limit(args.rows))
     return 0
 
 
+def _print(result: DataFrame) -> None:
+    """Print all rows in full, separated by tabs, holding one partition at a time."""
+    print(*result.columns, sep="\t")
+    for row in result.toLocalIterator(prefetchPartitions=True):
+        print(*(r"\N" if it is None else str(it).translate(_ESCAPES) for it in row), sep="\t")
+
+
 def _save(result: DataFrame, folder: str, file_format: str) -> None:
     if file_format == "csv":
         texts = result.select(*(result[name].cast("string") for name in result.columns))

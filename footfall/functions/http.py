@@ -32,6 +32,11 @@ def page_of(path: Column) -> Column:
     return F.substring_index(path, "?", 1)
 
 
+def referrer_host(referrer: Column) -> Column:
+    """The host of a web address in lower case; empty for any other text."""
+    return ascii_lower(F.regexp_extract(referrer, r"(?i)\Ahttps?://([^/?#:]*)", 1))
+
+
 def directories_of(page: Column) -> Column:
     """All beginnings of a page that end in a slash, shortest first."""
     slashes = F.size(F.split(page, "/")) - 1

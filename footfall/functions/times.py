@@ -3,7 +3,7 @@
 Everything is read as UTC, whatever the time zone of the session.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +27,20 @@ def period_start(t: Column, seconds: int) -> Column:
 
 
 def epoch_date(t: Column) -> Column:
-    """The date on which ``t`` falls."""
-    return F.date_from_unix_date(period_no(t, DAY).cast("int"))
+    """The date on which ``t`` falls.
+
+    The first and the last day of the calendar, in the years 1 and 9999, also stand for all times
+    beyond them. Every time thus has a date, and a later time never has an earlier one.
+    """
+    first, last = midnight(date.min), midnight(date.max)
+    in_calendar = F.when(t < first, first).when(t > last, last).otherwise(t)
+    return F.date_from_unix_date(period_no(in_calendar, DAY).cast("int"))
+
+
+def date_of(t: int) -> date:
+    """:func:`epoch_date` for a plain number."""
+    days = min(max(t, midnight(date.min)), midnight(date.max)) // DAY
+    return date(1970, 1, 1) + timedelta(days)
 
 
 def midnight(day: date) -> int:

@@ -2,14 +2,20 @@
 
 import logging
 import re
-from collections.abc import Mapping
+import string
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.parsing import COMBINED, read_fields, rejected_lines, upgrade_legacy_lines
+from footfall.functions.evaluation import constant
+from footfall.operators.parsing import COMBINED, read_fields, upgrade_legacy_lines
+from footfall.schema import REJECTED_LINES
 from footfall.sources.text_logs import LogFolder
 
 logger = logging.getLogger(__name__)
@@ -17,6 +23,9 @@ logger = logging.getLogger(__name__)
 _ROTATION = re.compile(r"(?P<base>.*)\.processed\.(?P<months>[0-9]+)\.gz")
 _PERIOD_END = re.compile(r"___(?P<year>[0-9]{4})-(?P<month>[0-9]{2})")
 
+# The hidden subfolder of the archives that keeps, for each run, the skipped lines as JSON records.
+SKIPPED = ".skipped"
+
 
 @dataclass(frozen=True)
 class Archived:
@@ -44,6 +53,18 @@ def upgraded_name(file_name: str) -> str:
     return f"access_log.{end['year']}_{end['month']}" if end else file_name
 
 
+def upgraded_names(file_names: Iterable[str]) -> dict[str, str]:
+    """Each file's :func:`upgraded_name`. Those that would share one get a, b, ... z, aa, ab."""
+    sharing = defaultdict(list)
+    for file_name in sorted(file_names):
+        sharing[upgraded_name(file_name)].append(file_name)
+    return {
+        file_name: name + suffix
+        for name, files in sharing.items()
+        for file_name, suffix in zip(files, _letters() if len(files) > 1 else [""])
+    }
+
+
 def archive_raw_logs(
     spark: SparkSession, raw_dir: str, archive_dir: str, today: date, earlier_months: bool = False
 ) -> Archived:
@@ -56,36 +77,57 @@ def archive_raw_logs(
     fetched = LogFolder(spark, raw_dir)
     wanted = [name for name in fetched.names() if earlier_months or not _ROTATION.fullmatch(name)]
     targets = {name: archive_name(name, today) for name in wanted}
-    # Unreadable lines leave the same pass, as one hidden log per fetched file.
-    asides = {name: f"_{name}.skipped" for name in wanted}
+    names, run = sorted(set(targets.values())), f"skipped-{today}-{uuid.uuid4().hex}"
 
-    is_good = F.isnull("reason")
+    # Unreadable lines leave the same pass, as records in a log of their own.
+    is_good, record = F.isnull("reason"), F.to_json(F.struct(*REJECTED_LINES.names))
     sorted_out = read_fields(fetched.read(wanted), COMBINED).select(
-        F.when(is_good, _renamed(targets)).otherwise(_renamed(asides)).alias("file_name"),
+        F.when(is_good, _renamed(targets)).otherwise(run).alias("file_name"),
         "position",
-        F.when(is_good, F.col("normalized")).otherwise(F.col("line")).alias("line"),
+        F.when(is_good, F.col("normalized")).otherwise(record).alias("line"),
     )
-    archives = LogFolder(spark, archive_dir)
-    archives.write(sorted_out, [*targets.values(), *asides.values()])
+    aside = LogFolder(spark, f"{archive_dir}/{SKIPPED}")
+    LogFolder(spark, archive_dir).write(sorted_out, [run, *names], elsewhere={run: aside})
+
+    skipped = aside.read([run]).select(F.inline(F.array(F.from_json("line", REJECTED_LINES))))
+    for file_name, lines in sorted(skipped.groupBy("file_name").count().collect()):
+        logger.warning("skipped %d unreadable lines of %s", lines, file_name)
+    return Archived(names, skipped)
+
 
-    origins = _renamed({aside: name for name, aside in asides.items()})
-    set_aside = archives.read(list(asides.values())).select(origins.alias("file_name"), "line")
-    for file_name, count in sorted(set_aside.groupBy("file_name").count().collect()):
-        logger.warning("skipped %d unreadable lines of %s", count, file_name)
-    return Archived(sorted(set(targets.values())), rejected_lines(set_aside, COMBINED))
+def upgrade_legacy_archives(
+    spark: SparkSession, legacy_dir: str, archive_dir: str, names: Mapping[str, str] | None = None
+) -> list[str]:
+    """Rewrite each legacy archive as one that can be loaded. The originals stay.
 
+    Args:
+        names: The archive names for some of the files. The others get :func:`upgraded_names`.
+
+    Returns:
+        The new names, in the order of the old.
 
-def upgrade_legacy_archives(spark: SparkSession, legacy_dir: str, archive_dir: str) -> list[str]:
-    """Rewrite legacy archives under monthly names, and return those. The originals stay."""
+    Raises:
+        ValueError: before anything is written, if two files would get the same name.
+    """
     legacy, archives = LogFolder(spark, legacy_dir), LogFolder(spark, archive_dir)
-    targets = {name: upgraded_name(name) for name in legacy.names()}
-    for name in sorted(set(targets.values()) & set(archives.names())):
+    files, chosen = legacy.names(), dict(names or {})
+    if unknown := set(chosen) - set(files):
+        raise FileNotFoundError(f"{legacy.path} lacks {', '.join(sorted(unknown))}")
+    targets = upgraded_names(set(files) - set(chosen)) | chosen
+    new_names = [targets[file_name] for file_name in files]
+    if shared := [name for name, sharing in Counter(new_names).items() if sharing > 1]:
+        raise ValueError(f"several legacy files would become {', '.join(shared)}")
+    for name in sorted(set(new_names) & set(archives.names())):
         logger.warning("archive %s exists already and is replaced", name)
-    upgraded = upgrade_legacy_lines(legacy.read()).withColumn("file_name", _renamed(targets))
-    archives.write(upgraded, list(targets.values()))
-    return sorted(set(targets.values()))
+    upgraded = upgrade_legacy_lines(legacy.read(files))
+    archives.write(upgraded.withColumn("file_name", _renamed(targets)), new_names)
+    return new_names
+
+
+def _letters() -> Iterator[str]:
+    for length in count(1):
+        yield from map("".join, product(string.ascii_lowercase, repeat=length))
 
 
 def _renamed(new_names: Mapping[str, str]) -> Column:
-    pairs = (F.lit(name) for pair in new_names.items() for name in pair)
-    return F.create_map(*pairs).cast("map<string, string>")[F.col("file_name")]
+    return constant(dict(new_names), "map<string, string>")[F.col("file_name")]

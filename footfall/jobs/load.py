@@ -1,45 +1,60 @@
 """Loads archives into the store.
 
 A load parses the lines, skips hits that are stored already, adds place, host name and flags,
-numbers the rest, and commits them together with an audit row. It is all or nothing, and loading
-the same lines again adds no hit, so a load that was stopped is simply started again.
+numbers the rest, and commits them together with an audit row, its counters and a journal of what it
+dropped or recovered. It is all or nothing, and loading the same lines again adds no hit, so a load
+that was stopped is simply started again.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schema
-from footfall.functions.times import epoch_date
+from footfall.functions.times import date_of
 from footfall.jobs.archive import monthly_name
 from footfall.operators.classify import Classifier, encode_method
-from footfall.operators.enrich import PlaceIndex, geolocate, host_index, place_index, resolve_hosts
+from footfall.operators.enrich import (
+    PlaceIndex,
+    host_index,
+    place_columns,
+    place_index,
+    resolve_hosts,
+    with_place,
+)
 from footfall.operators.lookup import Lookup
-from footfall.operators.merge import incremental_merge, is_late
-from footfall.operators.ordering import assign_ids_by_position
+from footfall.operators.merge import Lateness, incremental_merge, is_late
+from footfall.operators.ordering import assign_ids_by_position, number_lines
 from footfall.operators.parsing import NORMALIZED, read_fields
 from footfall.site import Site
 from footfall.sources.commits import Change, Version, open_version
 from footfall.sources.store import (
     HITS,
+    JOURNAL,
+    LOAD_COUNTS,
     QUARANTINE,
     append_log,
+    append_row,
     extent_of,
     new_store,
     record_load,
+    recorded_mark,
 )
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, table_files
 from footfall.sources.text_logs import LogFolder
 from footfall.sources.workspace import pin, work_folder, work_table
 
 logger = logging.getLogger(__name__)
 
+_LOOKUP_TABLES = ("dns_answers", "geo_ranges", "robot_rules", "rogue_rules")
+
 
 class DamagedArchive(ValueError):
     """A strict load met a line that it cannot parse."""
@@ -63,6 +78,21 @@ class Lookups:
         )
 
 
+class CurrentLookups:
+    """Call it for the lookups of a data folder. They are read again if their files changed."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, site: Site):
+        self._spark, self._data_dir, self._site = spark, data_dir, site
+        self._files, self._lookups = None, None
+
+    def __call__(self) -> Lookups:
+        files = [table_files(self._spark, self._data_dir, name) for name in _LOOKUP_TABLES]
+        if files != self._files:
+            self._lookups = Lookups.read(self._spark, self._data_dir, self._site)
+            self._files = files
+        return self._lookups
+
+
 @dataclass(frozen=True)
 class Loaded:
     """A store before and after one or more loads."""
@@ -82,6 +112,10 @@ class Loaded:
         """The lines that were set aside, with their file and the reason."""
         return self.after.added_since(self.before).read(QUARANTINE)
 
+    def counts(self) -> DataFrame:
+        """One row for each load, which accounts for all its lines."""
+        return self.after.added_since(self.before).read(LOAD_COUNTS)
+
 
 def current_archives(log_name: str, today: date, last_month: bool = False) -> list[str]:
     """The archives of a routine load, in order: today's, this month's and perhaps last month's."""
@@ -107,55 +141,115 @@ def first_load(
     return Loaded(change.base, change.commit())
 
 
-def write_load(lines: DataFrame, change: Change, lookups: Lookups, strict: bool) -> None:
-    """Write the hits and the audit row of one load into a change, for the caller to commit.
+def load_journal(store: Version, run_no: int | None = None) -> DataFrame:
+    """What a past load, by default the last, dropped or recovered: a row per line and ``event``.
+
+    A line is ``damaged`` if it could not be parsed. A hit that was not skipped as known may have an
+    ``unknown_verb``, be ``unlocated``, or be ``late``. ``id`` is set if the hit was stored.
+    """
+    if run_no is None:
+        run_no = store.read(LOAD_COUNTS).agg(F.max("run_no")).first()[0]
+    return store.read(JOURNAL).where(F.col("run_no") == F.lit(run_no)).drop("run_no")
+
+
+def write_load(lines: DataFrame, change: Change, lookups: Lookups, strict: bool) -> dict:
+    """Write one load into a change, for the caller to commit, and return its counters.
 
     Args:
         lines: Archive lines as ``file_name``, ``position`` and ``line``.
         strict: Whether a line that cannot be parsed refuses the whole load, before anything is
             written to the store. Otherwise such lines go to the store's quarantine.
     """
-    started = int(time.time())
+    started, mark = int(time.time()), extent_of(change.base).max_t
+    seen, run_no = Observation(), F.lit(change.draft().number).cast("long")
+    late_hits, late_days = Lateness.aggregates(is_late(mark) & F.isnull("reason"))
     fields = read_fields(lines, NORMALIZED).drop("normalized", "protocol")
-    bad_line = F.when(F.isnotnull("reason"), F.col("line"))
+    fields = fields.observe(
+        seen,
+        F.count("*").alias("lines"),
+        F.count("reason").alias("bad_lines"),
+        late_hits,
+        F.to_json(late_days).alias("late_days"),
+    )
     with work_folder(lines.sparkSession, "load") as folder:
-        parsed = work_table(fields.withColumn("line", bad_line), folder)
-        contents = _look_over(parsed, extent_of(change.base).max_t)
-        if contents.bad_lines:
-            _set_aside(parsed.where(F.isnotnull("reason")), change, strict)
-        hits = _choose(parsed.where(F.isnull("reason")), change.base, contents.late_days, lookups)
-
-    flagged = lookups.classifier.flag(resolve_hosts(hits, lookups.hosts))
-    added = append_log(change, flagged, costly=True)
-    record_load(change, started, ended=int(time.time()))
-
-    logger.info("%d lines, %d bad, %d hits written", contents.lines, contents.bad_lines, added.hits)
-    if recovered := hits.where(is_late(extent_of(change.base).max_t)).count():
+        parsed, found = work_table(fields, folder), seen.get
+        damaged = _set_aside(parsed, change, strict) if found["bad_lines"] else None
+        lateness = Lateness(found["late_hits"], json.loads(found["late_days"]))
+        passing = _choose(parsed.where(F.isnull("reason")), change.base, lateness, lookups.places)
+
+        hits = resolve_hosts(passing.where(_is_stored()), lookups.hosts)
+        append_log(change, lookups.classifier.flag(hits), costly=True)
+        record_load(change, started, ended=int(time.time()))
+
+        counts, recovered = _count(passing, mark, found["lines"], found["bad_lines"])
+        append_row(change, LOAD_COUNTS, recorded_mark(change.base), *counts.values(), run_no)
+        if recovered or counts["loaded"] + counts["skipped"] < counts["lines"]:
+            journal = _journal(parsed, passing, damaged, mark).withColumn("run_no", run_no)
+            change.append(JOURNAL, journal.hint("rebalance"))
+
+    logger.info("load: %s", ", ".join(f"{count} {name}" for name, count in counts.items()))
+    if recovered:
         logger.warning("%d late hits were missing from the store", recovered)
+    return counts
 
 
-def _look_over(parsed: DataFrame, mark: int | None) -> Row:
-    late_day = F.when(is_late(mark), epoch_date(F.col("t")))
-    return parsed.agg(
-        F.count("*").alias("lines"),
-        F.count("reason").alias("bad_lines"),
-        F.collect_set(late_day).cast("array<string>").alias("late_days"),
-    ).first()
+def _is_stored() -> Column:
+    return F.isnotnull("method") & F.isnotnull("place")
 
 
-def _set_aside(bad_lines: DataFrame, change: Change, strict: bool) -> None:
+def _set_aside(parsed: DataFrame, change: Change, strict: bool) -> DataFrame:
+    damaged = parsed.where(F.isnotnull("reason"))
     if strict:
-        first = bad_lines.orderBy("position").first()
+        first = damaged.orderBy("position").first()
         raise DamagedArchive(f"cannot parse this line of {first.file_name}: {first.line!r}")
-    change.append(QUARANTINE, bad_lines.hint("rebalance"))
+    change.append(QUARANTINE, damaged.hint("rebalance"))
+    return damaged.select("file_name", "position", "line")
 
 
-def _choose(parsed: DataFrame, store: Version, late_days: list[str], lookups: Lookups) -> DataFrame:
-    """The hits to store, located and numbered. Only stored days with late hits are read."""
-    extent = extent_of(store)
-    hits = encode_method(parsed).drop("file_name", "line", "reason", "verb")
-    chosen = incremental_merge(hits, store.read(HITS, late_days), extent.max_t, order="position")
-    if not lookups.places.stretches.is_small:
+def _choose(parsed: DataFrame, store: Version, lateness: Lateness, places: PlaceIndex) -> DataFrame:
+    """The hits that are not skipped as known, with their place and, if they are stored, an id."""
+    extent, hits = extent_of(store), encode_method(parsed.drop("reason"), keep_unknown=True)
+    stored, has_method = store.read(HITS, map(date_of, lateness.days)), F.isnotnull("method")
+    chosen = incremental_merge(hits.where(has_method), stored, extent.max_t, "position", lateness)
+    passing = chosen.unionByName(hits.where(~has_method))
+    if not places.stretches.is_small:
         # A salted join reads its facts twice.
-        chosen = pin(chosen)
-    return assign_ids_by_position(geolocate(chosen, lookups.places), after=extent.max_id)
+        passing = pin(passing)
+    numbered = assign_ids_by_position(with_place(passing, places), extent.max_id, _is_stored())
+    return numbered.withColumns(place_columns())
+
+
+def _count(passing: DataFrame, mark: int | None, lines: int, bad_lines: int) -> tuple[dict, int]:
+    """A load's counters, and the number of late hits that it stores."""
+    hits, known, located, loaded, recovered, addresses = passing.agg(
+        *map(F.count, ("*", "method", "place")),
+        F.count_if(_is_stored()),
+        F.count_if(_is_stored() & is_late(mark)),
+        F.count_distinct("ipnr"),
+    ).first()
+    counts = {
+        "lines": lines,
+        "bad_lines": bad_lines,
+        "skipped": lines - bad_lines - hits,
+        "unknown_verbs": hits - known,
+        "location_misses": hits - located,
+        "loaded": loaded,
+        "addresses_looked_up": addresses,
+        "repeat_lookups": hits - addresses,
+    }
+    return counts, recovered
+
+
+def _journal(
+    parsed: DataFrame, passing: DataFrame, damaged: DataFrame | None, mark: int | None
+) -> DataFrame:
+    events = F.array(
+        F.when(F.isnull("method"), "unknown_verb"),
+        F.when(F.isnull("place"), "unlocated"),
+        F.when(is_late(mark), "late"),
+    )
+    rows = passing.withColumn("event", F.explode(events)).where(F.isnotnull("event"))
+    if damaged is not None:
+        damaged = damaged.withColumn("event", F.lit("damaged"))
+        rows = rows.unionByName(damaged, allowMissingColumns=True)
+    return number_lines(rows, among=parsed)

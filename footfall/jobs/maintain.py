@@ -1,32 +1,56 @@
-"""Upkeep of a store: refreshing derived columns, compacting and taking snapshots."""
+"""Upkeep of a store: refreshing derived columns and merging small files."""
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import schema
+from footfall.functions.evaluation import constant, once
 from footfall.operators.classify import Classifier
 from footfall.operators.enrich import PlaceIndex, geolocate
+from footfall.operators.lookup import Lookup
+from footfall.session import shuffle_partitions
 from footfall.sources.commits import Change, Version, by_day, days_of, open_version
-from footfall.sources.store import HITS, LOADS, QUARANTINE, new_store
+from footfall.sources.store import HITS, RECORDS
+
+FILE_BYTES = 128 * 2**20
+
+_COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
 class Updated:
-    """A store before and after some columns of its hits were recomputed."""
+    """A store before and after some columns of its hits were recomputed.
+
+    Attributes:
+        changes: By ``id``, the ``old`` and ``new`` values of the hits that changed.
+    """
 
     before: Version
     after: Version
     columns: Sequence[str]
+    changes: Lookup
 
     def comparison(self) -> DataFrame:
         """Every hit as it is stored now, with its ``old_`` values and whether it ``changed``."""
-        old = _with_old_values(self.before.read(HITS), self.columns)
-        old = old.select("id", *(f"old_{name}" for name in self.columns))
-        return self.after.read(HITS).join(old, "id").withColumn("changed", _differs(self.columns))
+        return self._compare(self.after, "left")
+
+    def changed(self) -> DataFrame:
+        """The rows of :meth:`comparison` that changed. Only the rewritten days are read."""
+        return self._compare(self.after.added_since(self.before), "inner")
+
+    def _compare(self, store: Version, how: str) -> DataFrame:
+        changed = F.isnotnull("old")
+        old = {
+            f"old_{name}": F.when(changed, F.col("old")[name]).otherwise(F.col(name))
+            for name in self.columns
+        }
+        hits = self.changes.join(store.read(HITS), how)
+        return hits.withColumns({**old, "changed": changed}).drop("old", "new", "day")
 
 
 def backfill_geo(spark: SparkSession, store_dir: str, places: PlaceIndex) -> Updated:
@@ -43,58 +67,70 @@ def reclassify_log(spark: SparkSession, store_dir: str, classifier: Classifier)
     return _update(open_version(spark, store_dir), classifier.flag, ["robot", "rogue", "requisite"])
 
 
-def compact_store(spark: SparkSession, store_dir: str, max_pieces: int = 1) -> Version:
-    """Merge the small files of days that more than ``max_pieces`` loads have written to."""
-    store = open_version(spark, store_dir)
-    change = Change(store)
-    days = [day for day, pieces in Counter(store.partitions(HITS)).items() if pieces > max_pieces]
-    if days:
-        change.replace(HITS, by_day(store.read(HITS, days), "t"), days)
-    for table in (LOADS, QUARANTINE):
-        if len(store.paths(table)) > max_pieces:
-            change.replace(table, store.read(table).hint("rebalance"))
-    return change.commit()
-
+def compact_store(
+    spark: SparkSession,
+    store_dir: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    file_bytes: int = FILE_BYTES,
+) -> Version:
+    """Leave each of some days with at most one file per started ``file_bytes``.
 
-def snapshot_name(day: date) -> str:
-    """The folder name of a day's snapshot."""
-    return f"log-{day.isoformat()}"
-
-
-def snapshot_tables(spark: SparkSession, store_dir: str, backup_dir: str, day: date) -> Version:
-    """Copy one version of the store to a dated folder, where it is a store in its own right.
-
-    A copy that was stopped has no commit. It cannot be opened and does not block the next try.
+    Days that have no more files than that, or were not written to since they were compacted, keep
+    their files. The store's small tables are merged too.
 
     Raises:
-        FileNotFoundError: if there is no store to copy.
-        FileExistsError: if the day has a snapshot already.
+        RuntimeError: if the new files do not hold the same hits. Nothing is then committed.
     """
     store = open_version(spark, store_dir)
-    change = new_store(spark, f"{backup_dir}/{snapshot_name(day)}")
-    for table in (HITS, LOADS, QUARANTINE):
-        if store.paths(table):
-            change.append(table, store.read(table))
-    change.notes.update(store.notes)
-    return change.commit()
+    change = Change(store)
+    loose = (folder for folder in store.folders.get(HITS.name, []) if _COMPACTED not in folder)
+    days = {folder.rpartition("=")[2] for folder in loose}
+    sizes = store.file_sizes(HITS, [day for day in days if str(first_day) <= day <= str(last_day)])
+    wanted = {
+        str(day): ceil(size / file_bytes)
+        for day, files, size in sizes.collect()
+        if files > ceil(size / file_bytes)
+    }
+    if wanted:
+        files = constant(wanted, "map<string, int>")[F.col("dt").cast("string")]
+        tasks = min(sum(wanted.values()), shuffle_partitions(spark))
+        hits = store.read(HITS, wanted).repartition(tasks, "dt", F.pmod(F.xxhash64("id"), files))
+        change.clear(HITS, wanted)
+        change.append(HITS, hits.sortWithinPartitions("dt", "t"), _COMPACTED)
+        old, new = (_fingerprint(version.read(HITS, wanted)) for version in (store, change.draft()))
+        if old != new:
+            raise RuntimeError("the compacted files do not hold the same hits")
+    for table in RECORDS:
+        change.merge_pieces(table, max_pieces=1)
+    return store if change.draft().folders == store.folders else change.commit()
+
+
+def _fingerprint(hits: DataFrame) -> tuple:
+    row_hash = F.xxhash64("dt", *schema.HIT_LOG.names).cast("decimal(28, 0)")
+    return tuple(hits.agg(F.count("*"), F.sum(row_hash)).first())
 
 
 def _update(
     store: Version, recompute: Callable[[DataFrame], DataFrame], columns: Sequence[str]
 ) -> Updated:
-    """Find the days with outdated hits in a scan of few columns, and rewrite only those days."""
-    compared = recompute(_with_old_values(store.read(HITS), columns))
-    days = days_of(compared.select(F.when(_differs(columns), F.col("dt")).alias("dt")))
-    if not days:
-        return Updated(store, store, columns)
+    """Find the outdated hits in a scan of few columns, and rewrite only their days."""
+    values = F.struct(*columns)
+    compared = recompute(store.read(HITS).withColumn("old", values))
+    compared = compared.select("id", F.col("dt").alias("day"), "old", values.alias("new"))
+    same = once(F.col("old").eqNullSafe(F.col("new")))
+    changes = Lookup(compared.withColumn("same", same).where(~F.col("same")).drop("same"), "id")
+    if not changes.count:
+        return Updated(store, store, columns, changes)
+
+    days = days_of(changes.rows.select(F.col("day").alias("dt")))
+    hits = store.read(HITS, days)
+    if changes.is_small:
+        new = F.coalesce("new", values)
+        hits = changes.join(hits).withColumns({name: new[name] for name in columns})
+    else:
+        # Computing so many values again is cheaper than shuffling the hits to join them.
+        hits = recompute(hits)
     change = Change(store)
-    change.replace(HITS, by_day(recompute(store.read(HITS, days)), "t"), days)
-    return Updated(store, change.commit(), columns)
-
-
-def _with_old_values(hits: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return hits.withColumns({f"old_{name}": F.col(name) for name in columns})
-
-
-def _differs(columns: Sequence[str]) -> Column:
-    return ~F.struct(*columns).eqNullSafe(F.struct(*(f"old_{name}" for name in columns)))
+    change.replace(HITS, by_day(hits, "t"), days)
+    return Updated(store, change.commit(), columns, changes)

@@ -8,15 +8,17 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall import schema
-from footfall.functions.evaluation import once
+from footfall.functions.evaluation import constant_rows, once
 from footfall.operators import upgrades
 from footfall.operators.enrich import PlaceIndex, geolocate
 from footfall.sources.commits import Change, Table, latest_version
+from footfall.sources.files import WorkFolder
 from footfall.sources.store import HITS, LOADS, InvalidHits, append_log
+from footfall.sources.workspace import work_folder, work_table
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +35,7 @@ class Migration:
     Attributes:
         rewrite: Gives every row the new columns. Where a row cannot be carried over, it says why
             in a column ``loss``.
-        flag: A new column with few values, whose rows per value are logged afterwards.
+        flag: A new column of 0 or 1, for which it is logged how often it is set.
     """
 
     name: str
@@ -50,6 +52,15 @@ class Migrated:
     counts: DataFrame
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """Rewritten rows that are not stored yet, and their number before and after each migration."""
+
+    survivors: DataFrame
+    lost: DataFrame
+    row_counts: list[int]
+
+
 CHANGE_TYPES = Migration("change_types", upgrades.conform_log_types)
 ADD_GEO = Migration("add_geo", upgrades.add_geo_placeholders)
 
@@ -82,13 +93,14 @@ def run_migration(
     Args:
         strict: Whether a row that would be lost fails the job before anything is written.
     """
-    change, traced = _begin(log, table_dir), _trace(log, [migration])
-    if strict and (lost := _lost(traced).first()):
-        raise InvalidHits(f"{migration.name} would lose hit {lost.id}: {lost.reason}")
-    survivors = _survivors(traced)
-    table = Table(f"hit_log_{migration.name}", survivors.schema)
-    change.append(table, survivors)
-    return _commit(change, table, traced, [migration])
+    change = _begin(log, table_dir)
+    with work_folder(log.sparkSession, "migration") as folder:
+        outcome = apply_migrations(log, [migration], folder)
+        if strict and (lost := outcome.lost.first()):
+            raise InvalidHits(f"{migration.name} would lose hit {lost.id}: {lost.reason}")
+        table = Table(f"hit_log_{migration.name}", outcome.survivors.schema)
+        change.append(table, outcome.survivors)
+        return _commit(change, table, outcome, [migration])
 
 
 def migrate_log_table(
@@ -96,14 +108,45 @@ def migrate_log_table(
 ) -> Migrated:
     """Apply all migrations in one pass, fill in the places, and make a store of the result."""
     change, migrations = _begin(log, store_dir), all_migrations(ip_hosts)
-    traced = _trace(log, migrations)
-    append_log(change, geolocate(_survivors(traced), places, keep_unlocated=True), costly=True)
-    return _commit(change, HITS, traced, migrations)
+    with work_folder(log.sparkSession, "migration") as folder:
+        outcome = apply_migrations(log, migrations, folder)
+        append_log(change, geolocate(outcome.survivors, places, keep_unlocated=True), costly=True)
+        return _commit(change, HITS, outcome, migrations)
+
+
+def apply_migrations(
+    log: DataFrame, migrations: Sequence[Migration], folder: WorkFolder
+) -> Outcome:
+    """Rewrite and count all rows in a single pass, into a work folder."""
+    seen, flags = Observation(), [migration.flag for migration in migrations if migration.flag]
+    traced = _trace(log, migrations).observe(
+        seen,
+        *(rows.alias(f"after {no}") for no, rows in enumerate(_rows_left(migrations))),
+        *(F.count_if(F.isnull("_loss") & (F.col(flag) == 1)).alias(flag) for flag in flags),
+    )
+    old_if_lost = F.when(F.isnotnull("_loss"), F.col("_old"))
+    rows = work_table(traced.withColumn("_old", old_if_lost), folder)
+    measured = seen.get
+    counts = [measured[f"after {no}"] for no in range(len(migrations) + 1)]
+    for flag in flags:
+        logger.info("%s is set in %d of %d rows", flag, measured[flag], counts[-1])
+    lost = rows.where(F.isnotnull("_loss")).select("_old.*", "_loss.*")
+    return Outcome(rows.where(F.isnull("_loss")).drop("_old", "_loss"), lost, counts)
 
 
 def reconcile_row_counts(log: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
     """The rows that would go into and come out of each migration, without writing anything."""
-    return _row_counts(_trace(log, migrations).select("_loss.step_no"), migrations)
+    left = _rows_left(migrations)
+    steps = [
+        F.struct(
+            F.lit(step_no).alias("step_no"),
+            F.lit(migration.name).alias("step"),
+            left[step_no - 1].alias("n_before"),
+            left[step_no].alias("n_after"),
+        )
+        for step_no, migration in enumerate(migrations, 1)
+    ]
+    return _trace(log, migrations).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def _trace(log: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
@@ -118,27 +161,10 @@ def _trace(log: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
     return traced.withColumn("_loss", once(F.col("_loss")))
 
 
-def _survivors(traced: DataFrame) -> DataFrame:
-    return traced.where(F.isnull("_loss")).drop("_old", "_loss")
-
-
-def _lost(traced: DataFrame) -> DataFrame:
-    return traced.where(F.isnotnull("_loss")).select("_old.*", "_loss.*")
-
-
-def _row_counts(rows: DataFrame, migrations: Sequence[Migration]) -> DataFrame:
-    """Count rows that bear the ``step_no`` at which they were lost, or null."""
-    lost_at = F.coalesce("step_no", F.lit(len(migrations) + 1))
-    steps = [
-        F.struct(
-            F.lit(step_no).alias("step_no"),
-            F.lit(migration.name).alias("step"),
-            F.count_if(lost_at >= step_no).alias("n_before"),
-            F.count_if(lost_at > step_no).alias("n_after"),
-        )
-        for step_no, migration in enumerate(migrations, 1)
-    ]
-    return rows.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+def _rows_left(migrations: Sequence[Migration]) -> list[Column]:
+    """Aggregates that count the traced rows at the start and after each migration."""
+    lost_at = F.coalesce("_loss.step_no", F.lit(len(migrations) + 1))
+    return [F.count_if(lost_at > step_no) for step_no in range(len(migrations) + 1)]
 
 
 def _begin(log: DataFrame, root: str) -> Change:
@@ -150,19 +176,16 @@ def _begin(log: DataFrame, root: str) -> Change:
 
 
 def _commit(
-    change: Change, table: Table, traced: DataFrame, migrations: Sequence[Migration]
+    change: Change, table: Table, outcome: Outcome, migrations: Sequence[Migration]
 ) -> Migrated:
-    lost = _lost(traced)
-    quarantine = Table("migration_quarantine", lost.schema)
-    change.append(quarantine, lost.hint("rebalance"))
-    # The counts are taken from what was really written.
-    draft = change.draft()
-    lost_at = draft.read(quarantine).select("step_no").union(draft.read(table).select(F.lit(None)))
-    change.append(ROW_COUNTS, _row_counts(lost_at, migrations))
+    quarantine = Table("migration_quarantine", outcome.lost.schema)
+    change.append(quarantine, outcome.lost.hint("rebalance"))
+    steps = []
+    for no, migration in enumerate(migrations, 1):
+        before, after = outcome.row_counts[no - 1 : no + 1]
+        steps.append({"step_no": no, "step": migration.name, "n_before": before, "n_after": after})
+        logger.info("%s: %d rows before, %d after", migration.name, before, after)
+    spark = change.base.root.spark
+    change.append(ROW_COUNTS, constant_rows(spark, steps, ROW_COUNTS.schema.toDDL()))
     version = change.commit()
-    migrated = Migrated(version.read(table), version.read(quarantine), version.read(ROW_COUNTS))
-    for _, step, before, after in sorted(migrated.counts.collect()):
-        logger.info("%s: %d rows before, %d after", step, before, after)
-    for flag in filter(None, (migration.flag for migration in migrations)):
-        logger.info("rows per %s: %s", flag, dict(migrated.rows.groupBy(flag).count().collect()))
-    return migrated
+    return Migrated(version.read(table), version.read(quarantine), version.read(ROW_COUNTS))

@@ -27,7 +27,9 @@ DAILY_PATHS = Table(
 )
 
 # The keys of all hits merged since the summary was built, by which a repeated delivery is known.
-MERGED_KEYS = Table("merged_keys", columns(t=LONG, ipnr=TEXT, path=TEXT, method=TEXT))
+MERGED_KEYS = Table(
+    "merged_keys", columns(t=LONG, ipnr=TEXT, path=TEXT, method=TEXT, dt=DATE), partition_by="dt"
+)
 
 
 def build_summary(log: DataFrame, summary_dir: str) -> Version:
@@ -52,11 +54,11 @@ def merge_into_summary(batch: DataFrame, log: DataFrame, summary_dir: str) -> Ve
     summary = open_version(batch.sparkSession, summary_dir)
     newest_day = summary.partitions(DAILY_PATHS)[-1:]
     mark = summary.read(DAILY_PATHS, newest_day).agg(F.max("last_t")).first()[0]
-    known = log.select(*HIT_KEY).unionByName(summary.read(MERGED_KEYS))
+    known = _dated(log).select(*HIT_KEY, "dt").unionByName(summary.read(MERGED_KEYS))
 
     hits = encode_method(batch).select("hit_no", *HIT_KEY, "size")
-    chosen = pin(incremental_merge(hits, known, mark, "hit_no"))
-    days = days_of(chosen.select(epoch_date(F.col("t")).alias("dt")))
+    chosen = pin(_dated(incremental_merge(hits, known, mark, "hit_no")))
+    days = days_of(chosen)
     if not days:
         return summary
 
@@ -75,7 +77,7 @@ def merge_into_summary(batch: DataFrame, log: DataFrame, summary_dir: str) -> Ve
     )
     change = Change(summary)
     change.replace(DAILY_PATHS, by_day(merged), days)
-    change.append(MERGED_KEYS, chosen.orderBy("t"))
+    change.append(MERGED_KEYS, by_day(chosen, "t"))
     return change.commit()
 
 
@@ -87,7 +89,12 @@ def summary_changes(summary: Version) -> DataFrame:
     return summary.read(DAILY_PATHS).withColumns({"added": added, "action": action}).drop("version")
 
 
+def _dated(hits: DataFrame) -> DataFrame:
+    """A store's own ``dt`` is kept, as filters on it prune folders."""
+    return hits if "dt" in hits.columns else hits.withColumn("dt", epoch_date(F.col("t")))
+
+
 def _summarise(hits: DataFrame) -> DataFrame:
-    return hits.groupBy(epoch_date(F.col("t")).alias("dt"), "path").agg(
+    return _dated(hits).groupBy("dt", "path").agg(
         F.count("*").alias("hits"), total("size").alias("bytes"), F.max("t").alias("last_t")
     )

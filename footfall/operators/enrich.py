@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
@@ -78,8 +78,12 @@ def geolocate(hits: DataFrame, places: PlaceIndex, keep_unlocated: bool = False)
     placed = with_place(hits, places)
     if not keep_unlocated:
         placed = placed.where(F.isnotnull("place"))
-    names = {"gip_country": F.col("place.country_code"), "gip_city": F.col("place.city")}
-    return placed.withColumns(names).drop("place")
+    return placed.withColumns(place_columns()).drop("place")
+
+
+def place_columns() -> dict[str, Column]:
+    """The two columns in which a hit's ``place`` is stored."""
+    return {"gip_country": F.col("place.country_code"), "gip_city": F.col("place.city")}
 
 
 def _cut(pieces: DataFrame, bits: int) -> DataFrame:

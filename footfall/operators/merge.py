@@ -5,17 +5,40 @@ in one second are then two requests. Hits up to it are late. They may have been
 only one per key is kept, and only if the store lacks that key. No hit is too late.
 """
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.lookup import salted_join
-from footfall.operators.scope import time_scope
+from footfall.functions.times import DAY, period_start
+from footfall.operators.lookup import Lookup, salted_join
+from footfall.operators.scope import in_periods
 from footfall.schema import HIT_KEY
 
 # So many 8-byte hashes make a broadcast of a few dozen megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+class Lateness(NamedTuple):
+    """How many late hits a batch has, and the first second of each day that has one."""
+
+    hits: int
+    days: list[int]
+
+    @staticmethod
+    def aggregates(late: Column) -> list[Column]:
+        """The two values as ``late_hits`` and ``late_days``, for a pass that is made anyway."""
+        day = F.when(late, period_start(F.col("t"), DAY))
+        return [F.count(day).alias("late_hits"), F.collect_set(day).alias("late_days")]
+
+    @classmethod
+    def of(cls, late_hits: DataFrame) -> Lateness:
+        """Measure late hits in a pass of its own."""
+        return cls(*late_hits.agg(*cls.aggregates(F.lit(True))).first())
+
+
 def is_late(mark: int | None) -> Column:
     """Whether a hit is no newer than the mark. With an empty store (no mark) none is."""
     return F.lit(False) if mark is None else F.col("t") <= mark
@@ -28,33 +51,34 @@ def missing_late_hits(hits: DataFrame, stored: DataFrame, mark: int | None) -> D
 
 
 def incremental_merge(
-    hits: DataFrame, stored: DataFrame, mark: int | None, order: str
+    hits: DataFrame,
+    stored: DataFrame,
+    mark: int | None,
+    order: str,
+    lateness: Lateness | None = None,
 ) -> DataFrame:
-    """The hits to store: all new ones, and the first by ``order`` of each missing late key.
+    """The hits to store: all new ones, and of each missing late key the first by a unique order.
 
-    Both sides are reduced to one row per key before they are shuffled, so that a flood of copies
-    costs no more than any other key.
+    Most late hits are stored already, so only their key and order take part in the shuffle, and the
+    few that are missing are fetched afterwards. Both sides are first reduced to one row per key,
+    so that a flood of copies costs no more than any other key.
     """
-    others = [name for name in hits.columns if name not in (order, *HIT_KEY)]
     late = hits.where(is_late(mark))
-    recovered = (
-        late.groupBy(*HIT_KEY)
-        .agg(F.min(F.struct(order, *others)).alias("_first"))
-        .join(stored_keys(stored, late), HIT_KEY, "left_anti")
-        .select(*HIT_KEY, "_first.*")
-    )
+    firsts = late.groupBy(*HIT_KEY).agg(F.min(order).alias(order))
+    missing = firsts.join(stored_keys(stored, late, lateness), HIT_KEY, "left_anti")
+    recovered = Lookup(missing.select(order), order).join(late, "left_semi")
     return hits.where(~is_late(mark)).unionByName(recovered)
 
 
-def stored_keys(stored: DataFrame, late: DataFrame) -> DataFrame:
+def stored_keys(stored: DataFrame, late: DataFrame, lateness: Lateness | None = None) -> DataFrame:
     """Distinct stored keys with their number of ``copies``: at least those that late hits have.
 
-    The store is far larger than a batch, so it is thinned out before it is shuffled: by time, and,
-    if the late hits are few enough to broadcast, by the hashes of their keys.
+    The store is far larger than a batch, so it is thinned out before it is shuffled: to the days
+    with late hits and, if these are few enough to broadcast, by the hashes of their keys.
     """
-    count, eve = late.agg(F.count("*"), F.min("t") - 1).first()
-    stored = time_scope(stored, eve).where(F.lit(count > 0))
-    if count <= MAX_BROADCAST_KEYS:
+    lateness = lateness or Lateness.of(late)
+    stored = in_periods(stored, lateness.days, DAY)
+    if lateness.hits <= MAX_BROADCAST_KEYS:
         key_hash = F.xxhash64(*HIT_KEY)
         hashes = F.broadcast(late.select(key_hash.alias("_hash")))
         stored = stored.join(hashes, key_hash == F.col("_hash"), "left_semi")

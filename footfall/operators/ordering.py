@@ -29,18 +29,30 @@ def assign_ids(rows: DataFrame, order: Sequence[str], after: int | None = None)
     return numbered.select((F.col("_row") + F.col("_shift")).alias("id"), *rows.columns)
 
 
-def assign_ids_by_position(rows: DataFrame, after: int | None = None) -> DataFrame:
+def assign_ids_by_position(
+    rows: DataFrame, after: int | None = None, only: Column | None = None
+) -> DataFrame:
     """:func:`assign_ids` for rows that stem from lines of text logs, in the order of the lines.
 
-    The blocks in which the logs were read serve as stretches, which spares the sampling pass.
+    The blocks in which the logs were read serve as stretches, which spares the sampling pass. With
+    a condition ``only``, the other rows are not counted and get a null.
     """
+    counts = F.lit(True) if only is None else only
     in_block = Window.partitionBy("position.block").orderBy("position.row")
-    return _count_through_blocks(rows, F.row_number().over(in_block), "id", [], (after or 0) + 1)
+    so_far = F.count_if(counts).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    counted = pin(rows.withColumn("_row", F.when(counts, so_far)))
+    return _count_through_blocks(counted, counted, "id", [], (after or 0) + 1)
+
 
+def number_lines(lines: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to all the lines of text logs. Needs no shuffle.
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, to all the lines of text logs. Needs no shuffle."""
-    return _count_through_blocks(lines, F.col("position.row"), "line_no", ["file_name"], 1)
+    If the lines are only a selection, ``among`` is a written table of all.
+    """
+    if among is None:
+        lines = among = pin(lines)
+    lines, among = (rows.withColumn("_row", F.col("position.row")) for rows in (lines, among))
+    return _count_through_blocks(lines, among, "line_no", ["file_name"], 1)
 
 
 def follow(rows: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -117,16 +129,19 @@ def _earlier(groups: Sequence[str], order: str) -> WindowSpec:
 
 
 def _count_through_blocks(
-    rows: DataFrame, in_block: Column, name: str, within: Sequence[str], first: int
+    rows: DataFrame, among: DataFrame, name: str, within: Sequence[str], first: int
 ) -> DataFrame:
-    blocks = pin(rows.withColumn("_row", in_block)).withColumn("_block", F.col("position.block"))
-    shifts = Lookup(_shifts(blocks, within, "_block", first).drop(*within), "_block")
-    return shifts.join(blocks).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    """Turn ``_row``, which counts within each block of lines, into a count through all blocks."""
+    block = {"_block": F.col("position.block")}
+    shifts = _shifts(among.withColumns(block), within, "_block", first).drop(*within)
+    shifted = Lookup(shifts, "_block").join(rows.withColumns(block))
+    return shifted.select(*rows.drop("_row").columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
 def _shifts(rows: DataFrame, within: Sequence[str], stretch: str, first: int) -> DataFrame:
     """Per stretch, what to add to ``_row`` so that a group's stretches count on from ``first``."""
-    sizes = rows.groupBy(*within, stretch).agg(F.count("*").alias("n"), F.min("_row").alias("low"))
+    counted, low = F.count("_row").alias("n"), F.min("_row").alias("low")
+    sizes = rows.groupBy(*within, stretch).agg(counted, low)
     before = F.coalesce(F.sum("n").over(_earlier(within, stretch)), F.lit(0))
     return sizes.select(*within, stretch, (before - F.col("low") + first).alias("_shift"))
 

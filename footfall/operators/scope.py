@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.http import NO_REFERRER
-from footfall.functions.text import starts_with_nocase
-from footfall.functions.times import DAY, epoch_date
+from footfall.functions.text import any_of, starts_with_nocase
+from footfall.functions.times import DAY, date_of, epoch_date
 from footfall.site import Site
 
 
@@ -68,6 +69,18 @@ def time_scope(log: DataFrame, after: int | None, until: int | None = None) -> D
     return log
 
 
+def in_periods(rows: DataFrame, starts: Iterable[int], seconds: int, t: str = "t") -> DataFrame:
+    """The rows in any of some days or parts of days, by filters that prune folders and files."""
+    starts = set(starts)
+    firsts = sorted(start for start in starts if start - seconds not in starts)
+    lasts = sorted(start + seconds - 1 for start in starts if start + seconds not in starts)
+    rows = rows.where(any_of(F.col(t).between(*run) for run in zip(firsts, lasts)))
+    if "dt" not in rows.columns:
+        return rows
+    days = (F.lit(str(day)).cast("date") for day in sorted(set(map(date_of, starts))))
+    return rows.where(F.col("dt").isin(*days))
+
+
 def last_load_mark(loads: DataFrame) -> int | None:
     """The newest time that was stored when any load began; None before the first load."""
     latest = loads.orderBy(F.desc("max_t_at_load_start")).first()

@@ -4,24 +4,27 @@ No window here ever sees a visitor's single hits. They are first reduced to one
 or per second, so that the work per visitor is limited by the calendar and not by its traffic.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, period_no
-from footfall.operators.lookup import Lookup
 from footfall.schema import VISITOR
 
 VISIT_GAP = 1800
 
+SPAN_KEY = [*VISITOR, "period"]
 
-def activity_spans(hits: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """``start_t``, ``end_t`` and ``hits`` per visitor and ``period`` as long as the gap.
 
-    No pause inside such a period can end a visit, so every span lies in a single one.
-    """
-    return hits.groupBy(*VISITOR, period_no(F.col("t"), gap).alias("period")).agg(
-        F.min("t").alias("start_t"), F.max("t").alias("end_t"), F.count("*").alias("hits")
-    )
+def with_period(hits: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """Add the number of a ``period`` as long as the gap. No pause inside one can end a visit."""
+    return hits.withColumn("period", period_no(F.col("t"), gap))
+
+
+def activity_spans(hits: DataFrame, gap: int = VISIT_GAP, **aggregates: Column) -> DataFrame:
+    """``start_t``, ``end_t``, ``hits`` and any other aggregates per visitor and period."""
+    measures = {"start_t": F.min("t"), "end_t": F.max("t"), "hits": F.count("*"), **aggregates}
+    spans = with_period(hits, gap).groupBy(*SPAN_KEY)
+    return spans.agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
 def chain_spans(spans: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
@@ -34,10 +37,12 @@ def chain_spans(spans: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 
 
 def with_visit(hits: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """Add ``visit_t``, the time of the first hit of each hit's visit."""
-    key = [*VISITOR, "period"]
-    visits = Lookup(chain_spans(activity_spans(hits, gap), gap).select(*key, "visit_t"), *key)
-    return visits.join(hits.withColumn("period", period_no(F.col("t"), gap))).drop("period")
+    """Add ``visit_t``, the time of the first hit of each hit's visit.
+
+    Both sides of this join grow with the hits. The period in its key spreads a busy visitor.
+    """
+    visits = chain_spans(activity_spans(hits, gap), gap).select(*SPAN_KEY, "visit_t")
+    return with_period(hits, gap).join(visits, SPAN_KEY).drop("period")
 
 
 def visit_moments(hits: DataFrame, gap: int = VISIT_GAP) -> DataFrame:

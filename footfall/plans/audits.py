@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.enrich import place_index
+from footfall.operators.rules import RogueRules
 from footfall.plans.example import SITE
 from footfall.plans.loading import WITH_LAST_MONTH
-from footfall.reports import abuse, audits
+from footfall.reports import abuse, audits, impostors
 from footfall.sources.tables import read_table
 
 
@@ -87,3 +88,14 @@ def similar_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
 def scanner_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probing addresses, grouped through the rare paths that they share."""
     return abuse.scanner_campaigns(read_table(spark, data_dir, "hit_log"))
+
+
+def discover_referrer_spam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referring hosts, and which of them look like spam that the site's rules let through."""
+    rules = RogueRules.from_table(read_table(spark, data_dir, "rogue_rules"))
+    return impostors.discover_referrer_spam(read_table(spark, data_dir, "hit_log"), SITE, rules)
+
+
+def verify_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the addresses with a crawler's name come from that crawler's domain."""
+    return impostors.verify_crawlers(read_table(spark, data_dir, "hit_log"))

@@ -141,3 +141,36 @@ SCANNER_CAMPAIGNS = """
     FROM (SELECT ipnr, count(*) AS probes FROM probes GROUP BY ipnr)
         JOIN (SELECT ipnr, min(origin) AS campaign FROM reached GROUP BY ipnr) USING (ipnr)
 """
+
+REFERRER_SPAM = f"""
+    WITH hits AS MATERIALIZED (
+        SELECT *, regexp_extract({sql.folded("referrer")}, '^https?://([^/?#:]*)', 1) AS host
+        FROM hit_log),
+    arrivals AS MATERIALIZED (
+        SELECT *, EXISTS (
+            SELECT 1 FROM hits n
+            WHERE n.host = 'www.site.example' AND n.ipnr = a.ipnr
+                AND n.agent IS NOT DISTINCT FROM a.agent
+                AND n.t BETWEEN a.t AND a.t + 1800) AS went_on
+        FROM hits a WHERE requisite = 0 AND host NOT IN ('', 'www.site.example'))
+    SELECT *, arrivals >= 5 AND 10 * followed <= arrivals AND uncaught > 0 AS candidate
+    FROM (
+        SELECT host, count(*) AS arrivals, count(DISTINCT ipnr) AS addresses,
+            count(*) FILTER (went_on) AS followed, count(*) FILTER (new_rogue = 0) AS uncaught
+        FROM {sql.with_rogue("arrivals")} GROUP BY host)
+"""
+
+CRAWLER_VERDICTS = f"""
+    WITH hits AS (
+        SELECT *, CASE WHEN contains(rtrim(fqn, '.'), '.') THEN {sql.DOMAIN} END AS domain
+        FROM (SELECT robot, ipnr, rogue, {sql.folded("fqn")} AS fqn
+              FROM hit_log WHERE robot <> '')),
+    homes AS (
+        SELECT robot, domain AS home_domain
+        FROM hits WHERE domain IS NOT NULL GROUP BY robot, domain
+        QUALIFY 2 * count(DISTINCT ipnr) > sum(count(DISTINCT ipnr)) OVER (PARTITION BY robot))
+    SELECT robot, ipnr, count(*) AS hits, count(*) FILTER (rogue = 1) AS rogue_hits, home_domain,
+        CASE WHEN home_domain IS NULL OR count(domain) = 0 THEN 'unknown'
+            WHEN bool_or(domain = home_domain) THEN 'genuine' ELSE 'suspect' END AS verdict
+    FROM hits LEFT JOIN homes USING (robot) GROUP BY robot, ipnr, home_domain
+"""

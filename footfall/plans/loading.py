@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
-from footfall.jobs import archive, load, refresh
+from footfall.jobs import archive, consolidate, load, refresh
 from footfall.operators.ordering import number_lines
 from footfall.operators.scope import is_robot
 from footfall.plans.example import FETCH_DAY, SITE
 from footfall.plans.staging import as_log_folder, as_store, new_folder, side_by_side
 from footfall.sources.commits import Change, Table, Version, open_version
 from footfall.sources.store import HITS, LOADS
+from footfall.sources.tables import read_table
 from footfall.sources.text_logs import LogFolder
 
 logger = logging.getLogger(__name__)
@@ -28,10 +29,10 @@ class Interruption(Exception):
 class InterruptedChange(Change):
     """A change that fails after the hits are written, when the audit row is due."""
 
-    def append(self, table: Table, rows: DataFrame, **options: str) -> None:
+    def append(self, table: Table, rows: DataFrame, label: str = "w") -> None:
         if table == LOADS:
             raise Interruption("stopped between the hits and the audit row")
-        super().append(table, rows, **options)
+        super().append(table, rows, label)
 
 
 def archive_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def upgrade_legacy_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that a strict load of today's and this month's archives appends; none if refused."""
-    archives, store_dir, lookups = _load_inputs(spark, data_dir)
+    archives, store_dir, lookups = load_inputs(spark, data_dir)
     before = open_version(spark, store_dir)
     names = load.current_archives(SITE.log_name, FETCH_DAY)
     try:
@@ -64,10 +65,26 @@ def load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that a load appends which takes last month's archive too and quarantines damage."""
-    archives, store_dir, lookups = _load_inputs(spark, data_dir)
+    archives, store_dir, lookups = load_inputs(spark, data_dir)
     return load.load_logs(archives, WITH_LAST_MONTH, store_dir, lookups, strict=False).hits()
 
 
+def load_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the load with last month's archive drops or recovers, from its own journal."""
+    archives, store_dir, lookups = load_inputs(spark, data_dir)
+    store = load.load_logs(archives, WITH_LAST_MONTH, store_dir, lookups, strict=False).after
+    return load.load_journal(store, store.number)
+
+
+def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits that the old table and the legacy archives add to the store, with their origin."""
+    legacy, store_dir, lookups = load_inputs(spark, data_dir, "legacy_lines")
+    old_log, hosts = (read_table(spark, data_dir, name) for name in ("hit_log_v0", "ip_hosts"))
+    folders = legacy.path, new_folder(spark, "archive"), store_dir
+    loaded = consolidate.consolidate_history(old_log, hosts, *folders, lookups)
+    return consolidate.hits_with_origin(loaded)
+
+
 def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from all archives, and sum up each of its days."""
     archives = as_log_folder(spark, data_dir, "archive_lines")
@@ -90,7 +107,7 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what readers see after a stopped load, its restart and a repeat."""
-    archives, store_dir, lookups = _load_inputs(spark, data_dir)
+    archives, store_dir, lookups = load_inputs(spark, data_dir)
     seen = []
     try:
         doomed = InterruptedChange(open_version(spark, store_dir))
@@ -105,14 +122,15 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and load the server logs, and count the pages that people have read since."""
-    fetched, store_dir, lookups = _load_inputs(spark, data_dir, "raw_lines")
+    fetched, store_dir, lookups = load_inputs(spark, data_dir, "raw_lines")
     folders = (fetched.path, new_folder(spark, "archive"), store_dir)
     return refresh.refresh_and_report(spark, *folders, lookups, SITE, FETCH_DAY, last_month=True)
 
 
-def _load_inputs(
+def load_inputs(
     spark: SparkSession, data_dir: str, lines: str = "archive_lines"
 ) -> tuple[LogFolder, str, load.Lookups]:
+    """A table of lines as text logs, the folder of a new store, and the lookups."""
     return side_by_side(
         spark,
         lambda: as_log_folder(spark, data_dir, lines),

@@ -2,8 +2,10 @@
 
 from footfall.plans import shared_sql as sql
 from footfall.plans.operators_sql import NORMALIZED_LINES, UPGRADED_LINES
+from footfall.plans.upkeep_sql import MIGRATED_HITS
 
 _CURRENT = ["access_ssl_log", "access_ssl_log.processed"]
+_WITH_LAST_MONTH = [*_CURRENT, "access_ssl_log.2024_02"]
 
 
 def _archives(lines: str, name: str) -> str:
@@ -21,10 +23,20 @@ ARCHIVED_RAW_LOGS = _archives(
         '%Y_%m'))""",
 )
 
+_LEGACY_NAMES = """(
+    SELECT file_name, month || CASE WHEN count(*) OVER (PARTITION BY month) = 1 THEN ''
+        WHEN n < 26 THEN chr(97 + n) ELSE chr(96 + n // 26) || chr(97 + n % 26) END AS new_name
+    FROM (
+        SELECT *, (row_number() OVER (PARTITION BY month ORDER BY file_name) - 1)::INTEGER AS n
+        FROM (
+            SELECT DISTINCT file_name, coalesce('access_log.' || replace(
+                nullif(regexp_extract(file_name, '___([0-9]{4}-[0-9]{2})', 1), ''), '-', '_'),
+                file_name) AS month
+            FROM legacy_lines))
+)"""
+
 UPGRADED_ARCHIVES = _archives(
-    UPGRADED_LINES,
-    """'access_log.'
-        || replace(nullif(regexp_extract(file_name, '___([0-9]{4}-[0-9]{2})', 1), ''), '-', '_')""",
+    f"SELECT * FROM ({UPGRADED_LINES}) JOIN {_LEGACY_NAMES} USING (file_name)", "new_name"
 )
 
 STRICTLY_LOADED_HITS = f"""
@@ -34,7 +46,7 @@ STRICTLY_LOADED_HITS = f"""
 """
 
 HITS_LOADED_WITH_LAST_MONTH = f"""
-    SELECT * FROM {sql.appended(sql.ARCHIVE_FIELDS, [*_CURRENT, "access_ssl_log.2024_02"])}
+    SELECT * FROM {sql.appended(sql.ARCHIVE_FIELDS, _WITH_LAST_MONTH)}
 """
 
 FIRST_LOAD_PER_DAY = f"""
@@ -69,3 +81,43 @@ PAGES_READ_AFTER_REFRESH = f"""
         AND t > (SELECT coalesce(max(t), -1) FROM hit_log)
     GROUP BY ALL ORDER BY ALL
 """
+
+_LOADED_LINES = sql.appended(sql.ARCHIVE_FIELDS, _WITH_LAST_MONTH, more=", line_id")
+_CHOSEN_LINES = sql.chosen("hits", "hit_log", "file_rank, line_id")
+
+LOAD_JOURNAL = f"""
+    WITH lines AS MATERIALIZED (
+        SELECT *, list_position({_WITH_LAST_MONTH}, file_name) AS file_rank,
+            row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no
+        FROM {sql.ARCHIVE_FIELDS} WHERE file_name IN {_WITH_LAST_MONTH}),
+    hits AS (SELECT * FROM lines WHERE reason IS NULL),
+    passing AS MATERIALIZED (
+        SELECT * FROM hits WHERE {sql.METHOD} IS NULL
+            OR line_id IN (SELECT line_id FROM {_CHOSEN_LINES})),
+    ids AS (SELECT id, line_id FROM {_LOADED_LINES})
+    SELECT file_name, line_no, 'damaged' AS event, line,
+        NULL::BIGINT AS t, NULL AS ipnr, NULL AS verb, NULL::BIGINT AS id
+    FROM lines WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT file_name, line_no, event, line, t, ipnr, verb, id
+    FROM (
+        SELECT *, unnest([
+            if({sql.METHOD} IS NULL, 'unknown_verb', NULL),
+            if(place IS NULL, 'unlocated', NULL),
+            if(t <= (SELECT max(t) FROM hit_log), 'late', NULL)]) AS event
+        FROM {sql.with_place("passing")} LEFT JOIN ids USING (line_id))
+    WHERE event IS NOT NULL
+"""
+
+CONSOLIDATED_HITS = f"""
+    WITH from_table AS MATERIALIZED (
+        SELECT * REPLACE (
+            (SELECT coalesce(max(id), 0) FROM hit_log) + row_number() OVER (ORDER BY m.id) AS id),
+            'table' AS origin, m.id AS old_id
+        FROM ({MIGRATED_HITS}) m ANTI JOIN hit_log USING (t, ipnr, path, method)),
+    so_far AS MATERIALIZED (FROM hit_log UNION ALL SELECT {sql.HIT_COLUMNS} FROM from_table),
+    upgraded AS ({UPGRADED_LINES})
+    SELECT * FROM from_table
+    UNION ALL
+    SELECT *, 'legacy', NULL FROM {sql.appended(sql.archive_fields("upgraded"), None, "so_far")}
+"""

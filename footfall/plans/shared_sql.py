@@ -88,12 +88,15 @@ RAW_FIELDS = _fields(
     ["ipnr", "d", "mo", "y", "h", "mi", "s"],
     "list_position(string_split('Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec', ' '), f.mo)",
 )
-ARCHIVE_FIELDS = _fields(
-    "archive_lines",
-    f"([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}}) {_CLOCK} {_ADDRESS}",
-    ["y", "mo", "d", "h", "mi", "s", "ipnr"],
-    "f.mo",
-)
+
+
+def archive_fields(lines: str) -> str:
+    """The fields of archive lines, and the ``reason`` why a line has none."""
+    head = f"([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}}) {_CLOCK} {_ADDRESS}"
+    return _fields(lines, head, ["y", "mo", "d", "h", "mi", "s", "ipnr"], "f.mo")
+
+
+ARCHIVE_FIELDS = archive_fields("archive_lines")
 
 
 def with_fqn(hits: str) -> str:
@@ -158,7 +161,7 @@ def chosen(hits: str, stored: str, order: str) -> str:
     )"""
 
 
-def appended(fields: str, files: list[str] | None, stored: str = "hit_log") -> str:
+def appended(fields: str, files: list[str] | None, stored: str = "hit_log", more: str = "") -> str:
     """The rows that a load of the given files, or of all by name, adds to the stored hits."""
     rank = f"list_position({files}, file_name)" if files else "file_name"
     hits = f"(SELECT *, {rank} AS file_rank FROM {fields} WHERE reason IS NULL AND {rank} NOT NULL)"
@@ -170,6 +173,6 @@ def appended(fields: str, files: list[str] | None, stored: str = "hit_log") -> s
             FROM {with_fqn(with_place("merged"))} WHERE place IS NOT NULL)
         SELECT id, t, method, path, status, referrer, {IS_ASSET}::INTEGER AS requisite,
             new_rogue AS rogue, new_robot AS robot, place.country_code AS gip_country,
-            place.city AS gip_city, ipnr, fqn, agent, size
+            place.city AS gip_city, ipnr, fqn, agent, size{more}
         FROM {with_rogue(with_robot("numbered", "id"))}
     )"""

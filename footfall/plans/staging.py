@@ -35,9 +35,13 @@ def file_names(lines: DataFrame) -> list[str]:
 
 def as_log_folder(spark: SparkSession, data_dir: str, table: str) -> LogFolder:
     """A table of lines as the text logs that it describes."""
-    lines = read_table(spark, data_dir, table)
-    folder = LogFolder(spark, new_folder(spark, table))
-    folder.write(in_order(lines, "line_id"), file_names(lines))
+    return as_files(read_table(spark, data_dir, table))
+
+
+def as_files(lines: DataFrame) -> LogFolder:
+    """Lines as ordinary plain and gzipped files; a log too large for one task comes in pieces."""
+    folder = LogFolder(lines.sparkSession, new_folder(lines.sparkSession, "logs"))
+    folder.write(in_order(lines, "line_id"), file_names(lines), as_files=True)
     return folder
 
 

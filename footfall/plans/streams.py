@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.archive import monthly_name
-from footfall.jobs.load import Loaded, Lookups
+from footfall.jobs.load import CurrentLookups, Loaded
 from footfall.operators.enrich import place_index
 from footfall.operators.rules import RogueRules
 from footfall.plans.example import FETCH_DAY, SITE
@@ -15,6 +15,7 @@ from footfall.plans.loading import WITH_LAST_MONTH
 from footfall.plans.staging import as_store, file_names, in_deliveries, new_folder
 from footfall.sources.commits import Version, latest_version
 from footfall.sources.tables import read_table
+from footfall.sources.text_logs import LogFolder, in_order
 from footfall.streaming import loader, monitors
 from footfall.streaming.runner import Sink, arriving_lines
 
@@ -25,7 +26,7 @@ ARCHIVES_OLDEST_FIRST = [monthly_name(SITE.log_name, FETCH_DAY, 2), *reversed(WI
 
 def stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits appended to the store when the archives arrive one by one, oldest first."""
-    lookups = Lookups.read(spark, data_dir, SITE)
+    lookups = CurrentLookups(spark, data_dir, SITE)
     before = latest_version(spark, as_store(spark, data_dir))
     archived = read_table(spark, data_dir, "archive_lines")
     present = file_names(archived)
@@ -34,7 +35,7 @@ def stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         {name: archived.where(F.col("file_name") == name) for name in arriving},
         before.root.path,
-        lambda lines, sink: loader.stream_logs(lines, lookups, sink),
+        lambda inbox, sink: loader.stream_logs(inbox, lookups, sink),
     )
     return Loaded(before, after).hits()
 
@@ -46,7 +47,9 @@ def stream_raw_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         {f"{SITE.log_name}.{no}": lines for no, lines in enumerate(deliveries, 1)},
         new_folder(spark, "tables"),
-        monitors.stream_raw_hourly_status,
+        lambda inbox, sink: monitors.stream_raw_hourly_status(
+            arriving_lines(spark, inbox.path), sink
+        ),
     )
     return tables.read(monitors.HOURLY_STATUS)
 
@@ -84,13 +87,17 @@ def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_logs(
-    spark: SparkSession, logs: dict[str, DataFrame], table_dir: str, start: StartStream
+    spark: SparkSession,
+    logs: dict[str, DataFrame],
+    table_dir: str,
+    start: Callable[[LogFolder, Sink], StreamingQuery],
 ) -> Version:
     """Deliver whole text logs in turn. The stream catches up, stops and resumes for each."""
-    inbox, sink = new_folder(spark, "inbox"), Sink(table_dir, new_folder(spark, "progress"))
+    inbox = LogFolder(spark, new_folder(spark, "inbox"))
+    sink = Sink(table_dir, new_folder(spark, "progress"))
     for name, lines in logs.items():
-        lines.orderBy("line_id").select("line").write.text(f"{inbox}/{name}")
-        start(arriving_lines(spark, inbox), sink).awaitTermination()
+        inbox.write(in_order(lines.withColumn("file_name", F.lit(name)), "line_id"), [name])
+        start(inbox, sink).awaitTermination()
     return latest_version(spark, table_dir)
 
 

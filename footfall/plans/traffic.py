@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.sketches import store_visitor_sketches
 from footfall.plans.example import NOW, SITE
 from footfall.plans.staging import new_folder
-from footfall.reports import audience, content, estimates, links
+from footfall.reports import audience, content, estimates, links, routes, weight
 from footfall.sources.tables import read_table
 
 
@@ -89,3 +89,13 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses, paths, referrers and agents with at least half a percent of the hits."""
     return estimates.approx_heavy_hitters(read_table(spark, data_dir, "hit_log"))
+
+
+def page_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that each page costs together with its assets."""
+    return weight.page_weight(read_table(spark, data_dir, "hit_log"), SITE)
+
+
+def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes through the site that at least five visits take."""
+    return routes.frequent_routes(read_table(spark, data_dir, "hit_log"), SITE)

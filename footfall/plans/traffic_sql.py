@@ -134,3 +134,37 @@ CLICK_DEPTHS = f"""
     FROM (SELECT source AS page FROM links UNION SELECT target FROM links)
         LEFT JOIN reached USING (page)
 """
+
+PAGE_WEIGHTS = f"""
+    WITH views AS (
+        SELECT *, split_part(path, '?', 1) AS page
+        FROM {sql.HUMAN_HITS} WHERE status IN (200, 304)),
+    charged AS (
+        SELECT v.id, coalesce(a.size, 0) AS size
+        FROM hit_log a JOIN views v ON a.ipnr = v.ipnr AND a.agent = v.agent
+            AND split_part(a.referrer, '?', 1) = '{SITE.origin}' || v.page
+        WHERE a.requisite = 1 AND a.t BETWEEN v.t AND v.t + 30
+        QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY v.t DESC, v.id DESC) = 1),
+    weighed AS (
+        SELECT page, coalesce(v.size, 0) AS own, count(c.id) AS n, coalesce(sum(c.size), 0) AS more
+        FROM views v LEFT JOIN charged c ON v.id = c.id GROUP BY v.id, page, v.size)
+    SELECT page, count(*) AS views, sum(own)::BIGINT AS page_bytes, sum(n)::BIGINT AS assets,
+        sum(more)::BIGINT AS asset_bytes, avg(own + more) AS mean_bytes,
+        max(own + more)::BIGINT AS max_bytes
+    FROM weighed GROUP BY page
+"""
+
+FREQUENT_ROUTES = f"""
+    WITH trails AS (
+        SELECT min(id) AS visit, list(page ORDER BY t, id) AS trail
+        FROM (
+            SELECT *, split_part(path, '?', 1) AS page FROM {_VISIT_HITS}
+            QUALIFY page IS DISTINCT FROM lag(page) OVER (
+                PARTITION BY ipnr, agent, visit_no ORDER BY t, id))
+        GROUP BY ipnr, agent, visit_no),
+    starts AS (SELECT *, unnest(range(1, len(trail))) AS a FROM trails),
+    stretches AS (SELECT *, unnest(generate_series(a + 1, len(trail))) AS b FROM starts)
+    SELECT trail[a:b] AS route, (b - a + 1)::INTEGER AS pages, count(DISTINCT visit) AS visits,
+        count(*) FILTER (a = 1) AS entries, count(*) FILTER (b = len(trail)) AS exits
+    FROM stretches GROUP BY route, pages HAVING visits >= 5
+"""

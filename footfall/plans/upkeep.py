@@ -1,23 +1,27 @@
 """Plans that migrate, update, summarise, back up and query stored tables."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import epoch_date
-from footfall.jobs import maintain, migrate, query, summary
+from footfall import schema
+from footfall.functions.times import DAY, HOUR, epoch_date
+from footfall.jobs import backup, maintain, migrate, query, retention, summary
 from footfall.operators.classify import Classifier
 from footfall.operators.enrich import place_index
-from footfall.plans.example import SITE, TODAY
+from footfall.plans.example import NOW, SITE, TODAY
 from footfall.plans.staging import as_store, new_folder
 from footfall.reports import old_table
 from footfall.sources.commits import open_version
-from footfall.sources.store import HITS, LOADS
+from footfall.sources.store import HITS, LOADS, append_log, new_store
 from footfall.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+COMPACT_FROM = date(2024, 2, 1)
+
 REQUESTS_BY_DAY_METHOD_AND_STATUS = """
     SELECT dt, method, status,
            count(*) AS cnt, coalesce(sum(size), 0) AS bytes, count(DISTINCT ipnr) AS addresses
@@ -87,21 +91,21 @@ def reclassify_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store_dir = as_store(spark, data_dir, with_history=False)
     updated = maintain.reclassify_log(spark, store_dir, Classifier.read(spark, data_dir, SITE))
     pairs = (name for column in updated.columns for name in (f"old_{column}", column))
-    return updated.comparison().where("changed").select("id", *pairs)
+    return updated.changed().select("id", *pairs)
 
 
 def snapshot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take today's snapshot, see that a second is refused, and count its rows per table and day."""
     store_dir, backup_dir = as_store(spark, data_dir), new_folder(spark, "backup")
-    maintain.snapshot_tables(spark, store_dir, backup_dir, TODAY)
+    backup.snapshot_tables(spark, store_dir, backup_dir, TODAY)
     try:
-        maintain.snapshot_tables(spark, store_dir, backup_dir, TODAY)
+        backup.snapshot_tables(spark, store_dir, backup_dir, TODAY)
     except FileExistsError as refusal:
         logger.info("second snapshot refused: %s", refusal)
     else:
         raise RuntimeError("a snapshot was replaced")
 
-    name = maintain.snapshot_name(TODAY)
+    name = backup.snapshot_name(TODAY)
     snapshot = open_version(spark, f"{backup_dir}/{name}")
     hits = snapshot.read(HITS).select(F.lit(HITS.name).alias("table_name"), "t")
     loads = snapshot.read(LOADS).select(F.lit(LOADS.name), "t_load_start")
@@ -112,6 +116,34 @@ def snapshot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hits in three-hourly appends, compact the later days, and measure every day."""
+    log, store_dir = read_table(spark, data_dir, "hit_log"), new_folder(spark, "store")
+    change, second_of_day = new_store(spark, store_dir), F.pmod("t", F.lit(DAY))
+    for start in range(0, DAY, 3 * HOUR):
+        stretch = log.where(second_of_day.between(start, start + 3 * HOUR - 1))
+        append_log(change, stretch, costly=True)
+    before = change.commit().file_sizes(HITS).toDF("dt", "files_before", "bytes_before")
+
+    store = maintain.compact_store(spark, store_dir, COMPACT_FROM)
+    after = store.file_sizes(HITS).select("dt", F.col("files").alias("files_after"))
+    texts = (F.col(name).cast("string") for name in schema.HIT_LOG.names)
+    checksum = F.sum(F.crc32(F.array_join(F.array(*texts), "|", "<null>"))).alias("checksum")
+    days = store.read(HITS).groupBy("dt").agg(F.count("*").alias("hits"), checksum)
+    selected = (F.col("dt") >= COMPACT_FROM).alias("selected")
+    return (
+        days.join(before, "dt")
+        .join(after, "dt")
+        .select("dt", selected, "hits", "checksum", "files_before", "files_after", "bytes_before")
+    )
+
+
+def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hits after those over 60 days old were deleted and those over 30 masked."""
+    store_dir = as_store(spark, data_dir, with_history=False)
+    return retention.apply_retention(spark, store_dir, NOW).read(HITS).drop("dt")
+
+
 def sql_over_stored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hits by date, and ask in SQL for the requests per day, method and status."""
     store_dir = as_store(spark, data_dir, with_history=False)

@@ -1,6 +1,7 @@
 """The results of :mod:`footfall.plans.upkeep`, restated in DuckDB SQL."""
 
 from footfall.plans import shared_sql as sql
+from footfall.plans.example import NOW
 
 
 def _whole(text: str) -> str:
@@ -116,3 +117,13 @@ MERGED_DAILY_SUMMARY = f"""
               UNION ALL SELECT t, path, size, NULL FROM hit_log)
         GROUP BY ALL)
 """
+
+RETAINED_HITS = rf"""
+    SELECT * FROM hit_log WHERE t >= {NOW} - 30 * 86400
+    UNION ALL
+    SELECT * REPLACE (
+        if(regexp_full_match(ipnr, '([0-9]+\.){{3}}[0-9]+'),
+            regexp_replace(ipnr, '[0-9]+$', '0'), '0.0.0.0') AS ipnr,
+        '' AS fqn, NULL AS gip_city, regexp_extract(referrer, '^[^?#]*') AS referrer)
+    FROM hit_log WHERE t >= {NOW} - 60 * 86400 AND t < {NOW} - 30 * 86400
+"""

@@ -7,28 +7,43 @@ from footfall.functions.aggregates import total
 from footfall.functions.times import epoch_date, week_start
 from footfall.operators.ordering import exact_median, max_before
 from footfall.operators.scope import human_traffic, is_human, is_robot
-from footfall.operators.visits import visit_moments, with_visit
+from footfall.operators.visits import (
+    SPAN_KEY,
+    activity_spans,
+    chain_spans,
+    visit_moments,
+    with_period,
+)
 from footfall.schema import VISITOR
 from footfall.site import Site
-from footfall.sources.workspace import pin
+from footfall.sources.workspace import pin, work_table
 
 
 def visit_sessions(log: DataFrame, site: Site) -> DataFrame:
-    """One row per human visit, with its length, entry page, source and exit page."""
-    hits = human_traffic(log, site).select(*VISITOR, "t", "id", "path", "referrer")
-    first = F.min(F.struct("t", "id", "path", "referrer"))
-    last = F.max(F.struct("t", "id", "path"))
-    return (
-        with_visit(hits)
-        .groupBy(*VISITOR, F.col("visit_t").alias("start_t"))
-        .agg(
-            last["t"].alias("end_t"),
-            F.count("*").alias("hits"),
-            F.count_distinct("path").alias("pages"),
-            first["path"].alias("entry_path"),
-            first["referrer"].alias("entry_referrer"),
-            last["path"].alias("exit_path"),
-        )
+    """One row per human visit, with its length, entry page, source and exit page.
+
+    The spans carry their first and last hit, so only distinct paths are joined back to them.
+    """
+    hits, visit = human_traffic(log, site), [*VISITOR, "visit_t"]
+    ends = {
+        "first": F.min(F.struct("t", "id", "path", "referrer")),
+        "last": F.max(F.struct("t", "id", "path")),
+    }
+    spans = work_table(chain_spans(activity_spans(hits, **ends)))
+    paths = with_period(hits).select(*SPAN_KEY, "path").distinct()
+    pages = paths.join(spans, SPAN_KEY).groupBy(*visit).agg(F.count_distinct("path").alias("pages"))
+    visits = spans.groupBy(*visit).agg(
+        F.sum("hits").alias("hits"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    return visits.join(pages, visit).select(
+        *VISITOR,
+        F.col("visit_t").alias("start_t"),
+        F.col("last.t").alias("end_t"),
+        "hits",
+        "pages",
+        F.col("first.path").alias("entry_path"),
+        F.col("first.referrer").alias("entry_referrer"),
+        F.col("last.path").alias("exit_path"),
     )
 
 

@@ -4,29 +4,45 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from footfall.functions.times import DAY, midnight
 from footfall.learning import agents, forecast
 from footfall.operators.enrich import place_index
-from footfall.operators.rules import read_robot_rules
+from footfall.operators.rules import RogueRules, read_robot_rules
 from footfall.operators.scope import Scope
-from footfall.reports import abuse, audience, audits, content, counts, estimates, links, listings
+from footfall.reports import (
+    abuse,
+    audience,
+    audits,
+    content,
+    counts,
+    estimates,
+    impostors,
+    links,
+    listings,
+    routes,
+    weight,
+)
 from footfall.site import Site
+from footfall.sources.commits import Version
+from footfall.sources.store import HITS, LOADS, extent_of, read_days
 from footfall.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Request:
-    """The hit table, its load history and the options. A report uses those that concern it.
+    """A store and the options. A report uses those that concern it.
 
     Attributes:
         now: The end of rolling periods, in epoch seconds.
-        last_days: Report on so many days before now, instead of the time since the last load.
-            The trail of a single address always starts at the last load.
+        last_days: Report on so many days before now. Without it, everyday reports cover the time
+            since the last load, and the others all time.
         include_owner: Count the owner's requests as human traffic.
         harmless_only: Leave crawlers and abuse out of an address's trail.
         host: A fragment of a host name, in which ``_`` and ``%`` are wildcards.
@@ -34,8 +50,7 @@ class Request:
         lookup_dir: The data folder with the address ranges and the rules.
     """
 
-    log: DataFrame
-    loads: DataFrame
+    store: Version
     site: Site = Site()
     now: int = field(default_factory=lambda: int(time.time()))
     last_days: int | None = None
@@ -53,13 +68,34 @@ class Request:
     skip_hosts: tuple[str, ...] = ()
     lookup_dir: str | None = None
 
-    @property
+    @cached_property
     def scope(self) -> Scope:
-        """The period asked for."""
+        """The period of an everyday report."""
         if self.last_days is None:
             return Scope.since_last_load(self.site, self.loads, self.include_owner)
         return Scope.last_days(self.site, self.now, self.last_days, self.include_owner)
 
+    @property
+    def loads(self) -> DataFrame:
+        """The load history."""
+        return self.store.read(LOADS)
+
+    @property
+    def recent(self) -> DataFrame:
+        """The stored days that the scope reaches."""
+        return read_days(self.store, self.scope.after)
+
+    @property
+    def one_day(self) -> DataFrame:
+        """The stored hits of the day asked for."""
+        start = midnight(self.required("day"))
+        return read_days(self.store, start - 1, start + DAY - 1)
+
+    @property
+    def history(self) -> DataFrame:
+        """All hits, or those of the last days if that was asked for."""
+        return self.store.read(HITS) if self.last_days is None else self.scope.hits(self.recent)
+
     def required(self, option: str) -> Any:
         """The value of an option without which the report cannot run."""
         if getattr(self, option) is None:
@@ -68,76 +104,103 @@ class Request:
 
     def lookup(self, table: str) -> DataFrame:
         """A table of the lookup folder."""
-        return read_table(self.log.sparkSession, self.required("lookup_dir"), table)
+        return read_table(self.store.root.spark, self.required("lookup_dir"), table)
 
 
 REPORTS: dict[str, Callable[[Request], DataFrame]] = {
-    "count_per_day": lambda r: counts.count_per_day(r.log, r.scope, r.order_by_count),
-    "busiest_days": lambda r: counts.busiest_days(r.log, r.scope),
-    "newest_record_date": lambda r: counts.newest_record_date(r.log, r.loads),
-    "robot_counts": lambda r: counts.robot_counts(r.log, r.scope),
-    "most_accessed": lambda r: counts.most_accessed(r.log, r.scope),
-    "ip_summary": lambda r: counts.ip_summary(r.log, r.scope),
-    "referrer_summary": lambda r: counts.referrer_summary(r.log, r.scope),
-    "country_counts": lambda r: counts.country_counts(r.log, r.scope),
-    "non_ok_requests": lambda r: counts.non_ok_requests(r.log, r.scope),
-    "human_hits": lambda r: listings.human_hits(r.log, r.scope),
-    "hits_on_day": lambda r: listings.hits_on_day(r.log, r.scope, r.required("day")),
+    "count_per_day": lambda r: counts.count_per_day(r.recent, r.scope, r.order_by_count),
+    "busiest_days": lambda r: counts.busiest_days(r.recent, r.scope),
+    "newest_record_date": lambda r: counts.newest_record_date(r.history, r.loads),
+    "robot_counts": lambda r: counts.robot_counts(r.recent, r.scope),
+    "most_accessed": lambda r: counts.most_accessed(r.recent, r.scope),
+    "ip_summary": lambda r: counts.ip_summary(r.recent, r.scope),
+    "referrer_summary": lambda r: counts.referrer_summary(r.recent, r.scope),
+    "country_counts": lambda r: counts.country_counts(r.recent, r.scope),
+    "non_ok_requests": lambda r: counts.non_ok_requests(r.recent, r.scope),
+    "human_hits": lambda r: listings.human_hits(r.recent, r.scope),
+    "hits_on_day": lambda r: listings.hits_on_day(r.one_day, r.scope, r.required("day")),
     "hits_last_hours": lambda r: listings.hits_last_hours(
-        r.log, r.scope, r.now, r.required("hours")
+        r.recent, r.scope, r.now, r.required("hours")
     ),
-    "hits_by_host": lambda r: listings.hits_by_host(r.log, r.scope, r.required("host")),
-    "hit_by_id": lambda r: listings.hit_by_id(r.log, r.required("hit_id")),
-    "path_history": lambda r: listings.path_history(r.log, r.scope, r.required("path")),
+    "hits_by_host": lambda r: listings.hits_by_host(r.recent, r.scope, r.required("host")),
+    "hit_by_id": lambda r: listings.hit_by_id(r.history, r.required("hit_id")),
+    "path_history": lambda r: listings.path_history(r.recent, r.scope, r.required("path")),
     "ip_trail": lambda r: listings.ip_trail(
-        r.log, Scope.since_last_load(r.site, r.loads), r.required("ipnr"), r.harmless_only
+        r.recent, r.scope, r.required("ipnr"), r.harmless_only
     ),
-    "all_visitor_trails": lambda r: listings.all_visitor_trails(r.log, r.scope),
+    "all_visitor_trails": lambda r: listings.all_visitor_trails(r.recent, r.scope),
     "recent_country_visitors": lambda r: listings.recent_country_visitors(
-        r.log,
+        r.history,
         place_index(r.lookup("geo_ranges")),
         r.required("country"),
         r.skip_paths,
         r.skip_hosts,
+        latest_t=extent_of(r.store).max_t,
     ),
     "load_history": lambda r: listings.load_history(r.loads),
-    "visit_sessions": lambda r: audience.visit_sessions(r.log, r.site),
-    "landing_and_exit_pages": lambda r: audience.landing_and_exit_pages(r.log, r.site),
-    "weekly_retention": lambda r: audience.weekly_retention(r.log, r.site),
-    "daily_traffic_mix": lambda r: audience.daily_traffic_mix(r.log, r.site),
-    "crawler_activity": lambda r: audience.crawler_activity(r.log, r.site),
-    "top_pages_per_country": lambda r: content.top_pages_per_country(r.log, r.site),
-    "trending_pages": lambda r: content.trending_pages(r.log, r.site, r.now),
-    "traffic_spikes": lambda r: content.traffic_spikes(r.log, r.site),
-    "directory_rollup": lambda r: content.directory_rollup(r.log, r.site),
-    "search_terms": lambda r: content.search_terms(r.log, r.site),
-    "broken_links": lambda r: content.broken_links(r.log, r.site),
-    "page_rank": lambda r: links.page_rank(r.log, r.site),
-    "click_depth": lambda r: links.click_depth(r.log, r.site),
-    "default_probe_paths": lambda r: abuse.default_probe_paths(r.log),
-    "rogue_rule_usage": lambda r: abuse.rogue_rule_usage(r.log, r.lookup("rogue_rules")),
-    "blocklist_candidates": lambda r: abuse.blocklist_candidates(r.log, r.lookup("rogue_rules")),
-    "request_bursts": lambda r: abuse.request_bursts(r.log),
-    "similar_scanners": lambda r: abuse.similar_scanners(r.log),
-    "scanner_campaigns": lambda r: abuse.scanner_campaigns(r.log),
-    "repeated_stored_hits": lambda r: audits.repeated_stored_hits(r.log),
-    "hits_per_load": lambda r: audits.hits_per_load(r.log, r.loads, r.site),
-    "logging_gaps": lambda r: audits.logging_gaps(r.log),
+    "visit_sessions": lambda r: audience.visit_sessions(r.history, r.site),
+    "landing_and_exit_pages": lambda r: audience.landing_and_exit_pages(r.history, r.site),
+    "weekly_retention": lambda r: audience.weekly_retention(r.history, r.site),
+    "daily_traffic_mix": lambda r: audience.daily_traffic_mix(r.history, r.site),
+    "crawler_activity": lambda r: audience.crawler_activity(r.history, r.site),
+    "top_pages_per_country": lambda r: content.top_pages_per_country(r.history, r.site),
+    "trending_pages": lambda r: content.trending_pages(r.history, r.site, r.now),
+    "traffic_spikes": lambda r: content.traffic_spikes(r.history, r.site),
+    "directory_rollup": lambda r: content.directory_rollup(r.history, r.site),
+    "search_terms": lambda r: content.search_terms(r.history, r.site),
+    "broken_links": lambda r: content.broken_links(r.history, r.site),
+    "page_rank": lambda r: links.page_rank(r.history, r.site),
+    "click_depth": lambda r: links.click_depth(r.history, r.site),
+    "frequent_routes": lambda r: routes.frequent_routes(r.history, r.site),
+    "page_weight": lambda r: weight.page_weight(r.history, r.site),
+    "verify_crawlers": lambda r: impostors.verify_crawlers(r.history),
+    "discover_referrer_spam": lambda r: impostors.discover_referrer_spam(
+        r.history, r.site, RogueRules.from_table(r.lookup("rogue_rules"))
+    ),
+    "default_probe_paths": lambda r: abuse.default_probe_paths(r.history),
+    "rogue_rule_usage": lambda r: abuse.rogue_rule_usage(r.history, r.lookup("rogue_rules")),
+    "blocklist_candidates": lambda r: abuse.blocklist_candidates(
+        r.history, r.lookup("rogue_rules")
+    ),
+    "request_bursts": lambda r: abuse.request_bursts(r.history),
+    "similar_scanners": lambda r: abuse.similar_scanners(r.history),
+    "scanner_campaigns": lambda r: abuse.scanner_campaigns(r.history),
+    "repeated_stored_hits": lambda r: audits.repeated_stored_hits(r.history),
+    "hits_per_load": lambda r: audits.hits_per_load(r.history, r.loads, r.site),
+    "logging_gaps": lambda r: audits.logging_gaps(r.history),
     "validate_geo_ranges": lambda r: audits.validate_geo_ranges(r.lookup("geo_ranges")),
     "approx_visitors": lambda r: estimates.approx_visitors(
-        estimates.daily_visitor_sketches(r.log, r.site)
+        estimates.daily_visitor_sketches(r.history, r.site)
     ),
-    "approx_size_quantiles": lambda r: estimates.approx_size_quantiles(r.log),
-    "approx_heavy_hitters": lambda r: estimates.approx_heavy_hitters(r.log),
-    "forecast_hourly_traffic": lambda r: forecast.forecast_hourly_traffic(r.log, r.site, r.now),
+    "approx_size_quantiles": lambda r: estimates.approx_size_quantiles(r.history),
+    "approx_heavy_hitters": lambda r: estimates.approx_heavy_hitters(r.history),
+    "forecast_hourly_traffic": lambda r: forecast.forecast_hourly_traffic(r.history, r.site, r.now),
     "discover_robot_agents": lambda r: agents.discover_robot_agents(
-        r.log, read_robot_rules(r.lookup("robot_rules"))
+        r.history, read_robot_rules(r.lookup("robot_rules"))
     ),
 }
 
+# Reports that have no period, or one of their own.
+FIXED_PERIOD = {
+    "newest_record_date",
+    "hit_by_id",
+    "ip_trail",
+    "load_history",
+    "trending_pages",
+    "validate_geo_ranges",
+}
 
-def run_report(name: str, log: DataFrame, loads: DataFrame, **options: Any) -> DataFrame:
-    """Run the named report. The options are the other attributes of :class:`Request`."""
+
+def run_report(name: str, store: Version, **options: Any) -> DataFrame:
+    """Run the named report. The options are the other attributes of :class:`Request`.
+
+    Only the folders of the days in the report's period are opened.
+    """
     if name not in REPORTS:
         raise ValueError(f"unknown report {name}; choose from {', '.join(REPORTS)}")
-    return REPORTS[name](Request(log, loads, **options))
+    request = Request(store, **options)
+    if request.last_days is not None and name in FIXED_PERIOD:
+        raise ValueError(f"{name} does not take the option last_days")
+    if request.include_owner:
+        request = replace(request, site=replace(request.site, owner_agent=None))
+    return REPORTS[name](request)

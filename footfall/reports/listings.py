@@ -15,6 +15,9 @@ from footfall.operators.enrich import PlaceIndex, with_place
 from footfall.operators.ordering import follow
 from footfall.operators.scope import Scope, exclude_rogue_and_robots, is_robot, time_scope
 
+_LONGEST_SEARCH = 3 * 365 * DAY
+_FASTEST_WIDENING = 32
+
 
 def human_hits(log: DataFrame, scope: Scope) -> DataFrame:
     """Every human page request in the scope: since the last load, or of the last days."""
@@ -99,6 +102,7 @@ def recent_country_visitors(
     skip_paths: Sequence[str] = (),
     skip_hosts: Sequence[str] = (),
     newest: int = 10_000,
+    latest_t: int | None = None,
 ) -> DataFrame:
     """Among the newest page requests, those from one country, newest first.
 
@@ -106,12 +110,16 @@ def recent_country_visitors(
         country: Three-letter code. Addresses are located afresh; the stored place is ignored.
         skip_paths: Path fragments whose requests do not count among the newest.
         skip_hosts: Short host names to leave out afterwards, such as big access providers.
+        latest_t: The newest time in the log, which a store knows without a scan.
     """
     pages = exclude_rogue_and_robots(log).where(
         (F.col("requisite") == 0) & ~contains_nocase(F.col("path"), skip_paths)
     )
+    if latest_t is None:
+        latest_t = log.agg(F.max("t")).first()[0] or 0
+    recent = _newest(pages, newest, latest_t)
     return (
-        with_place(_newest(pages, newest).select("id", "t", "path", "ipnr", _host()), places)
+        with_place(recent.select("id", "t", "path", "ipnr", _host()), places)
         .where((F.col("place.country_code3") == country) & ~F.col("host").isin(*skip_hosts))
         .orderBy(F.desc("t"), F.desc("id"))
         .select("id", _tm(), "path", "host", "place.country_code3", "place.city")
@@ -125,15 +133,22 @@ def load_history(loads: DataFrame) -> DataFrame:
     return loads.select(*readable, *schema.LOAD_HIST.names).orderBy(*schema.LOAD_HIST.names)
 
 
-def _newest(hits: DataFrame, count: int) -> DataFrame:
-    """The newest hits. Hourly counts narrow the search first.
+def _newest(hits: DataFrame, count: int, latest_t: int) -> DataFrame:
+    """The newest hits, without reading the old ones.
 
-    A bare top-k would send that many rows of every file split to a single task.
+    The search starts with the last day and widens until it holds enough. Its hourly counts then
+    narrow the top-k, which would otherwise send that many rows of every file to a single task.
     """
-    hourly = hits.groupBy(period_start(F.col("t"), HOUR).alias("start")).count()
-    hours = hourly.orderBy(F.desc("start")).head(count)
-    so_far = accumulate(hour["count"] for hour in hours)
-    eve = next((hour.start - 1 for hour, found in zip(hours, so_far) if found >= count), None)
+    span, eve = DAY, None
+    while eve is None and span is not None:
+        # Beyond so many years, one last search takes in everything.
+        after = latest_t - span if span < _LONGEST_SEARCH else None
+        hourly = time_scope(hits, after).groupBy(period_start(F.col("t"), HOUR).alias("start"))
+        hours = hourly.count().orderBy(F.desc("start")).head(count)
+        so_far = list(accumulate(hour["count"] for hour in hours))
+        eve = next((hour.start - 1 for hour, found in zip(hours, so_far) if found >= count), None)
+        growth = min(2 * count // max(so_far, default=1), _FASTEST_WIDENING)
+        span = None if after is None else span * max(growth, 2)
     return time_scope(hits, eve).orderBy(F.desc("t"), F.desc("id")).limit(count)
 
 

@@ -74,6 +74,20 @@ PARSED_HITS = columns(
 LINES = columns(line_id=LONG, file_name=TEXT, line=TEXT)
 REJECTED_LINES = columns(file_name=TEXT, line=TEXT, reason=TEXT)
 LOAD_HIST = columns(t_load_start=LONG, t_load_end=LONG, max_t_at_load_start=LONG)
+JOURNAL = columns(
+    file_name=TEXT, line_no=LONG, event=TEXT, line=TEXT, t=LONG, ipnr=TEXT, verb=TEXT, id=LONG
+)
+LOAD_COUNTS = columns(
+    mark=LONG,
+    lines=LONG,
+    bad_lines=LONG,
+    skipped=LONG,
+    unknown_verbs=LONG,
+    location_misses=LONG,
+    loaded=LONG,
+    addresses_looked_up=LONG,
+    repeat_lookups=LONG,
+)
 IP_HOSTS = columns(ipnr=TEXT, fqn=TEXT)
 DNS_ANSWERS = columns(ipnr=TEXT, answer_no=INT, fqn=TEXT)
 GEO_RANGES = columns(ip_start=LONG, ip_end=LONG, country_code=TEXT, country_code3=TEXT, city=TEXT)

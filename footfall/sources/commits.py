@@ -17,12 +17,13 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,18 +32,15 @@ from footfall.sources.files import Location
 
 @dataclass(frozen=True)
 class Table:
-    """Name and layout of a table. The schema includes the partition columns.
+    """Name and layout of a Parquet table. The schema includes the partition column.
 
     Attributes:
         partition_by: The column by whose values parts of the table can be read and replaced.
-        divide_by: A further partition column, which only divides the folders of the first.
     """
 
     name: str
     schema: StructType
     partition_by: str | None = None
-    divide_by: str | None = None
-    format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -71,17 +69,24 @@ class Version:
         """The partition value of each of a table's folders, as text."""
         return sorted(_partition_of(folder) for folder in self.folders.get(table.name, []))
 
-    def read(
-        self, table: Table, partitions: Iterable[object] | None = None, **options: str
-    ) -> DataFrame:
+    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """A table with its declared schema. Naming partitions saves listing the others."""
         spark, paths = self.root.spark, self.paths(table, partitions)
         if not paths:
             nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in table.schema)
             return spark.range(1).select(*nulls).limit(0)
-        reader = spark.read.schema(table.schema).format(table.format).options(**options)
-        rows = reader.load(paths, basePath=_table_path(self.root, table.name))
-        return rows.select(*table.schema.names)
+        reader = spark.read.option("basePath", _table_path(self.root, table.name))
+        return reader.schema(table.schema).parquet(*paths).select(*table.schema.names)
+
+    def file_sizes(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The number of data ``files`` and their ``bytes`` in each partition. No file is opened."""
+        if paths := self.paths(table, partitions):
+            reader = self.root.spark.read.format("binaryFile")
+            files = reader.load(paths, basePath=_table_path(self.root, table.name))
+        else:
+            files = self.read(table, []).withColumn("length", F.lit(0))
+        sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
+        return files.groupBy(table.partition_by).agg(*sizes)
 
     def added_since(self, earlier: Version) -> Version:
         """Only the folders that were written after an earlier version."""
@@ -119,13 +124,11 @@ class Change:
         self.notes = dict(base.notes)
         self._folders = dict(base.folders)
 
-    def append(self, table: Table, rows: DataFrame, **options: str) -> None:
-        """Write rows and add them to a table. The options go to Spark's writer."""
-        write = f"write=w{uuid.uuid4().hex}"
+    def append(self, table: Table, rows: DataFrame, label: str = "w") -> None:
+        """Write rows and add them to a table. The label begins the name of their folder."""
+        write = f"write={label}{uuid.uuid4().hex}"
         target = Location(rows.sparkSession, f"{_table_path(self.base.root, table.name)}/{write}")
-        levels = [column for column in (table.partition_by, table.divide_by) if column]
-        writer = rows.select(*table.schema.names).write.partitionBy(*levels)
-        writer.save(target.path, format=table.format, **options)
+        rows.select(*table.schema.names).write.parquet(target.path, partitionBy=table.partition_by)
         new = [f"{write}/{name}" for name in target.children()] if table.partition_by else [write]
         self._folders[table.name] = self._folders.get(table.name, []) + new
 
@@ -136,6 +139,21 @@ class Change:
             cleared = {str(value) for value in partitions}
             self._folders[table.name] = [f for f in folders if _partition_of(f) not in cleared]
 
+    def withdraw(self, table: Table, folders: Iterable[str]) -> None:
+        """Take the rows of some folders, as :func:`row_folder` names them, out of a table."""
+        withdrawn = set(folders)
+        self._folders[table.name] = [f for f in self._folders[table.name] if f not in withdrawn]
+
+    def merge_pieces(self, table: Table, max_pieces: int, *order: str) -> None:
+        """Rewrite a small table, or each day of a large one, that has come in more writes."""
+        draft = self.draft()
+        if table.partition_by:
+            pieces = Counter(draft.partitions(table))
+            if days := [day for day, count in pieces.items() if count > max_pieces]:
+                self.replace(table, by_day(draft.read(table, days), *order), days)
+        elif len(draft.paths(table)) > max_pieces:
+            self.replace(table, draft.read(table).hint("rebalance"))
+
     def replace(
         self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None
     ) -> None:
@@ -187,6 +205,11 @@ def by_day(rows: DataFrame, *order: str) -> DataFrame:
     return rows.hint("rebalance", "dt").sortWithinPartitions("dt", *order)
 
 
+def row_folder() -> Column:
+    """The folder that a row has just been read from, in a table that is partitioned by ``dt``."""
+    return F.regexp_extract(F.input_file_name(), r"(write=[^/]+/[^/]+)/[^/]+$", 1)
+
+
 def days_of(rows: DataFrame) -> list[str]:
     """The values of ``dt`` among the rows: the partitions that they touch."""
     days = rows.select("dt").distinct().select(F.col("dt").cast("string"))

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """What a listing tells about a file or folder."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, addressed as Spark addresses it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -30,6 +40,27 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def entries(self) -> list[Entry]:
+        """Everything in this folder, hidden or not, by name; or this file itself."""
+        return sorted(
+            Entry(it.getPath().getName(), it.isDirectory(), it.getLen(), it.getModificationTime())
+            for it in (self._fs.listStatus(self._hadoop_path) if self.exists() else [])
+        )
+
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._fs.makeQualified(self._hadoop_path).depth()
+
+    def make_folder(self) -> Location:
+        """Make sure that this is a folder."""
+        self._fs.mkdirs(self._hadoop_path)
+        return self
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a path that is still free."""
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         if not self.exists():
@@ -61,7 +92,7 @@ class WorkFolder(Location):
 
     def __init__(self, parent: Location, purpose: str):
         super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._hadoop_path)
+        self.make_folder()
         self._fs.deleteOnExit(self._hadoop_path)
 
     def __enter__(self) -> WorkFolder:

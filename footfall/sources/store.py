@@ -1,21 +1,51 @@
-"""The hit store: the table of hits organised by date, its load history and its quarantine."""
+"""The hit store: the table of hits organised by date, and the records of how they came there."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schema
-from footfall.functions.times import epoch_date
-from footfall.sources.commits import Change, Table, Version, by_day, latest_version, open_version
+from footfall.functions.times import date_of, epoch_date
+from footfall.schema import DATE, INT, LONG, TEXT, columns
+from footfall.sources.commits import Change, Table, Version, latest_version, open_version
 
-HITS = Table("hit_log", StructType([*schema.HIT_LOG]).add("dt", schema.DATE), partition_by="dt")
+HITS = Table("hit_log", StructType([*schema.HIT_LOG]).add("dt", DATE), partition_by="dt")
 LOADS = Table("load_hist", schema.LOAD_HIST)
 QUARANTINE = Table("quarantine", schema.REJECTED_LINES)
 
+# What each load dropped or recovered, line by line and in total. `run_no` is the load's commit.
+JOURNAL = Table("load_journal", StructType([*schema.JOURNAL]).add("run_no", LONG))
+LOAD_COUNTS = Table("load_counts", StructType([*schema.LOAD_COUNTS]).add("run_no", LONG))
+
+# What became of the rows of an old table and of legacy archives that were added to the store.
+OLD_IDS = Table("old_ids", columns(old_id=LONG, id=LONG))
+LOST_ROWS = Table(
+    "migration_quarantine", StructType([*schema.HIT_LOG_V0, *columns(step_no=INT, reason=TEXT)])
+)
+ORIGIN_COUNTS = Table(
+    "origin_counts",
+    columns(origin=TEXT, read=LONG, appended=LONG, skipped=LONG, dropped=LONG, quarantined=LONG),
+)
+
+# All that remains of the hits that were deleted for their age.
+DELETED_TOTALS = Table("deleted_totals", columns(dt=DATE, hits=LONG, bytes=LONG))
+
+RECORDS = (
+    LOADS,
+    QUARANTINE,
+    JOURNAL,
+    LOAD_COUNTS,
+    OLD_IDS,
+    LOST_ROWS,
+    ORIGIN_COUNTS,
+    DELETED_TOTALS,
+)
+
 # What the load history records as the newest stored time when nothing was stored yet.
 EMPTY_STORE_MARK = -1
 
@@ -36,8 +66,8 @@ class Extent:
     max_t: int | None = None
 
     def __add__(self, other: Extent) -> Extent:
-        if not (self.hits and other.hits):
-            return self if self.hits else other
+        if None in (self.max_id, other.max_id):
+            return other if self.max_id is None else self
         return Extent(
             self.hits + other.hits, max(self.max_id, other.max_id), max(self.max_t, other.max_t)
         )
@@ -53,6 +83,16 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return open_version(spark, root).read(HITS)
 
 
+def read_days(store: Version, after: int | None = None, until: int | None = None) -> DataFrame:
+    """The stored days that can hold hits with ``after < t <= until``. No other folder is listed."""
+    days = store.partitions(HITS)
+    if after is not None:
+        days = [day for day in days if day >= str(date_of(after + 1))]
+    if until is not None:
+        days = [day for day in days if day <= str(date_of(until))]
+    return store.read(HITS, days)
+
+
 def new_store(spark: SparkSession, root: str, force: bool = False) -> Change:
     """Begin a store from nothing. An existing one is superseded only if forced."""
     current = latest_version(spark, root)
@@ -75,28 +115,40 @@ def append_log(change: Change, hits: DataFrame, costly: bool = False) -> Extent:
 
     Args:
         costly: Whether the hits are too expensive to compute twice. They are then checked for
-            nulls after they were written rather than before, but still ahead of the commit.
+            nulls while they are written rather than before, but still ahead of the commit.
 
     Raises:
         InvalidHits: for missing columns, wrong types or forbidden nulls.
     """
     _check_types(hits)
-    added = None if costly else _checked_extent(hits)
-    before = change.draft()
-    change.append(HITS, by_day(hits.withColumn("dt", epoch_date(F.col("t"))), "t"))
-    added = added or _checked_extent(change.draft().added_since(before).read(HITS))
+    if not costly:
+        _checked_extent(hits.agg(*_measures()).first())
+    # As `by_day` arranges them. Measuring after the shuffle counts a repeated task only once.
+    written = Observation()
+    dated = hits.select(*schema.HIT_LOG.names, epoch_date(F.col("t")).alias("dt"))
+    measured = dated.hint("rebalance", "dt").observe(written, *_measures())
+    change.append(HITS, measured.sortWithinPartitions("dt", "t"))
+    added = _checked_extent(written.get)
     change.notes["extent"] = asdict(extent_of(change) + added)
     return added
 
 
 def record_load(change: Change, started: int, ended: int) -> None:
     """Add the audit row of a load, which holds the newest time stored before it."""
-    mark = extent_of(change.base).max_t
-    values = (started, ended, EMPTY_STORE_MARK if mark is None else mark)
-    row = change.base.root.spark.range(1, numPartitions=1).select(
-        *(F.lit(value).cast("long").alias(name) for name, value in zip(LOADS.schema.names, values))
-    )
-    change.append(LOADS, row)
+    append_row(change, LOADS, started, ended, recorded_mark(change.base))
+
+
+def recorded_mark(store: Version) -> int:
+    """The newest stored time, as the records of a load give it."""
+    mark = extent_of(store).max_t
+    return EMPTY_STORE_MARK if mark is None else mark
+
+
+def append_row(change: Change, table: Table, *values: object) -> None:
+    """Add one row to a table."""
+    fields = zip(table.schema, values, strict=True)
+    literals = (F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields)
+    change.append(table, change.base.root.spark.range(1, numPartitions=1).select(*literals))
 
 
 def _check_types(hits: DataFrame) -> None:
@@ -106,12 +158,13 @@ def _check_types(hits: DataFrame) -> None:
         raise InvalidHits(f"columns missing or of the wrong type: {', '.join(unfit)}")
 
 
-def _checked_extent(hits: DataFrame) -> Extent:
-    found = hits.agg(
-        F.struct(F.count("*"), F.max("id"), F.max("t")).alias("extent"),
-        *(F.count_if(F.isnull(name)).alias(name) for name in schema.HIT_LOG_NOT_NULL),
-    ).first()
-    nulls = [f"{name} ({found[name]} rows)" for name in schema.HIT_LOG_NOT_NULL if found[name]]
-    if nulls:
+def _measures() -> list[Column]:
+    extent = F.count("*").alias("hits"), F.max("id").alias("max_id"), F.max("t").alias("max_t")
+    return [*extent, *(F.count(name).alias(name) for name in schema.HIT_LOG_NOT_NULL)]
+
+
+def _checked_extent(measured: Mapping[str, int]) -> Extent:
+    missing = {name: measured["hits"] - measured[name] for name in schema.HIT_LOG_NOT_NULL}
+    if nulls := [f"{name} ({rows} rows)" for name, rows in missing.items() if rows]:
         raise InvalidHits(f"nulls in {', '.join(nulls)}")
-    return Extent(*found["extent"])
+    return Extent(measured["hits"], measured["max_id"], measured["max_t"])

@@ -7,7 +7,7 @@ hand and for exports from a database.
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schema
-from footfall.sources.files import Location
+from footfall.sources.files import Entry, Location
 
 SCHEMAS = {
     "hit_log": schema.HIT_LOG,
@@ -50,6 +50,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.load(f"{data_dir}/{name}.{file_format}", **options)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> list[Entry]:
+    """The names, sizes and times of a table's files, which show whether it has changed."""
+    file_format = _format_of(spark, data_dir, name)
+    return Location(spark, f"{data_dir}/{name}.{file_format}").entries() if file_format else []
+
+
 def _format_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
     for file_format in ("parquet", "csv"):
         if Location(spark, f"{data_dir}/{name}.{file_format}").exists():

@@ -1,130 +1,242 @@
 """Folders of text logs, read and written in line order.
 
-Other tools leave a log as a plain or gzipped file, or as a folder of numbered part files. The
-library writes a log as a run of pieces, one for each block of its input. A large log is thus
-neither written nor read by a single task, and rewriting logs needs no shuffle.
+A log is a plain or gzipped file, or a folder of such files that are numbered in order. Its name is
+that of the file or folder. The library writes one piece for each block of its input, so a large log
+is neither written nor read by a single task, and rewriting logs needs no shuffle.
 
 Lines are rows of ``file_name``, ``position`` and ``line``. Sorting by ``position`` restores their
-order. It is a struct of a ``block``, whose lines one task has read, and a ``row`` that rises by one
+order. It is a struct of a ``block``, whose lines are in one task, and a ``row`` that rises by one
 from line to line in the block.
 """
 
+from __future__ import annotations
+
+import logging
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.schema import TEXT, columns
-from footfall.sources.commits import Change, Table, Version, latest_version
-from footfall.sources.files import Location
+from footfall.functions.evaluation import constant, constant_rows
+from footfall.session import shuffle_partitions
+from footfall.sources.files import Entry, Location, WorkFolder
+
+logger = logging.getLogger(__name__)
 
 # Only a line feed ends a line: paths and headers may hold carriage returns.
 LINE_END = "\n"
 
-_LOGS = Table(
-    "logs",
-    columns(line=TEXT, file_name=TEXT, piece=TEXT),
-    partition_by="file_name",
-    divide_by="piece",
-    format="text",
-)
+# One task must unzip a whole file, but hands its lines on in blocks of so many.
+UNZIPPED_BLOCK_LINES = 250_000
 
+# Readers drop this character at the very start of a file.
+_BYTE_ORDER_MARK = "\ufeff"
 
-class LogFolder:
-    """The logs in one folder: those that other tools put there and those written by this class.
+_ORIGIN_AND_LINE = "file_name string, piece long, tag long, start long, line string"
 
-    A written log takes the place of any earlier one of its name.
-    """
+# Where unfinished logs are written, and where replaced ones are kept.
+_DRAFTS, _REPLACED = ".drafts", ".replaced"
+_BOOKKEEPING = re.compile(r"\.drafts|\.replaced|\.skipped|_SUCCESS|\..*\.crc")
+
+# What a name cannot hold on disk, or would hide it from Spark, is written as a percent escape.
+_ESCAPES = "%(?:2F|3A|2E|5F|25)"
+_NEEDS_ESCAPE = re.compile(rf"[/:]|\A[._]|_(?=COPYING_\Z)|(?={_ESCAPES})%")
+
+
+class LogFolder:
+    """The logs in one folder, whether other tools put them there or this class."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
+        self.root = Location(spark, path)
+        self.path = self.root.path
 
     def names(self) -> list[str]:
-        """The sorted names of all logs but the hidden ones, which start with an underscore."""
-        version = latest_version(self.spark, self.path)
-        names = {*version.notes.get("names", []), *version.root.children()}
-        return sorted(name for name in names if not name.startswith("_"))
+        """The sorted names of all logs. Files that begin with a dot are reported and left out."""
+        for entry in self.root.entries():
+            if entry.name.startswith(".") and not _BOOKKEEPING.fullmatch(entry.name):
+                logger.warning("passing over the hidden file %s in %s", entry.name, self.path)
+        return sorted(self._logs())
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The lines of the named logs, positioned in that order, or of all logs by name.
 
         Raises:
             FileNotFoundError: if the folder or one of the logs is missing.
+            ValueError: for a file whose name makes Spark skip it.
         """
-        if not Location(self.spark, self.path).exists():
+        if not self.root.exists():
             raise FileNotFoundError(f"no folder {self.path}")
-        names = self.names() if names is None else list(names)
-        version = latest_version(self.spark, self.path)
-        foreign = sorted(set(names) - set(version.notes.get("names", [])))
-        if missing := set(foreign) - set(version.root.children()):
+        names, logs = self.names() if names is None else list(names), self._logs()
+        if missing := set(names) - set(logs):
             raise FileNotFoundError(f"{self.path} lacks {', '.join(sorted(missing))}")
+        entries = [logs[name] for name in names]
+        files = [entry.name for entry in entries if not entry.is_folder]
+        if skipped := [name for name in files if name[0] == "_" or name.endswith("._COPYING_")]:
+            raise ValueError(f"Spark cannot read {', '.join(skipped)} in {self.path}; rename it")
+
+        on_disk = [entry.name for entry in entries]
+        rank = F.array_position(constant(on_disk, "array<string>"), F.col("file_name")).cast("int")
+        ranked = {"file": rank, "file_name": F.get(constant(names, "array<string>"), rank - 1)}
+        zipped = [name for name in files if name.endswith(".gz")]
+        lines = _with_position(self._scan(set(on_disk) - set(zipped)).withColumns(ranked))
+        if zipped:
+            unzipped = _with_position(self._scan(set(zipped)).withColumns(ranked))
+            lines = lines.unionByName(_spread(unzipped))
+        return lines
+
+    def write(
+        self,
+        lines: DataFrame,
+        names: Sequence[str],
+        as_files: bool = False,
+        elsewhere: Mapping[str, LogFolder] | None = None,
+    ) -> None:
+        """Write the named logs. Each appears whole, and a name that ends in ``.gz`` is compressed.
+
+        The lines of a block must still be in one task. A name without lines becomes an empty log.
+        An earlier log of the same name is not deleted, but kept among the :meth:`replaced` ones.
+
+        Args:
+            as_files: Make a log of a single piece a plain file instead of a folder.
+            elsewhere: For some of the names, another folder on the same file system.
 
-        lines = _written_lines(version, names)
-        if foreign:
-            paths = [_without_globs(f"{self.path}/{name}") for name in foreign]
-            text = self.spark.read.text(paths, lineSep=LINE_END, recursiveFileLookup=True)
-            lines = lines.unionByName(with_origin(text))
-        rank = F.array_position(F.lit(names).cast("array<string>"), F.col("file_name"))
-        return with_position(lines, _padded(rank, 6))
-
-    def write(self, lines: DataFrame, names: Sequence[str]) -> None:
-        """Replace the named logs all at once. The lines of a block must still be in one task.
-
-        Other logs stay. A name without lines becomes an empty log, and one that ends in ``.gz`` is
-        compressed.
+        Raises:
+            ValueError: if a line belongs to none of the names. No log has then changed.
         """
-        change = Change(latest_version(self.spark, self.path))
-        change.clear(_LOGS, names)
-        pieces = lines.withColumn("piece", F.concat_ws("-", "position.block.*"))
-        codecs = {name.endswith(".gz") for name in names}
-        for zipped in codecs:
-            alike = F.col("file_name").endswith(".gz") == zipped if len(codecs) > 1 else F.lit(True)
-            ordered = pieces.where(alike).sortWithinPartitions("file_name", "piece", "position.row")
-            codec = "gzip" if zipped else "none"
-            change.append(_LOGS, ordered, compression=codec, maxRecordsPerFile="0")
-        change.notes["names"] = sorted({*change.notes.get("names", []), *names})
-        change.commit()
-
-
-def with_origin(text: DataFrame) -> DataFrame:
+        if "" in names or len(set(names)) < len(names):
+            raise ValueError("every log needs a name of its own")
+        numbers = F.array_position(constant(list(names), "array<string>"), F.col("file_name"))
+        piece = F.concat_ws("-", "position.block.*")
+        rows = lines.select(numbers.alias("log"), piece.alias("piece"), "position.row", "line")
+        zipped = [number for number, name in enumerate(names, 1) if name.endswith(".gz")]
+        with WorkFolder(self.root / _DRAFTS, "logs") as draft:
+            written = _write_pieces(rows.fillna({"log": 0}), zipped, draft)
+            for number, name in enumerate(names, 1):
+                log = _assemble(written[number in zipped] / f"log={number}", draft, as_files)
+                (elsewhere or {}).get(name, self)._publish(log, name)
+
+    def replaced(self) -> list[str]:
+        """Folders with logs that newer ones have replaced, for whoever manages the storage."""
+        shelf = self.root / _REPLACED
+        return [(shelf / name).path for name in shelf.children()]
+
+    def log_begun_by(self, file_path: str) -> str | None:
+        """The name of the log whose only or first piece is this file, if it is still there."""
+        steps = re.sub(r"\A[^:/]+:(//[^/]*)?/", "", file_path).split("/")
+        name, *inside = steps[self.root.depth() :]
+        folder = self.root / name
+        for step in inside:
+            pieces = (it.name for it in folder.entries() if it.size or it.is_folder)
+            if step != min((piece for piece in pieces if piece[0] not in "._"), default=None):
+                return None
+            folder /= step
+        return _log_name(name) if folder.exists() else None
+
+    def _logs(self) -> dict[str, Entry]:
+        entries = (it for it in self.root.entries() if it.name[0] != "." and it.name != "_SUCCESS")
+        return {_log_name(entry.name): entry for entry in entries}
+
+    def _scan(self, on_disk: set[str]) -> DataFrame:
+        if not on_disk:
+            return constant_rows(self.spark, [], _ORIGIN_AND_LINE).limit(0)
+        paths = [_without_globs(f"{self.path}/{name}") for name in sorted(on_disk)]
+        text = self.spark.read.text(paths, lineSep=LINE_END, recursiveFileLookup=True)
+        return with_origin(text, self.root)
+
+    def _publish(self, log: Location, name: str) -> None:
+        on_disk = _NEEDS_ESCAPE.sub(lambda character: f"%{ord(character[0]):02X}", name)
+        target = self.root.make_folder() / on_disk
+        if target.exists():
+            target.move_to((self.root / _REPLACED / uuid.uuid4().hex).make_folder() / on_disk)
+        log.move_to(target)
+
+
+def with_origin(text: DataFrame, folder: Location) -> DataFrame:
     """Give each row of a text scan or stream its log's name, its piece and its block's start."""
-    leaf = F.col("_metadata.file_name")
-    is_part = leaf.startswith("part-")
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    escaped_name = F.replace(F.when(is_part, parent).otherwise(leaf), F.lit("+"), F.lit("%2B"))
-    part_no = F.when(is_part, F.regexp_extract(leaf, r"\d+", 0)).otherwise("0")
+    uri = F.col("_metadata.file_path")
+    slashes = F.when(uri.contains("://"), 3).otherwise(1) + folder.depth()
+    to_folder = F.call_function("substring_index", uri, F.lit("/"), slashes)
+    path = F.substr(uri, F.length(to_folder) + 2)
+    name = F.substring_index(path, "/", 1)
+    inside = F.substr(path, F.length(name) + 2)
     return text.select(
-        F.url_decode(escaped_name).alias("file_name"),
-        _padded(part_no, 7).alias("piece"),
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.coalesce(F.regexp_extract(inside, r"\d+", 0).try_cast("long"), F.lit(0)).alias("piece"),
+        # Keeps pieces apart that have the same number, or none.
+        F.shiftrightunsigned(F.xxhash64(inside), 1).alias("tag"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").alias("line"),
     )
 
 
-def with_position(lines: DataFrame, file_order: Column) -> DataFrame:
-    """Turn the origin of freshly scanned lines into their ``position``, given a text to sort by."""
-    block = F.struct(file_order.alias("file"), "piece", _padded(F.col("start"), 15).alias("start"))
-    position = F.struct(block.alias("block"), F.monotonically_increasing_id().alias("row"))
-    return lines.select("file_name", position.alias("position"), "line")
-
-
 def in_order(lines: DataFrame, order: str) -> DataFrame:
     """Position lines that come from a table, by a column that orders each file's."""
-    origin = {"piece": _padded(F.spark_partition_id(), 7), "start": F.lit(0)}
+    origin = dict.fromkeys(["file", "tag", "start"], F.lit(0)) | {"piece": F.spark_partition_id()}
     ranges = lines.repartitionByRange("file_name", order).sortWithinPartitions("file_name", order)
-    return with_position(ranges.withColumns(origin), F.lit("0"))
+    return _with_position(ranges.withColumns(origin))
 
 
-def _written_lines(version: Version, names: Sequence[str]) -> DataFrame:
-    lines = version.read(_LOGS, names, lineSep=LINE_END)
-    start = F.col("_metadata.file_block_start") if version.paths(_LOGS, names) else F.lit(0)
-    return lines.withColumn("start", start)
+def _with_position(lines: DataFrame) -> DataFrame:
+    block = F.struct("file", "piece", "tag", "start").alias("block")
+    position = F.struct(block, F.monotonically_increasing_id().alias("row"))
+    return lines.select("file_name", position.alias("position"), "line")
 
 
-def _padded(number: Column, digits: int) -> Column:
-    return F.lpad(number.cast("string"), digits, "0")
+def _spread(lines: DataFrame) -> DataFrame:
+    start = F.floor(F.col("position.row") / UNZIPPED_BLOCK_LINES)
+    blocks = lines.withColumn("position", F.col("position").withField("block.start", start))
+    return blocks.repartition(shuffle_partitions(lines.sparkSession), "position.block")
+
+
+def _write_pieces(rows: DataFrame, zipped: list[int], draft: Location) -> dict[bool, Location]:
+    """Write the plain and the zipped logs' pieces so that they read back exactly.
+
+    A piece that begins with a byte order mark needs a second one. Finding first lines takes a
+    shuffle, so that is only done if such a line turns up at all.
+    """
+    folders = {}
+    for is_zipped in {False, bool(zipped)}:
+        seen, marked = Observation(), F.col("line").startswith(_BYTE_ORDER_MARK)
+        alike = rows.where(F.col("log").isin(zipped) == is_zipped)
+        measures = F.max(marked).alias("marks"), F.min("log").alias("lowest")
+        folders[is_zipped] = _write_sorted(alike.observe(seen, *measures), is_zipped, draft)
+        if seen.get["lowest"] == 0:
+            raise ValueError("some lines belong to none of the logs that are being written")
+        if seen.get["marks"]:
+            is_first = F.row_number().over(Window.partitionBy("log", "piece").orderBy("row")) == 1
+            mark = F.when(is_first & marked, _BYTE_ORDER_MARK).otherwise("")
+            protected = alike.withColumn("line", F.concat(mark, "line"))
+            folders[is_zipped] = _write_sorted(protected, is_zipped, draft)
+    return folders
+
+
+def _write_sorted(rows: DataFrame, is_zipped: bool, draft: Location) -> Location:
+    folder, ordered = draft / uuid.uuid4().hex, rows.sortWithinPartitions("log", "piece", "row")
+    writer = ordered.drop("row").write.partitionBy("log", "piece").option("maxRecordsPerFile", 0)
+    writer.text(folder.path, compression="gzip" if is_zipped else "none")
+    return folder
+
+
+def _assemble(pieces: Location, draft: Location, as_file: bool) -> Location:
+    """Gather the pieces of one log in a folder. Their new names tell this write from any other."""
+    blocks = sorted(pieces.children(), key=lambda name: list(map(int, re.findall(r"\d+", name))))
+    files = [pieces / f"{block}/{name}" for block in blocks for name in (pieces / block).children()]
+    if as_file and len(files) == 1:
+        return files[0]
+    write = uuid.uuid4().hex[:12]
+    log = (draft / write).make_folder()
+    for number, file in enumerate(files):
+        ending = "txt.gz" if file.path.endswith(".gz") else "txt"
+        file.move_to(log / f"part-{number:07d}-{write}.{ending}")
+    return log
+
+
+def _log_name(on_disk: str) -> str:
+    return re.sub(_ESCAPES, lambda escape: unquote(escape[0]), on_disk)
 
 
 def _without_globs(path: str) -> str:

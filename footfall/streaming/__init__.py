@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Log files can turn up weeks late, so no job here has a watermark. Without one, Spark's state store
-would grow for ever. The state is therefore the result table itself: each batch is merged into the
-days that it touches, and committed together with the batch's number.
+would grow for ever. The state is therefore the result table itself: each batch reads only what
+lies near its own hits, and is committed together with its number.
 """

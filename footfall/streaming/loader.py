@@ -1,23 +1,49 @@
 """Loads archives into the store as they arrive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.load import Lookups, write_load
 from footfall.sources.commits import Change
-from footfall.sources.text_logs import with_position
-from footfall.streaming.runner import Sink
+from footfall.sources.store import HITS, RECORDS
+from footfall.sources.text_logs import LogFolder
+from footfall.streaming.runner import MAX_PIECES, Sink, Step
+
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
+def stream_logs(
+    inbox: LogFolder, lookups: Callable[[], Lookups], sink: Sink, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Make one load of each log that arrives in a folder, oldest first. The sink is the store.
 
-def stream_logs(lines: DataFrame, lookups: Lookups, sink: Sink) -> StreamingQuery:
-    """Make one load of each batch of :func:`~footfall.streaming.runner.arriving_lines`.
+    The stream carries only the names of new files. When a log's first piece is among them, the
+    whole log is loaded against the store as the previous one left it. What is stored therefore does
+    not depend on how files fall into batches. Lines that cannot be parsed go to the quarantine.
 
-    The sink's tables are the store. Logs that share a batch are taken in the order of their names.
-    Lines that cannot be parsed go to the quarantine.
+    A log must appear complete, as by a rename. The archives of :mod:`footfall.jobs.archive` do, and
+    are also seen when they are replaced. A plain file is seen only once under one name.
+
+    Args:
+        lookups: Gives the lookups and rules for each load, as
+            :class:`~footfall.jobs.load.CurrentLookups` does.
     """
 
-    def write_batch(batch: DataFrame, change: Change) -> None:
-        write_load(with_position(batch, F.col("file_name")), change, lookups, strict=False)
+    def load(name: str, change: Change) -> None:
+        write_load(inbox.read([name]), change, lookups(), strict=False)
+        change.merge_pieces(HITS, MAX_PIECES, "t")
+        for table in RECORDS:
+            change.merge_pieces(table, MAX_PIECES)
+
+    def steps_of(files: DataFrame) -> dict[str, Step]:
+        logs = {f"{time:020d} {path}": inbox.log_begun_by(path) for time, path in files.collect()}
+        return {arrival: partial(load, name) for arrival, name in logs.items() if name}
 
-    return sink.start(lines, write_batch)
+    reader = inbox.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(inbox.path, recursiveFileLookup=True, ignoreMissingFiles=True)
+    return sink.start_in_steps(files.selectExpr("unix_micros(modificationTime)", "path"), steps_of)

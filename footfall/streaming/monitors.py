@@ -1,23 +1,25 @@
 """Live tables: errors per hour, requests per country, abuse alerts and visits."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import HOUR, epoch_date, period_start
+from footfall.functions.times import DAY, HOUR, date_of, epoch_date, period_start
 from footfall.operators.classify import flag_rogue
 from footfall.operators.enrich import PlaceIndex, geolocate
 from footfall.operators.lookup import Lookup
 from footfall.operators.parsing import COMBINED, read_fields
-from footfall.operators.rules import RogueRules
-from footfall.operators.scope import human_traffic
-from footfall.operators.visits import VISIT_GAP, activity_spans, chain_spans
-from footfall.schema import BOOLEAN, DATE, LONG, TEXT, VISITOR, columns
+from footfall.operators.rules import ROGUE_FIELDS, RogueRules
+from footfall.operators.scope import human_traffic, in_periods
+from footfall.operators.visits import activity_spans, chain_spans
+from footfall.schema import DATE, LONG, TEXT, VISITOR, columns
 from footfall.site import Site
-from footfall.sources.commits import Change, Table, Version, by_day, days_of
+from footfall.sources.commits import Change, Table, Version, by_day, days_of, row_folder
 from footfall.sources.store import QUARANTINE
 from footfall.sources.workspace import pin
-from footfall.streaming.runner import Sink
+from footfall.streaming.runner import MAX_PIECES, Sink
 
 HOURLY_STATUS = Table(
     "hourly_status",
@@ -29,14 +31,16 @@ COUNTRY_TRAFFIC = Table(
 SEEN_REQUESTS = Table(
     "seen_requests", columns(dt=DATE, ipnr=TEXT, t=LONG, path=TEXT, verb=TEXT), partition_by="dt"
 )
-ROGUE_PERIODS = Table(
-    "rogue_periods",
-    columns(
-        ipnr=TEXT, period_t=LONG, rogue_hits=LONG, first_t=LONG, last_t=LONG, alert=BOOLEAN, dt=DATE
-    ),
-    partition_by="dt",
-)
-# A visit is filed under the day on which it ends.
+SEEN_ADDRESSES = Table("seen_addresses", columns(dt=DATE, ipnr=TEXT), partition_by="dt")
+
+# Each batch adds its own counts to ROGUE_PERIODS. ALERTS has their sums where these are alarming.
+_PERIOD = columns(ipnr=TEXT, period_t=LONG, rogue_hits=LONG, first_t=LONG, last_t=LONG, dt=DATE)
+ROGUE_PERIODS = Table("rogue_periods", _PERIOD, partition_by="dt")
+ALERTS = Table("alerts", _PERIOD, partition_by="dt")
+
+# A visit is filed under the day on which it ends. The few that last over a day share one date, so
+# that every visit near a hit is found among a handful of days.
+LONG_VISITS = str(date.max)
 VISITS = Table(
     "visits",
     columns(ipnr=TEXT, agent=TEXT, start_t=LONG, end_t=LONG, hits=LONG, dt=DATE),
@@ -65,6 +69,7 @@ def stream_raw_hourly_status(lines: DataFrame, sink: Sink) -> StreamingQuery:
         change.replace(HOURLY_STATUS, hours.agg(*_sums(*hits.columns[1:])))
         if not parsed.where(is_bad).isEmpty():
             change.append(QUARANTINE, parsed.where(is_bad).hint("rebalance"))
+            change.merge_pieces(QUARANTINE, MAX_PIECES)
 
     return sink.start(lines, write_batch)
 
@@ -74,20 +79,16 @@ def stream_country_traffic(hits: DataFrame, places: PlaceIndex, sink: Sink) -> S
 
     def write_batch(batch: DataFrame, change: Change) -> None:
         key = SEEN_REQUESTS.schema.names
-        delivered = batch.withColumn("dt", epoch_date(F.col("t"))).select(*key)
-        senders = Lookup(delivered.select("dt", "ipnr").distinct(), "dt", "ipnr")
-        seen = senders.join(change.base.read(SEEN_REQUESTS, days_of(senders.rows)), "left_semi")
-        requests = pin(
-            delivered.withColumn("is_new", F.lit(True))
-            .unionByName(seen.withColumn("is_new", F.lit(False)))
-            .groupBy(*key)
-            .agg(F.every("is_new").alias("is_new"))
-        )
-        gains = requests.groupBy("dt", "ipnr").agg(
-            F.count_if("is_new").alias("requests"),
-            F.every("is_new").cast("long").alias("addresses"),
-        )
-        located = geolocate(gains.where(F.col("requests") > 0), places, keep_unlocated=True)
+        delivered = pin(batch.withColumn("dt", epoch_date(F.col("t"))).select(*key).distinct())
+        hours = _periods_of(delivered, F.col("t"), HOUR)
+        days = set(map(date_of, hours))
+        seen = in_periods(change.base.read(SEEN_REQUESTS, days), hours, HOUR)
+        requests = pin(delivered.join(seen, key, "left_anti"))
+        known = change.base.read(SEEN_ADDRESSES, days).withColumn("addresses", F.lit(0))
+        gains = requests.groupBy("dt", "ipnr").agg(F.count("*").alias("requests"))
+        gains = pin(gains.join(known, ["dt", "ipnr"], "left").fillna({"addresses": 1}))
+
+        located = geolocate(gains, places, keep_unlocated=True)
         country = F.coalesce("gip_country", F.lit(UNKNOWN_COUNTRY)).alias("country")
         traffic = (
             change.base.read(COUNTRY_TRAFFIC)
@@ -95,7 +96,8 @@ def stream_country_traffic(hits: DataFrame, places: PlaceIndex, sink: Sink) -> S
             .groupBy("dt", "country")
         )
         change.replace(COUNTRY_TRAFFIC, traffic.agg(*_sums("requests", "addresses")))
-        change.append(SEEN_REQUESTS, by_day(requests.where("is_new")))
+        _append(change, SEEN_REQUESTS, requests, "t")
+        _append(change, SEEN_ADDRESSES, gains.where(F.col("addresses") == 1), "ipnr")
 
     return sink.start(hits, write_batch)
 
@@ -103,76 +105,94 @@ def stream_country_traffic(hits: DataFrame, places: PlaceIndex, sink: Sink) -> S
 def stream_rogue_alerts(
     hits: DataFrame, rules: RogueRules, sink: Sink, step: int = 300, min_hits: int = 5
 ) -> StreamingQuery:
-    """Keep ``ROGUE_PERIODS`` current: abusive hits per address in overlapping periods.
+    """Keep ``ALERTS`` current: addresses with ``min_hits`` abusive hits in overlapping periods.
 
-    A period starts every ``step`` seconds and lasts two steps. From ``min_hits`` on it is marked as
-    an ``alert``. Quieter periods are kept too, as late hits may yet turn them into one.
+    A period starts every ``step`` seconds and lasts two steps. The counts of quieter periods are
+    kept too, as late hits may yet turn them into an alert.
     """
-    latest_start = period_start(F.col("t"), step)
-    both_periods = F.explode(F.array(latest_start - step, latest_start)).alias("period_t")
-    abusive = flag_rogue(hits, rules).where(F.col("rogue") == 1)
-    in_periods = abusive.select("ipnr", "t", both_periods)
+    key, t = ["ipnr", "period_t"], F.col("t")
 
     def write_batch(batch: DataFrame, change: Change) -> None:
-        fresh = pin(
-            batch.groupBy("ipnr", "period_t", epoch_date(F.col("period_t")).alias("dt")).agg(
-                F.count("*").alias("rogue_hits"),
-                F.min("t").alias("first_t"),
-                F.max("t").alias("last_t"),
-            )
-        )
-        days = days_of(fresh)
-        periods = (
-            fresh.unionByName(change.base.read(ROGUE_PERIODS, days).drop("alert"))
-            .groupBy("ipnr", "period_t", "dt")
-            .agg(
-                *_sums("rogue_hits"),
-                F.min("first_t").alias("first_t"),
-                F.max("last_t").alias("last_t"),
-            )
-            .withColumn("alert", F.col("rogue_hits") >= min_hits)
-        )
-        change.replace(ROGUE_PERIODS, by_day(periods), days)
+        latest_start = period_start(t, step)
+        both_periods = F.explode(F.array(latest_start - step, latest_start)).alias("period_t")
+        abusive = flag_rogue(batch, rules).where(F.col("rogue") == 1)
+        single = F.lit(1).alias("rogue_hits"), t.alias("first_t"), t.alias("last_t")
+        fresh = pin(_per_period(abusive.select("ipnr", both_periods, *single)))
+
+        hours = _periods_of(fresh, F.col("period_t"), HOUR)
+        earlier = change.base.read(ROGUE_PERIODS, map(date_of, hours))
+        earlier = in_periods(earlier, hours, HOUR, "period_t").join(fresh, key, "left_semi")
+        alerts = pin(_per_period(fresh.unionByName(earlier)).where(F.col("rogue_hits") >= min_hits))
+        _append(change, ROGUE_PERIODS, fresh, "period_t")
+        if days := days_of(alerts):
+            others = change.base.read(ALERTS, days).join(alerts, key, "left_anti")
+            change.replace(ALERTS, by_day(alerts.unionByName(others), "period_t"), days)
 
-    return sink.start(in_periods, write_batch)
+    return sink.start(hits.select("t", *ROGUE_FIELDS), write_batch)
 
 
 def rogue_alerts(tables: Version) -> DataFrame:
     """The alerts that :func:`stream_rogue_alerts` has raised so far."""
-    return tables.read(ROGUE_PERIODS).where("alert").drop("alert", "dt")
+    return tables.read(ALERTS).drop("dt")
 
 
 def stream_visit_sessions(log: DataFrame, site: Site, sink: Sink) -> StreamingQuery:
-    """Keep ``VISITS`` current. A late hit can extend a stored visit or join two of them."""
+    """Keep ``VISITS`` current. A late hit can extend a stored visit or join two of them.
+
+    Only the folders that hold a replaced visit are rewritten. Their other visits are probably over
+    and go to a folder of their own, so the next batch rewrites little more than this one changed.
+    """
 
     def write_batch(batch: DataFrame, change: Change) -> None:
         spans = pin(activity_spans(batch).drop("period"))
         visitors = Lookup(spans.select(*VISITOR).distinct(), *VISITOR)
         if not visitors.count:
             return
-        # Visits that ended well before the batch begins cannot change, and are not read.
-        horizon = F.lit(spans.agg(F.min("start_t") - VISIT_GAP).first()[0])
-        recent = change.base.read(VISITS).where(F.col("dt") >= epoch_date(horizon))
-        pieces = spans.unionByName(visitors.join(recent, "left_semi"), allowMissingColumns=True)
+        starts = _periods_of(spans, F.col("start_t"), DAY)
+        near = {date_of(start + days * DAY) for start in starts for days in range(-1, 3)}
+        stored = change.base.read(VISITS, [*near, LONG_VISITS]).withColumn("folder", row_folder())
+        pieces = spans.unionByName(visitors.join(stored, "left_semi"), allowMissingColumns=True)
+        former = F.when(F.isnotnull("dt"), F.struct("start_t", "dt", "folder"))
         visits = pin(
             chain_spans(pieces)
-            .groupBy(*VISITOR, F.col("visit_t").alias("start_t"))
+            .groupBy(*VISITOR, F.col("visit_t"))
             .agg(
                 F.max("end_t").alias("end_t"),
                 *_sums("hits"),
-                epoch_date(F.max("end_t")).alias("dt"),
-                F.collect_set("dt").alias("former_days"),
+                F.collect_list(former).alias("replaces"),
                 F.some(F.isnull("dt")).alias("is_changed"),
             )
+            .where("is_changed")
         )
-        touched = F.explode(F.array_append("former_days", F.col("dt"))).alias("dt")
-        days = days_of(visits.where("is_changed").select(touched))
-        theirs = visits.where(F.col("dt").isin(days)).select(*VISITS.schema.names)
-        others = visitors.join(change.base.read(VISITS, days), "left_anti")
-        change.replace(VISITS, by_day(theirs.unionByName(others)), days)
+        replaced = Lookup(visits.select(*VISITOR, F.inline("replaces")), *VISITOR, "start_t")
+        if replaced.count:
+            touched = dict(replaced.rows.select("folder", "dt").distinct().collect())
+            others = change.base.read(VISITS, touched.values()).where(row_folder().isin(*touched))
+            change.withdraw(VISITS, touched)
+            change.append(VISITS, by_day(replaced.join(others, "left_anti"), "end_t"))
+
+        is_long = F.col("end_t") - F.col("visit_t") > DAY
+        day = F.when(is_long, F.lit(LONG_VISITS).cast("date")).otherwise(epoch_date(F.col("end_t")))
+        filed = visits.withColumns({"start_t": F.col("visit_t"), "dt": day})
+        _append(change, VISITS, filed, "end_t")
 
     return sink.start(human_traffic(log, site).select(*VISITOR, "t"), write_batch)
 
 
+def _append(change: Change, table: Table, rows: DataFrame, order: str) -> None:
+    change.append(table, by_day(rows, order))
+    change.merge_pieces(table, MAX_PIECES, order)
+
+
+def _periods_of(rows: DataFrame, t: Column, seconds: int) -> list[int]:
+    return rows.agg(F.collect_set(period_start(t, seconds))).first()[0]
+
+
+def _per_period(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("ipnr", "period_t", epoch_date(F.col("period_t")).alias("dt")).agg(
+        *_sums("rogue_hits"), F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t")
+    )
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

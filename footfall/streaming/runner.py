@@ -1,8 +1,9 @@
 """Applies each batch of a stream to a set of tables exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,10 @@ from footfall.sources.files import Location
 from footfall.sources.text_logs import LINE_END, with_origin
 
 WriteBatch = Callable[[DataFrame, Change], None]
+Step = Callable[[Change], None]
+
+# A stream merges a table's day once so many batches have written to it, to keep commits small.
+MAX_PIECES = 48
 
 
 @dataclass(frozen=True)
@@ -29,11 +34,19 @@ class Sink:
 
     def start(self, stream: DataFrame, write_batch: WriteBatch) -> StreamingQuery:
         """Start the stream, committing what ``write_batch`` writes for each batch."""
+        return self.start_in_steps(stream, lambda batch: {"": partial(write_batch, batch)})
+
+    def start_in_steps(
+        self, stream: DataFrame, steps_of: Callable[[DataFrame], Mapping[str, Step]]
+    ) -> StreamingQuery:
+        """Start a stream whose batches take several commits, in the order of the steps' names."""
 
         def handle(batch: DataFrame, batch_no: int) -> None:
-            metadata = Location(batch.sparkSession, self.checkpoint_dir) / "metadata"
+            spark = batch.sparkSession
+            metadata = Location(spark, self.checkpoint_dir) / "metadata"
             stream_id = json.loads(metadata.read_text())["id"]
-            apply_once(batch, self.table_dir, stream_id, batch_no, write_batch)
+            for name, step in sorted(steps_of(batch).items()):
+                apply_once(spark, self.table_dir, stream_id, [batch_no, name], step)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
@@ -41,28 +54,24 @@ class Sink:
 
 
 def apply_once(
-    batch: DataFrame, table_dir: str, stream_id: str, batch_no: int, write_batch: WriteBatch
+    spark: SparkSession, table_dir: str, stream_id: str, place: list[int | str], step: Step
 ) -> None:
-    """Commit a batch along with its number, unless an earlier attempt has done so.
+    """Commit a step along with its batch's number and its name, unless an earlier attempt did.
 
-    Spark repeats the last batch if the stream stopped between this commit and its own.
+    Spark repeats the last batch if the stream stopped between such a commit and its own.
     """
-    change = Change(latest_version(batch.sparkSession, table_dir))
-    progress = change.notes.get("streams", {})
-    if batch_no > progress.get(stream_id, -1):
-        write_batch(batch, change)
-        change.notes["streams"] = {**progress, stream_id: batch_no}
+    change = Change(latest_version(spark, table_dir))
+    progress = change.notes.get("steps", {})
+    if place > progress.get(stream_id, []):
+        step(change)
+        change.notes["steps"] = {**progress, stream_id: place}
         change.commit()
 
 
-def arriving_lines(
-    spark: SparkSession, inbox_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def arriving_lines(spark: SparkSession, inbox_dir: str) -> DataFrame:
     """The lines of the logs that appear in a folder, as a stream.
 
-    A log must appear complete and under a new name; lines appended to it later are not seen.
+    A file must appear complete and under a new name; lines appended to it later are not seen.
     """
-    reader = spark.readStream.option("lineSep", LINE_END)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_origin(reader.text(inbox_dir, recursiveFileLookup=True))
+    text = spark.readStream.text(inbox_dir, lineSep=LINE_END, recursiveFileLookup=True)
+    return with_origin(text, Location(spark, inbox_dir))

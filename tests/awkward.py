@@ -29,6 +29,7 @@ HOSTS = ["h.dsl.isp.example.", "h.DSL-ISP.test.", "h.uni.ac.uk.", "short.uk.", "
 HOSTS += ["NXDOMAIN", "SERVFAIL", "query timed out", "localhost.", "a..b..", ".a.b."]
 HOSTS += ["x" * 40 + ".br"]
 NUMBERS = ["12", " 7 ", "+3", "-4", "12.0", "12.", "12.25", "1.7e+09", ".5", "", "-", "NaN", None]
+NUMBERS += ["17" + "0" * 14, "9" * 18, "-" + "9" * 18]
 NUMBERS += ["9" * 19, "9" * 21, "\t5", "١٢", "2023-11-01"]
 
 ROGUE_RULES = [
@@ -141,7 +142,7 @@ class Maker:
 
     def legacy_line(self, **hit):
         field = self.pick(["[host] ", "[] ", "[a] [b] ", "[a[b] ", "[a]", ""])
-        return archive_line(**hit).replace(' "', f' {field}"', 1)
+        return self.pick(["", "", "\ufeff"]) + archive_line(**hit).replace(' "', f' {field}"', 1)
 
     def old_hit(self):
         hit = self.hit(t=self.pick([str(self.time())] * 30 + NUMBERS), size=self.pick(NUMBERS))
@@ -173,15 +174,15 @@ def write_awkward_tables(folder, seed=1):
     stored = make.with_copies([make.hit() for _ in range(1200)] + rare_probes + searches)
     current = [SITE.log_name, f"{SITE.log_name}.processed"]
     rotations = [f"{SITE.log_name}.processed.{n}.gz" for n in (1, 14)]
-    months = [f"{SITE.log_name}.2024_02", "odd [name] 100%+*=?"]
-    periods = ["2023-06-30_00-00-00___2023-07-31_04-00-09", "undated"]
+    months = [f"{SITE.log_name}.2024_02", "odd [name] 100%+*=?", "part-a.log", "_old"]
+    periods = ["2023-06-30_00-00-00___2023-07-31_04-00-09", "2023-07-01___2023-07-02", "_undated"]
     marks = [-1, MARK - DAY, MARK - DAY, MARK, MARK - 1, NOW - 60 * DAY]
     return write_tables(
         folder,
         hit_log=make.numbered(stored, "id") + _borderline_abusers(),
         parsed_hits=make.numbered(make.incoming(stored), "hit_no"),
         hit_log_v0=make.numbered([make.old_hit() for _ in range(400)], "id"),
-        raw_lines=make.lines(stored, raw_line, current + rotations),
+        raw_lines=make.lines(stored, raw_line, [*current, *rotations, "part-a.log", "_old"]),
         archive_lines=make.lines(stored, archive_line, current + months, sound=current),
         legacy_lines=make.lines(stored, make.legacy_line, periods),
         load_hist=[(NOW - DAY, NOW - DAY + 9, mark) for mark in marks],

@@ -144,8 +144,13 @@ def ask_duckdb(data_dir, sql):
 def assert_same_rows(actual, expected):
     """Equal as multisets, with floats compared to ten digits."""
 
+    def comparable(value):
+        if isinstance(value, float):
+            return f"{value:.10g}"
+        return tuple(value) if isinstance(value, list) else value
+
     def bag(rows):
-        return Counter(tuple(f"{v:.10g}" if isinstance(v, float) else v for v in r) for r in rows)
+        return Counter(tuple(map(comparable, row)) for row in rows)
 
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert (list(surplus)[:3], list(missing)[:3]) == ([], [])

@@ -3,7 +3,10 @@
 import gzip
 from datetime import date
 
+import pytest
+
 from footfall.jobs import archive
+from footfall.sources import text_logs
 from footfall.sources.text_logs import LogFolder
 from tests.support import archive_line, raw_line, tuples, values, write_logs
 
@@ -21,6 +24,8 @@ def test_names():
     assert archive.archive_name("a.b.processed.23.gz", TODAY) == "a.b.2022_02"
     assert archive.upgraded_name("2023-06-30_01-00___2023-07-31_04-00") == "access_log.2023_07"
     assert archive.upgraded_name("undated") == "undated"
+    names = list(archive.upgraded_names(f"{no:02}___2023-10" for no in range(28)).values())
+    assert [name.removeprefix("access_log.2023_10") for name in names[-3:]] == ["z", "aa", "ab"]
 
 
 def test_an_archive_of_the_same_name_is_replaced_and_others_stay(spark, tmp_path):
@@ -45,11 +50,45 @@ def test_an_archive_of_the_same_name_is_replaced_and_others_stay(spark, tmp_path
     assert tuples(result.skipped) == [("log", "", "empty")]
 
 
-def test_legacy_archives_of_one_month_follow_each_other(spark, tmp_path, caplog):
-    originals = {"2023-07-16___2023-07-31": ["c [x] d"], "2023-07-01___2023-07-15": ["a [x] b", ""]}
+def test_a_name_never_loses_a_log(spark, tmp_path, caplog):
+    raw = write_logs(tmp_path / "raw", {"part-a.log": [raw_line(), "junk"], ".swap": ["x"]})
+    write_logs(tmp_path / "raw/_old", {"part-10": [raw_line(path="/b")], "part-9": [raw_line()]})
+    result = archive.archive_raw_logs(spark, raw, tmp_path / "archives", TODAY)
+    expected = {"_old": [archive_line(), archive_line(path="/b")], "part-a.log": [archive_line()]}
+    assert contents(spark, tmp_path / "archives") == expected
+    assert tuples(result.skipped) == [("part-a.log", "junk", "layout")]
+    assert "passing over the hidden file .swap" in caplog.text
+
+    with pytest.raises(ValueError, match="cannot read _file"):
+        archive.archive_raw_logs(spark, write_logs(raw, {"_file": []}), tmp_path / "more", TODAY)
+
+
+def test_one_zipped_file_is_parsed_in_several_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_logs, "UNZIPPED_BLOCK_LINES", 10)
+    raw, paths = write_logs(tmp_path / "raw", {}), [f"/{no}" for no in range(125)]
+    text = "".join(f"{raw_line(path=path)}\n" for path in paths)
+    (tmp_path / "raw/log.processed.1.gz").write_bytes(gzip.compress(text.encode()))
+    archive.archive_raw_logs(spark, raw, tmp_path / "archives", TODAY, earlier_months=True)
+    pieces = [piece.read_text() for piece in sorted(tmp_path.glob("archives/log.2023_12/part*"))]
+    assert len(pieces) == 13
+    assert "".join(pieces).splitlines() == [archive_line(path=path) for path in paths]
+
+
+def test_legacy_archives_of_one_month_stay_apart(spark, tmp_path, caplog):
+    late, early = "2023-07-16___2023-07-31", "2023-07-01___2023-07-15"
+    originals = {late: ["c [x] d"], early: ["a [x] b", ""]}
     legacy = write_logs(tmp_path / "legacy", originals)
-    archives = write_logs(tmp_path / "archives", {"access_log.2023_07": ["outdated"]})
+    archives = write_logs(tmp_path / "archives", {"access_log.2023_07a": ["outdated"]})
+    with pytest.raises(ValueError, match="would become july"):
+        archive.upgrade_legacy_archives(spark, legacy, archives, {early: "july", late: "july"})
+    assert contents(spark, archives) == {"access_log.2023_07a": ["outdated"]}
+
     archive.upgrade_legacy_archives(spark, legacy, archives)
-    assert contents(spark, archives) == {"access_log.2023_07": ["a b", "", "c d"]}
-    assert contents(spark, legacy) == originals
-    assert "access_log.2023_07 exists already" in caplog.text
+    expected = {"access_log.2023_07a": ["a b", ""], "access_log.2023_07b": ["c d"]}
+    assert (contents(spark, archives), contents(spark, legacy)) == (expected, originals)
+    assert "access_log.2023_07a exists already" in caplog.text
+    (kept,) = LogFolder(spark, archives).replaced()
+    assert contents(spark, kept) == {"access_log.2023_07a": ["outdated"]}
+
+    names = archive.upgrade_legacy_archives(spark, legacy, tmp_path / "own", {late: "late july"})
+    assert names == ["access_log.2023_07", "late july"]

@@ -7,14 +7,27 @@ from datetime import date
 import pytest
 
 from footfall import cli
+from footfall.functions.times import DAY
+from footfall.plans import audits, reports_sql, streams_sql, traffic, upkeep_sql
 from footfall.plans.example import NOW, SITE
 from footfall.reports import catalog
 from footfall.site import Site
 from footfall.sources.commits import open_version
-from footfall.sources.store import HITS, LOADS
+from footfall.sources.store import create_store
 from footfall.sources.tables import read_table
 from tests.awkward import GATEWAY, write_awkward_tables
-from tests.support import MONDAY, archive_line, raw_line, write_logs, write_tables
+from tests.support import (
+    MONDAY,
+    archive_line,
+    ask_duckdb,
+    assert_same_rows,
+    hit_log,
+    raw_line,
+    tuples,
+    write_logs,
+    write_tables,
+)
+from tests.test_plans import RESTATEMENTS
 
 
 @pytest.fixture
@@ -83,14 +96,29 @@ def data_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def tables(spark, data_dir):
+def store(spark, data_dir):
     assert cli.main(["import", "--data", data_dir, "--store", f"{data_dir}/store"]) == 0
-    store = open_version(spark, f"{data_dir}/store")
-    return store.read(HITS), store.read(LOADS)
+    return open_version(spark, f"{data_dir}/store")
+
+
+EXPECTED_REPORTS = {
+    "most_accessed": reports_sql.MOST_ACCESSED,
+    "robot_counts": reports_sql.ROBOT_COUNTS,
+    "ip_summary": reports_sql.IP_SUMMARY,
+    "referrer_summary": reports_sql.REFERRER_SUMMARY,
+    "non_ok_requests": reports_sql.NON_OK_REQUESTS,
+    "newest_record_date": reports_sql.NEWEST_RECORD_DATE,
+    "human_hits": reports_sql.HITS_SINCE_LAST_LOAD,
+    **{
+        plan.__name__: sql
+        for plan, sql in RESTATEMENTS.items()
+        if plan.__module__ in (audits.__name__, traffic.__name__)
+    },
+}
 
 
 @pytest.mark.parametrize("name", catalog.REPORTS)
-def test_every_report_runs_on_a_store(tables, data_dir, name):
+def test_every_report_runs_on_a_store(store, data_dir, name):
     options = {
         "site": SITE,
         "now": NOW,
@@ -104,7 +132,32 @@ def test_every_report_runs_on_a_store(tables, data_dir, name):
         "country": "CHE",
         "lookup_dir": data_dir,
     }
-    assert not catalog.run_report(name, *tables, **options).isEmpty()
+    rows = tuples(catalog.run_report(name, store, **options))
+    assert rows
+    if name in EXPECTED_REPORTS:
+        assert_same_rows(rows, ask_duckdb(data_dir, EXPECTED_REPORTS[name])[1])
+
+
+def test_period_and_owner_options_apply_or_are_refused(spark, tmp_path):
+    hits = [{"t": NOW - 9 * DAY}, {"t": NOW - 1}, {"t": NOW - 2, "agent": SITE.owner_agent}]
+    store = create_store(tmp_path, hit_log(spark, hits))
+
+    def ages(**options):
+        visits = catalog.run_report("visit_sessions", store, site=SITE, now=NOW, **options)
+        return sorted(NOW - start for (start,) in tuples(visits, "start_t"))
+
+    assert (ages(), ages(last_days=7, include_owner=True)) == ([1, 9 * DAY], [1, 2])
+    with pytest.raises(ValueError, match="does not take the option last_days"):
+        catalog.run_report("load_history", store, last_days=7)
+
+
+def test_a_result_is_printed_whole(spark, tmp_path, capsys):
+    top = "/" + "long" * 100 + "\t\x1b"
+    paths = [top, top, *(f"/{no}" for no in range(1500))]
+    create_store(tmp_path, hit_log(spark, [{"path": path} for path in paths]))
+    assert cli.main(["report", "most_accessed", "--store", str(tmp_path)]) == 0
+    header, *rows = capsys.readouterr().out.splitlines()
+    assert (header, len(rows), rows[-1]) == ("cnt\tpath", 1501, f"2\t{top[:-2]}\\t\\x1b")
 
 
 OTHER_COMMANDS = [
@@ -114,7 +167,11 @@ OTHER_COMMANDS = [
     "upgrade-legacy --legacy @logs --archives @archives",
     "load --archives @archives --store @store --lookups DATA --lenient",
     "stream --inbox @logs --store @store --checkpoint @progress --lookups DATA",
+    "journal --store @store",
     "compact --store @store",
+    "snapshot --store @store --target @backups --today 2024-03-25",
+    "retain --store @store",
+    "restore --store @store --backups @backups --taken 2024-03-25",
     "unused --store @store",
     "reconcile --archives @archives --store @store",
     "count-raw --raw @logs",
@@ -135,11 +192,22 @@ def test_the_other_commands_run_one_after_another(spark, run, tmp_path, data_dir
     write_logs(tmp_path / "logs", {SITE.log_name: legacy, f"{SITE.log_name}.processed": []})
     for name in ("hit_log", "parsed_hits"):
         read_table(spark, data_dir, name).write.parquet(f"{tmp_path}/{name}")
-    for command in OTHER_COMMANDS:
-        run(command.replace("DATA", data_dir))
+    printed = {
+        command.partition(" --")[0]: run(command.replace("DATA", data_dir))
+        for command in OTHER_COMMANDS
+    }
+    for command, sql in {
+        "migrate": upkeep_sql.ROWS_PER_MIGRATION,
+        "monitor alerts": streams_sql.ROGUE_ALERTS,
+        "monitor countries": streams_sql.COUNTRY_TRAFFIC,
+    }.items():
+        expected = [list(map(str, row)) for row in ask_duckdb(data_dir, sql)[1]]
+        assert_same_rows(printed[command], expected)
+    assert [row[:3] for row in printed["journal"]] == [[SITE.log_name, "1", "damaged"]]
+    assert ["2024-01-01", "1", "0", "0"] in printed["reconcile"]
     assert run("sql --store @store", f"SELECT ipnr FROM log WHERE t = {MONDAY}") == [[GATEWAY]]
 
 
-def test_a_report_says_which_option_it_lacks(tables):
+def test_a_report_says_which_option_it_lacks(store):
     with pytest.raises(ValueError, match="needs the option ipnr"):
-        catalog.run_report("ip_trail", *tables)
+        catalog.run_report("ip_trail", store)

@@ -1,27 +1,41 @@
 """Loads in batch and as a stream: refusals, repeats and restarts. Damaged lines are made up."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 
 from footfall.functions.times import DAY
-from footfall.jobs import load, maintain
+from footfall.jobs import archive, load, maintain
 from footfall.plans import loading
+from footfall.reports.audits import load_stats
 from footfall.site import Site
 from footfall.sources.commits import open_version
 from footfall.sources.store import HITS, LOADS, QUARANTINE, create_store
 from footfall.sources.text_logs import LogFolder
-from footfall.streaming.loader import stream_logs
-from footfall.streaming.runner import Sink, arriving_lines
+from footfall.streaming import loader
+from footfall.streaming.runner import Sink
 from tests.awkward import write_awkward_tables
-from tests.support import MONDAY, archive_line, hit_log, tuples, values, write_logs, write_tables
+from tests.support import (
+    MONDAY,
+    archive_line,
+    hit_log,
+    raw_line,
+    tuples,
+    values,
+    write_logs,
+    write_tables,
+)
 
 NEW = archive_line(t=MONDAY + 5, path="/new")
 LATE = archive_line(t=MONDAY - 400 * DAY, path="/late")
 DROPPED = [archive_line(), archive_line(verb="PROPFIND"), archive_line(ipnr="203.0.113.1")]
+RANGES = [(0xC0000200, 0xC00002FF, "CH", "CHE", "Bern")]
 
 
 @pytest.fixture(scope="module")
 def lookups(spark, tmp_path_factory):
-    tables = {"geo_ranges": [(0xC0000200, 0xC00002FF, "CH", "CHE", "Bern")], "dns_answers": []}
+    tables = {"geo_ranges": RANGES, "dns_answers": []}
     return load.Lookups.read(spark, write_tables(tmp_path_factory.mktemp("data"), **tables), Site())
 
 
@@ -30,6 +44,11 @@ def store_dir(spark, tmp_path):
     return create_store(tmp_path / "store", hit_log(spark, [{"id": 7}])).root.path
 
 
+@pytest.fixture
+def sink(tmp_path, store_dir):
+    return Sink(store_dir, str(tmp_path / "progress"))
+
+
 def logs(spark, tmp_path, **files):
     return LogFolder(spark, write_logs(tmp_path / "archives", files))
 
@@ -87,10 +106,28 @@ def test_a_first_load_replaces_a_store_only_by_force(spark, tmp_path, store_dir,
     assert tuples(loaded.quarantined()) == [("a", "junk", "layout")]
 
 
-def test_a_replayed_batch_changes_nothing(spark, tmp_path, store_dir, lookups):
+def test_a_load_accounts_for_what_it_drops(spark, tmp_path, store_dir, lookups):
+    archives = logs(spark, tmp_path, a=[NEW, "junk"], b=[*DROPPED, LATE, LATE])
+    loaded = load.load_logs(archives, ["a", "b"], store_dir, lookups, strict=False)
+    foretold = load_stats(archives.read(), loaded.before.read(HITS), MONDAY, lookups.places)
+    assert tuples(loaded.counts().drop("run_no")) == tuples(foretold)
+
+    later = load.load_logs(archives, ["a"], store_dir, lookups, strict=False).after
+    assert values(load.load_journal(later), "line") == ["junk"]
+    journal = load.load_journal(later, loaded.after.number)
+    assert sorted(tuples(journal, "file_name", "line_no", "event", "id")) == [
+        ("a", 2, "damaged", None),
+        ("b", 2, "late", None),
+        ("b", 2, "unknown_verb", None),
+        ("b", 3, "late", None),
+        ("b", 3, "unlocated", None),
+        ("b", 4, "late", 9),
+    ]
+
+
+def test_a_replayed_batch_changes_nothing(spark, tmp_path, store_dir, lookups, sink):
     def catch_up(**files):
-        lines = arriving_lines(spark, write_logs(tmp_path / "inbox", files))
-        stream_logs(lines, lookups, Sink(store_dir, str(tmp_path / "progress"))).awaitTermination()
+        loader.stream_logs(logs(spark, tmp_path, **files), lambda: lookups, sink).awaitTermination()
 
     catch_up(a=[NEW, "junk", NEW])
     # As if the stream had died between the store's commit and its own.
@@ -103,11 +140,33 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path, store_dir, lookups):
     assert tuples(open_version(spark, store_dir).read(QUARANTINE)) == [("a", "junk", "layout")]
 
 
-def test_waiting_files_can_be_loaded_one_by_one(spark, tmp_path, store_dir, lookups):
-    inbox = write_logs(tmp_path / "inbox", {"a": [NEW], "b": [NEW]})
-    lines = arriving_lines(spark, inbox, files_per_batch=1)
-    stream_logs(lines, lookups, Sink(store_dir, str(tmp_path / "progress"))).awaitTermination()
-    assert stored(spark, store_dir) == ([(7, "/"), (8, "/new")], [MONDAY, MONDAY + 5])
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_logs_are_loaded_whole_and_one_by_one(spark, tmp_path, lookups, sink, files_per_batch):
+    write_logs(tmp_path / "archives/a", {"part-0": [NEW], "part-1": [NEW]})
+    inbox = logs(spark, tmp_path, b=[NEW])
+    loader.stream_logs(inbox, lambda: lookups, sink, files_per_batch).awaitTermination()
+    hits = [(7, "/"), (8, "/new"), (9, "/new")]
+    assert stored(spark, sink.table_dir) == (hits, [MONDAY, MONDAY + 5])
+
+
+def test_a_running_stream_sees_new_archives_and_answers(spark, tmp_path, sink, monkeypatch):
+    monkeypatch.setattr(loader, "MAX_PIECES", 2)
+    data_dir, archives = write_tables(tmp_path / "data", geo_ranges=RANGES), logs(spark, tmp_path)
+    lookups = load.CurrentLookups(spark, data_dir, Site())
+    stream = loader.stream_logs(archives, lookups, replace(sink, every="100 milliseconds"))
+    try:
+        for seconds, answers in ((5, []), (6, [("192.0.2.1", 1, "host.example.")])):
+            write_tables(data_dir, dns_answers=answers)
+            raw = write_logs(tmp_path / "raw", {"log": [raw_line(t=MONDAY + seconds), "junk"]})
+            archive.archive_raw_logs(spark, raw, archives.path, date(2024, 1, 1))
+            for _ in range(2):
+                stream.processAllAvailable()
+    finally:
+        stream.stop()
+    store = open_version(spark, sink.table_dir)
+    assert values(store.read(HITS).orderBy("id"), "fqn")[1:] == ["NXDOMAIN", "host.example."]
+    assert store.partitions(HITS) == ["2024-01-01"], "the three writes were merged"
+    assert store.read(QUARANTINE).isEmpty()
 
 
 def test_the_strict_plan_gives_no_rows_when_it_is_refused(spark, tmp_path):

@@ -44,6 +44,19 @@ def test_a_late_hit_joins_two_visits_across_midnight(spark, deliver):
     assert after.added_since(before).partitions(monitors.VISITS) == ["1970-01-01"]
 
 
+def test_a_small_batch_leaves_finished_visits_alone_and_finds_long_ones(spark, deliver):
+    def arrive(hits):
+        return deliver(hit_log(spark, hits), monitors.stream_visit_sessions, Site())
+
+    endless = [{"t": t, "agent": "kiosk"} for t in range(0, 9 * DAY, 1800)]
+    arrive([{"t": 10, "agent": "gone"}, {"t": 10}, *endless])
+    before = arrive([{"t": 20}])
+    after = arrive([{"t": 30}, {"t": 1, "agent": "kiosk"}])
+    written = tuples(after.added_since(before).read(monitors.VISITS), "agent", "hits")
+    assert sorted(written) == [("Demo/1.0", 3), ("kiosk", len(endless) + 1)]
+    assert after.read(monitors.VISITS).count() == 3
+
+
 def test_a_late_hit_completes_an_alert(spark, deliver):
     def alerts(*times):
         hits = parsed_hits(spark, [{"t": t, "path": "/admin"} for t in times] + [{"t": 400}])

@@ -1,18 +1,23 @@
 """The shapes of query plans on which performance at scale depends."""
 
 import re
+from datetime import date
+from pathlib import Path
 
 import pytest
 
+from footfall import schema
 from footfall.functions.times import DAY
-from footfall.operators import classify, enrich, merge, parsing
+from footfall.jobs import maintain
+from footfall.operators import classify, enrich, lookup, merge, parsing
 from footfall.operators.scope import Scope
 from footfall.plans import traffic
 from footfall.plans.example import SITE
-from footfall.reports import counts
+from footfall.reports import catalog, counts, listings
 from footfall.sources.store import HITS, create_store
 from footfall.sources.tables import read_table
-from tests.support import MONDAY, assert_same_rows, hit_log, settings, tuples
+from footfall.sources.workspace import pin
+from tests.support import MONDAY, frame, hit_log, parsed_hits, settings, tuples
 
 # The JVM leaves longer methods to its interpreter.
 JIT_LIMIT = 8000
@@ -53,19 +58,43 @@ def test_small_lookups_and_rules_need_no_shuffle_and_no_python(spark, sample_dir
     assert max(map(int, method_sizes)) < JIT_LIMIT
 
 
-def test_a_large_merge_broadcasts_nothing_and_combines_copies_early(
-    spark, sample_dir, plan_of, monkeypatch
-):
-    hits = classify.encode_method(read_table(spark, sample_dir, "parsed_hits"))
-    arguments = (hits, read_table(spark, sample_dir, "hit_log"), MONDAY + 80 * DAY, "hit_no")
-    thinned = tuples(merge.incremental_merge(*arguments))
-    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 10)
+def test_a_large_merge_shuffles_only_keys_of_late_days(spark, tmp_path, plan_of, monkeypatch):
+    days = [{"t": MONDAY + day * DAY} for day in (0, 1, 2, 300)]
+    stored = create_store(tmp_path, hit_log(spark, days)).read(HITS)
+    hits = classify.encode_method(parsed_hits(spark, [days[0], days[3], {"path": "/missed"}]))
+    plans = []
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(lookup, "pin", lambda rows: plans.append(plan_of(rows)) or pin(rows))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        shuffled = merge.incremental_merge(*arguments)
-        plan = plan_of(shuffled)
+        merged = merge.incremental_merge(hits.cache(), stored, days[3]["t"], "hit_no")
+    (plan,) = plans
     assert "Broadcast" not in plan
-    assert (plan.count("hashpartitioning("), plan.count("[partial_")) == (2, 2)
-    assert_same_rows(tuples(shuffled), thinned)
+    assert re.search(r"PartitionFilters: .*dt#\d+ IN \(2024-01-01,2024-10-27\)", plan)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert (len(shuffled), plan.count("[partial_")) == (2, 2)
+    assert not re.search("referrer|agent", "".join(shuffled))
+    assert not re.search(r"\bExchange", plan_of(merged))
+    assert tuples(merged, "path", "agent") == [("/missed", "Demo/1.0")]
+
+
+def test_old_days_are_not_read_for_the_newest_hits_or_one_day(spark, tmp_path):
+    hits = [{"t": MONDAY - days * DAY} for days in (0, 0, 3, 4, 500)]
+    store = create_store(tmp_path, hit_log(spark, hits))
+    # Made-up damage, which fails any query that reads the oldest day.
+    for file in Path(store.paths(HITS)[0]).glob("*.parquet"):
+        file.write_bytes(b"no Parquet")
+    ranges = frame(spark, [(0xC0000200, 0xC00002FF, "CH", "CHE", "")], schema.GEO_RANGES)
+    arguments = store.read(HITS), enrich.place_index(ranges), "CHE"
+    newest = listings.recent_country_visitors(*arguments, newest=3, latest_t=MONDAY)
+    assert tuples(newest, "id") == [(2,), (1,), (3,)]
+    assert len(catalog.run_report("hits_on_day", store, day=date(2024, 1, 1)).inputFiles()) == 1
+
+
+def test_an_update_is_compared_without_shuffling_the_store(spark, tmp_path, plan_of):
+    create_store(tmp_path, hit_log(spark, [{}, {"t": MONDAY + DAY, "rogue": 1}]))
+    updated = maintain.reclassify_log(spark, tmp_path, classify.Classifier())
+    assert not re.search(r"\bExchange", plan_of(updated.comparison()))
+    assert len(updated.changed().inputFiles()) == 1
 
 
 def test_top_pages_are_cut_before_a_country_meets_in_one_task(spark, sample_dir, plan_of):

@@ -117,6 +117,13 @@ RESTATEMENTS = {
     streams.stream_country_traffic: streams_sql.COUNTRY_TRAFFIC,
     streams.stream_rogue_alerts: streams_sql.ROGUE_ALERTS,
     streams.stream_visit_sessions: streams_sql.VISIT_SPANS,
+    loading.load_journal: loading_sql.LOAD_JOURNAL,
+    loading.consolidate_history: loading_sql.CONSOLIDATED_HITS,
+    upkeep.apply_retention: upkeep_sql.RETAINED_HITS,
+    audits.discover_referrer_spam: audits_sql.REFERRER_SPAM,
+    audits.verify_crawlers: audits_sql.CRAWLER_VERDICTS,
+    traffic.page_weight: traffic_sql.PAGE_WEIGHTS,
+    traffic.frequent_routes: traffic_sql.FREQUENT_ROUTES,
 }
 
 SORTED_PLANS = {plan for plan in RESTATEMENTS if plan.__module__ == reports.__name__}

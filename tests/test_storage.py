@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall import schema
 from footfall.functions.times import DAY
 from footfall.operators.ordering import number_lines
+from footfall.operators.scope import time_scope
 from footfall.sources import store, workspace
 from footfall.sources.commits import Change, Table, latest_version, open_version
 from footfall.sources.tables import read_table
@@ -80,8 +81,8 @@ def test_costly_hits_are_refused_before_the_commit(spark, tmp_path):
 
 def test_logs_keep_their_lines_and_order_through_two_rewrites(spark, any_scale, tmp_path):
     draw = random.Random(6)
-    texts = ["", "\r", "a\rb", "  ", "é" * 300, "same", "same"]
-    names = ["plain", "zipped.1.gz", "odd [name] 100%+*=?"]
+    texts = ["", "\r", "a\rb", "  ", "é" * 300, "same", "same", "\ufeff", "\ufeff\ufeffmarked"]
+    names = ["plain", "zipped.1.gz", "odd [name] 100%+*=?", "_old", ".a/b:%2F"]
     logs = {name: [draw.choice([*texts, f"line {n}"]) for n in range(1500)] for name in names}
     rows = [(no, name, line) for name in names for no, line in enumerate(logs[name], 1)]
 
@@ -93,6 +94,21 @@ def test_logs_keep_their_lines_and_order_through_two_rewrites(spark, any_scale,
     assert list(tmp_path.rglob("*.txt.gz"))
 
 
+def test_a_line_without_a_log_fails_the_write(spark, tmp_path):
+    lines = in_order(frame(spark, [(1, "a", "x"), (2, "b", "y")], schema.LINES), "line_id")
+    with pytest.raises(ValueError, match="none of the logs"):
+        LogFolder(spark, tmp_path).write(lines, ["a"])
+    assert LogFolder(spark, tmp_path).names() == []
+
+
+def test_times_outside_the_calendar_are_stored_and_found(spark, tmp_path):
+    times = [-(10**18) + 1, -5, 17 * 10**14, 10**18 - 1]
+    stored = store.create_store(tmp_path, hit_log(spark, [{"t": t} for t in times]))
+    assert stored.partitions(store.HITS) == ["0001-01-01", "1969-12-31", "9999-12-31"]
+    for t in times:
+        assert values(time_scope(store.read_days(stored, t - 1, t), t - 1, t), "t") == [t]
+
+
 def test_files_of_other_tools_are_read_in_the_order_asked_for(spark, any_scale, tmp_path):
     long_log = [f"line {no}" for no in range(9000)]
     write_logs(tmp_path, {"a b+[1]%": long_log, "c": ["last\r"], ".hidden": ["x"]})

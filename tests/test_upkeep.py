@@ -6,12 +6,24 @@ import pytest
 
 from footfall import schema
 from footfall.functions.times import DAY
-from footfall.jobs import maintain, migrate, summary
+from footfall.jobs import backup, consolidate, load, maintain, migrate, retention, summary
 from footfall.operators.classify import Classifier
-from footfall.operators.enrich import place_index
+from footfall.operators.enrich import host_index, place_index
+from footfall.sources import store
 from footfall.sources.commits import Change, open_version
 from footfall.sources.store import HITS, InvalidHits, create_store, new_store, record_load
-from tests.support import HIT, MONDAY, assert_same_rows, frame, hit_log, parsed_hits, tuples, values
+from tests.support import (
+    HIT,
+    MONDAY,
+    archive_line,
+    assert_same_rows,
+    frame,
+    hit_log,
+    parsed_hits,
+    tuples,
+    values,
+    write_logs,
+)
 
 
 @pytest.fixture
@@ -62,14 +74,14 @@ def test_an_update_rewrites_only_outdated_days(spark, tmp_path):
 def test_a_snapshot_is_complete_and_final(spark, tmp_path):
     day, store_dir, backups = date(2024, 3, 25), tmp_path / "store", tmp_path / "backups"
     with pytest.raises(FileNotFoundError):
-        maintain.snapshot_tables(spark, store_dir, backups, day)
+        backup.snapshot_tables(spark, store_dir, backups, day)
     hits = create_store(store_dir, hit_log(spark, [{}, {"t": 0}])).read(HITS)
 
     unfinished = new_store(spark, backups / "log-2024-03-25")
     unfinished.append(HITS, hits.limit(1))
-    maintain.snapshot_tables(spark, store_dir, backups, day)
+    backup.snapshot_tables(spark, store_dir, backups, day)
     with pytest.raises(FileExistsError):
-        maintain.snapshot_tables(spark, store_dir, backups, day)
+        backup.snapshot_tables(spark, store_dir, backups, day)
     snapshot = open_version(spark, backups / "log-2024-03-25")
     assert_same_rows(tuples(snapshot.read(HITS)), tuples(hits))
 
@@ -91,3 +103,67 @@ def test_a_summary_takes_each_hit_once_and_leaves_other_days_alone(spark, tmp_pa
     assert merge(overlapping) == [(3, 200, 1, "updated"), once[1], (2, 200, 0, "kept")]
     rewritten = open_version(spark, tmp_path).added_since(built).partitions(summary.DAILY_PATHS)
     assert rewritten == ["2024-01-01", "2024-01-03"]
+
+
+def test_a_restore_needs_nothing_of_the_store(spark, tmp_path):
+    day, store_dir, backups = date(2024, 3, 25), tmp_path / "store", tmp_path / "backups"
+    original = hit_log(spark, [{}, {"t": 0}, {"agent": None}])
+    change = Change(create_store(store_dir, original))
+    with pytest.raises(FileNotFoundError):
+        backup.open_snapshot(spark, backups, day)
+    snapshot = backup.snapshot_tables(spark, store_dir, backups, day)
+    change.clear(HITS)
+    store.append_log(change, hit_log(spark, [{}, {"id": 9}, {"agent": ""}]))
+    record_load(change, 1, 2)
+    differences = tuples(backup.restore_differences(change.commit(), snapshot), "id", "action")
+    assert sorted(differences) == [(2, "recovered"), (3, "reverted"), (9, "removed")]
+
+    # Made-up damage: no data file of the store can be read any more.
+    for file in store_dir.rglob("*.parquet"):
+        file.write_bytes(b"")
+    restored = backup.restore_snapshot(snapshot, store_dir)
+    assert_same_rows(tuples(restored.read(HITS).drop("dt")), tuples(original))
+    assert (restored.paths(store.LOADS), store.extent_of(restored).max_id) == ([], 3)
+
+
+def test_compaction_rewrites_the_chosen_days_once(spark, tmp_path):
+    change = new_store(spark, tmp_path)
+    for no in range(3):
+        store.append_log(change, hit_log(spark, [{"id": no}, {"id": no + 3, "t": MONDAY + DAY}]))
+    before = change.commit()
+    after = maintain.compact_store(spark, tmp_path, first_day=date(2024, 1, 2))
+    assert values(after.file_sizes(HITS).orderBy("dt"), "files") == [3, 1]
+    assert after.paths(HITS, ["2024-01-01"]) == before.paths(HITS, ["2024-01-01"])
+    assert_same_rows(tuples(after.read(HITS)), tuples(before.read(HITS)))
+    assert maintain.compact_store(spark, tmp_path, date(2024, 1, 2)).number == after.number
+
+
+def test_retention_counts_each_deleted_hit_once(spark, tmp_path):
+    ages = [61 * DAY, 60 * DAY + 1, 60 * DAY, 30 * DAY, 0]
+    now = MONDAY + 600
+    before = create_store(tmp_path, hit_log(spark, [{"t": now - age} for age in ages]))
+    after = retention.apply_retention(spark, tmp_path, now)
+    kept = tuples(after.read(HITS).orderBy("id"), "id", "ipnr", "gip_city")
+    assert kept == [(3, "192.0.2.0", None), (4, HIT["ipnr"], "Bern"), (5, HIT["ipnr"], "Bern")]
+    assert after.unused_paths() == before.paths(HITS)[:2]
+    assert retention.apply_retention(spark, tmp_path, now).number == after.number
+
+    totals = retention.apply_retention(spark, tmp_path, now + 1).read(store.DELETED_TOTALS)
+    assert tuples(totals.orderBy("dt"), "hits", "bytes") == [(1, 100), (2, 200)]
+
+
+def test_consolidating_twice_stores_no_hit_twice(spark, tmp_path, old_log):
+    create_store(tmp_path / "store", hit_log(spark, [{"id": 7}]))
+    lines = [archive_line(), archive_line(path="/b"), archive_line(verb="get"), "made-up junk"]
+    legacy = write_logs(tmp_path / "legacy", {"old": [f"[x] {line}" for line in lines]})
+    hosts = frame(spark, [(HIT["ipnr"], "h.")], schema.IP_HOSTS)
+    places = place_index(frame(spark, [(0xC0000200, 0xC00002FF, "CH", "", "")], schema.GEO_RANGES))
+    lookups = load.Lookups(host_index(frame(spark, [], schema.DNS_ANSWERS)), places, Classifier())
+
+    arguments = old_log, hosts, legacy, tmp_path / "archives", tmp_path / "store", lookups
+    loaded = consolidate.consolidate_history(*arguments)
+    hits = tuples(consolidate.hits_with_origin(loaded), "id", "origin", "old_id")
+    assert sorted(hits) == [(8, "table", 1), (9, "table", 5), (10, "legacy", None)]
+    counts = tuples(loaded.after.read(store.ORIGIN_COUNTS))
+    assert sorted(counts) == [("legacy", 4, 1, 1, 1, 1), ("table", 5, 2, 0, 0, 3)]
+    assert consolidate.consolidate_history(*arguments).hits().isEmpty()
