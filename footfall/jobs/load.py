@@ -33,6 +33,7 @@ from footfall.operators.lookup import Lookup
 from footfall.operators.merge import Lateness, incremental_merge, is_late
 from footfall.operators.ordering import assign_ids_by_position, number_lines
 from footfall.operators.parsing import NORMALIZED, read_fields
+from footfall.session import side_by_side
 from footfall.site import Site
 from footfall.sources.commits import Change, Version, open_version
 from footfall.sources.store import (
@@ -177,19 +178,23 @@ def write_load(lines: DataFrame, change: Change, lookups: Lookups, strict: bool)
         lateness = Lateness(found["late_hits"], json.loads(found["late_days"]))
         passing = _choose(parsed.where(F.isnull("reason")), change.base, lateness, lookups.places)
 
-        hits = resolve_hosts(passing.where(_is_stored()), lookups.hosts)
-        append_log(change, lookups.classifier.flag(hits), costly=True)
-        record_load(change, started, ended=int(time.time()))
+        def write_hits() -> None:
+            hits = resolve_hosts(passing.where(_is_stored()), lookups.hosts)
+            append_log(change, lookups.classifier.flag(hits), costly=True)
 
-        counts, recovered = _count(passing, mark, found["lines"], found["bad_lines"])
-        append_row(change, LOAD_COUNTS, recorded_mark(change.base), *counts.values(), run_no)
-        if recovered or counts["loaded"] + counts["skipped"] < counts["lines"]:
+        def write_journal() -> None:
             journal = _journal(parsed, passing, damaged, mark).withColumn("run_no", run_no)
             change.append(JOURNAL, journal.hint("rebalance"))
 
+        def write_counts() -> dict:
+            counts = _count(passing, mark, found["lines"], found["bad_lines"])
+            append_row(change, LOAD_COUNTS, recorded_mark(change.base), *counts.values(), run_no)
+            return counts
+
+        *_, counts = side_by_side(lines.sparkSession, write_hits, write_journal, write_counts)
+
+    record_load(change, started, ended=int(time.time()))
     logger.info("load: %s", ", ".join(f"{count} {name}" for name, count in counts.items()))
-    if recovered:
-        logger.warning("%d late hits were missing from the store", recovered)
     return counts
 
 
@@ -219,15 +224,17 @@ def _choose(parsed: DataFrame, store: Version, lateness: Lateness, places: Place
     return numbered.withColumns(place_columns())
 
 
-def _count(passing: DataFrame, mark: int | None, lines: int, bad_lines: int) -> tuple[dict, int]:
-    """A load's counters, and the number of late hits that it stores."""
+def _count(passing: DataFrame, mark: int | None, lines: int, bad_lines: int) -> dict:
+    """A load's counters, in the order of ``LOAD_COUNTS``."""
     hits, known, located, loaded, recovered, addresses = passing.agg(
         *map(F.count, ("*", "method", "place")),
         F.count_if(_is_stored()),
         F.count_if(_is_stored() & is_late(mark)),
         F.count_distinct("ipnr"),
     ).first()
-    counts = {
+    if recovered:
+        logger.warning("%d late hits were missing from the store", recovered)
+    return {
         "lines": lines,
         "bad_lines": bad_lines,
         "skipped": lines - bad_lines - hits,
@@ -237,7 +244,6 @@ def _count(passing: DataFrame, mark: int | None, lines: int, bad_lines: int) ->
         "addresses_looked_up": addresses,
         "repeat_lookups": hits - addresses,
     }
-    return counts, recovered
 
 
 def _journal(

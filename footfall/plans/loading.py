@@ -11,7 +11,8 @@ from footfall.jobs import archive, consolidate, load, refresh
 from footfall.operators.ordering import number_lines
 from footfall.operators.scope import is_robot
 from footfall.plans.example import FETCH_DAY, SITE
-from footfall.plans.staging import as_log_folder, as_store, new_folder, side_by_side
+from footfall.plans.staging import as_log_folder, as_store, new_folder
+from footfall.session import side_by_side
 from footfall.sources.commits import Change, Table, Version, open_version
 from footfall.sources.store import HITS, LOADS
 from footfall.sources.tables import read_table

@@ -3,10 +3,6 @@
 The rows stay as they are. All copies lie in the work space, so plans never change the data folder.
 """
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +17,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return work_folder(spark, purpose).path
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
-    """The results of independent steps, whose Spark jobs run at the same time."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return tuple(step.result() for step in running)
-
-
 def file_names(lines: DataFrame) -> list[str]:
     """The sorted names of the files in a table of lines."""
     return sorted(row.file_name for row in lines.select("file_name").distinct().collect())

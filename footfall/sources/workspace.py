@@ -50,7 +50,8 @@ def work_table(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def counted_work_table(rows: DataFrame) -> tuple[DataFrame, int]:
+def counted_work_table(rows: DataFrame, folder: WorkFolder | None = None) -> tuple[DataFrame, int]:
     """A :func:`work_table` and its number of rows, which takes no job of its own."""
     written = Observation()
-    return work_table(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    table = work_table(rows.observe(written, F.count("*").alias("rows")), folder)
+    return table, written.get["rows"]

@@ -89,7 +89,7 @@ def test_a_stopped_load_leaves_files_that_nobody_reads(spark, tmp_path, store_di
     with pytest.raises(loading.Interruption):
         doomed = loading.InterruptedChange(open_version(spark, store_dir))
         load.write_load(archives.read(), doomed, lookups, strict=True)
-    (leftover,) = open_version(spark, store_dir).unused_paths()
+    leftover, _, _ = open_version(spark, store_dir).unused_paths()
     assert values(spark.read.parquet(leftover), "path") == ["/new"]
     assert stored(spark, store_dir) == ([(7, "/")], [])
 
