@@ -25,6 +25,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once. Inside a lambda, Spark would compute or copy it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any with the same name.
 

@@ -30,6 +30,10 @@ _PSEUDO_COUNTS = 100.0
 _BATCH_BYTES = 16 * 2**20
 _LATTICE_BYTES = 2**16
 
+# The forward algorithm takes a step per byte of a word. In longer runs without white space, a piece
+# therefore has to end after every so many bytes, and the parts take their steps side by side.
+_LONGEST_RUN = 256
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -50,12 +54,17 @@ class LanguageModel:
         return spark.createDataFrame(rows, _MODEL_SCHEMA)
 
     def log_likelihoods(self, words: Words) -> np.ndarray:
-        """The log-likelihood of each text, in one row per language."""
-        per_word = np.empty((len(self.piece_logs), len(words.distinct)), np.float32)
-        for part, lattice in _lattices(self.vocabulary, words):
-            per_word[:, part] = list(map(lattice.log_probabilities, self.piece_logs.values()))
+        """The log-likelihood of each text, in a row per language and a last one for none of them.
+
+        Text in none of the languages is modelled by giving all pieces the same probability.
+        """
+        models = [*self.piece_logs.values(), _uniform_logs(self.vocabulary)]
+        per_word = np.zeros((len(models), len(words.distinct)))
+        for word_of, lattice in _lattices(self.vocabulary, words):
+            for logs, model in zip(per_word, models):
+                np.add.at(logs, word_of, lattice.log_probabilities(model))
         text_of, texts = arrays.owners(words.offsets), len(words.offsets) - 1
-        return np.array([np.bincount(text_of, logs[words.ids], texts) for logs in per_word])
+        return np.array([np.bincount(text_of, logs.take(words.ids), texts) for logs in per_word])
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The likeliest language of each text that is not null, and its posterior probability."""
@@ -63,8 +72,9 @@ class LanguageModel:
         if self.piece_logs:
             logs = self.log_likelihoods(split_words(texts))
             given = texts.is_valid().to_numpy(zero_copy_only=False)
-            best = np.where(given, logs.argmax(axis=0), -1)
-            scores = given / np.exp(logs - logs.max(axis=0)).sum(axis=0)
+            odds = np.exp(logs - logs.max(axis=0))
+            best = np.where(given, logs[:-1].argmax(axis=0), -1)
+            scores = given * odds[:-1].max(axis=0) / odds.sum(axis=0)
         names = pa.array([UNDETERMINED, *self.piece_logs])
         return struct_array(lang_pred=names.take(best + 1), score=scores)
 
@@ -90,12 +100,11 @@ def fit_languages(
 
 def fit_pieces(vocabulary: str, words: Words, passes: int) -> np.ndarray:
     """The log-probabilities of the pieces after some passes of expectation maximisation."""
-    size = len(load_vocabulary(vocabulary).pieces)
-    word_counts, logs = np.bincount(words.ids), np.full(size, -np.log(size))
+    word_counts, logs = np.bincount(words.ids), _uniform_logs(vocabulary)
     for _ in range(passes):
-        counts = np.full(size, _PSEUDO_COUNTS / size)
-        for part, lattice in _lattices(vocabulary, words):
-            counts += lattice.expected_counts(logs, word_counts[part])
+        counts = np.full(len(logs), _PSEUDO_COUNTS / len(logs))
+        for word_of, lattice in _lattices(vocabulary, words):
+            counts += lattice.expected_counts(logs, word_counts[word_of])
         logs = np.log(counts / counts.sum())
     return logs
 
@@ -103,8 +112,9 @@ def fit_pieces(vocabulary: str, words: Words, passes: int) -> np.ndarray:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability as ``score``, judging by the text alone.
 
-    All languages are equally likely beforehand, and a tie goes to the first by name. A text that is
-    null or has no letter is ``und`` with the score 0, and so is every text under an empty model.
+    All languages are equally likely beforehand, and a tie goes to the first by name. A text in a
+    foreign script gets the nearest language with a score near 0. A text that is null or has no
+    letter is ``und`` with the score 0, and so is every text under an empty model.
     """
     predict = batched(model.predict, "lang_pred string, score double", _BATCH_BYTES)
     return with_fields(docs, predict(F.when(_has_letter(), F.col("text"))))
@@ -145,11 +155,18 @@ def _thinned(labelled: DataFrame, size: int) -> DataFrame:
     return rows.where(drawn).distinct().repartition(4 * len(counts), "lang")
 
 
-def _lattices(vocabulary: str, words: Words) -> Iterator[tuple[slice, Lattice]]:
-    """The lattices of the distinct words, a few at a time. Each word begins with a space."""
+def _uniform_logs(vocabulary: str) -> np.ndarray:
+    size = len(load_vocabulary(vocabulary).pieces)
+    return np.full(size, -np.log(size))
+
+
+def _lattices(vocabulary: str, words: Words) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """The lattices of the distinct words, a few at a time, and the word that each is part of."""
     data, offsets = arrays.unpack(words.distinct)
     data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
-    for part in arrays.stretches(offsets, _LATTICE_BYTES):
-        bounds = offsets[part.start : part.stop + 1]
+    runs = arrays.subdivide(offsets, _LONGEST_RUN)
+    word_of = arrays.owners(np.searchsorted(runs, offsets))
+    for part in arrays.stretches(runs, _LATTICE_BYTES):
+        bounds = runs[part.start : part.stop + 1]
         some = data[bounds[0] : bounds[-1]]
-        yield part, Lattice(load_vocabulary(vocabulary), some, bounds - bounds[0])
+        yield word_of[part], Lattice(load_vocabulary(vocabulary), some, bounds - bounds[0])

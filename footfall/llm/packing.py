@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import total
 from footfall.llm import arrays
 from footfall.llm.byte_tokens import load_byte_tokenizer
-from footfall.llm.columns import batched, other_columns
+from footfall.llm.columns import batched, let, other_columns
 from footfall.llm.differencing import fill_windows
 from footfall.llm.vocabularies import BYTE_BPE, ID_TYPE, vocabulary_path
 from footfall.session import shuffle_partitions
@@ -55,20 +55,7 @@ def cut_pieces(
 
     ids = batched(encode, "binary", _BATCH_BYTES, bulky=True)(F.make_valid_utf8("text"))
     ids = F.concat(ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
-    tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
-
-    def piece(start: Column) -> Column:
-        part = F.substring("ids", start * ID_TYPE.itemsize + 1, capacity * ID_TYPE.itemsize)
-        return F.struct(
-            start.alias("start"),
-            F.least(tokens - start, F.lit(capacity)).alias("length"),
-            tokens.alias("doc_tokens"),
-            part.alias("ids"),
-        )
-
-    starts = F.sequence(F.lit(0), tokens - 1, F.lit(capacity))
-    encoded = docs.select("doc_id", ids.alias("ids"))
-    return encoded.select("doc_id", F.inline(F.transform(starts, piece)))
+    return docs.select("doc_id", F.inline(let(ids, lambda ids: _pieces_of(ids, capacity))))
 
 
 def groups_for(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> int:
@@ -131,3 +118,18 @@ def build_sequences(
         F.col("pieces.length").alias("lengths"),
         F.rpad(ids, F.lit(capacity * ID_TYPE.itemsize), padding).alias("ids"),
     )
+
+
+def _pieces_of(ids: Column, capacity: int) -> Column:
+    tokens = (F.octet_length(ids) / ID_TYPE.itemsize).cast("long")
+
+    def piece(start: Column) -> Column:
+        part = F.substring(ids, start * ID_TYPE.itemsize + 1, capacity * ID_TYPE.itemsize)
+        return F.struct(
+            start.alias("start"),
+            F.least(tokens - start, F.lit(capacity)).alias("length"),
+            tokens.alias("doc_tokens"),
+            part.alias("ids"),
+        )
+
+    return F.transform(F.sequence(F.lit(0), tokens - 1, F.lit(capacity)), piece)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import quoted, text_or_empty, with_fields
+from footfall.llm.columns import let, quoted, text_or_empty, with_fields
 
 _SPACE = r"\x20\x09-\x0D"
 
@@ -85,7 +85,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
     words = F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    measured = with_fields(with_fields(docs, _let(words, _word_counts)), _let(lines, _line_counts))
+    measured = with_fields(with_fields(docs, let(words, _word_counts)), let(lines, _line_counts))
     bits = (F.expr(test).cast("long") * mask_of([rule]) for rule, test in RULES.items())
     return measured.withColumn("failures", sum(bits))
 
@@ -151,9 +151,9 @@ def _word_counts(words: Column) -> Column:
 
     def with_joined(joined: Column) -> Column:
         not_letters = F.regexp_replace(joined, r"[\p{L}\p{M}]+", "")
-        return _let(not_letters, lambda rest: counts(joined, rest))
+        return let(not_letters, lambda rest: counts(joined, rest))
 
-    return _let(F.array_join(words, ""), with_joined)
+    return let(F.array_join(words, ""), with_joined)
 
 
 def _line_counts(lines: Column) -> Column:
@@ -176,14 +176,15 @@ def _repeated_words(words: Column, width: int = 3) -> Column:
     their hash with a neighbour are then sorted by their words, which makes the count exact.
     """
 
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + place) for place in range(width)]
+
     def hashed(start: Column) -> Column:
-        window = (F.get(words, start + place) for place in range(width))
-        return F.shiftleft(F.xxhash64(*window), 32).bitwiseOR(start)
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
     def spelled(number: Column) -> Column:
         start = number.bitwiseAND(2**31 - 1).cast("int")
-        window = F.array_join(F.slice(words, start + 1, width), " ")
-        return F.struct(window.alias("window"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def cover(so_far: Column, start: Column) -> Column:
         new_words = F.least(start + width - so_far["end"], F.lit(width))
@@ -207,17 +208,12 @@ def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_equal)
 
-    return _let(F.sort_array(items), keep)
+    return let(F.sort_array(items), keep)
 
 
 def _count_characters(text: Column, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once. Inside a lambda, Spark would compute it again for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _longs(**fields: Column) -> Column:
     return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))

@@ -55,10 +55,11 @@ def test_odd_rows(docs, rows, model):
     result = in_order(language.identify_languages(docs, model))
     for row, doc in zip(result, rows, strict=True):
         if any(map(str.isalpha, doc.text or "")):
-            assert row.lang_pred in SYLLABLES and 1 / 3 <= row.score <= 1
+            assert row.lang_pred in SYLLABLES and 0 <= row.score <= 1
         else:
             assert (row.lang_pred, row.score) == ("und", 0)
     assert [result[n].lang_pred for n in (0, 8, 22)] == ["en", "el", "en"]
+    assert [round(result[n].score, 3) for n in (0, 8, 22, 17)] == [1, 1, 1, 0]
     assert result == in_order(language.identify_languages(docs.coalesce(1), model))
 
 
