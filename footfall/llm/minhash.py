@@ -77,6 +77,19 @@ def add_fingerprints(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint("text", scheme))
 
 
+def compare_versions(docs: DataFrame, *versions: str, scheme: MinHash = MinHash()) -> DataFrame:
+    """Fingerprint ``text`` and other text columns of the same row, such as a later crawl of it.
+
+    Adds ``fingerprint``, and for each of those columns ``<name>_fingerprint`` and ``near_<name>``,
+    the likeness of the two.
+    """
+    prints = {f"{name}_fingerprint": fingerprint(name, scheme) for name in versions}
+    signed = docs.withColumns({"fingerprint": fingerprint("text", scheme), **prints})
+    return signed.withColumns(
+        {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in versions}
+    )
+
+
 def match_fingerprints(
     docs: DataFrame, scheme: MinHash = MinHash(), threshold: float = THRESHOLD
 ) -> DataFrame:
