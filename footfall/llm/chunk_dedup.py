@@ -32,7 +32,7 @@ class Chunker:
     Text without such a place, like a run of one character, is cut after every ``longest`` bytes.
     """
 
-    radius: int = 20
+    radius: int = 16
     longest: int = 256
 
     def boundaries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
