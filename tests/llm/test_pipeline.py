@@ -12,7 +12,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 # The numbers of the odd rows that each stage drops when it gets them all.
 DROPPED = {
-    "language_id": {9, 10, 11, 12, 14},
+    # Those without a letter, and the jumble of scripts, which resembles none of the languages.
+    "language_id": {9, 10, 11, 12, 14, 15},
     "quality_rules": {7, *range(9, 22)},
     "minhash_near_dedup": {1, 2, 3, 4, 10, 11, 12},
     "suffix_array_dedup": {2, 3},
