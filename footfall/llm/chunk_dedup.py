@@ -1,6 +1,6 @@
 """Substring deduplication by content-defined chunks.
 
-A gear hash rolls over each text, and a chunk ends wherever that hash is lower than at all places
+A gear hash rolls over each text, and a chunk ends wherever that hash is the lowest of all places
 nearby. Such a cut depends only on the bytes around it. A passage is therefore cut alike wherever it
 stands, and an insertion changes only the chunks next to it. Chunks are then compared by digest.
 """
@@ -29,24 +29,26 @@ GEAR_MEMORY = 32 // GEAR_SHIFT
 class Chunker:
     """Cuts where the hash is the lowest within ``radius`` bytes: about every ``2 * radius`` bytes.
 
-    Text without such a place, like a run of one character, is cut after every ``longest`` bytes.
+    A short phrase that is repeated has equally low places, and is cut at each. Text that repeats
+    in less than ``shortest`` bytes, like a run of one character, is cut every ``longest`` bytes.
     """
 
     radius: int = 16
-    longest: int = 256
+    shortest: int = 3
+    longest: int = 128
 
     def boundaries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The offsets of the chunks of some texts. No chunk spans two or splits a character."""
         hashes, radius = gear_hashes(data), self.radius
         nearby = arrays.sliding_minimum(hashes, radius)
-        lowest = hashes[radius:-radius] < np.minimum(nearby[: -radius - 1], nearby[radius + 1 :])
+        lowest = hashes[radius:-radius] <= np.minimum(nearby[: -radius - 1], nearby[radius + 1 :])
         cuts = np.flatnonzero(lowest) + radius
+        cuts = cuts[np.diff(cuts, prepend=0) >= self.shortest]
 
         # Near its ends, a text's hashes and their rivals would depend on the texts beside it.
         text = np.searchsorted(offsets, cuts, "right") - 1
-        cuts = cuts[
-            (cuts - offsets[text] >= radius + GEAR_MEMORY) & (offsets[text + 1] - cuts > radius)
-        ]
+        margin = radius + GEAR_MEMORY + self.shortest
+        cuts = cuts[(cuts - offsets[text] >= margin) & (offsets[text + 1] - cuts > radius)]
         cuts = arrays.subdivide(np.sort(np.concatenate([cuts, offsets])), self.longest)
         cuts = np.sort(np.concatenate([to_character_edges(data, cuts, -1), offsets]))
         return cuts[arrays.run_starts(cuts)]

@@ -98,6 +98,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     before, after = chunks_of(text), chunks_of("new " + text[:5000] + "inserted" + text[5000:])
     assert len(before) > 300 and len(set(before) - set(after)) <= 5
     assert len(set(map(len, before))) > 20
+    assert set(chunks_of("x " + "spam " * 50)[1:-1]) == set(chunks_of("spam " * 60)[1:-1])
 
 
 @pytest.mark.parametrize("block_bytes", [20_000, 2**23])
