@@ -153,11 +153,11 @@ def _meeting_points(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
     others = F.collect_list(F.struct("item", "rest")).over(Window.partitionBy("set"))
-    pairs = prefixes.where(is_paired).withColumn("others", others)
+    pairs = prefixes.where(size <= PAIRED_SIZE).withColumn("others", others)
     pairs = pairs.withColumn("other", F.explode("others")).where("item < other.item")
     rest_of_pair = F.least(rest, "other.rest") + 1
     return singles.union(
-        pairs.select(*described, F.xxhash64("item", "other.item"), rest_of_pair, F.lit(True))
+        pairs.select(*described, F.xxhash64("item", "other.item"), rest_of_pair, is_paired)
     )
 
 
