@@ -59,7 +59,6 @@ OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which the stream's files arrive"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
-    "--files-per-batch": {"type": int, "help": "look at so many waiting files at a time"},
     "--site": {"help": "TOML file with the site's settings"},
     "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
     "--cut": {"type": date.fromisoformat, "required": True, "help": "learn from before this day"},
@@ -292,12 +291,12 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
         summary.build_summary(_log(spark, args), args.target)
 
 
-@command("stream", "--inbox --store --checkpoint --lookups --site --every --files-per-batch")
+@command("stream", "--inbox --store --checkpoint --lookups --site --every")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Load archives into the store as they arrive."""
     inbox, sink = LogFolder(spark, args.inbox), Sink(args.store, args.checkpoint, args.every)
     lookups = load.CurrentLookups(spark, args.lookups, args.site)
-    loader.stream_logs(inbox, lookups, sink, args.files_per_batch).awaitTermination()
+    loader.stream_logs(inbox, lookups, sink).awaitTermination()
 
 
 @command("monitor", "monitor --inbox --target --checkpoint --lookup-dir --site --every")

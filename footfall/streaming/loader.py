@@ -15,9 +15,7 @@ from footfall.streaming.runner import MAX_PIECES, Sink, Step
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
-def stream_logs(
-    inbox: LogFolder, lookups: Callable[[], Lookups], sink: Sink, files_per_batch: int | None = None
-) -> StreamingQuery:
+def stream_logs(inbox: LogFolder, lookups: Callable[[], Lookups], sink: Sink) -> StreamingQuery:
     """Make one load of each log that arrives in a folder, oldest first. The sink is the store.
 
     The stream carries only the names of new files. When a log's first piece is among them, the
@@ -43,7 +41,5 @@ def stream_logs(
         return {arrival: partial(load, name) for arrival, name in logs.items() if name}
 
     reader = inbox.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(inbox.path, recursiveFileLookup=True, ignoreMissingFiles=True)
     return sink.start_in_steps(files.selectExpr("unix_micros(modificationTime)", "path"), steps_of)

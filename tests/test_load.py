@@ -140,11 +140,10 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path, store_dir, lookups, s
     assert tuples(open_version(spark, store_dir).read(QUARANTINE)) == [("a", "junk", "layout")]
 
 
-@pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_logs_are_loaded_whole_and_one_by_one(spark, tmp_path, lookups, sink, files_per_batch):
+def test_logs_are_loaded_whole_and_one_by_one(spark, tmp_path, lookups, sink):
     write_logs(tmp_path / "archives/a", {"part-0": [NEW], "part-1": [NEW]})
     inbox = logs(spark, tmp_path, b=[NEW])
-    loader.stream_logs(inbox, lambda: lookups, sink, files_per_batch).awaitTermination()
+    loader.stream_logs(inbox, lambda: lookups, sink).awaitTermination()
     hits = [(7, "/"), (8, "/new"), (9, "/new")]
     assert stored(spark, sink.table_dir) == (hits, [MONDAY, MONDAY + 5])
 
