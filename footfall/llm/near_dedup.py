@@ -15,6 +15,7 @@ third of the corpus, so the pairs are never listed:
 4. What is left is compared exactly, tile by tile, except within a bucket's largest class.
 """
 
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -29,11 +30,14 @@ from footfall.llm.overlap import TILE_BYTES, Overlap
 from footfall.llm.words import Bags, shingle_bags
 from footfall.operators.graph import connected_components
 from footfall.operators.lookup import Lookup
-from footfall.sources.workspace import work_table
+from footfall.sources.workspace import counted_work_table, work_folder, work_table
 
 THRESHOLD = 0.8
 BAND_SLOTS = 5
 
+# Only the centre's text is repeated in each of its tiles, so these can be small and even.
+_TEXTS_PER_CENTRE = 64
+
 
 class Scheme(Protocol):
     """A way to sign texts so that slots agree with a probability equal to their similarity."""
@@ -89,20 +93,22 @@ def text_classes(
     A threshold well below 0.8 needs fewer ``band_slots`` to miss as few pairs.
     """
     overlap = Overlap(scheme.shingle_words, scheme.counts_repeats, threshold, tile_bytes)
-    nodes = _sign_distinct_texts(docs, scheme, band_slots)
-    members = _shared_buckets(nodes)
-    texts = _texts_of(nodes.join(members, "node", "left_semi"), docs)
-
-    links = work_table(overlap.links(_against_centres(members), texts))
-    components = work_table(connected_components(links))
-    unsettled = work_table(_in_mixed_buckets(_with_components(members, components)))
-    if not unsettled.isEmpty():
-        shares = _outside_shares(unsettled, texts, overlap)
-        contests = _between_classes(unsettled, shares, threshold)
-        more_links = work_table(overlap.links(work_table(contests), texts))
-        if not more_links.isEmpty():
-            components = work_table(connected_components(links.union(more_links)))
-    return _name_classes(nodes.drop("bands"), components)
+    with work_folder(docs.sparkSession, "near-duplicates") as folder:
+        store = partial(work_table, folder=folder)
+        nodes = store(_sign_distinct_texts(docs, scheme, band_slots))
+        members = store(_shared_buckets(nodes))
+        texts = store(_texts_of(nodes.join(members, "node", "left_semi"), docs))
+
+        links = overlap.links(store(_against_centres(members)), texts, _TEXTS_PER_CENTRE)
+        nodes = store(_merge(nodes.drop("bands").withColumn("component", F.col("node")), links))
+        members = members.join(nodes.select("node", "component"), "node")
+        unsettled, count = counted_work_table(_in_mixed_buckets(members), folder)
+        if count:
+            in_doubt = unsettled.select("node", "component").distinct().join(texts, "node")
+            shares = overlap.outside_shares(in_doubt).select("node", "share")
+            links = overlap.links(store(_between_classes(unsettled, shares, threshold)), texts)
+            nodes = _merge(nodes, _between_components(links, nodes))
+        return _name_classes(nodes)
 
 
 def _keyed(docs: DataFrame, columns: list[Column]) -> DataFrame:
@@ -114,7 +120,7 @@ def _digest() -> Column:
 
 
 def _sign_distinct_texts(docs: DataFrame, scheme: Scheme, band_slots: int) -> DataFrame:
-    """A written table of nodes, so that their arbitrary numbers stay as they are."""
+    """One node for each different text. Their numbers are arbitrary, so they must be written."""
 
     def bands(texts: pa.Array) -> pa.Array:
         signatures = scheme.sign(shingle_bags(texts, scheme.shingle_words))
@@ -134,14 +140,14 @@ def _sign_distinct_texts(docs: DataFrame, scheme: Scheme, band_slots: int) -> Da
     nodes = signed.groupBy("digest", "size", "bands").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
-    return work_table(nodes.withColumn("node", F.monotonically_increasing_id()))
+    return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that has several, with their number as ``crowd``."""
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return work_table(Lookup(crowds, "bucket").join(members, "inner"))
+    return Lookup(crowds, "bucket").join(members, "inner")
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -149,7 +155,7 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
     wanted = Lookup(nodes.select("digest", "first_id", "node"), "digest")
     found = wanted.join(rows, "inner", is_first)
-    return work_table(found.select("node", "text").dropDuplicates(["node"]))
+    return found.select("node", "text").dropDuplicates(["node"])
 
 
 def _against_centres(members: DataFrame) -> DataFrame:
@@ -161,13 +167,22 @@ def _against_centres(members: DataFrame) -> DataFrame:
     rated = members.select("bucket", F.struct(meetings, "node").alias("rating"))
     centre = F.max("rating")["node"].alias("contest")
     centres = Lookup(rated.groupBy("bucket").agg(centre), "bucket")
-    sides = work_table(centres.join(members, "inner").select("contest", "node", "size").distinct())
+    sides = centres.join(members, "inner").select("contest", "node", "size").distinct()
     return sides.withColumn("is_left", F.col("node") == F.col("contest"))
 
 
-def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the nodes one ``component`` wherever links connect their present ones."""
+    merged = Lookup(connected_components(links).toDF("component", "merged"), "component")
+    component = F.coalesce("merged", "component")
+    return merged.join(nodes).withColumn("component", component).drop("merged")
+
+
+def _between_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        links = links.join(nodes.select(F.col("node").alias(end), "component"), end)
+        links = links.withColumn(end, F.col("component")).drop("component")
+    return links.where("source <> target")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -180,17 +195,6 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return rows.select("bucket", "node", "size", "component", in_largest.alias("in_largest"))
 
 
-def _outside_shares(members: DataFrame, texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """For each ``node``, the ``share`` of its elements that a member of another class also has."""
-    nodes = members.select("node", "component").distinct().join(texts, "node")
-    lists = nodes.select("node", "component", overlap.element_lists("text").alias("elements"))
-    elements = work_table(lists).select("node", "component", F.explode("elements").alias("element"))
-    in_several = (F.min("component") < F.max("component")).alias("outside")
-    outside = Lookup(elements.groupBy("element").agg(in_several).where("outside"), "element")
-    share = (F.count("outside") / F.count("*")).alias("share")
-    return outside.join(elements.drop("component")).groupBy("node").agg(share)
-
-
 def _between_classes(members: DataFrame, shares: DataFrame, threshold: float) -> DataFrame:
     """Two contests in each bucket that cover all pairs which could still join two classes.
 
@@ -218,12 +222,10 @@ def _between_classes(members: DataFrame, shares: DataFrame, threshold: float) ->
     return rows.select("node", "size", F.inline(F.array(*sides))).where("takes_part")
 
 
-def _name_classes(nodes: DataFrame, components: DataFrame) -> Lookup:
-    nodes = nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
-    nodes = work_table(nodes.withColumn("component", F.coalesce("component", "node")))
+def _name_classes(nodes: DataFrame) -> Lookup:
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest")).alias("first")
     classes = nodes.groupBy("component").agg(first, F.sum("copies").alias("class_size"))
-    named = Lookup(classes, "component").join(nodes, "inner")
+    named = Lookup(classes.where("class_size > 1"), "component").join(nodes, "inner")
     leads = (F.col("digest") == F.col("first.digest")).alias("leads")
     class_id = F.col("first.first_id").alias("class_id")
     return Lookup(named.select("digest", class_id, "class_size", leads), "digest")

@@ -13,11 +13,11 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
-from footfall.llm.columns import batched
+from footfall.llm.blocks import Blocks
 from footfall.llm.words import shingle_bags
 from footfall.operators.lookup import Lookup
 from footfall.session import shuffle_partitions
@@ -28,6 +28,9 @@ TILE_TEXTS = 512
 
 _MATRIX_CELLS = 2**22
 
+# In place of the one component that holds an element.
+_SEVERAL = -1
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -49,26 +52,30 @@ class Overlap:
             return shingles.view(np.int64), offsets
         return arrays.ranges(shingles.view(np.int64), counts), arrays.offsets_of(counts)[offsets]
 
-    def element_lists(self, text: str) -> Column:
-        """The elements of a text column as an array."""
-
-        def as_lists(texts: pa.Array) -> pa.Array:
-            values, offsets = self.elements(texts)
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+    def outside_shares(self, texts: DataFrame) -> DataFrame:
+        """Add the ``share`` of each text's elements that a text of another ``component`` has too.
 
-        return batched(as_lists, "array<long>")(text)
+        Elements are looked up by part of their hash, so a share can be a little too high.
+        """
+        blocks = Blocks(texts.withColumn("doc_id", F.col("component")), "share double")
+        questions = blocks.ask(self._ask_about_elements, {"key": np.uint32, "holder": np.int64})
+        return blocks.finish(self._shares, questions.answer(_has_several_holders, bool))
 
-    def links(self, sides: DataFrame, texts: DataFrame) -> DataFrame:
+    def links(self, sides: DataFrame, texts: DataFrame, tile_texts: int = TILE_TEXTS) -> DataFrame:
         """Links from ``source`` to ``target`` that connect all similar opponents in the contests.
 
         Args:
             sides: ``contest``, ``is_left``, and a text's ``node`` and ``size`` in bytes.
             texts: The ``text`` of each ``node``.
         """
-        weight = F.greatest(F.col("size") / self.tile_bytes, F.lit(1 / TILE_TEXTS))
+        weight = F.greatest(F.col("size") / self.tile_bytes, F.lit(1 / tile_texts))
         rows = F.ceil(F.sum(F.when(F.col("is_left"), weight))).alias("rows")
         columns = F.ceil(F.sum(F.when(~F.col("is_left"), weight))).alias("columns")
-        grids = Lookup(sides.groupBy("contest").agg(rows, columns).dropna(), "contest")
+        # The same texts often meet in several bands, but need to be compared only once.
+        line_up = F.bit_xor(F.xxhash64("node", "is_left")).alias("line_up")
+        grids = sides.groupBy("contest").agg(rows, columns, line_up).dropna()
+        grids = grids.groupBy("rows", "columns", "line_up").agg(F.min("contest").alias("contest"))
+        grids = Lookup(grids.drop("line_up"), "contest")
 
         # A text on the left is in one row of tiles, and a text on the right in one column.
         draw, rows, columns = F.xxhash64("node"), F.col("rows"), F.col("columns")
@@ -85,6 +92,23 @@ class Overlap:
             .mapInArrow(self._verify, "source long, target long")
         )
 
+    def _ask_about_elements(self, block: pa.Table) -> tuple:
+        keys, kinds, offsets = self._distinct_elements(block)
+        components = np.repeat(block["doc_id"].to_numpy(), np.diff(offsets))
+        holders = np.empty(len(keys), np.int64)
+        holders[kinds] = components
+        holders[kinds[holders[kinds] != components]] = _SEVERAL
+        return keys, {"key": keys, "holder": holders}
+
+    def _shares(self, block: pa.Table, is_outside: np.ndarray) -> dict:
+        _, kinds, offsets = self._distinct_elements(block)
+        outside = np.add.reduceat(is_outside[kinds], offsets[:-1], dtype=np.int64)
+        return {"share": outside / np.diff(offsets)}
+
+    def _distinct_elements(self, block: pa.Table) -> tuple[np.ndarray, ...]:
+        values, offsets = self.elements(block["text"].combine_chunks())
+        return *np.unique(values.view(np.uint64), return_inverse=True), offsets
+
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for _, members in groupby(self._members(batches), itemgetter(0)):
@@ -129,6 +153,12 @@ class Overlap:
         return common / (sizes[:count, None] + sizes[count:] - common) >= self.threshold
 
 
+def _has_several_holders(key: np.ndarray, holder: np.ndarray) -> np.ndarray:
+    kinds = pd.factorize(key)[0]
+    lowest, highest = arrays.group_minimum(kinds, holder), -arrays.group_minimum(kinds, -holder)
+    return (lowest == _SEVERAL) | (lowest < highest)
+
+
 def _spanning_links(similar: np.ndarray, left: list[int], right: np.ndarray) -> Iterator[tuple]:
     """Fewer links than texts, which connect the same texts as all the similar pairs do."""
     leaders = np.arange(len(right))
