@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.aggregates import total
 from footfall.llm.arrays import offsets_of, pack, run_starts, unpack
-from footfall.llm.columns import other_columns, text_or_empty
+from footfall.llm.columns import other_columns, return_type, text_or_empty
 from footfall.session import shuffle_partitions
 
 BLOCK_BYTES = 8 * 2**20
@@ -95,12 +95,13 @@ class Blocks:
 
         Keywords add columns to the blocks for this step only.
         """
-        names = self._results.names
+        names, others = self._results.names, return_type(self._rows, "others")
 
         def extend(block: pa.Table, *answers: np.ndarray) -> pa.Table:
             results = function(block, *answers)
-            kept = {name: block[name] for name in ("others", "text", "has_text")}
-            return pa.table({**kept, **{name: results[name] for name in names}})
+            kept = [block["others"].cast(others), block["text"], block["has_text"]]
+            columns = [*kept, *(results[name] for name in names)]
+            return pa.table(columns, ["others", "text", "has_text", *names])
 
         kept = self._rows.select("others", "text", "has_text").schema
         rows = self._apply(extend, StructType([*kept, *self._results]), earlier, columns)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from footfall.llm.arrays import stretches, unpack
 
@@ -67,3 +68,8 @@ def batched(
 def struct_array(**fields) -> pa.StructArray:
     """An Arrow struct array with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def return_type(rows: DataFrame, name: str) -> pa.DataType:
+    """The Arrow type in which Spark takes a column back. Timestamps arrive in another zone."""
+    return to_arrow_type(rows.schema[name].dataType)

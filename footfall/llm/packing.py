@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.aggregates import total
 from footfall.llm import arrays
 from footfall.llm.byte_tokens import load_byte_tokenizer
-from footfall.llm.columns import batched, let, other_columns
+from footfall.llm.columns import batched, let, other_columns, return_type
 from footfall.llm.differencing import fill_windows
 from footfall.llm.vocabularies import BYTE_BPE, ID_TYPE, vocabulary_path
 from footfall.session import shuffle_partitions
@@ -76,6 +76,7 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
     rows = pieces.select(
         group.alias("group"), "doc_id", "start", "length", F.struct(*columns).alias("piece")
     )
+    piece_type = return_type(rows, "piece")
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
@@ -86,7 +87,7 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
         order = np.argsort(windows, kind="stable")
         windows, before = windows[order], arrays.offsets_of(lengths[order])[:-1]
         placed = {
-            "piece": group["piece"].take(order),
+            "piece": group["piece"].take(order).cast(piece_type),
             "sequence_id": group["group"][0].as_py() + groups * windows,
             "offset": before - arrays.group_minimum(windows, before),
         }
