@@ -8,6 +8,7 @@ questions are grouped into buckets by key, and the answers are grouped with thei
 So a key that is in every document still reaches its bucket only once per block. There are as many
 buckets as blocks, which keeps both bounded at any size of corpus. What a block asks of one bucket
 travels as one row of packed arrays, and the answers come back in the same order, without keys.
+As the corpus grows these rows get shorter, down to one key each; larger blocks put that off.
 
 Nothing is kept between the steps. A block derives its questions again when the answers arrive, and
 all steps read the same shuffle of the documents, so Spark can repeat any lost task.
@@ -30,7 +31,8 @@ from footfall.session import shuffle_partitions
 
 BLOCK_BYTES = 8 * 2**20
 
-_BLOCKS_PER_TASK = 4
+# A task takes its blocks one after another, so this bounds its time and not its memory.
+_BLOCKS_PER_TASK = 32
 _BYTES_PER_ROW = 64
 _LAST_ID = 2**63 - 1
 
