@@ -46,11 +46,12 @@ class Overlap:
     tile_bytes: int = TILE_BYTES
 
     def elements(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The different elements of each text as longs, and their offsets."""
+        """The different elements of each text as evenly spread hashes, and their offsets."""
         shingles, counts, offsets = shingle_bags(texts, self.shingle_words)
         if not self.counts_repeats:
-            return shingles.view(np.int64), offsets
-        return arrays.ranges(shingles.view(np.int64), counts), arrays.offsets_of(counts)[offsets]
+            return shingles, offsets
+        numbered = arrays.ranges(shingles.view(np.int64), counts)
+        return arrays.mix(numbered.view(np.uint64)), arrays.offsets_of(counts)[offsets]
 
     def outside_shares(self, texts: DataFrame) -> DataFrame:
         """Add the ``share`` of each text's elements that a text of another ``component`` has too.
@@ -107,7 +108,7 @@ class Overlap:
 
     def _distinct_elements(self, block: pa.Table) -> tuple[np.ndarray, ...]:
         values, offsets = self.elements(block["text"].combine_chunks())
-        return *np.unique(values.view(np.uint64), return_inverse=True), offsets
+        return *np.unique(values, return_inverse=True), offsets
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
