@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.aggregates import total
 from footfall.llm.arrays import offsets_of, pack, run_starts, unpack
 from footfall.llm.columns import other_columns, return_type, text_or_empty
+from footfall.llm.memory import release_memory
 from footfall.session import shuffle_partitions
 
 BLOCK_BYTES = 8 * 2**20
@@ -101,6 +102,7 @@ class Blocks:
 
         def extend(block: pa.Table, *answers: np.ndarray) -> pa.Table:
             results = function(block, *answers)
+            release_memory()
             kept = [block["others"].cast(others), block["text"], block["has_text"]]
             columns = [*kept, *(results[name] for name in names)]
             return pa.table(columns, ["others", "text", "has_text", *names])
@@ -141,6 +143,7 @@ class Questions:
         def reply(bucket: pa.Table) -> pa.Table:
             values = function(**{name: _decode(bucket[name], dtypes[name]) for name in dtypes})
             answers = _encode(values, offsets_of(bucket["entries"].to_numpy()), dtype)
+            release_memory()
             return bucket.select(["bucket", "sender"]).append_column("answers", answers)
 
         rows = self._buckets.applyInArrow(reply, "bucket int, sender int, answers binary")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from footfall.llm.arrays import stretches, unpack
+from footfall.llm.memory import release_memory
 
 
 def quoted(name: str) -> Column:
@@ -58,6 +59,7 @@ def batched(
         for batch in batches:
             for rows in stretches(unpack(batch)[1], batch_bytes):
                 yield function(batch[rows])
+        release_memory()
 
     def whole(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(in_parts([batch])))

@@ -11,6 +11,9 @@ from footfall.sources.workspace import work_folder
 
 _ARCHIVE = "footfall.zip"
 
+# Spark's default is 64 MB, of which the JVM and the Python worker each hold several copies.
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "7m")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder, in a session that is ready to work on it."""
@@ -18,6 +21,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def prepare_stage(spark: SparkSession) -> None:
+    """Ready a session for one of several stages that share its executors.
+
+    Ships the library and, unless the session has chosen their size, makes Arrow batches small.
+    """
+    ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_ARROW_BATCH_BYTES)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this library, unless ``--py-files`` already did."""
     context = spark.sparkContext

@@ -27,7 +27,7 @@ MOST_LANGUAGES = 256
 
 _MODEL_SCHEMA = "lang string, piece_logs binary"
 _PSEUDO_COUNTS = 100.0
-_BATCH_BYTES = 16 * 2**20
+_BATCH_BYTES = 8 * 2**20
 _LATTICE_BYTES = 2**16
 
 # The forward algorithm takes a step per byte of a word. In longer runs without white space, a piece

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import arrays
 from footfall.llm.blocks import Blocks
+from footfall.llm.memory import release_memory
 from footfall.llm.words import shingle_bags
 from footfall.operators.lookup import Lookup
 from footfall.session import shuffle_partitions
@@ -120,6 +121,7 @@ class Overlap:
             if left and right:
                 similar = self._similar(list(left.values()), list(right.values()))
                 found += _spanning_links(similar, list(left), np.array(list(right)))
+        release_memory()
         sources, targets = np.array(found, np.int64).reshape(-1, 2).T
         yield pa.record_batch({"source": sources, "target": targets})
 

@@ -25,8 +25,6 @@ END_ID = 1
 # Pieces are packed in random groups of at most about so many. More would hardly save padding.
 GROUP_PIECES = 2048
 
-_BATCH_BYTES = 16 * 2**20
-
 
 def pack(
     docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS
@@ -53,7 +51,7 @@ def cut_pieces(
     def encode(texts: pa.Array) -> pa.Array:
         return arrays.pack(*load_byte_tokenizer(path).encode(texts))
 
-    ids = batched(encode, "binary", _BATCH_BYTES, bulky=True)(F.make_valid_utf8("text"))
+    ids = batched(encode, "binary", bulky=True)(F.make_valid_utf8("text"))
     ids = F.concat(ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
     return docs.select("doc_id", F.inline(let(ids, lambda ids: _pieces_of(ids, capacity))))
 
