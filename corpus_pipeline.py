@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import language, near_dedup, packing, quality, suffix_dedup
-from footfall.llm.corpus import read_documents, ship_library
+from footfall.llm.corpus import prepare_stage, read_documents
 from footfall.session import get_session
 from footfall.sources.workspace import work_table
 
@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts that are null or have no letter go. A missing label is no reason to go.
     """
-    ship_library(spark)
+    prepare_stage(spark)
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of exact and near copies, repeated rows included, keep the smallest id once."""
-    ship_library(spark)
+    prepare_stage(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -41,13 +41,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters are never split, ``n_chars`` follows the text, and a document that loses all goes.
     """
-    ship_library(spark)
+    prepare_stage(spark)
     return suffix_dedup.trim_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise, and return each piece's ids with its place in a sequence of 2,048 tokens."""
-    ship_library(spark)
+    prepare_stage(spark)
     return packing.pack(docs)
 
 
