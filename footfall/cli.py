@@ -198,7 +198,7 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the reports on the store."""
     names = (option[2:].replace("-", "_") for option in REPORT_OPTIONS.split())
     options = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
-    return catalog.run_report(args.report, open_version(spark, args.store), **options)
+    return catalog.report_on_store(args.report, open_version(spark, args.store), **options)
 
 
 @command("sql", "sql --store")

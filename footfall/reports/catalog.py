@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -31,15 +31,17 @@ from footfall.reports import (
 )
 from footfall.site import Site
 from footfall.sources.commits import Version
-from footfall.sources.store import HITS, LOADS, extent_of, read_days
+from footfall.sources.store import LOADS, extent_of, read_days
 from footfall.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Request:
-    """A store and the options. A report uses those that concern it.
+    """The hit table, its load history and the options. A report uses those that concern it.
 
     Attributes:
+        read_log: Gives at least the hits with ``after < t <= until``; a bound may be None.
+        latest_t: The newest time in the hit table, if that is known.
         now: The end of rolling periods, in epoch seconds.
         last_days: Report on so many days before now. Without it, everyday reports cover the time
             since the last load, and the others all time.
@@ -50,7 +52,9 @@ class Request:
         lookup_dir: The data folder with the address ranges and the rules.
     """
 
-    store: Version
+    read_log: Callable[[int | None, int | None], DataFrame]
+    loads: DataFrame
+    latest_t: int | None = None
     site: Site = Site()
     now: int = field(default_factory=lambda: int(time.time()))
     last_days: int | None = None
@@ -75,26 +79,21 @@ class Request:
             return Scope.since_last_load(self.site, self.loads, self.include_owner)
         return Scope.last_days(self.site, self.now, self.last_days, self.include_owner)
 
-    @property
-    def loads(self) -> DataFrame:
-        """The load history."""
-        return self.store.read(LOADS)
-
     @property
     def recent(self) -> DataFrame:
         """The stored days that the scope reaches."""
-        return read_days(self.store, self.scope.after)
+        return self.read_log(self.scope.after, None)
 
     @property
     def one_day(self) -> DataFrame:
         """The stored hits of the day asked for."""
         start = midnight(self.required("day"))
-        return read_days(self.store, start - 1, start + DAY - 1)
+        return self.read_log(start - 1, start + DAY - 1)
 
     @property
     def history(self) -> DataFrame:
         """All hits, or those of the last days if that was asked for."""
-        return self.store.read(HITS) if self.last_days is None else self.scope.hits(self.recent)
+        return self.read_log(None, None) if self.last_days is None else self.scope.hits(self.recent)
 
     def required(self, option: str) -> Any:
         """The value of an option without which the report cannot run."""
@@ -104,7 +103,7 @@ class Request:
 
     def lookup(self, table: str) -> DataFrame:
         """A table of the lookup folder."""
-        return read_table(self.store.root.spark, self.required("lookup_dir"), table)
+        return read_table(self.loads.sparkSession, self.required("lookup_dir"), table)
 
 
 REPORTS: dict[str, Callable[[Request], DataFrame]] = {
@@ -191,14 +190,20 @@ FIXED_PERIOD = {
 }
 
 
-def run_report(name: str, store: Version, **options: Any) -> DataFrame:
-    """Run the named report. The options are the other attributes of :class:`Request`.
+def run_report(name: str, log: DataFrame, loads: DataFrame, **options: Any) -> DataFrame:
+    """Run the named report. The options are the other attributes of :class:`Request`."""
+    return _run(name, Request(lambda after, until: log, loads, **options))
 
-    Only the folders of the days in the report's period are opened.
-    """
+
+def report_on_store(name: str, store: Version, **options: Any) -> DataFrame:
+    """Like :func:`run_report`, but opens only the store's folders for the report's period."""
+    read_log, latest_t = partial(read_days, store), extent_of(store).max_t
+    return _run(name, Request(read_log, store.read(LOADS), latest_t, **options))
+
+
+def _run(name: str, request: Request) -> DataFrame:
     if name not in REPORTS:
         raise ValueError(f"unknown report {name}; choose from {', '.join(REPORTS)}")
-    request = Request(store, **options)
     if request.last_days is not None and name in FIXED_PERIOD:
         raise ValueError(f"{name} does not take the option last_days")
     if request.include_owner:

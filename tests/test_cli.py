@@ -132,7 +132,7 @@ def test_every_report_runs_on_a_store(store, data_dir, name):
         "country": "CHE",
         "lookup_dir": data_dir,
     }
-    rows = tuples(catalog.run_report(name, store, **options))
+    rows = tuples(catalog.report_on_store(name, store, **options))
     assert rows
     if name in EXPECTED_REPORTS:
         assert_same_rows(rows, ask_duckdb(data_dir, EXPECTED_REPORTS[name])[1])
@@ -143,12 +143,12 @@ def test_period_and_owner_options_apply_or_are_refused(spark, tmp_path):
     store = create_store(tmp_path, hit_log(spark, hits))
 
     def ages(**options):
-        visits = catalog.run_report("visit_sessions", store, site=SITE, now=NOW, **options)
+        visits = catalog.report_on_store("visit_sessions", store, site=SITE, now=NOW, **options)
         return sorted(NOW - start for (start,) in tuples(visits, "start_t"))
 
     assert (ages(), ages(last_days=7, include_owner=True)) == ([1, 9 * DAY], [1, 2])
     with pytest.raises(ValueError, match="does not take the option last_days"):
-        catalog.run_report("load_history", store, last_days=7)
+        catalog.report_on_store("load_history", store, last_days=7)
 
 
 def test_a_result_is_printed_whole(spark, tmp_path, capsys):
@@ -210,4 +210,4 @@ def test_the_other_commands_run_one_after_another(spark, run, tmp_path, data_dir
 
 def test_a_report_says_which_option_it_lacks(store):
     with pytest.raises(ValueError, match="needs the option ipnr"):
-        catalog.run_report("ip_trail", store)
+        catalog.report_on_store("ip_trail", store)

@@ -87,7 +87,8 @@ def test_old_days_are_not_read_for_the_newest_hits_or_one_day(spark, tmp_path):
     arguments = store.read(HITS), enrich.place_index(ranges), "CHE"
     newest = listings.recent_country_visitors(*arguments, newest=3, latest_t=MONDAY)
     assert tuples(newest, "id") == [(2,), (1,), (3,)]
-    assert len(catalog.run_report("hits_on_day", store, day=date(2024, 1, 1)).inputFiles()) == 1
+    one_day = catalog.report_on_store("hits_on_day", store, day=date(2024, 1, 1))
+    assert len(one_day.inputFiles()) == 1
 
 
 def test_an_update_is_compared_without_shuffling_the_store(spark, tmp_path, plan_of):
