@@ -134,7 +134,7 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
         r.required("country"),
         r.skip_paths,
         r.skip_hosts,
-        latest_t=extent_of(r.store).max_t,
+        latest_t=r.latest_t,
     ),
     "load_history": lambda r: listings.load_history(r.loads),
     "visit_sessions": lambda r: audience.visit_sessions(r.history, r.site),
