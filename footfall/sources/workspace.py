@@ -5,6 +5,8 @@ It lies in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from footfall.sources.files import Location, WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,3 +58,19 @@ def counted_work_table(rows: DataFrame, folder: WorkFolder | None = None) -> tup
     written = Observation()
     table = work_table(rows.observe(written, F.count("*").alias("rows")), folder)
     return table, written.get["rows"]
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query that is built in this block, once it ends.
+
+    Otherwise they stay until some later garbage collection, and a job of many steps needs room for
+    all of them at once. Use it where every step ends in :func:`pin` or a :func:`work_table`:
+    recovery starts from those, so their shuffles are never read again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
