@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 ``sf_dir`` is the data folder. All but the last return the columns that they were given.
 
     spark-submit --py-files footfall.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+With ``--stages-dir FOLDER``, a run that was stopped goes on after its last finished stage.
 """
 
 import argparse
@@ -11,9 +13,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import language, near_dedup, packing, quality, suffix_dedup
-from footfall.llm.corpus import prepare_stage, read_documents
+from footfall.llm.corpus import prepare_stage
+from footfall.llm.stages import run_stages
 from footfall.session import get_session
-from footfall.sources.workspace import work_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,16 +62,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder. No documents give no pieces.
 
     Each stage's result is written as Parquet to the shared work space and read from there, so a
-    lost executor never sets the run back by more than a stage.
+    lost executor never sets the run back by more than a stage. In a ``stages_dir`` the results also
+    outlive the application; see :func:`footfall.llm.stages.run_stages`.
     """
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = work_table(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir, stages_dir)
 
 
 def main() -> None:
@@ -77,8 +77,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--stages-dir", help="shared folder that keeps each stage's result")
     args = parser.parse_args()
-    pieces = run(get_session("corpus-pipeline"), args.data_dir)
+    pieces = run(get_session("corpus-pipeline"), args.data_dir, args.stages_dir)
     packing.build_sequences(pieces).write.parquet(args.output)
 
 
