@@ -30,7 +30,12 @@ from footfall.llm.overlap import TILE_BYTES, Overlap
 from footfall.llm.words import Bags, shingle_bags
 from footfall.operators.graph import connected_components
 from footfall.operators.lookup import Lookup
-from footfall.sources.workspace import counted_work_table, work_folder, work_table
+from footfall.sources.workspace import (
+    counted_work_table,
+    releasing_shuffles,
+    work_folder,
+    work_table,
+)
 
 THRESHOLD = 0.8
 BAND_SLOTS = 5
@@ -93,7 +98,8 @@ def text_classes(
     A threshold well below 0.8 needs fewer ``band_slots`` to miss as few pairs.
     """
     overlap = Overlap(scheme.shingle_words, scheme.counts_repeats, threshold, tile_bytes)
-    with work_folder(docs.sparkSession, "near-duplicates") as folder:
+    spark = docs.sparkSession
+    with work_folder(spark, "near-duplicates") as folder, releasing_shuffles(spark):
         store = partial(work_table, folder=folder)
         nodes = store(_sign_distinct_texts(docs, scheme, band_slots))
         members = store(_shared_buckets(nodes))
