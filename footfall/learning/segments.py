@@ -54,13 +54,12 @@ def assign_segments(profiles: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _centres(points: DataFrame, count: int, tries: int) -> list[list[float]]:
-    some = points.head(10 * count)
+    some = points.head(count + 1)
     if len(some) <= count:
         return [row.features.toArray().tolist() for row in some]
-    # Among a handful of points, the better way of seeding can come up with too few centres.
-    seeding = "random" if len(some) < 10 * count else "k-means||"
+    # A far outlier can take a seeding step for itself, so there is a step for every centre.
     fits = (
-        KMeans(k=count, weightCol="count", initMode=seeding, seed=seed, tol=0.01).fit(points)
+        KMeans(k=count, weightCol="count", initSteps=count, seed=seed, tol=0.01).fit(points)
         for seed in range(tries)
     )
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -179,6 +179,14 @@ def test_fewer_distinct_addresses_than_segments(spark, tmp_path):
     assert dict(tuples(segmented, "ipnr", "segment")) == {"a": 0, "b": 0, "c": 1}
 
 
+def test_a_handful_of_points_with_far_outliers_fills_all_segments(spark, tmp_path):
+    hits = [10**6, 10**6 + 1, 10**6 + 2, 10**6 + 200, 10**6 + 40_000, 1]
+    profiles = spark.createDataFrame([(count, 1, 1, 0, 0) for count in hits], segments.MEASURES)
+    segments.train_segments(profiles, tmp_path)
+    assigned = segments.assign_segments(profiles, tmp_path).collect()
+    assert {row.segment for row in assigned} == set(range(5))
+
+
 def test_rules_are_proposed_for_robotic_families_unless_they_would_hit_people(spark):
     def crawl(agent, count, **other):
         return [{"agent": agent, "ipnr": f"192.0.2.{no}", **other} for no in range(count)]
