@@ -33,7 +33,8 @@ ASSET_EXTENSIONS = ("png", "css", "jpg", "woff", "js", "gif", "php", "pdf", "ttf
 
 ROGUE_FLAGS = ["by_path", "by_referrer", "by_pair", "by_address"]
 
-# More crawler rules on an exact host or referrer are joined, instead of being tried in turn.
+# More crawler rules on one field are not tried on every hit. Those for an exact host or referrer
+# are joined, and those for a part of the agent are tried once on each different agent.
 MAX_TRIED_VALUES = 64
 
 
@@ -148,12 +149,18 @@ def count_listings(
 
 def _with_first_match(hits: DataFrame, field: str, patterns: dict[int, str]) -> DataFrame:
     """Add ``_rank``: the lowest of the consecutive numbers whose pattern matches, or null."""
-    if field != "agent" and len(patterns) > MAX_TRIED_VALUES:
+    if len(patterns) <= MAX_TRIED_VALUES or (field == "agent" and hits.isStreaming):
+        return _try_in_turn(hits, field, patterns)
+    if field == "agent":
+        ranks = _try_in_turn(hits.select(field).distinct(), field, patterns).dropna()
+    else:
         firsts = {pattern: rank for rank, pattern in reversed(patterns.items())}
         rows = [{field: pattern, "_rank": rank} for pattern, rank in firsts.items()]
         ranks = constant_rows(hits.sparkSession, rows, f"{field} string, _rank int")
-        return Lookup(ranks, field).join(hits)
+    return Lookup(ranks, field).join(hits)
+
 
+def _try_in_turn(hits: DataFrame, field: str, patterns: dict[int, str]) -> DataFrame:
     # Looping over an array keeps the plan small. A condition per rule would soon make the generated
     # code too long for the JIT compiler.
     if field == "agent":

@@ -141,3 +141,10 @@ def test_thousands_of_robot_rules(spark):
     expected = [next((r.robot for r in ranked if hit[r.field] == r.pattern), "") for hit in hits]
     named = classify.classify_robot(hit_log(spark, hits), rules)
     assert values(named.orderBy("id"), "robot") == expected
+
+
+def test_many_agent_rules_ignore_case_and_keep_every_hit(spark, any_scale):
+    rules = [RobotRule(no, "agent", f"Bot{no}/", f"bot {no}") for no in range(200)]
+    agents = [None, "", "Fox/1", "BOT150/2 like bot7/1", *["bot199/3"] * 50]
+    named = classify.classify_robot(hit_log(spark, [{"agent": agent} for agent in agents]), rules)
+    assert values(named.orderBy("id"), "robot") == ["", "", "", "bot 7", *["bot 199"] * 50]
