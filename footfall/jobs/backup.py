@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schema
-from footfall.sources.commits import Version, open_version
+from footfall.sources.commits import Version, open_version, sortable_scans
 from footfall.sources.store import HITS, RECORDS, new_store
 
 
@@ -60,8 +60,9 @@ def restore_differences(store: Version, snapshot: Version) -> DataFrame:
 
 def _copy(source: Version, target_dir: str, force: bool) -> Version:
     change = new_store(source.root.spark, target_dir, force)
-    for table in (HITS, *RECORDS):
-        if source.paths(table):
-            change.append(table, source.read(table))
+    with sortable_scans(source.root.spark):
+        for table in (HITS, *RECORDS):
+            if source.paths(table):
+                change.append(table, source.read(table))
     change.notes.update(source.notes)
     return change.commit()

@@ -18,7 +18,8 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -29,6 +30,12 @@ from pyspark.sql.types import StructType
 
 from footfall.sources.files import Location
 
+# A task can sort the rows of so many bytes of Parquet in memory, where they take many times more.
+SORTABLE_BYTES = 16 * 2**20
+
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(SORTABLE_BYTES)}
+_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -128,7 +135,8 @@ class Change:
         """Write rows and add them to a table. The label begins the name of their folder."""
         write = f"write={label}{uuid.uuid4().hex}"
         target = Location(rows.sparkSession, f"{_table_path(self.base.root, table.name)}/{write}")
-        rows.select(*table.schema.names).write.parquet(target.path, partitionBy=table.partition_by)
+        writer = rows.select(*table.schema.names).write.options(**_PARQUET_OPTIONS)
+        writer.parquet(target.path, partitionBy=table.partition_by)
         new = [f"{write}/{name}" for name in target.children()] if table.partition_by else [write]
         self._folders[table.name] = self._folders.get(table.name, []) + new
 
@@ -205,6 +213,21 @@ def by_day(rows: DataFrame, *order: str) -> DataFrame:
     return rows.hint("rebalance", "dt").sortWithinPartitions("dt", *order)
 
 
+@contextmanager
+def sortable_scans(spark: SparkSession) -> Iterator[None]:
+    """Have the queries that run in this block read files in pieces that a task sorts in memory.
+
+    A partitioned write sorts each task's rows. If these come straight from a scan of the usual
+    size, the sort spills several times the bytes of the table.
+    """
+    before = spark.conf.get(_SCAN_BYTES_SETTING)
+    spark.conf.set(_SCAN_BYTES_SETTING, SORTABLE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCAN_BYTES_SETTING, before)
+
+
 def row_folder() -> Column:
     """The folder that a row has just been read from, in a table that is partitioned by ``dt``."""
     return F.regexp_extract(F.input_file_name(), r"(write=[^/]+/[^/]+)/[^/]+$", 1)

@@ -12,7 +12,15 @@ from pyspark.sql.types import StructType
 from footfall import schema
 from footfall.functions.times import date_of, epoch_date
 from footfall.schema import DATE, INT, LONG, TEXT, columns
-from footfall.sources.commits import Change, Table, Version, latest_version, open_version
+from footfall.sources.commits import (
+    Change,
+    Table,
+    Version,
+    latest_version,
+    open_version,
+    sortable_scans,
+)
+from footfall.sources.workspace import pin
 
 HITS = Table("hit_log", StructType([*schema.HIT_LOG]).add("dt", DATE), partition_by="dt")
 LOADS = Table("load_hist", schema.LOAD_HIST)
@@ -49,6 +57,13 @@ RECORDS = (
 # What the load history records as the newest stored time when nothing was stored yet.
 EMPTY_STORE_MARK = -1
 
+# Up to so many hits, shuffling them all costs less than finding out which of them need it.
+_FEW_HITS = 250_000
+
+# A run is the hits of one day among 2^16 neighbouring ids. So many of them make a file worthwhile.
+_RUN_BITS, _RUN_HITS = 16, 4096
+_MAX_BROADCAST_RUNS = 1_000_000
+
 
 class InvalidHits(ValueError):
     """Rows that do not fit the hit table."""
@@ -121,14 +136,12 @@ def append_log(change: Change, hits: DataFrame, costly: bool = False) -> Extent:
         InvalidHits: for missing columns, wrong types or forbidden nulls.
     """
     _check_types(hits)
-    if not costly:
-        _checked_extent(hits.agg(*_measures()).first())
-    # As `by_day` arranges them. Measuring after the shuffle counts a repeated task only once.
-    written = Observation()
     dated = hits.select(*schema.HIT_LOG.names, epoch_date(F.col("t")).alias("dt"))
-    measured = dated.hint("rebalance", "dt").observe(written, *_measures())
-    change.append(HITS, measured.sortWithinPartitions("dt", "t"))
-    added = _checked_extent(written.get)
+    if costly or (count := _checked_extent(hits.agg(*_measures()).first()).hits) <= _FEW_HITS:
+        added = _write_hits(change, dated.hint("rebalance", "dt"))
+    else:
+        with sortable_scans(hits.sparkSession):
+            added = _write_hits(change, _gather_strays(dated, count))
     change.notes["extent"] = asdict(extent_of(change) + added)
     return added
 
@@ -151,6 +164,29 @@ def append_row(change: Change, table: Table, *values: object) -> None:
     change.append(table, change.base.root.spark.range(1, numPartitions=1).select(*literals))
 
 
+def _gather_strays(hits: DataFrame, count: int) -> DataFrame:
+    """Shuffle only those hits to their day that would otherwise make tiny files.
+
+    Logs come roughly in order of time, so most hits are in a task with many more of their day, and
+    can be written from there. The split goes by a hit's own values, so each is written exactly once
+    however the tasks are cut. Hits in no order at all are all shuffled.
+    """
+    keyed, run = hits.withColumn("_run", F.shiftright("id", _RUN_BITS)), ["dt", "_run"]
+    pieces = keyed.withColumn("_task", F.spark_partition_id()).groupBy(*run, "_task").count()
+    runs = pieces.groupBy(*run).agg(F.avg("count").alias("per_task"))
+    is_long = F.col("per_task") >= max(_RUN_HITS, count / _MAX_BROADCAST_RUNS)
+    long_runs = F.broadcast(pin(runs.where(is_long).select(*run)))
+    strays = keyed.join(long_runs, run, "left_anti").drop("_run").hint("rebalance", "dt")
+    return keyed.join(long_runs, run, "left_semi").drop("_run").unionByName(strays)
+
+
+def _write_hits(change: Change, hits: DataFrame) -> Extent:
+    # As `by_day` sorts them. Measuring after the shuffle counts a repeated task only once.
+    written = Observation()
+    change.append(HITS, hits.observe(written, *_measures()).sortWithinPartitions("dt", "t"))
+    return _checked_extent(written.get)
+
+
 def _check_types(hits: DataFrame) -> None:
     types = {column.name: column.dataType for column in hits.schema}
     unfit = [column.name for column in schema.HIT_LOG if types.get(column.name) != column.dataType]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall import schema
 from footfall.functions.times import DAY
+from footfall.jobs import backup
 from footfall.operators.ordering import number_lines
 from footfall.operators.scope import time_scope
 from footfall.sources import store, workspace
@@ -65,6 +66,30 @@ def test_a_store_gives_back_its_hits(spark, tmp_path):
     assert store.extent_of(stored) == store.Extent(hits=3, max_id=3, max_t=MONDAY + DAY)
 
 
+def test_only_stray_hits_are_shuffled_to_their_day(spark, tmp_path):
+    t = F.when(F.col("id") % 1000 == 0, MONDAY - DAY).otherwise(MONDAY).cast("long")
+    rest = F.broadcast(hit_log(spark, [{}]).drop("id", "t"))
+    hits = spark.range(300_000, numPartitions=3).withColumn("t", t).crossJoin(rest)
+    stored = store.create_store(tmp_path, hits)
+    assert values(stored.file_sizes(store.HITS).orderBy("dt"), "files") == [1, 3]
+    days = stored.read(store.HITS).groupBy("t").agg(F.count("*"), F.count_distinct("id"))
+    assert sorted(tuples(days)) == [(MONDAY - DAY, 300, 300), (MONDAY, 299_700, 299_700)]
+    assert store.extent_of(stored) == store.Extent(300_000, 299_999, MONDAY)
+
+
+def test_a_store_is_copied_in_small_pieces_and_well_compressed(spark, tmp_path, monkeypatch):
+    source = store.create_store(tmp_path / "source", hit_log(spark, [{}]))
+    setting, append, pieces = "spark.sql.files.maxPartitionBytes", Change.append, []
+    usual = spark.conf.get(setting)
+    monkeypatch.setattr(
+        Change, "append", lambda *given: pieces.append(spark.conf.get(setting)) or append(*given)
+    )
+    copy = backup.restore_snapshot(source, tmp_path / "copy")
+    assert (pieces, spark.conf.get(setting)) == ([str(16 * 2**20)], usual)
+    (file,) = copy.read(store.HITS).inputFiles()
+    assert file.endswith(".zstd.parquet")
+
+
 def test_unfit_hits_are_refused_before_any_write(spark, tmp_path):
     with pytest.raises(store.InvalidHits, match=r"nulls in fqn \(1 rows\)"):
         store.create_store(tmp_path, hit_log(spark, [{}, {"fqn": None}]))
