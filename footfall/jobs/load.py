@@ -179,7 +179,8 @@ def write_load(lines: DataFrame, change: Change, lookups: Lookups, strict: bool)
         passing = _choose(parsed.where(F.isnull("reason")), change.base, lateness, lookups.places)
 
         def write_hits() -> None:
-            hits = resolve_hosts(passing.where(_is_stored()), lookups.hosts)
+            hits = passing.where(_is_stored())
+            hits = resolve_hosts(hits, lookups.hosts.needed_by(hits))
             append_log(change, lookups.classifier.flag(hits), costly=True)
 
         def write_journal() -> None:
@@ -217,10 +218,16 @@ def _choose(parsed: DataFrame, store: Version, lateness: Lateness, places: Place
     stored, has_method = store.read(HITS, map(date_of, lateness.days)), F.isnotnull("method")
     chosen = incremental_merge(hits.where(has_method), stored, extent.max_t, "position", lateness)
     passing = chosen.unionByName(hits.where(~has_method))
-    if not places.stretches.is_small:
-        # A salted join reads its facts twice.
+    if places.stretches.is_small:
+        placed = with_place(passing, places)
+    else:
+        # The places of the batch's own addresses may still be few enough to broadcast.
         passing = pin(passing)
-    numbered = assign_ids_by_position(with_place(passing, places), extent.max_id, _is_stored())
+        addresses = pin(passing.select("ipnr").distinct())
+        placed = Lookup(with_place(addresses, places), "ipnr").join(passing)
+    # A line is as large as all its fields, and only the journal still needs it.
+    placed = placed.withColumn("line", F.when(~_is_stored() | is_late(extent.max_t), F.col("line")))
+    numbered = assign_ids_by_position(placed, extent.max_id, _is_stored())
     return numbered.withColumns(place_columns())
 
 

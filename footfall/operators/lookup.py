@@ -51,6 +51,13 @@ class Lookup:
         keys = [renames.get(key, key) for key in self.keys]
         return (_join if self.is_small else salted_join)(facts, rows, keys, how, where)
 
+    def needed_by(self, facts: DataFrame) -> "Lookup":
+        """A lookup that serves these facts alike, and may be small although this one is not."""
+        if self.is_small:
+            return self
+        wanted = facts.select(*self.keys).distinct()
+        return Lookup(self.rows.join(wanted, list(self.keys)), *self.keys)
+
 
 def salted_join(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, where: Column | None = None

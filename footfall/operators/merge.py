@@ -7,6 +7,7 @@ only one per key is kept, and only if the store lacks that key. No hit is too la
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,13 @@ from footfall.operators.lookup import Lookup, salted_join
 from footfall.operators.scope import in_periods
 from footfall.schema import HIT_KEY
 
-# So many 8-byte hashes make a broadcast of a few dozen megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
+# So many 8-byte words make a broadcast of a few dozen megabytes.
+MAX_FILTER_WORDS = 2_000_000
+
+# A filter with more keys than this lets too many others through to be worth its broadcast.
+MAX_BROADCAST_KEYS = 20 * MAX_FILTER_WORDS
+
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 3
 
 
 class Lateness(NamedTuple):
@@ -74,14 +80,25 @@ def stored_keys(stored: DataFrame, late: DataFrame, lateness: Lateness | None =
     """Distinct stored keys with their number of ``copies``: at least those that late hits have.
 
     The store is far larger than a batch, so it is thinned out before it is shuffled: to the days
-    with late hits and, if these are few enough to broadcast, by the hashes of their keys.
+    with late hits, and by a filter of their keys unless these are too many for it.
     """
     lateness = lateness or Lateness.of(late)
     stored = in_periods(stored, lateness.days, DAY)
     if lateness.hits <= MAX_BROADCAST_KEYS:
-        key_hash = F.xxhash64(*HIT_KEY)
-        hashes = F.broadcast(late.select(key_hash.alias("_hash")))
-        stored = stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
+        words = min(lateness.hits // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        stored = _probably_among(stored, late, words)
     # Catalyst may drop a plain DISTINCT below an anti join, but not a filtered aggregate.
     counted = stored.groupBy(*HIT_KEY).agg(F.count("*").alias("copies"))
     return counted.where(F.col("copies") > 0)
+
+
+def _probably_among(hits: DataFrame, others: DataFrame, words: int) -> DataFrame:
+    """All hits whose key one of the others has, and a few more: a Bloom filter of 64-bit words."""
+    key_hash = F.xxhash64(*HIT_KEY)
+    word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(key_hash, 6 * no).bitwiseAND(63) for no in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    known = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    has_bits = F.col("_bits").bitwiseAND(mask) == mask
+    return hits.join(F.broadcast(known), (word == F.col("_word")) & has_bits, "left_semi")

@@ -49,7 +49,7 @@ def work_table(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{(folder or work_folder(spark, 'table')).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -77,6 +77,29 @@ def test_a_large_merge_shuffles_only_keys_of_late_days(spark, tmp_path, plan_of,
     assert tuples(merged, "path", "agent") == [("/missed", "Demo/1.0")]
 
 
+def test_the_store_is_thinned_out_for_millions_of_late_hits_too(spark, monkeypatch):
+    hits = [{"path": f"/{no}"} for no in range(300)]
+    stored, late = hit_log(spark, hits), hit_log(spark, hits[:100])
+
+    def kept():
+        keys = merge.stored_keys(stored, late, merge.Lateness(25_000_000, [MONDAY]))
+        return set(tuples(keys, "path"))
+
+    assert kept() == set(tuples(late, "path"))
+    monkeypatch.setattr(merge, "MAX_FILTER_WORDS", 3)
+    assert kept() > set(tuples(late, "path")), "a crowded filter lets more through, and loses none"
+
+
+def test_a_batch_is_not_shuffled_for_hosts_that_it_does_not_need(spark, plan_of):
+    hosts = [(f"192.0.2.{no}", 1, f"h{no}.") for no in range(99)]
+    answers = frame(spark, hosts, schema.DNS_ANSWERS)
+    hits = parsed_hits(spark, [{}, {}, {"ipnr": "203.0.113.1"}])
+    with settings(spark, {lookup.BROADCAST_BYTES[0]: "500"}):
+        resolved = enrich.resolve_hosts(hits, enrich.host_index(answers).needed_by(hits))
+    assert not re.search(r"\bExchange", plan_of(resolved))
+    assert sorted(tuples(resolved, "fqn")) == [("NXDOMAIN",), ("h1.",), ("h1.",)]
+
+
 def test_old_days_are_not_read_for_the_newest_hits_or_one_day(spark, tmp_path):
     hits = [{"t": MONDAY - days * DAY} for days in (0, 0, 3, 4, 500)]
     store = create_store(tmp_path, hit_log(spark, hits))
