@@ -1,6 +1,7 @@
 """Graph algorithms on a table of edges with the columns ``source`` and ``target``."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import chain, count
 
 import numpy as np
@@ -27,19 +28,34 @@ class Graph:
     """
 
     def __init__(self, edges: DataFrame, bundle_size: int = BUNDLE_SIZE):
-        edges = pin(edges.select("source", "target").where("source <> target").distinct())
+        self._edges = pin(edges.select("source", "target").where("source <> target").distinct())
+        self._bundle_size = bundle_size
         self.nodes = pin(
-            edges.unpivot([], edges.columns, "end", "node")
+            self._edges.unpivot([], self._edges.columns, "end", "node")
             .groupBy("node")
             .agg(
                 F.count_if(F.col("end") == "target").alias("in_links"),
                 F.count_if(F.col("end") == "source").alias("out_links"),
             )
         )
-        sized = self.nodes.withColumn("bundles", F.ceil(F.col("out_links") / bundle_size))
-        self._hubs = Lookup(sized.where(F.col("bundles") > 1), "node")
 
-        moves = edges.union(self.nodes.select("node", "node")).toDF("node", "target")
+    def numbered(self) -> tuple["Graph", DataFrame]:
+        """The same graph with integers as nodes, and the ``name`` that each ``node`` stands for."""
+        number = F.monotonically_increasing_id().alias("node")
+        names = Lookup(self.nodes.select(F.col("node").alias("name"), number), "name")
+        edges = self._edges
+        for end in edges.columns:
+            edges = names.join(edges, name=end).drop(end).withColumnRenamed("node", end)
+        return Graph(edges, self._bundle_size), names.rows
+
+    @cached_property
+    def _hubs(self) -> Lookup:
+        sized = self.nodes.withColumn("bundles", F.ceil(F.col("out_links") / self._bundle_size))
+        return Lookup(sized.where(F.col("bundles") > 1), "node")
+
+    @cached_property
+    def _bundles(self) -> DataFrame:
+        moves = self._edges.union(self.nodes.select("node", "node")).toDF("node", "target")
         bundle = F.coalesce(F.pmod(F.xxhash64("target"), "bundles"), F.lit(0)).alias("bundle")
         bundles = (
             self._hubs.join(moves)
@@ -49,7 +65,7 @@ class Graph:
                 F.collect_list("target").alias("targets"),
             )
         )
-        self._bundles = Lookup(bundles).rows
+        return Lookup(bundles).rows
 
     def step(self, nodes: DataFrame) -> DataFrame:
         """Repeat each row of distinct nodes for every ``target``: its successors and itself.
@@ -72,7 +88,10 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-10) ->
     up to 1. That equation is iterated in sweeps of several steps, until a sweep moves the scores by
     less than the tolerance in total. The results of the last sweeps are blended into a better start
     for the next (Anderson acceleration), which saves about half of them.
+
+    A step shuffles up to one row per edge, so the steps work on numbers, not on the nodes' names.
     """
+    graph, names = graph.numbered()
     x, stays = F.col("x"), F.col("target") == F.col("node")
     received = F.sum(F.when(stays, 1.0).otherwise(damping * x / F.col("out_links"))).alias("x")
     ranks, kept = graph.nodes.withColumn("x", F.lit(1.0)), []
@@ -87,7 +106,8 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-10) ->
         kept = [*kept[1 - _SWEEPS_BLENDED :], (result, move)]
         best, moved, mass = _best_blend(ranks, *zip(*kept))
         if moved <= tolerance * mass:
-            return ranks.select(*graph.nodes.columns, (best / mass).alias("score"))
+            named = ranks.join(names, "node").withColumn("node", F.col("name"))
+            return named.select(*graph.nodes.columns, (best / mass).alias("score"))
         ranks = ranks.select(*graph.nodes.columns, *chain(*kept), best.alias("x"))
 
 

@@ -55,6 +55,20 @@ def test_pages_are_ranked_by_distinct_human_clicks(spark):
     assert dict(tuples(ranks, "page", "score")) == pytest.approx(expected, rel=1e-8)
 
 
+def test_names_take_no_part_in_the_steps_of_page_rank(spark, monkeypatch):
+    edges, step, types = {("a" * 999, "b"), ("b", "c"), ("a" * 999, "c")}, graph.Graph.step, set()
+
+    def watched_step(self, nodes):
+        moved = step(self, nodes)
+        types.update(data_type for _, data_type in moved.dtypes)
+        return moved
+
+    monkeypatch.setattr(graph.Graph, "step", watched_step)
+    ranks = graph.page_rank(graph.Graph(frame(spark, edges, EDGES)))
+    assert types == {"bigint", "double"}
+    assert dict(tuples(ranks, "node", "score")) == pytest.approx(solved_page_rank(edges), rel=1e-8)
+
+
 def test_depth_has_no_limit(spark):
     chain = [f"n{no:02}" for no in range(19)]
     edges = [*pairwise(chain), ("n00", "a"), ("a", "n02"), ("n18", "n00"), ("island", "n05")]
