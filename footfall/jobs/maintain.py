@@ -1,70 +1,74 @@
 """Upkeep of a store: refreshing derived columns and merging small files."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall import schema
 from footfall.functions.evaluation import constant, once
 from footfall.operators.classify import Classifier
-from footfall.operators.enrich import PlaceIndex, geolocate
-from footfall.operators.lookup import Lookup
+from footfall.operators.enrich import PlaceIndex, geolocate_in_groups
 from footfall.session import shuffle_partitions
-from footfall.sources.commits import Change, Version, by_day, days_of, open_version
+from footfall.sources.commits import Change, Table, Version, days_of, open_version
 from footfall.sources.store import HITS, RECORDS
 
 FILE_BYTES = 128 * 2**20
 
 _COMPACTED = "compacted"
 
+# For a shuffle, a day is cut into parts of about so many hits, in runs of 2^12 ids.
+PART_HITS = 150_000
+_RUN_BITS = 12
+
 
 @dataclass(frozen=True)
 class Updated:
     """A store before and after some columns of its hits were recomputed.
 
-    Attributes:
-        changes: By ``id``, the ``old`` and ``new`` values of the hits that changed.
+    The rewritten files hold the replaced values in a column of their own, which readers of the hit
+    table do not see and the next rewrite leaves out. Comparing therefore needs no join.
     """
 
     before: Version
     after: Version
     columns: Sequence[str]
-    changes: Lookup
 
     def comparison(self) -> DataFrame:
         """Every hit as it is stored now, with its ``old_`` values and whether it ``changed``."""
-        return self._compare(self.after, "left")
+        rewritten = self.after.added_since(self.before)
+        untouched = self.after.added_since(rewritten).read(HITS)
+        hits = rewritten.read(_hits_with_old(self.columns))
+        return self._compare(hits.unionByName(untouched, allowMissingColumns=True))
 
     def changed(self) -> DataFrame:
         """The rows of :meth:`comparison` that changed. Only the rewritten days are read."""
-        return self._compare(self.after.added_since(self.before), "inner")
+        hits = self.after.added_since(self.before).read(_hits_with_old(self.columns))
+        return self._compare(hits).where("changed")
 
-    def _compare(self, store: Version, how: str) -> DataFrame:
+    def _compare(self, hits: DataFrame) -> DataFrame:
         changed = F.isnotnull("old")
         old = {
             f"old_{name}": F.when(changed, F.col("old")[name]).otherwise(F.col(name))
             for name in self.columns
         }
-        hits = self.changes.join(store.read(HITS), how)
-        return hits.withColumns({**old, "changed": changed}).drop("old", "new", "day")
+        return hits.withColumns({**old, "changed": changed}).drop("old")
 
 
 def backfill_geo(spark: SparkSession, store_dir: str, places: PlaceIndex) -> Updated:
     """Recompute every hit's country and city. Hits in no range stay, with nulls."""
-    return _update(
-        open_version(spark, store_dir),
-        lambda hits: geolocate(hits, places, keep_unlocated=True),
-        ["gip_country", "gip_city"],
-    )
+    store = open_version(spark, store_dir)
+    return _update(store, lambda hits: _locate_by_day(hits, places), ["gip_country", "gip_city"])
 
 
 def reclassify_log(spark: SparkSession, store_dir: str, classifier: Classifier) -> Updated:
     """Recompute every hit's crawler name, abuse flag and asset flag by today's rules."""
-    return _update(open_version(spark, store_dir), classifier.flag, ["robot", "rogue", "requisite"])
+    store = open_version(spark, store_dir)
+    return _update(store, classifier.flag, ["robot", "rogue", "requisite"], scatters=True)
 
 
 def compact_store(
@@ -111,26 +115,53 @@ def _fingerprint(hits: DataFrame) -> tuple:
     return tuple(hits.agg(F.count("*"), F.sum(row_hash)).first())
 
 
+def _locate_by_day(hits: DataFrame, places: PlaceIndex) -> DataFrame:
+    """Locate hits in the one shuffle that also gathers each day, or each part of a busy day.
+
+    The number of tasks follows the rows. Hits compress so well that tasks of the usual number of
+    shuffled bytes would spill when they sort.
+    """
+    sizes = dict(hits.groupBy(F.col("dt").cast("string")).count().collect())
+    parts = {day: ceil(count / PART_HITS) for day, count in sizes.items()}
+    of_day = constant(parts, "map<string, int>")[F.col("dt").cast("string")]
+    part = F.pmod(F.xxhash64(F.shiftright("id", _RUN_BITS)), of_day)
+    cores = hits.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(sum(sizes.values()) / PART_HITS), cores)
+    return geolocate_in_groups(hits.withColumn("part", part), places, tasks, "dt", "part")
+
+
+def _hits_with_old(columns: Sequence[str]) -> Table:
+    """The hit table with ``old``: the values that an update replaced, or null if it kept them."""
+    old = StructType([schema.HIT_LOG[name] for name in columns])
+    return replace(HITS, schema=StructType([*HITS.schema]).add("old", old))
+
+
 def _update(
-    store: Version, recompute: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+    store: Version,
+    recompute: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+    scatters: bool = False,
 ) -> Updated:
-    """Find the outdated hits in a scan of few columns, and rewrite only their days."""
+    """Find the outdated hits in a scan of few columns, and rewrite only their days.
+
+    Computing the values again for that is cheaper than shuffling the hits to join them.
+
+    Args:
+        scatters: Whether recomputing may spread a day's hits over all tasks.
+    """
     values = F.struct(*columns)
-    compared = recompute(store.read(HITS).withColumn("old", values))
-    compared = compared.select("id", F.col("dt").alias("day"), "old", values.alias("new"))
-    same = once(F.col("old").eqNullSafe(F.col("new")))
-    changes = Lookup(compared.withColumn("same", same).where(~F.col("same")).drop("same"), "id")
-    if not changes.count:
-        return Updated(store, store, columns, changes)
-
-    days = days_of(changes.rows.select(F.col("day").alias("dt")))
-    hits = store.read(HITS, days)
-    if changes.is_small:
-        new = F.coalesce("new", values)
-        hits = changes.join(hits).withColumns({name: new[name] for name in columns})
-    else:
-        # Computing so many values again is cheaper than shuffling the hits to join them.
-        hits = recompute(hits)
+
+    def compared(hits: DataFrame) -> DataFrame:
+        recomputed = recompute(hits.withColumn("old", values))
+        return recomputed.withColumn("same", once(F.col("old").eqNullSafe(values)))
+
+    days = days_of(compared(store.read(HITS)).where(~F.col("same")))
+    if not days:
+        return Updated(store, store, columns)
+
+    hits = compared(store.read(HITS, days)).withColumn("old", F.when(~F.col("same"), F.col("old")))
+    if scatters:
+        hits = hits.hint("rebalance", "dt")
     change = Change(store)
-    change.replace(HITS, by_day(hits, "t"), days)
-    return Updated(store, change.commit(), columns, changes)
+    change.replace(_hits_with_old(columns), hits.sortWithinPartitions("dt", "t"), days)
+    return Updated(store, change.commit(), columns)

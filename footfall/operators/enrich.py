@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
@@ -81,6 +81,21 @@ def geolocate(hits: DataFrame, places: PlaceIndex, keep_unlocated: bool = False)
     return placed.withColumns(place_columns()).drop("place")
 
 
+def geolocate_in_groups(hits: DataFrame, places: PlaceIndex, tasks: int, *group: str) -> DataFrame:
+    """:func:`geolocate` all hits and bring each group into one task, moving the hits only once.
+
+    Only each group's distinct addresses are joined to the places, which may be too many to
+    broadcast. The answers travel to the group's task along with the hits.
+    """
+    address = [*group, "ipnr"]
+    answers = with_place(hits.select(*address).distinct(), places).where(F.isnotnull("place"))
+    both = hits.unionByName(answers, allowMissingColumns=True).repartition(tasks, *group)
+    answer_first = Window.partitionBy(*address).orderBy("_is_hit")
+    answer = F.first("place").over(answer_first.rowsBetween(Window.unboundedPreceding, 0))
+    placed = both.withColumn("_is_hit", F.isnull("place")).withColumn("place", answer)
+    return placed.where("_is_hit").withColumns(place_columns()).drop("place", "_is_hit")
+
+
 def place_columns() -> dict[str, Column]:
     """The two columns in which a hit's ``place`` is stored."""
     return {"gip_country": F.col("place.country_code"), "gip_city": F.col("place.city")}

@@ -71,6 +71,27 @@ def test_an_update_rewrites_only_outdated_days(spark, tmp_path):
     assert maintain.reclassify_log(spark, tmp_path, Classifier()).after.number == 2
 
 
+def test_places_are_updated_twice_and_compared_without_a_join(spark, any_scale, tmp_path, capsys):
+    def backfill(*ranges):
+        places = place_index(frame(spark, ranges, schema.GEO_RANGES))
+        compared = maintain.backfill_geo(spark, tmp_path, places).comparison()
+        compared.explain()
+        assert "Join" not in capsys.readouterr().out
+        return tuples(compared.orderBy("id"), "old_gip_city", "gip_city", "changed")
+
+    nowhere = {"gip_country": None, "gip_city": None}
+    later = {"t": MONDAY + DAY, "ipnr": "192.0.2.2"}
+    create_store(tmp_path, hit_log(spark, [{}, nowhere, {"ipnr": "999.1.1.1"}, later]))
+    bern, same = (0xC0000200, 0xC00002FF, "CH", "CHE", "Bern"), ("Bern", "Bern", False)
+    assert backfill(bern) == [same, (None, "Bern", True), ("Bern", None, True), same]
+
+    thun = 0xC0000202, 0xC0000202, "CH", "CHE", "Thun"
+    assert backfill(bern, thun) == [same, same, (None, None, False), ("Bern", "Thun", True)]
+    expected = [{}, {}, {"ipnr": "999.1.1.1", **nowhere}, {**later, "gip_city": "Thun"}]
+    stored = store.read_log(spark, tmp_path).drop("dt")
+    assert_same_rows(tuples(stored), tuples(hit_log(spark, expected)))
+
+
 def test_a_snapshot_is_complete_and_final(spark, tmp_path):
     day, store_dir, backups = date(2024, 3, 25), tmp_path / "store", tmp_path / "backups"
     with pytest.raises(FileNotFoundError):
